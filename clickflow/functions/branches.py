@@ -27,23 +27,10 @@ def purchase_list() -> Column:
 
 def purchased_products() -> Column:
     """The distinct products of the purchase; empty for other events."""
-    named = F.array_distinct(F.array_compact("event_type.purchase.product_id"))
+    named = F.array_except("event_type.purchase.product_id", F.array(F.lit(None)))
     return F.coalesce(named, F.array())
 
 
-def product_mentions() -> Column:
-    """Each ``product_id`` that the row names, with the ``kind``: view, add or purchase."""
-
-    def mention(product: Column, kind: str) -> Column:
-        return F.struct(product.alias("product_id"), F.lit(kind).alias("kind"))
-
-    mentions = F.concat(
-        F.array(mention(viewed_product(), "view"), mention(added_product(), "add")),
-        F.transform(purchased_products(), lambda product: mention(product, "purchase")),
-    )
-    return F.filter(mentions, lambda named: named.product_id.isNotNull())
-
-
 def is_view() -> Column:
     return viewed_product().isNotNull()
 

@@ -30,6 +30,11 @@ def parse_object(text: Column | str, fields: str) -> Column:
     return F.get(F.transform(F.array(elements), first_if_whole), 0)
 
 
+def may_have_key(text: Column, key: str) -> Column:
+    """A cheap test that is false only if the JSON text cannot hold a key of these letters."""
+    return text.contains(key) | text.contains("\\u")
+
+
 def quote_numbers(text: Column | str, keys: tuple[str, ...]) -> Column:
     """Put quotes around the numbers under ``keys``, so that 4.50 is not decoded as "4.5"."""
     number_under_key = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})'

@@ -23,6 +23,17 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Repartition a table that lies in too few splits to occupy even half of the cores.
+
+    This is for costly work per row. A table of any real size is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *rows.columns)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

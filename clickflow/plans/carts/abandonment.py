@@ -79,8 +79,10 @@ def start_cart_alerts(
             movements = stack(batch.before(PENDING_MOVEMENTS), new)
             recent_purchases = movements.where(F.col("is_purchase") & ~is_past)
             with cached(unsettled_adds(movements, patience_seconds)) as unsettled:
-                batch.write(CART_ALERTS, unsettled.where(is_due))
-                batch.write(PENDING_MOVEMENTS, stack(unsettled.where(~is_due), recent_purchases))
+                batch.write_all(
+                    (CART_ALERTS, unsettled.where(is_due)),
+                    (PENDING_MOVEMENTS, stack(unsettled.where(~is_due), recent_purchases)),
+                )
 
     # Events that move nothing stay in as rows without a product, because they advance the clock.
     stream = customer_events(run.feed.server_logs()).select(

@@ -37,4 +37,5 @@ def start_cart_expiry(run: StreamRun, idle_seconds: int = DAY) -> list[Streaming
 
 def cart_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that expired after a day without an add."""
-    return EXPIRED_CARTS.read(Replay(spark, data_dir, SERVER_LOGS).in_order(start_cart_expiry))
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["time_text", "event_source"])
+    return EXPIRED_CARTS.read(replay.in_order(start_cart_expiry))

@@ -66,8 +66,10 @@ def _apply_movements(batch: Batch) -> None:
                 F.bool_and("bought").alias(DELETED),
                 F.bool_or(changed).alias("changed"),
             )
-            batch.write(OPEN_ADDS, marked.where(changed).withColumn(DELETED, F.col("bought")))
-            batch.write(OPEN_CART_LINES, lines.where("changed"))
+            batch.write_all(
+                (OPEN_ADDS, marked.where(changed).withColumn(DELETED, F.col("bought"))),
+                (OPEN_CART_LINES, lines.where("changed")),
+            )
 
 
 def open_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

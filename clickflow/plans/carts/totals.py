@@ -90,8 +90,10 @@ def _publish_changes(batch: Batch) -> None:
             F.sum("total_items").over(so_far).alias("total_items"),
             F.sum("total_price").over(so_far).alias("total_price"),
         )
-        batch.write(CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull()))
-        batch.write(CARTS, _combined(parts))
+        batch.write_all(
+            (CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull())),
+            (CARTS, _combined(parts)),
+        )
 
 
 def start_carts_from_history(run: StreamRun, history: str, cut_over: date) -> list[StreamingQuery]:
@@ -123,7 +125,8 @@ def carts_with_backfill(output: Folder) -> DataFrame:
 
 def cart_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that each daily delivery changes, with their new totals."""
-    return CART_CHANGELOG.read(Replay(spark, data_dir, SERVER_LOGS).daily(start_cart_changelog))
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["time_text", "event_source"])
+    return CART_CHANGELOG.read(replay.daily(start_cart_changelog))
 
 
 def cart_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:

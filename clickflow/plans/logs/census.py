@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators.columns import spread
 from clickflow.sources.archive import LOG_LINES
 
 _TALLY = "field_path string, json_type string, value_count long, line_count long, first_micros long"
@@ -86,4 +87,4 @@ def _tallier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and JSON type found in the raw logs."""
-    return field_census(LOG_LINES.read(spark, data_dir))
+    return field_census(spread(LOG_LINES.read(spark, data_dir)))

@@ -40,10 +40,12 @@ def start_log_fanout(run: StreamRun) -> list[StreamingQuery]:
 def _route(batch: Batch) -> None:
     with cached(batch.rows) as logs:
         elements = logs.select("*", F.posexplode(purchase_list()).alias("element_index", "element"))
-        batch.write(VIEWS, logs.where(is_view()).select("*", "event_type.product_view.*"))
-        batch.write(CART_ADDS, logs.where(is_add()).select("*", "event_type.add_to_cart.*"))
-        batch.write(PURCHASE_LINES, elements.select("*", "element.*"))
-        batch.write(UNROUTED, logs.where(~F.col("routed")))
+        batch.write_all(
+            (VIEWS, logs.where(is_view()).select("*", "event_type.product_view.*")),
+            (CART_ADDS, logs.where(is_add()).select("*", "event_type.add_to_cart.*")),
+            (PURCHASE_LINES, elements.select("*", "element.*")),
+            (UNROUTED, logs.where(~F.col("routed"))),
+        )
 
 
 def routing_report(output: Folder) -> DataFrame:

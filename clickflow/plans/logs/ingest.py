@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.sources import log_formats
+from clickflow.functions.json_text import may_have_key
 from clickflow.sources.archive import LOG_LINES
-from clickflow.sources.log_formats import decode_lines, decode_purchase_element, is_blank
+from clickflow.sources.log_formats import (
+    CART_EVENT,
+    FLAT_EVENT,
+    PURCHASE_EVENT,
+    TEXT_CART_EVENT,
+    decode_lines,
+    decode_purchase_element,
+    is_blank,
+)
 from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import Table
@@ -34,14 +42,14 @@ def raw_events(lines: DataFrame) -> DataFrame:
     A broken line gives a row of nulls, so that it can still be counted.
     """
     filled = lines.where(~is_blank(F.col("line_text")))
-    return decode_lines(filled, log_formats.FLAT_EVENT).drop("line_text")
+    return decode_lines(filled, FLAT_EVENT).drop("line_text")
 
 
 def cart_adds(lines: DataFrame) -> DataFrame:
     """The cart adds that name a product. The price is null unless it is a JSON number."""
     add = F.col("event_type.AddToCart")
     return (
-        decode_lines(lines, log_formats.CART_EVENT)
+        decode_lines(_naming(lines, "AddToCart"), CART_EVENT)
         .withColumns({"product_id": add.ProductId, "price": add.Price})
         .where(F.col("product_id").isNotNull())
         .drop("event_type", "line_text")
@@ -52,7 +60,7 @@ def priced_cart_adds(lines: DataFrame) -> DataFrame:
     """The cart adds that carry a price, with the price as it was written."""
     add = F.col("event_type.AddToCart")
     return (
-        decode_lines(lines, log_formats.TEXT_CART_EVENT, numbers_as_written=True)
+        decode_lines(_naming(lines, "AddToCart"), TEXT_CART_EVENT, numbers_as_written=True)
         .withColumns({"product_id": add.ProductId, "price_text": add.Price})
         .where(F.col("price_text").isNotNull())
         .drop("event_type", "line_text")
@@ -69,13 +77,18 @@ def purchase_lines(lines: DataFrame) -> DataFrame:
         "quantity_text": element.Quantity,
     }
     return (
-        decode_lines(lines, log_formats.PURCHASE_EVENT, numbers_as_written=True)
+        decode_lines(_naming(lines, "Purchase"), PURCHASE_EVENT, numbers_as_written=True)
         .withColumn("element", F.explode(elements))
         .withColumns(fields)
         .drop("element", "event_type", "line_text")
     )
 
 
+def _naming(lines: DataFrame, branch: str) -> DataFrame:
+    """Most lines are views; this spares the parser those that cannot have the branch."""
+    return lines.where(may_have_key(F.col("line_text"), branch))
+
+
 def start_log_ingest(run: StreamRun) -> list[StreamingQuery]:
     """Append every line of a growing folder of JSON logs to the table ``raw_events``."""
     return [run.append(raw_events(run.feed.lines()), RAW_EVENTS)]

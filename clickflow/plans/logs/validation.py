@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.json_text import parse_object, string_value
 from clickflow.functions.times import parse_event_time
-from clickflow.operators.columns import with_computed_once
+from clickflow.operators.columns import spread, with_computed_once
 from clickflow.plans.quarantine import Quarantine, first_failure
 from clickflow.sources.archive import LOG_LINES
 from clickflow.sources.log_formats import is_blank
@@ -41,5 +41,5 @@ def judge_log_lines(lines: DataFrame) -> DataFrame:
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable log lines, each with the first reason that applies."""
     output = scratch_folder(spark, "log-quarantine")
-    LOG_QUARANTINE.divide(judge_log_lines(LOG_LINES.read(spark, data_dir)), output)
+    LOG_QUARANTINE.divide(judge_log_lines(spread(LOG_LINES.read(spark, data_dir))), output)
     return LOG_QUARANTINE.rejected.read(output)

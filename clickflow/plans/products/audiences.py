@@ -7,12 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.branches import product_mentions, viewed_product
+from clickflow.functions.branches import viewed_product
 from clickflow.functions.sketches import distinct_sketch
 from clickflow.functions.times import utc_date
 from clickflow.operators.similarity import similar_sets
 from clickflow.sources.archive import SERVER_LOGS
-from clickflow.sources.events import customer_events
+from clickflow.sources.events import customer_events, product_mentions
 from clickflow.storage import scratch_folder
 from clickflow.streaming.tables import SnapshotTable
 
@@ -25,7 +25,7 @@ def conversion(logs: DataFrame) -> DataFrame:
     """Per product, its views, adds and purchases, and the share of its viewers who bought it."""
     kinds = {"view_count": "view", "cart_adds": "add", "purchases": "purchase"}
     per_customer = (
-        logs.select("customer_id", F.inline(product_mentions()))
+        product_mentions(logs)
         .groupBy("product_id", "customer_id")
         .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
     )

@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.branches import product_mentions
 from clickflow.operators.columns import stack
 from clickflow.operators.graphs import both_ways
 from clickflow.operators.joins import salted_join, skew_join
@@ -20,7 +19,7 @@ from clickflow.operators.ordered import OrderedGroups, Previous, running_count
 from clickflow.operators.ranking import top_per_group
 from clickflow.operators.skew import MAX_HOT_KEYS
 from clickflow.sources.archive import ARRIVAL_ORDER, SERVER_LOGS, arrived_before, last_arrival_day
-from clickflow.sources.events import of_known_customers
+from clickflow.sources.events import of_known_customers, product_mentions
 from clickflow.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -38,8 +37,8 @@ _RANKS_PER_ROW = 1024
 
 def contacts_in(logs: DataFrame) -> DataFrame:
     """One row per known customer and product that they viewed, added or bought."""
-    mentions = F.posexplode(product_mentions().product_id).alias("index", "product_id")
-    return of_known_customers(logs).select("customer_id", *ARRIVAL_ORDER, mentions)
+    mentions = product_mentions(of_known_customers(logs))
+    return mentions.select(*_CONTACT, *ARRIVAL_ORDER, "index")
 
 
 def learn_neighbours(contacts: DataFrame) -> DataFrame:

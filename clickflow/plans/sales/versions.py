@@ -85,8 +85,10 @@ def start_transaction_upsert(run: StreamRun) -> list[StreamingQuery]:
 
     def upsert(batch: Batch) -> None:
         with cached(batch.rows) as records:
-            batch.write(TRANSACTIONS, summarize_versions(records))
-            batch.write(UNIDENTIFIED_TRANSACTIONS, records.where(F.col("transaction_id").isNull()))
+            batch.write_all(
+                (TRANSACTIONS, summarize_versions(records)),
+                (UNIDENTIFIED_TRANSACTIONS, records.where(F.col("transaction_id").isNull())),
+            )
 
     return [run.each_batch(run.feed.numbered_transactions(), TRANSACTIONS.name, upsert)]
 

@@ -92,8 +92,10 @@ def start_closed_sessions(
             waiting = batch.before(WAITING_STRETCHES)
             is_over = plus_seconds("last_time", gap_seconds) < settled_before
             with cached(_join_settled(waiting, new_events, settled_before, gap_seconds)) as joined:
-                batch.write(CLOSED_SESSIONS, _as_sessions(joined.where(is_over)))
-                batch.write(WAITING_STRETCHES, joined.where(~is_over.eqNullSafe(True)))
+                batch.write_all(
+                    (CLOSED_SESSIONS, _as_sessions(joined.where(is_over))),
+                    (WAITING_STRETCHES, joined.where(~is_over.eqNullSafe(True))),
+                )
 
     return [run.each_batch(events, CLOSED_SESSIONS.name, close)]
 
@@ -131,10 +133,11 @@ def _as_sessions(stretches: DataFrame) -> DataFrame:
 
 def gap_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of activity that five idle minutes have closed, replayed in event-time order."""
-    replay = Replay(spark, data_dir, SERVER_LOGS)
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type", "event_source"])
     return GAP_SESSIONS.read(replay.in_order(start_gap_sessions, parse_event_time("time_text")))
 
 
 def closed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sessions from the logs in their order of arrival, waiting an hour for stragglers."""
-    return CLOSED_SESSIONS.read(Replay(spark, data_dir, SERVER_LOGS).in_order(start_closed_sessions))
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type"])
+    return CLOSED_SESSIONS.read(replay.in_order(start_closed_sessions))

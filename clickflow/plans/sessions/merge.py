@@ -7,18 +7,23 @@ and writes what differs. The rest of a customer's history is not sorted again.
 
 from __future__ import annotations
 
+import operator
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
-from clickflow.functions.times import HOUR, instant, period_number, plus_seconds, utc_date
+from clickflow.functions.times import DAY, HOUR, midnight, period_number, plus_seconds, utc_date
 from clickflow.operators.columns import stack
 from clickflow.operators.ordered import OrderedGroups
 from clickflow.operators.sessions import at_session_start, number_sessions
 from clickflow.plans.sessions.history import GAP_SECONDS, summarize_sessions
-from clickflow.sources.archive import SERVER_LOGS, last_arrival
+from clickflow.sources.archive import SERVER_LOGS
 from clickflow.sources.events import EVENT_ORDER, customer_events
+from clickflow.storage import materialize_measured
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import DELETED, AppendTable, Batch, KeyedTable
@@ -41,6 +46,8 @@ SESSION_EVENTS = AppendTable(
 )
 
 _CELL = ["customer_id", "hour"]
+# Beyond this many separate stretches of affected days, the oldest are read as one.
+_MAX_DAY_RANGES = 16
 
 
 def start_session_table(run: StreamRun) -> list[StreamingQuery]:
@@ -56,18 +63,24 @@ def merge_delivery(batch: Batch) -> None:
     reach = [plus_seconds("event_time", seconds) for seconds in (-GAP_SECONDS, GAP_SECONDS)]
     marked = _by_hour(new_events, *reach).select(*_CELL).distinct()
 
-    old = _overlapping(batch.before(SESSIONS), marked)
-    covered = _by_hour(old, "session_start", "session_end").select(*_CELL).distinct()
-    old_events = (
-        batch.before(SESSION_EVENTS)
-        .withColumn("hour", period_number("event_time", HOUR))
-        .join(covered, _CELL, "left_semi")
+    old, found = materialize_measured(
+        _overlapping(batch.before(SESSIONS), marked).distinct(),
+        "affected-sessions",
+        days=F.collect_set(F.array(utc_date("session_start"), utc_date("session_end"))),
+    )
+    stored = batch.before(SESSION_EVENTS).where(_on_days(found["days"]))
+    covered = _by_hour(old, "session_start", "session_end")
+    old_events = stored.withColumn("hour", period_number("event_time", HOUR)).join(
+        covered, _CELL, "left_semi"
+    )
+    customers = OrderedGroups.of(
+        stack(new_events, old_events), ["customer_id"], EVENT_ORDER, stack(new_events, stored)
     )
     # Covered hours also hold pieces of sessions that lie outside every marked hour.
-    rebuilt = _overlapping(_sessions(stack(new_events, old_events)), marked)
+    rebuilt = _overlapping(_sessions(customers), marked)
 
-    delivery_day = utc_date(instant(last_arrival(new_events)))
-    batch.write(SESSION_CHANGES, _differences(old, rebuilt).withColumn("delivery_day", delivery_day))
+    day = new_events.select(utc_date(F.max("arrived_at"))).scalar()
+    batch.write(SESSION_CHANGES, _differences(old, rebuilt).withColumn("delivery_day", day))
     changes = batch.written(SESSION_CHANGES)
     batch.write(SESSIONS, changes.withColumn(DELETED, F.col("change_kind") == "delete"))
 
@@ -78,12 +91,25 @@ def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFra
 
 
 def _overlapping(sessions: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sessions that overlap one of the hours, once for each such hour."""
     hourly = _by_hour(sessions, "session_start", "session_end")
-    return hourly.join(cells, _CELL, "left_semi").select(*SESSIONS.columns).distinct()
+    return SESSIONS.conform(hourly.join(cells, _CELL, "left_semi"))
+
+
+def _on_days(spans: list[list[date]]) -> Column:
+    """A test of ``event_time`` that covers the spans of days, and lets Parquet skip other days."""
+    ranges: list[list[date]] = []
+    for first, last in sorted(spans, key=lambda span: span[1], reverse=True):
+        is_apart = not ranges or (ranges[-1][0] - last).days > 1
+        if is_apart and len(ranges) < _MAX_DAY_RANGES:
+            ranges.append([first, last])
+        ranges[-1][0] = min(ranges[-1][0], first)
+    time = F.col("event_time")
+    tests = [time.between(midnight(a), plus_seconds(midnight(b), DAY - 1)) for a, b in ranges]
+    return reduce(operator.or_, tests, F.lit(False))
 
 
-def _sessions(events: DataFrame) -> DataFrame:
-    customers = OrderedGroups.of(events, ["customer_id"], EVENT_ORDER)
+def _sessions(customers: OrderedGroups) -> DataFrame:
     return summarize_sessions(
         number_sessions(customers, GAP_SECONDS, "is_logout"),
         first_file_id=at_session_start("file_id"),
@@ -96,8 +122,9 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
-        old.select(*_SESSION_KEY, values.alias("before"))
-        .join(new.select(*_SESSION_KEY, values.alias("after")), _SESSION_KEY, "full")
+        stack(old.withColumn("before", values), new.withColumn("after", values))
+        .groupBy(*_SESSION_KEY)
+        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(*_SESSION_KEY, kind.alias("change_kind"), F.coalesce(after, before).alias("shown"))
         .select(*_SESSION_KEY, "change_kind", "shown.*")
@@ -106,4 +133,5 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def session_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that each daily delivery makes to the session table."""
-    return SESSION_CHANGES.read(Replay(spark, data_dir, SERVER_LOGS).daily(start_session_table))
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type"])
+    return SESSION_CHANGES.read(replay.daily(start_session_table))

@@ -63,7 +63,6 @@ def start_session_tracker(
 
 def _track(batch: Batch, timeout_seconds: int) -> None:
     with cached(batch.rows) as lines:
-        batch.write(UNTIMED_LINES, lines.where(~F.col("is_event")))
         events = lines.where("is_event")
         deadline = plus_seconds("arrived_at", timeout_seconds)
         next_sign = F.coalesce("next_arrival", instant(last_arrival(events)))
@@ -85,8 +84,11 @@ def _track(batch: Batch, timeout_seconds: int) -> None:
                 F.lit("timeout").alias("reason"),
             )
             updates = stack(arrivals, timeouts).withColumn("logged_in", F.col("reason") == "active")
-            batch.write(SESSION_UPDATES, updates)
-            batch.write(OPEN_SESSIONS, steps.where(still_open))
+            batch.write_all(
+                (SESSION_UPDATES, updates),
+                (OPEN_SESSIONS, steps.where(still_open)),
+                (UNTIMED_LINES, lines.where(~F.col("is_event"))),
+            )
 
 
 def _session_steps(open_sessions: DataFrame, events: DataFrame, timeout_seconds: int) -> DataFrame:

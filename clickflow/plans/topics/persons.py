@@ -83,8 +83,10 @@ def start_person_upsert(run: StreamRun, topic: str = PERSON_TOPIC) -> list[Strea
     def merge(batch: Batch) -> None:
         with cached(batch.rows) as messages:
             usable = messages.where(F.col("reason").isNull())
-            batch.write(PERSONS, usable.groupBy("msg_key").agg(F.max(message).alias("latest")))
-            batch.write(DEAD_LETTERS, messages.where(F.col("reason").isNotNull()))
+            batch.write_all(
+                (PERSONS, usable.groupBy("msg_key").agg(F.max(message).alias("latest"))),
+                (DEAD_LETTERS, messages.where(F.col("reason").isNotNull())),
+            )
 
     judged = decode_persons(run.feed.topic(topic)).withColumn("reason", reason)
     return [run.each_batch(judged, PERSONS.name, merge)]

@@ -61,12 +61,8 @@ def start_late_events(run: StreamRun, delay_seconds: int = WATERMARK_SECONDS) ->
                 F.count("*").alias("events"),
                 F.count_if(is_late).alias("late_events"),
                 plus_seconds(F.max("event_time"), -delay_seconds).alias("reached"),
-            )
-            batch.write(LATE_EVENTS, late)
-            batch.write(
-                DELIVERY_REPORTS,
-                report.withColumn("next_watermark", F.greatest("reached", watermark)),
-            )
+            ).withColumn("next_watermark", F.greatest("reached", watermark))
+            batch.write_all((LATE_EVENTS, late), (DELIVERY_REPORTS, report))
 
     stream = timed_events(run.feed.server_logs())
     narrow = stream.select("file_id", "line_no", "arrived_at", "customer_id", "event_time")
@@ -117,7 +113,8 @@ def hourly_delay_quantiles(logs: DataFrame) -> DataFrame:
 
 def late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a five-second watermark drops when the logs are delivered day by day."""
-    return LATE_EVENTS.read(Replay(spark, data_dir, SERVER_LOGS).daily(start_late_events))
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type", "event_source"])
+    return LATE_EVENTS.read(replay.daily(start_late_events))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -14,6 +16,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of each column expression costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,3 +54,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [action.result() for action in running]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.branches import added_product, purchased_products, viewed_product
 from clickflow.functions.times import parse_event_time
 from clickflow.operators.columns import named, with_computed_once
 from clickflow.operators.ordered import OrderedGroups
@@ -43,6 +44,18 @@ def views_and_adds(logs: DataFrame) -> DataFrame:
     )
 
 
+def product_mentions(logs: DataFrame) -> DataFrame:
+    """One row per ``product_id`` that a row names, with its ``index`` there and its ``kind``."""
+    products = F.concat(F.array(viewed_product(), added_product()), purchased_products())
+    index = F.col("index")
+    kind = F.when(index == 0, "view").when(index == 1, "add").otherwise("purchase")
+    return (
+        logs.select("*", F.posexplode(products).alias("index", "product_id"))
+        .where(F.col("product_id").isNotNull())
+        .withColumn("kind", kind)
+    )
+
+
 def customer_timelines(logs: DataFrame, **columns: Column) -> OrderedGroups:
     """Each customer's events in order, with only the given further columns."""
     events = customer_events(logs).select("customer_id", *EVENT_ORDER, *named(columns))

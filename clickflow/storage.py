@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
 _scratch_roots: dict[str, str] = {}
+_scratch_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_in_scope")
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def is_local(self) -> bool:
+        """Whether the path is on a disk or mount of the machine, rather than on HDFS or the like."""
+        file_system, _ = self._resolve()
+        return file_system.getUri().getScheme() == "file"
+
     def size_in_bytes(self) -> int:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
@@ -76,13 +83,28 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder that all executors can reach. It lasts until the program ends."""
+    """A new folder that all executors can reach. It lasts as long as its scope or the program."""
     shared = _shared_folder(spark)
     if shared not in _scratch_roots:
         root = Folder(spark, shared).new_child("clickflow")
         atexit.register(_discard_at_exit, root)
         _scratch_roots[shared] = root.path
-    return Folder(spark, _scratch_roots[shared]).new_child(label)
+    folder = Folder(spark, _scratch_roots[shared]).new_child(label)
+    _scratch_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as a long-lived job must."""
+    folders: list[Folder] = []
+    token = _scratch_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in folders:
+            folder.discard_if_own()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -21,8 +21,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column
     seen_in_one_batch = F.min("_batch_time") == F.max("_batch_time")
     return (
         stream.withColumn("_batch_time", batch_time)
-        .groupBy(*keys)
+        # Leading with a hash lets Spark sort by a number; the keys themselves keep it exact.
+        .groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
         .agg(seen_in_one_batch.alias("_is_new"), *named(aggregates))
         .where("_is_new")
-        .drop("_is_new")
+        .drop("_hash", "_is_new")
     )

@@ -6,7 +6,7 @@ The job is the one that runs live, and sees every archived row and no others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.csv_text import CSV_DIALECT
 from clickflow.functions.times import DAY, period_number
+from clickflow.operators.columns import spread
 from clickflow.sources.archive import ArchivedTable
 from clickflow.sources.sales_formats import HEADER_LINE_NO, SALES_HEADER
 from clickflow.storage import Folder, scratch_folder
@@ -62,12 +63,16 @@ SALES_CSV = FileFormat(archived=False, write=_write_sales_csv)
 
 @dataclass(frozen=True)
 class Replay:
-    """An archived table as the input of a job. Each method gives the job's output folder."""
+    """An archived table as the input of a job. Each method gives the job's output folder.
+
+    ``unread`` names columns that the job never looks at, which need not be copied for it.
+    """
 
     spark: SparkSession
     data_dir: str
     table: ArchivedTable
     files: FileFormat = PARQUET
+    unread: Sequence[str] = ()
 
     def in_any_order(self, job: StreamJob) -> Folder:
         """For jobs to which order means nothing. Parquet is streamed in place, without a copy."""
@@ -98,7 +103,7 @@ class Replay:
         return deliver(job, rows, F.least(F.greatest(part, F.lit(0)), F.lit(count - 1)), self.files)
 
     def _rows(self) -> DataFrame:
-        return self.table.read(self.spark, self.data_dir)
+        return self.table.read(self.spark, self.data_dir).drop(*self.unread)
 
     def _batch_bytes(self) -> int:
         return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -118,7 +123,7 @@ def deliver(
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
-    files.write(rows.withColumn(_DELIVERY, delivery_no), (waiting / "rows").path)
+    files.write(spread(rows).withColumn(_DELIVERY, delivery_no), (waiting / "rows").path)
     prefix = f"{_DELIVERY}="
     names = [name for name in (waiting / "rows").names() if name.startswith(prefix)]
     numbers = sorted(int(name.removeprefix(prefix)) for name in names)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickflow.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
 from clickflow.sources.feeds import Feed
-from clickflow.storage import Folder
+from clickflow.storage import Folder, scratch_scope
 from clickflow.streaming.tables import AppendTable, Batch, KeyedTable, Table
 
 # Used unless the session says otherwise.
@@ -26,6 +26,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On a local path, Spark's default manager starts several processes for each file that it commits.
+_LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 0.2
 
 
@@ -79,7 +87,8 @@ class StreamRun:
         """Hand each micro-batch to ``handle``. Spark cannot prune ``rows``, so keep them narrow."""
 
         def handle_batch(batch_rows: DataFrame, batch_id: int) -> None:
-            handle(Batch(batch_rows, batch_id, Folder(batch_rows.sparkSession, self.output)))
+            with scratch_scope():
+                handle(Batch(batch_rows, batch_id, Folder(batch_rows.sparkSession, self.output)))
 
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch), name)
 
@@ -89,11 +98,12 @@ class StreamRun:
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds * 1000:.0f} milliseconds")
         checkpoint = Folder(self.spark, self.checkpoint) / name
-        with scoped_settings(self.spark, self._query_settings()):
+        with scoped_settings(self.spark, self._query_settings(checkpoint)):
             return writer.option("checkpointLocation", checkpoint.path).start()
 
-    def _query_settings(self) -> dict[str, str]:
-        defaults = {key: self.spark.conf.get(key, value) for key, value in _STREAM_DEFAULTS.items()}
+    def _query_settings(self, checkpoint: Folder) -> dict[str, str]:
+        wanted = _STREAM_DEFAULTS | (_LOCAL_CHECKPOINT_DEFAULTS if checkpoint.is_local() else {})
+        defaults = {key: self.spark.conf.get(key, value) for key, value in wanted.items()}
         return {**defaults, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark)), **self.settings}
 
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.operators.columns import join_null_safe, stack
+from clickflow.session import side_by_side
 from clickflow.storage import Folder
 
 BATCH_ID = "batch_id"
@@ -37,9 +39,13 @@ class Table:
     name: str
     schema: str
 
+    @cached_property
+    def types(self) -> dict[str, str]:
+        return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return list(self.types)
 
     def read(self, output: Folder) -> DataFrame:
         folder = output / self.name
@@ -48,14 +54,13 @@ class Table:
         return output.spark.read.schema(self.schema).parquet(folder.path)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        no_row = F.lit(None).cast(f"struct<{self.schema}>")
-        return spark.range(1).limit(0).select(no_row.alias("row")).select("row.*")
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.sql(f"SELECT {nulls} WHERE false")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with just the declared columns, in the declared types."""
-        fields = StructType.fromDDL(self.schema)
         return rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
         )
 
 
@@ -93,16 +98,20 @@ class AppendTable(Table):
 
     def read_batches(self, output: Folder, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_id``."""
-        numbered = Table(self.name, f"{self.schema}, {BATCH_ID} bigint")
+        numbered = self._with_batch_id
         if not batch_ids:
             return numbered.empty(output.spark)
         return (
             output.spark.read.schema(numbered.schema)
             .option("basePath", (output / self.name).path)
             .parquet(*(self._folder(output, batch_id).path for batch_id in batch_ids))
-            .select(*numbered.columns)
+            .selectExpr(*numbered.columns)
         )
 
+    @cached_property
+    def _with_batch_id(self) -> Table:
+        return Table(self.name, f"{self.schema}, {BATCH_ID} bigint")
+
     def _folder(self, output: Folder, batch_id: int) -> Folder:
         return output / self.name / f"{BATCH_ID}={batch_id}"
 
@@ -134,11 +143,11 @@ class KeyedTable(Table):
 
     keys: Sequence[str]
 
-    @property
+    @cached_property
     def changes(self) -> AppendTable:
         return AppendTable(f"{self.name}/changes", f"{self.schema}, {DELETED} boolean")
 
-    @property
+    @cached_property
     def snapshots(self) -> SnapshotTable:
         return SnapshotTable(f"{self.name}/snapshots", self.changes.schema)
 
@@ -206,6 +215,10 @@ class Batch:
     def write(self, table: AppendTable | KeyedTable, rows: DataFrame) -> None:
         table.write(self.output, rows, self.batch_id)
 
+    def write_all(self, *writes: tuple[AppendTable | KeyedTable, DataFrame]) -> None:
+        """Write several tables side by side. A repeated batch fills in those that a stop missed."""
+        side_by_side(self.output.spark, *(partial(self.write, *write) for write in writes))
+
     def before(self, table: AppendTable | KeyedTable, **filters: DataFrame) -> DataFrame:
         """The table as the earlier batches left it."""
         return table.read(self.output, self.batch_id, **filters)
