@@ -19,13 +19,13 @@ def finite_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(finite(amount)), F.lit(0.0))
 
 
+def is_usable(line: Column) -> Column:
+    """Whether the texts of a purchase element are a proper price and a whole quantity."""
+    return line.price.rlike(r"\A\d{1,9}(?:\.\d{1,2})?\z") & line.quantity.rlike(r"\A\d{1,6}\z")
+
+
 def usable_lines(purchase: Column) -> Column:
-    """The elements of a purchase whose texts are a proper price and a whole quantity."""
-    return F.filter(
-        purchase,
-        lambda line: line.price.rlike(r"\A\d{1,9}(?:\.\d{1,2})?\z")
-        & line.quantity.rlike(r"\A\d{1,6}\z"),
-    )
+    return F.filter(purchase, is_usable)
 
 
 def units_of(lines: Column) -> Column:

@@ -53,12 +53,15 @@ def refine_clusters(
     return Clustering(cluster, F.sqrt(F.get(distances, cluster)))
 
 
-def _summarize(points: DataFrame, axes: Sequence[str], cluster: Column, former: Column) -> list[Row]:
+def _summarize(
+    points: DataFrame, axes: Sequence[str], cluster: Column, former: Column
+) -> list[Row]:
     means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
+    moved = F.expr("sum(IF(cluster = former, 0, weight))")
     return (
         points.withColumns({"cluster": cluster, "former": former})
         .groupBy("cluster")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(IF(cluster = former, 0, weight)) AS moved"), *means)
+        .agg(F.sum("weight").alias("weight"), moved.alias("moved"), *means)
         .collect()
     )
 

@@ -33,7 +33,7 @@ def propagate(links: DataFrame, base: DataFrame, start: DataFrame, rounds: int)
     for done in range(rounds):
         if done and done % _ROUNDS_PER_PLAN == 0:
             values = materialize(values, "node-values")
-        # The links are shuffled once per plan, and the values are already where the join wants them.
+        # The links are shuffled once per plan; the values already lie where the join wants them.
         passed = salted_join(links, values.hint("shuffle_hash"), ["node"], is_hot).selectExpr(
             "neighbour AS node", "weight * value AS value"
         )

@@ -112,9 +112,10 @@ def _paired_in_blocks(members: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("width") / _ITEMS_PER_BLOCK)
     own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    partners = members.select("basket", F.col("item").alias("second"), every_block)
     return (
         members.select("basket", "weight", F.col("item").alias("first"), own_block)
-        .join(members.select("basket", F.col("item").alias("second"), every_block), ["basket", "block"])
+        .join(partners, ["basket", "block"])
         .where(F.col("first") < F.col("second"))
         .drop("block")
     )

@@ -217,6 +217,6 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 
 def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     count = min(_SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), _MAX_SLICES)
-    ranged = rows.repartitionByRange(count, *sort_columns).withColumn(_SLICE, F.spark_partition_id())
+    ranged = rows.repartitionByRange(count, *sort_columns)
     # Range bounds come from a sample, so the slices are stored to be the same on every read.
-    return materialize(ranged, "slices")
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")

@@ -1,8 +1,11 @@
 """The jobs, one package per subject.
 
-Each module offers up to three kinds of function:
+Each module offers up to four kinds of function:
 
 * transformations, which take DataFrames and return one;
-* ``start_*(run)``, which start a stream at the locations of a ``StreamRun``;
-* queries ``(spark, data_dir)``, which run the job over an archive and return its result.
+* streams ``start_*(run, ...)``, which start at the locations of a ``StreamRun``;
+* loads ``load_*(spark, data_dir, output, ...)``, which fill lasting tables from an archive;
+* queries ``(spark, data_dir)``, which run a job over an archive and return its result.
+
+The command line finds the last three by these signatures.
 """

@@ -85,7 +85,7 @@ def start_cart_alerts(
                 )
 
     # Events that move nothing stay in as rows without a product, because they advance the clock.
-    stream = customer_events(run.feed.server_logs()).select(
+    stream = customer_events(run.feed.numbered_server_logs()).select(
         "customer_id", *EVENT_ORDER, F.inline_outer(movement_list())
     )
     return [run.each_batch(stream, CART_ALERTS.name, raise_alerts)]
@@ -93,5 +93,5 @@ def start_cart_alerts(
 
 def abandoned_cart_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart adds not bought within half an hour, replayed in event-time order."""
-    replay = Replay(spark, data_dir, SERVER_LOGS)
+    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_source"])
     return CART_ALERTS.read(replay.in_order(start_cart_alerts, parse_event_time("time_text")))

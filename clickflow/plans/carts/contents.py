@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.columns import stack
 from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
-from clickflow.plans.carts.totals import CARTS, update_carts
+from clickflow.plans.carts.totals import CARTS, cart_totals
 from clickflow.plans.logs.ingest import cart_adds, start_cart_adds
 from clickflow.plans.sessions.history import GAP_SECONDS
 from clickflow.plans.sessions.tracker import SESSION_UPDATES, start_session_tracker
 from clickflow.sources.archive import LINE_ORIGIN, LOG_LINES
-from clickflow.storage import Folder
+from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import AppendTable, Batch
@@ -30,13 +30,15 @@ CART_LINES = AppendTable(
 
 def start_cart_state(run: StreamRun) -> list[StreamingQuery]:
     """Keep each customer's totals in the table ``carts`` and their products in ``cart_lines``."""
+    is_line = F.col("total_items").isNull()
 
-    def add_lines(batch: Batch) -> None:
-        batch.write(CART_LINES, batch.rows)
-        update_carts(batch, batch.written(CART_LINES))
+    def write_updates(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            batch.write_all((CART_LINES, rows.where(is_line)), (CARTS, rows.where(~is_line)))
 
-    adds = cart_adds(run.feed.numbered_lines()).select(*CART_LINES.columns)
-    return [run.each_batch(adds, CARTS.name, add_lines)]
+    # The totals run in Spark's state store. One query carries both, so that they share batches.
+    lines = cart_adds(run.feed.numbered_lines()).select(*CART_LINES.columns)
+    return [run.each_batch(stack(cart_totals(lines), lines), CARTS.name, write_updates, "update")]
 
 
 def start_sessions_and_carts(

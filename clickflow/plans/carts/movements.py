@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.branches import added_price, added_product, purchased_products
+from clickflow.functions.branches import (
+    added_price,
+    added_product,
+    is_add,
+    is_purchase,
+    purchased_products,
+)
 from clickflow.operators.joins import skew_join
-from clickflow.sources.events import event_position
+from clickflow.sources.events import EVENT_ORDER, customer_events, event_position
 
 CART_LINE = ("customer_id", "product_id")
 
@@ -17,8 +23,8 @@ CART_LINE = ("customer_id", "product_id")
 def movement_list() -> Column:
     """What a log row moves: its add, and each distinct product of its purchase."""
 
-    def movement(product: Column, is_purchase: bool, price: Column) -> Column:
-        flag = F.lit(is_purchase).alias("is_purchase")
+    def movement(product: Column, leaves_cart: bool, price: Column) -> Column:
+        flag = F.lit(leaves_cart).alias("is_purchase")
         return F.struct(product.alias("product_id"), flag, price.alias("price"))
 
     no_price = F.lit(None).cast("double")
@@ -27,6 +33,12 @@ def movement_list() -> Column:
     return F.when(added_product().isNull(), purchases).otherwise(F.array_append(purchases, add))
 
 
+def cart_movements(logs: DataFrame) -> DataFrame:
+    """One row per product that an event of a known customer adds or buys."""
+    events = customer_events(logs.where(is_add() | is_purchase()))
+    return events.select("customer_id", *EVENT_ORDER, F.inline(movement_list()))
+
+
 def last_purchases(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the position in event order of its last purchase."""
     purchases = movements.where("is_purchase")
@@ -36,4 +48,5 @@ def last_purchases(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
 def mark_bought(adds: DataFrame, purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``bought``: whether the key's last purchase is a later event than the add."""
     bought = F.coalesce(F.col("last_purchase") > event_position(), F.lit(False))
-    return skew_join(adds, purchases, keys, "left").withColumn("bought", bought).drop("last_purchase")
+    joined = skew_join(adds, purchases, keys, "left")
+    return joined.withColumn("bought", bought).drop("last_purchase")

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.branches import is_add, is_purchase
 from clickflow.functions.money import finite_sum
 from clickflow.operators.columns import stack
-from clickflow.plans.carts.movements import CART_LINE, last_purchases, mark_bought, movement_list
+from clickflow.plans.carts.movements import CART_LINE, cart_movements, last_purchases, mark_bought
 from clickflow.sources.archive import SERVER_LOGS
-from clickflow.sources.events import EVENT_ORDER, customer_events
+from clickflow.sources.events import EVENT_ORDER
 from clickflow.storage import cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
@@ -42,8 +41,7 @@ LAST_PURCHASES = MergedTable(
 
 def start_open_carts(run: StreamRun) -> list[StreamingQuery]:
     """Upsert changed cart lines into the table ``open_cart_lines``, and delete the bought ones."""
-    events = customer_events(run.feed.server_logs().where(is_add() | is_purchase()))
-    movements = events.select("customer_id", *EVENT_ORDER, F.inline(movement_list()))
+    movements = cart_movements(run.feed.numbered_server_logs())
     return [run.each_batch(movements, OPEN_CART_LINES.name, _apply_movements)]
 
 

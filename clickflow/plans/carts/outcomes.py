@@ -20,10 +20,13 @@ def cart_outcomes(logs: DataFrame) -> DataFrame:
     events = session_events(logs, moved=movement_list()).rows()
     movements = materialize(events.select(*_SESSION, *EVENT_ORDER, F.inline("moved")), "movements")
     line = [*_SESSION, "product_id"]
-    adds = mark_bought(movements.where(~F.col("is_purchase")), last_purchases(movements, line), line)
+    purchases = last_purchases(movements, line)
+    adds = mark_bought(movements.where(~F.col("is_purchase")), purchases, line)
     bought = F.col("bought")
     outcome = (
-        F.when(F.bool_and(bought), "bought").when(F.bool_or(bought), "partial").otherwise("abandoned")
+        F.when(F.bool_and(bought), "bought")
+        .when(F.bool_or(bought), "partial")
+        .otherwise("abandoned")
     )
     return adds.groupBy(*_SESSION).agg(
         F.count("*").alias("total_items"),

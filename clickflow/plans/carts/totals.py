@@ -8,67 +8,46 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import added_price, added_product, is_add
 from clickflow.functions.money import finite_sum
 from clickflow.functions.times import utc_date
-from clickflow.operators.columns import join_null_safe, stack
+from clickflow.operators.columns import named, stack
 from clickflow.sources.archive import ARRIVAL_ORDER, SERVER_LOGS, arrived_before, last_arrival_day
 from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import BEFORE_FIRST_BATCH, AppendTable, Batch, KeyedTable
+from clickflow.streaming.tables import AppendTable, Batch, KeyedTable
 
-CARTS = KeyedTable(
-    "carts",
-    "customer_id string, total_items bigint, total_price double,"
+_TOTALS = "total_items bigint, total_price double"
+
+CARTS = KeyedTable("carts", f"customer_id string, {_TOTALS}", keys=["customer_id"])
+CART_CHANGELOG = AppendTable(
+    "cart_changelog", f"delivery_day date, customer_id string, added_items bigint, {_TOTALS}"
+)
+BACKFILLED_CARTS = KeyedTable(
+    "backfilled_carts",
+    f"customer_id string, backfilled_items bigint, {_TOTALS},"
     " newest struct<arrived_at timestamp, file_id bigint, line_no int, product_id string>",
     keys=["customer_id"],
 )
-CART_CHANGELOG = AppendTable(
-    "cart_changelog",
-    "delivery_day date, customer_id string, added_items bigint, total_items bigint,"
-    " total_price double",
-)
 
 
 def adds_in(logs: DataFrame) -> DataFrame:
     """The cart adds among server log rows, whatever their event time."""
-    return logs.where(is_add()).select(
-        "customer_id",
-        *ARRIVAL_ORDER,
-        added_product().alias("product_id"),
-        added_price().alias("price"),
-    )
+    add = {"product_id": added_product(), "price": added_price()}
+    return logs.where(is_add()).withColumns(add).drop("time_text", "event_type", "event_source")
 
 
-def cart_totals(adds: DataFrame, *further_keys: str) -> DataFrame:
-    """Per customer, the number and price of the adds, and the one that arrived last."""
+def cart_totals(adds: DataFrame, *further_keys: str, **aggregates: Column) -> DataFrame:
+    """The number and price of each customer's adds, in a table or stream."""
     return adds.groupBy("customer_id", *further_keys).agg(
         F.count("*").alias("total_items"),
         finite_sum("price").alias("total_price"),
-        F.max(F.struct(*ARRIVAL_ORDER, "product_id")).alias("newest"),
-    )
-
-
-def update_carts(batch: Batch, adds: DataFrame) -> None:
-    """Upsert the new totals of the carts that ``adds`` touch."""
-    with cached(cart_totals(adds)) as added:
-        batch.write(CARTS, _combined(_with_stored_carts(batch, added)))
-
-
-def _with_stored_carts(batch: Batch, added: DataFrame) -> DataFrame:
-    return stack(added, batch.before(CARTS, matching=added.select("customer_id")))
-
-
-def _combined(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("customer_id").agg(
-        F.sum("total_items").alias("total_items"),
-        F.sum("total_price").alias("total_price"),
-        F.max("newest").alias("newest"),
+        *named(aggregates),
     )
 
 
@@ -81,46 +60,48 @@ def _publish_changes(batch: Batch) -> None:
     # After an outage one batch holds several days. The stored cart has no day and sorts first.
     so_far = Window.partitionBy("customer_id").orderBy("delivery_day")
     adds = batch.rows.withColumn("delivery_day", utc_date("arrived_at"))
-    with cached(cart_totals(adds, "delivery_day")) as added:
-        parts = _with_stored_carts(batch, added)
-        changes = parts.select(
-            "delivery_day",
-            "customer_id",
-            F.col("total_items").alias("added_items"),
-            F.sum("total_items").over(so_far).alias("total_items"),
-            F.sum("total_price").over(so_far).alias("total_price"),
-        )
-        batch.write_all(
-            (CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull())),
-            (CARTS, _combined(parts)),
-        )
+    changes = stack(cart_totals(adds, "delivery_day"), batch.before(CARTS)).select(
+        "delivery_day",
+        "customer_id",
+        F.col("total_items").alias("added_items"),
+        F.sum("total_items").over(so_far).alias("total_items"),
+        F.sum("total_price").over(so_far).alias("total_price"),
+    )
+    batch.write(CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull()))
+    last = [F.max_by(name, "delivery_day").alias(name) for name in ("total_items", "total_price")]
+    batch.write(CARTS, batch.written(CART_CHANGELOG).groupBy("customer_id").agg(*last))
 
 
 def start_carts_from_history(run: StreamRun, history: str, cut_over: date) -> list[StreamingQuery]:
-    """Keep ``carts`` from the cut-over on, on top of carts summed in one go from archived logs.
+    """Keep ``backfilled_carts`` from the cut-over on, on top of carts summed from archived logs.
 
-    ``history`` is the path of the archived server logs. It is read on the first start only.
+    ``history`` is the path of the archived server logs. They are summed on the first start only.
     """
     is_history = arrived_before(cut_over)
-    if not CARTS.changes.batch_ids(run.output_folder):
-        stored = SERVER_LOGS.read_at(run.spark, history).where(is_history)
-        CARTS.write(run.output_folder, cart_totals(adds_in(stored)), BEFORE_FIRST_BATCH)
-    adds = adds_in(run.feed.server_logs().where(~is_history))
-    return [run.each_batch(adds, CARTS.name, lambda batch: update_carts(batch, batch.rows))]
+    snapshot = _with_newest(adds_in(SERVER_LOGS.read_at(run.spark, history).where(is_history)))
+    BACKFILLED_CARTS.fill_once(
+        run.output_folder, snapshot.withColumn("backfilled_items", F.col("total_items"))
+    )
+    adds = adds_in(run.feed.numbered_server_logs().where(~is_history))
+    return [run.each_batch(adds, BACKFILLED_CARTS.name, _add_to_backfilled)]
+
+
+def _with_newest(adds: DataFrame) -> DataFrame:
+    return cart_totals(adds, newest=F.max(F.struct(*ARRIVAL_ORDER, "product_id")))
+
+
+def _add_to_backfilled(batch: Batch) -> None:
+    sums = [F.sum(name).alias(name) for name in ("backfilled_items", "total_items", "total_price")]
+    with cached(_with_newest(batch.rows).withColumn("backfilled_items", F.lit(0))) as added:
+        stored = batch.before(BACKFILLED_CARTS, matching=added.select("customer_id"))
+        carts = stack(added, stored).groupBy("customer_id")
+        batch.write(BACKFILLED_CARTS, carts.agg(*sums, F.max("newest").alias("newest")))
 
 
 def carts_with_backfill(output: Folder) -> DataFrame:
     """The current carts, each with the number of its items that came from the history."""
-    backfilled = CARTS.changes.read(output, before=0).select(
-        "customer_id", F.col("total_items").alias("backfilled_items")
-    )
-    return join_null_safe(CARTS.read(output), backfilled, ["customer_id"], "left").select(
-        "customer_id",
-        F.coalesce("backfilled_items", F.lit(0)).alias("backfilled_items"),
-        "total_items",
-        "total_price",
-        F.col("newest.product_id").alias("newest_product_id"),
-    )
+    carts = BACKFILLED_CARTS.read(output)
+    return carts.withColumn("newest_product_id", F.col("newest.product_id")).drop("newest")
 
 
 def cart_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.functions.times import DAY, period_number
 from clickflow.operators.columns import stack
 from clickflow.operators.joins import skew_join
 from clickflow.operators.trailing import with_trailing
@@ -32,15 +33,15 @@ VIEWED_ADDS = KeyedTable(
 )
 VIEWS_AND_ADDS = AppendTable(
     "views_and_adds",
-    "file_id bigint, line_no int, customer_id string, second bigint, is_add boolean,"
-    " product_id string",
+    "file_id bigint, line_no int, customer_id string, day bigint, second bigint,"
+    " is_add boolean, product_id string",
 )
 
 
 def timed_actions(logs: DataFrame) -> DataFrame:
-    """One row per view and per add, with its time in seconds since the epoch."""
-    actions = views_and_adds(customer_events(logs))
-    return actions.withColumn("second", F.unix_seconds("event_time")).select(VIEWS_AND_ADDS.columns)
+    """One row per view and per add, with its time in days and in seconds since the epoch."""
+    time = {"day": period_number("event_time", DAY), "second": F.unix_seconds("event_time")}
+    return views_and_adds(customer_events(logs)).withColumns(time).select(*VIEWS_AND_ADDS.columns)
 
 
 def match_views(actions: DataFrame, within_seconds: int = MATCH_SECONDS) -> DataFrame:
@@ -67,23 +68,25 @@ def match_views(actions: DataFrame, within_seconds: int = MATCH_SECONDS) -> Data
 
 def start_viewed_adds(run: StreamRun, within_seconds: int = MATCH_SECONDS) -> list[StreamingQuery]:
     """Keep the cart adds that follow a view of their product in the table ``viewed_adds``."""
-    actions = timed_actions(run.feed.server_logs())
+    actions = timed_actions(run.feed.numbered_server_logs())
     return [run.each_batch(actions, VIEWED_ADDS.name, lambda batch: _match(batch, within_seconds))]
 
 
 def _match(batch: Batch, within_seconds: int) -> None:
-    batch.write(VIEWS_AND_ADDS, batch.rows)
+    found = batch.write_measured(VIEWS_AND_ADDS, batch.rows, days=F.collect_set("day"))
     new = batch.written(VIEWS_AND_ADDS)
     cell = [*CART_LINE, "period"]
     period = F.floor(F.col("second") / within_seconds)
 
     def near_new_rows(rows: DataFrame, first: int, last: int) -> DataFrame:
         cells = new.withColumn("period", F.explode(F.sequence(period + first, period + last)))
-        nearby = rows.withColumn("period", period).join(cells.select(*cell).distinct(), cell, "semi")
-        return nearby.drop("period")
+        wanted = cells.select(*cell).distinct()
+        return rows.withColumn("period", period).join(wanted, cell, "left_semi").drop("period")
 
     # A new row can change the adds of its own period and the next, and these look back one more.
-    stored = batch.before(VIEWS_AND_ADDS)
+    reach = 2 * within_seconds // DAY + 1
+    days = {day + offset for day in found["days"] for offset in range(-reach, reach + 1)}
+    stored = batch.before(VIEWS_AND_ADDS).where(F.col("day").isin(days))
     adds = near_new_rows(stored.where("is_add"), 0, 1)
     views = near_new_rows(stored.where(~F.col("is_add")), -1, 1)
     batch.write(VIEWED_ADDS, match_views(stack(new, adds, views), within_seconds))

@@ -35,9 +35,10 @@ def rapid_fire(logs: DataFrame, min_events: int = 30, within_seconds: int = MINU
 def cohorts(logs: DataFrame) -> DataFrame:
     """Per day of first activity, the share of its customers who are active each day after."""
     # The windows run over active days, of which a customer or cohort has one per date at most.
-    days = customer_events(logs).select("customer_id", utc_date("event_time").alias("day")).distinct()
+    days = customer_events(logs).select("customer_id", utc_date("event_time").alias("day"))
     return (
-        days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("customer_id")))
+        days.distinct()
+        .withColumn("cohort_day", F.min("day").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_day")))

@@ -64,9 +64,8 @@ def value_scores(logs: DataFrame, levels: int = 5) -> DataFrame:
         "spend_score": F.col("spend"),
     }
     # All three rankings share one sort, each buyer standing in it once per score.
-    entries = materialize(buyers, "buyers").unpivot(
-        buyers.columns, [value.cast(MONEY).alias(name) for name, value in rated.items()], "score", "value"
-    )
+    values = [value.cast(MONEY).alias(name) for name, value in rated.items()]
+    entries = materialize(buyers, "buyers").unpivot(buyers.columns, values, "score", "value")
     ranked = with_totals_ahead(
         entries, by=F.col("value"), identity="customer_id", within=["score"], buyers=F.lit(1)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.clustering import refine_clusters
+from clickflow.operators.columns import named
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.sources.events import of_known_customers
 from clickflow.storage import materialize
@@ -19,8 +20,9 @@ def segments(logs: DataFrame, count: int = 4) -> DataFrame:
     Counts are clustered on a logarithmic scale, so that a few huge accounts do not take segments
     for themselves. Customers with equal counts are one weighted point while the means are found.
     """
-    counts = [F.count(f"event_type.{branch}").alias(name) for name, branch in _BRANCH_COUNTS.items()]
-    customers = materialize(of_known_customers(logs).groupBy("customer_id").agg(*counts), "customers")
+    counts = {name: F.count(f"event_type.{branch}") for name, branch in _BRANCH_COUNTS.items()}
+    customers = of_known_customers(logs).groupBy("customer_id").agg(*named(counts))
+    customers = materialize(customers, "customers")
     axes = {f"log_{name}": F.log1p(name) for name in _BRANCH_COUNTS}
     points = customers.groupBy(*_BRANCH_COUNTS).agg(F.count("*").alias("weight")).withColumns(axes)
     found = refine_clusters(

@@ -21,7 +21,7 @@ _CONTENT = ("time_text", "customer_id", "event_type", "event_source")
 def start_log_dedup(run: StreamRun) -> list[StreamingQuery]:
     """Append the first arrival of each log record to the table ``unique_logs``."""
     firsts = first_sightings(
-        run.feed.server_logs(), _CONTENT, origin=F.min(F.struct(*ARRIVAL_ORDER))
+        run.feed.numbered_server_logs(), _CONTENT, origin=F.min(F.struct(*ARRIVAL_ORDER))
     )
     return [run.update(firsts.select("origin.*", *_CONTENT), UNIQUE_LOGS)]
 

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.times import day_number, utc_date
+from clickflow.functions.times import DAY, period_number, utc_date
 from clickflow.sources.archive import SERVER_LOGS, arrived_before
 from clickflow.sources.events import with_event_time
-from clickflow.storage import Folder, cached, scratch_folder
-from clickflow.streaming.tables import AppendTable
+from clickflow.storage import Folder, scratch_folder
+from clickflow.streaming.tables import AppendTable, staged
 
 EVENTS = AppendTable(
     "events",
@@ -36,21 +36,39 @@ def typed_events(logs: DataFrame) -> DataFrame:
     return with_event_time(flat).withColumn("event_day", utc_date("event_time"))
 
 
-def load_delivery(logs: DataFrame, day: date, output: Folder) -> None:
-    """Load the rows that arrived on one UTC day. Loading a day again changes nothing.
+def add_deliveries(logs: DataFrame, output: Folder) -> None:
+    """Load whole UTC days of arrivals, oldest first. Loading a day again changes nothing.
 
-    Late rows become further files under their own event day, beside what earlier loads wrote.
+    Late rows become further files under their own event day, beside what earlier days brought.
+    However many days there are to catch up on, the logs are read once.
     """
-    delivery = logs.where(~arrived_before(day) & arrived_before(day + timedelta(days=1)))
-    with cached(typed_events(delivery)) as events:
-        EVENTS.write(output, events.where(F.col("event_time").isNotNull()), day_number(day))
-        REJECTED_EVENTS.write(output, events.where(F.col("event_time").isNull()), day_number(day))
+    folders = {
+        "delivery": period_number("arrived_at", DAY),
+        "valid": F.col("event_time").isNotNull(),
+    }
+    layout = [*folders, "event_day"]
+    events = (
+        typed_events(logs)
+        .withColumns(folders)
+        .withColumn("time_text", F.when(~F.col("valid"), F.col("time_text")))
+        .drop("arrived_at")
+        # Otherwise every task would write a tiny file for each day of which it has a late row.
+        .hint("rebalance", *layout)
+    )
+    with staged(output, events, layout) as files:
+        for day in files.numbers("delivery"):
+            EVENTS.publish(output, files / f"delivery={day}/valid=true", day)
+            REJECTED_EVENTS.publish(output, files / f"delivery={day}/valid=false", day)
+
+
+def load_event_table(spark: SparkSession, data_dir: str, output: str, day: date) -> None:
+    """Add the arrivals of one finished UTC day to ``events`` and ``rejected_events``."""
+    on_day = ~arrived_before(day) & arrived_before(day + timedelta(days=1))
+    add_deliveries(SERVER_LOGS.read(spark, data_dir).where(on_day), Folder(spark, output))
 
 
 def event_table_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after every day of arrivals has been loaded."""
-    logs = SERVER_LOGS.read(spark, data_dir)
     output = scratch_folder(spark, "event-table")
-    for day in sorted(logs.select(F.collect_set(utc_date("arrived_at"))).first()[0]):
-        load_delivery(logs, day, output)
+    add_deliveries(SERVER_LOGS.read(spark, data_dir), output)
     return EVENTS.read(output)

@@ -18,17 +18,17 @@ from clickflow.streaming.tables import AppendTable, Batch
 
 _EVENT = "arrived_at timestamp, time_text string, customer_id string, event_source string"
 
-VIEWS = AppendTable("views", f"{_EVENT}, product_id string, price double")
-CART_ADDS = AppendTable("cart_adds", f"{_EVENT}, product_id string, price double")
+VIEWS = AppendTable("routed/views", f"{_EVENT}, product_id string, price double")
+CART_ADDS = AppendTable("routed/cart_adds", f"{_EVENT}, product_id string, price double")
 PURCHASE_LINES = AppendTable(
-    "purchase_lines",
+    "routed/purchase_lines",
     f"{_EVENT}, element_index int, product_id string, price string, quantity string",
 )
-UNROUTED = AppendTable("unrouted", "arrived_at timestamp, line_text string")
+UNROUTED = AppendTable("routed/unrouted", "arrived_at timestamp, line_text string")
 
 
 def start_log_fanout(run: StreamRun) -> list[StreamingQuery]:
-    """Route the log to the tables ``views``, ``cart_adds``, ``purchase_lines`` and ``unrouted``."""
+    """Route the log to tables of views, cart adds, purchase lines and the rest, in ``routed``."""
     decoded = (
         decode_server_logs(run.feed.lines())
         .withColumn("routed", is_view() | is_add() | is_purchase())
@@ -54,7 +54,7 @@ def routing_report(output: Folder) -> DataFrame:
     def contents(table: AppendTable) -> DataFrame:
         opens_line = F.col("element_index") == 0 if table is PURCHASE_LINES else F.lit(True)
         return table.read(output).select(
-            F.lit(table.name).alias("target"),
+            F.lit(table.name.removeprefix("routed/")).alias("target"),
             utc_date("arrived_at").alias("arrival_day"),
             opens_line.alias("opens_line"),
         )

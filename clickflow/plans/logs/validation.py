@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from clickflow.functions.json_text import parse_object, string_value
 from clickflow.functions.times import parse_event_time
 from clickflow.operators.columns import spread, with_computed_once
-from clickflow.plans.quarantine import Quarantine, first_failure
+from clickflow.plans.quarantine import REJECTED_LINE, divide, first_failure
 from clickflow.sources.archive import LOG_LINES
 from clickflow.sources.log_formats import is_blank
-from clickflow.storage import scratch_folder
-from clickflow.streaming.tables import AppendTable
+from clickflow.storage import Folder, scratch_folder
+from clickflow.streaming.tables import AppendTable, SnapshotTable
 
-LOG_QUARANTINE = Quarantine("log_lines", "line_text string")
+CLEAN_LOG_LINES = SnapshotTable("clean_log_lines", LOG_LINES.schema)
+QUARANTINED_LOG_LINES = SnapshotTable("quarantined_log_lines", REJECTED_LINE)
 
 # Where the streams that need a time put the lines that have none.
 UNTIMED_LINES = AppendTable("untimed_lines", "arrived_at timestamp, line_text string")
@@ -38,8 +39,17 @@ def judge_log_lines(lines: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason).drop("record")
 
 
+def load_clean_log_lines(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Divide the log between ``clean_log_lines`` and ``quarantined_log_lines``.
+
+    Gives the number of rejected lines per reason.
+    """
+    judged = judge_log_lines(spread(LOG_LINES.read(spark, data_dir)))
+    return divide(judged, Folder(spark, output), CLEAN_LOG_LINES, QUARANTINED_LOG_LINES)
+
+
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable log lines, each with the first reason that applies."""
     output = scratch_folder(spark, "log-quarantine")
-    LOG_QUARANTINE.divide(judge_log_lines(spread(LOG_LINES.read(spark, data_dir))), output)
-    return LOG_QUARANTINE.rejected.read(output)
+    load_clean_log_lines(spark, data_dir, output.path)
+    return QUARANTINED_LOG_LINES.read(output)

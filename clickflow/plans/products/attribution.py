@@ -73,9 +73,11 @@ def _numbered_timeline(logs: DataFrame, lookback_seconds: int) -> DataFrame:
         .select(*_KEYS, "file_id", "line_no", "time_text", "event_source")
     )
     touches = timed_events(skew_join(views, bought.select(*_KEYS).distinct(), _KEYS, "left_semi"))
-    rows = stack(touches.drop("time_text").withColumn("is_touch", F.lit(True)), bought, lookback_starts)
-    timeline = OrderedGroups.of(materialize(rows, "touches"), _KEYS, [*EVENT_ORDER, "is_touch"])
-    return materialize(timeline.annotate(touch_no=running_count(F.col("is_touch"))).rows(), "timeline")
+    touches = touches.drop("time_text").withColumn("is_touch", F.lit(True))
+    rows = materialize(stack(touches, bought, lookback_starts), "touches")
+    timeline = OrderedGroups.of(rows, _KEYS, [*EVENT_ORDER, "is_touch"])
+    numbered = timeline.annotate(touch_no=running_count(F.col("is_touch")))
+    return materialize(numbered.rows(), "timeline")
 
 
 def _credited(touches: DataFrame, spans: DataFrame) -> DataFrame:

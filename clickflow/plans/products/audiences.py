@@ -13,7 +13,7 @@ from clickflow.functions.times import utc_date
 from clickflow.operators.similarity import similar_sets
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.sources.events import customer_events, product_mentions
-from clickflow.storage import scratch_folder
+from clickflow.storage import Folder, scratch_folder
 from clickflow.streaming.tables import SnapshotTable
 
 DAILY_VIEWERS = SnapshotTable(
@@ -52,7 +52,8 @@ def daily_viewer_sketches(logs: DataFrame) -> DataFrame:
 
 def reach(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Estimated viewers per product on each day and over the ``days`` that end with it."""
-    week = Window.partitionBy("product_id").orderBy(F.unix_date("view_day")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("view_day"))
+    week = by_day.rangeBetween(1 - days, 0)
     return sketches.select(
         "product_id",
         "view_day",
@@ -71,6 +72,12 @@ def similar_products(
     return pairs.toDF("product_a", "product_b", "shared_viewers", "similarity")
 
 
+def load_daily_viewers(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Replace the table ``daily_viewers`` with a sketch of the viewers per product and day."""
+    sketches = daily_viewer_sketches(SERVER_LOGS.read(spark, data_dir))
+    DAILY_VIEWERS.replace(Folder(spark, output), sketches)
+
+
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's views, cart adds and purchases, and its conversion rate."""
     return conversion(SERVER_LOGS.read(spark, data_dir))
@@ -79,7 +86,7 @@ def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily and seven-day viewers, estimated from stored daily sketches alone."""
     output = scratch_folder(spark, "reach")
-    DAILY_VIEWERS.replace(output, daily_viewer_sketches(SERVER_LOGS.read(spark, data_dir)))
+    load_daily_viewers(spark, data_dir, output.path)
     return reach(DAILY_VIEWERS.read(output))
 
 

@@ -24,9 +24,10 @@ def _links(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def best_partners(baskets: Baskets, places: int = 5, min_baskets: int = 3) -> DataFrame:
     """For each product, those most often in a basket with it, with confidence and lift."""
-    pairs = both_ways(_links(baskets, min_baskets)).toDF("product_id", "partner_id", "shared_baskets")
+    links = both_ways(_links(baskets, min_baskets))
+    pairs = links.toDF("product_id", "partner_id", "shared_baskets")
     order = [F.desc("shared_baskets"), F.col("partner_id")]
-    top = materialize(top_per_group(pairs, ["product_id"], order, places, "partner_rank"), "partners")
+    top = materialize(top_per_group(pairs, ["product_id"], order, places, "partner_rank"), "top")
     counts = baskets.item_counts()
     confidence = F.col("shared_baskets") / F.col("product_baskets")
     return (

@@ -33,7 +33,7 @@ def view_links(logs: DataFrame) -> DataFrame:
 def product_vectors(links: DataFrame, dimensions: int = 64, rounds: int = 3) -> DataFrame:
     """A unit ``vector`` for each product that was ever viewed next to another.
 
-    Neighbours count less the more traffic they have, or best sellers would pull everything together.
+    Busy neighbours count for less, or best sellers would pull all products together.
     """
     traffic = links.groupBy("neighbour").agg(F.sum("weight").alias("traffic"))
     damped = skew_join(links, traffic, ["neighbour"]).select(
@@ -57,7 +57,7 @@ def nearest_products(vectors: DataFrame, product_id: str, places: int = 5) -> Da
 
 def substitutes(links: DataFrame, vectors: DataFrame, places: int = 5) -> DataFrame:
     """For every product, the closest vectors among the products ever viewed next to it."""
-    pairs = links.select(F.col("node").alias("product_id"), F.col("neighbour").alias("substitute_id"))
+    pairs = links.selectExpr("node AS product_id", "neighbour AS substitute_id")
     with_own = skew_join(pairs, vectors, ["product_id"])
     others = vectors.toDF("substitute_id", "other_vector")
     scored = skew_join(with_own, others, ["substitute_id"], sized_by=pairs).select(

@@ -1,24 +1,41 @@
-"""Price periods, derived from the prices that views and cart adds show."""
+"""Prices, as views and cart adds show them and as purchases charge them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.money import finite
-from clickflow.operators.ordered import Following, OrderedGroups, Previous, running_count
+from clickflow.functions.branches import is_purchase, purchase_list
+from clickflow.functions.money import finite, is_usable
+from clickflow.operators.columns import stack
+from clickflow.operators.ordered import (
+    Following,
+    OrderedGroups,
+    Previous,
+    RunningMax,
+    running_count,
+)
 from clickflow.sources.archive import SERVER_LOGS
-from clickflow.sources.events import EVENT_ORDER, timed_events, views_and_adds
+from clickflow.sources.events import EVENT_ORDER, product_mentions, timed_events, views_and_adds
+
+# Within one row, the view comes before the add.
+_SIGHTING_ORDER = (*EVENT_ORDER, "is_add")
+
+
+def sightings(logs: DataFrame) -> DataFrame:
+    """The views and cart adds that show a product at a real price."""
+    shown = views_and_adds(timed_events(logs)).where(finite("price") > 0)
+    return shown.select("product_id", "price", *_SIGHTING_ORDER)
+
+
+def current_prices(logs: DataFrame) -> DataFrame:
+    """Each product with the ``current_price`` at which it was last shown."""
+    last_price = F.max_by("price", F.struct(*_SIGHTING_ORDER))
+    return sightings(logs).groupBy("product_id").agg(last_price.alias("current_price"))
 
 
 def price_history(logs: DataFrame) -> DataFrame:
     """One version per run of sightings of a product at one price. The last has no ``valid_to``."""
-    order = [*EVENT_ORDER, "is_add"]
-    sightings = (
-        views_and_adds(timed_events(logs))
-        .where(finite("price") > 0)
-        .select("product_id", "price", *order)
-    )
     is_followed = F.count("next_time") == F.count("*")
 
     def summarize(rows: DataFrame) -> DataFrame:
@@ -29,7 +46,7 @@ def price_history(logs: DataFrame) -> DataFrame:
         )
 
     return (
-        OrderedGroups.of(sightings, ["product_id"], order, sized_by=views_and_adds(logs))
+        OrderedGroups.of(sightings(logs), ["product_id"], _SIGHTING_ORDER, views_and_adds(logs))
         .annotate(last_price=Previous("price"), next_time=Following("event_time"))
         .annotate(version_no=running_count(~F.col("price").eqNullSafe(F.col("last_price"))))
         .transform(summarize)
@@ -37,6 +54,51 @@ def price_history(logs: DataFrame) -> DataFrame:
     )
 
 
+def mispriced_lines(logs: DataFrame) -> DataFrame:
+    """The purchase lines that charge another price than their product was last shown at.
+
+    This is an as-of join: lines are sorted among the sightings and take over the last price.
+    """
+    lines = (
+        timed_events(logs.where(is_purchase()))
+        .select("customer_id", *EVENT_ORDER, F.posexplode(purchase_list()).alias("index", "line"))
+        .where(F.col("line.product_id").isNotNull() & is_usable(F.col("line")))
+        .select(
+            "customer_id",
+            *EVENT_ORDER,
+            (F.col("index") + 1).alias("element_no"),
+            "line.product_id",
+            F.col("line.price").try_cast("double").alias("paid_price"),
+        )
+    )
+    order = [*EVENT_ORDER, "element_no", "is_add"]
+    shown = F.when(F.col("element_no").isNull(), F.struct(*_SIGHTING_ORDER, "price"))
+    timelines = OrderedGroups.of(
+        stack(sightings(logs), lines), ["product_id"], order, sized_by=product_mentions(logs)
+    )
+    return (
+        timelines.annotate(shown=RunningMax(shown))
+        .where(F.col("paid_price") != F.col("shown.price"))
+        .rows()
+        .select(
+            "file_id",
+            "line_no",
+            "element_no",
+            "customer_id",
+            "product_id",
+            F.col("event_time").alias("paid_at"),
+            "paid_price",
+            F.col("shown.event_time").alias("shown_at"),
+            F.col("shown.price").alias("shown_price"),
+        )
+    )
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price periods."""
     return price_history(SERVER_LOGS.read(spark, data_dir))
+
+
+def purchase_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchased products that were charged at another price than the shop last showed."""
+    return mispriced_lines(SERVER_LOGS.read(spark, data_dir))

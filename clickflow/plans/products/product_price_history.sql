@@ -1,12 +1,6 @@
 WITH sightings AS (
-    SELECT event_time, branch.product_id, branch.price,
-           row_number() OVER (ORDER BY event_time, file_id, line_no, branch_no) AS place
-    FROM (
-        SELECT *, unnest([event_type.product_view, event_type.add_to_cart]) AS branch,
-               unnest([1, 2]) AS branch_no
-        FROM {{timed_events}}
-    )
-    WHERE branch.product_id IS NOT NULL AND isfinite(branch.price) AND branch.price > 0
+    SELECT *, row_number() OVER (ORDER BY event_time, file_id, line_no, branch) AS place
+    FROM {{sightings}}
 ), versions AS (
     SELECT *, count(*) FILTER (changed) OVER (PARTITION BY product_id ORDER BY place) AS version_no
     FROM (

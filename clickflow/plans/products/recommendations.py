@@ -53,11 +53,13 @@ def learn_neighbours(contacts: DataFrame) -> DataFrame:
     counted = both_ways(steps).groupBy("node", "neighbour").agg(F.count("*").alias("steps"))
     closest = top_per_group(counted, ["node"], [F.desc("steps"), "neighbour"], _NEIGHBOURS, "place")
     closeness = F.col("steps") / (F.sum("steps").over(Window.partitionBy("node")) + _DOUBT)
-    return closest.select(F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness"))
+    return closest.select(
+        F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness")
+    )
 
 
 def score_candidates(contacts: DataFrame, places: int = PLACES) -> DataFrame:
-    """Products new to each customer, with a ``score`` and, for popular ones, ``popularity_rank``."""
+    """Products new to each customer, with a ``score`` and, if popular, a ``popularity_rank``."""
     tastes = materialize(contacts.groupBy(*_CONTACT).agg(F.count("*").alias("contacts")), "tastes")
     near = skew_join(tastes, learn_neighbours(contacts), ["product_id"]).selectExpr(
         "customer_id", "neighbour AS product_id", "closeness * sqrt(contacts) AS score"
@@ -92,7 +94,8 @@ def _popular_products(tastes: DataFrame, places: int) -> DataFrame:
         tastes.groupBy("customer_id")
         .agg((F.count("*") + places).alias("needed"))
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW))))
-        .select("customer_id", F.explode(F.sequence("first_rank", last_rank)).alias("popularity_rank"))
+        .withColumn("popularity_rank", F.explode(F.sequence("first_rank", last_rank)))
+        .select("customer_id", "popularity_rank")
     )
     wanted_by_most = F.col("popularity_rank") <= MAX_HOT_KEYS
     return salted_join(wanted, ranking, ["popularity_rank"], wanted_by_most)

@@ -29,19 +29,21 @@ def start_trending_products(run: StreamRun, places: int = 10) -> list[StreamingQ
 
     Counts only rise, so an hour's new ranking lies among its old one and the changed products.
     """
+    is_add = F.col("is_add")
     counts = (
         views_and_adds(timed_events(run.feed.server_logs()))
         .groupBy(period_start("event_time", HOUR).alias("hour_start"), "product_id")
-        .agg(F.count_if("is_add").alias("cart_adds"), F.count_if(~F.col("is_add")).alias("view_count"))
+        .agg(F.count_if(is_add).alias("cart_adds"), F.count_if(~is_add).alias("view_count"))
         .where(F.col("cart_adds") > 0)
     )
     order = [F.desc("cart_adds"), F.desc("view_count"), F.col("product_id")]
 
     def rank(batch: Batch) -> None:
         with cached(batch.rows) as changed:
-            ranked = batch.before(TRENDING_PRODUCTS, matching=changed.select("hour_start").distinct())
-            unchanged = ranked.join(changed, ["hour_start", "product_id"], "left_anti")
-            top = top_per_group(stack(changed, unchanged), ["hour_start"], order, places, "product_rank")
+            hours = changed.select("hour_start").distinct()
+            ranked = batch.before(TRENDING_PRODUCTS, matching=hours)
+            rivals = stack(changed, ranked.join(changed, ["hour_start", "product_id"], "left_anti"))
+            top = top_per_group(rivals, ["hour_start"], order, places, "product_rank")
             batch.write(TRENDING_PRODUCTS, top)
 
     return [run.each_batch(counts, TRENDING_PRODUCTS.name, rank, mode="update")]

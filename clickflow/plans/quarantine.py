@@ -3,44 +3,31 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.sources.archive import LINE_ORIGIN
-from clickflow.storage import Folder, cached
-from clickflow.streaming.tables import SnapshotTable
+from clickflow.storage import Folder
+from clickflow.streaming.tables import SnapshotTable, staged
 
 log = logging.getLogger(__name__)
 
+REJECTED_LINE = "file_id bigint, line_no int, reason string, line_text string"
+
 
 def first_failure(**checks: Column) -> Column:
     """The name of the first check that holds, or null if none does."""
     return F.coalesce(*(F.when(failed, reason) for reason, failed in checks.items()))
 
 
-@dataclass(frozen=True)
-class Quarantine:
-    """The tables ``<name>_clean`` and ``<name>_quarantine``."""
-
-    name: str
-    clean_fields: str
-
-    @property
-    def clean(self) -> SnapshotTable:
-        return SnapshotTable(f"{self.name}_clean", f"{LINE_ORIGIN}, {self.clean_fields}")
-
-    @property
-    def rejected(self) -> SnapshotTable:
-        schema = "file_id bigint, line_no int, reason string, line_text string"
-        return SnapshotTable(f"{self.name}_quarantine", schema)
-
-    def divide(self, judged: DataFrame, output: Folder) -> dict[str, int]:
-        """Write each line to one of the tables by its ``reason``, and count the reasons."""
-        with cached(judged):
-            self.clean.replace(output, judged.where(F.col("reason").isNull()))
-            self.rejected.replace(output, judged.where(F.col("reason").isNotNull()))
-        counts = dict(self.rejected.read(output).groupBy("reason").count().collect())
-        log.info("lines in %s by reason: %s", self.rejected.name, counts)
-        return counts
+def divide(
+    judged: DataFrame, output: Folder, clean: SnapshotTable, quarantine: SnapshotTable
+) -> dict[str, int]:
+    """Write each line to one of the tables by its ``reason`` in one pass, and count the reasons."""
+    marked = judged.withColumn("accepted", F.col("reason").isNull())
+    with staged(output, marked, partition_by=["accepted"]) as files:
+        clean.publish(output, files / "accepted=true", clean.next_version(output))
+        quarantine.publish(output, files / "accepted=false", quarantine.next_version(output))
+    counts = dict(quarantine.read(output).groupBy("reason").count().collect())
+    log.info("lines in %s by reason: %s", quarantine.name, counts)
+    return counts

@@ -19,7 +19,8 @@ def revenue_ranking(transactions: DataFrame, a_percent: int = 80, b_percent: int
     """Items ranked by revenue without refunds, and classed by the share of those ahead of them."""
     amount = F.col("amount")
     items = (
-        transactions.where(F.col("item_id").isNotNull() & (amount > 0) & (amount < _PLAUSIBLE_BELOW))
+        transactions.where(F.col("item_id").isNotNull())
+        .where((amount > 0) & (amount < _PLAUSIBLE_BELOW))
         .groupBy("item_id")
         .agg(
             F.count("*").alias("transaction_count"),

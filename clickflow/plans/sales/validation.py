@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from clickflow.functions.csv_text import is_plain_decimal, is_well_formed
 from clickflow.operators.columns import with_computed_once
 from clickflow.operators.joins import skew_join
-from clickflow.plans.quarantine import Quarantine, first_failure
-from clickflow.sources.archive import TRANSACTION, TXN_LINES
+from clickflow.plans.quarantine import REJECTED_LINE, divide, first_failure
+from clickflow.sources.archive import TXN_LINES, TXN_RECORDS
 from clickflow.sources.sales_formats import (
     CUSTOMER_HEADER,
     HEADER_LINE_NO,
     split_sales_line,
     typed_transaction,
 )
-from clickflow.storage import scratch_folder
+from clickflow.storage import Folder, scratch_folder
+from clickflow.streaming.tables import SnapshotTable
 
-SALES_QUARANTINE = Quarantine("transactions", TRANSACTION)
+CLEAN_TRANSACTIONS = SnapshotTable("clean_transactions", TXN_RECORDS.schema)
+QUARANTINED_SALES_LINES = SnapshotTable("quarantined_sales_lines", REJECTED_LINE)
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -48,12 +50,22 @@ def judge_sales_lines(lines: DataFrame) -> DataFrame:
         with_computed_once(body, "fields", F.when(is_well_formed(text, 4), split_sales_line(text)))
         .select("*", *typed_transaction(fields))
         .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
         .drop("fields", "is_foreign")
     )
 
 
+def load_clean_transactions(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Divide the sales lines between ``clean_transactions`` and ``quarantined_sales_lines``.
+
+    Gives the number of rejected lines per reason.
+    """
+    judged = judge_sales_lines(TXN_LINES.read(spark, data_dir))
+    return divide(judged, Folder(spark, output), CLEAN_TRANSACTIONS, QUARANTINED_SALES_LINES)
+
+
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable lines of the sales folder, each with the first reason that applies."""
     output = scratch_folder(spark, "sales-quarantine")
-    SALES_QUARANTINE.divide(judge_sales_lines(TXN_LINES.read(spark, data_dir)), output)
-    return SALES_QUARANTINE.rejected.read(output)
+    load_clean_transactions(spark, data_dir, output.path)
+    return QUARANTINED_SALES_LINES.read(output)

@@ -6,7 +6,8 @@ all, and would otherwise never be scored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import has_site, is_add, is_purchase
-from clickflow.functions.times import HOUR, MINUTE, period_number, seconds_between
+from clickflow.functions.times import HOUR, MINUTE, parse_event_time, period_number, seconds_between
+from clickflow.operators.columns import named
 from clickflow.plans.sessions.closed import activity_bursts
 from clickflow.plans.sessions.history import GAP_SECONDS
 from clickflow.sources.archive import SERVER_LOGS, arrived_before, last_arrival_day
 from clickflow.sources.events import customer_events
-from clickflow.storage import cached
+from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import Table
+from clickflow.streaming.tables import SnapshotTable, Table
+from clickflow.streaming.watermarks import under_watermark
 
 SESSION_SCORES = Table(
     "session_scores",
@@ -30,6 +33,7 @@ SESSION_SCORES = Table(
     " events_per_minute double, sources int, anomaly_score double, main_signal string,"
     " is_anomaly boolean",
 )
+SESSION_MODEL = SnapshotTable("session_model", "model string")
 
 # Keeps a signal that hardly ever varies from making any deviation look enormous.
 _LEAST_SPREAD = 0.25
@@ -74,17 +78,24 @@ class NormalSessions:
     @classmethod
     def learn(cls, sessions: DataFrame, unusual_share: float = 0.01) -> NormalSessions:
         """Learn from quantiles, on which the abusers in the history have little effect."""
-        signals = _signals()
+        quantiles = {name: F.percentile_approx(s, [0.5, 0.9]) for name, s in _signals().items()}
+        medians, spreads = {}, {}
         with cached(sessions):
-            found = sessions.select(*(F.percentile_approx(s, [0.5, 0.9]) for s in signals.values()))
-            quantiles = {name: pair or (0.0, 0.0) for name, pair in zip(signals, found.first())}
-            model = cls(
-                {name: median for name, (median, _) in quantiles.items()},
-                {name: max(high - median, _LEAST_SPREAD) for name, (median, high) in quantiles.items()},
-            )
-            scores = model.score(sessions)
-            threshold = scores.select(F.percentile_approx("anomaly_score", 1 - unusual_share)).first()
-        return replace(model, threshold=threshold[0] or 0.0)
+            for name, pair in sessions.select(*named(quantiles)).first().asDict().items():
+                medians[name], high = pair or (0.0, 0.0)
+                spreads[name] = max(high - medians[name], _LEAST_SPREAD)
+            scores = cls(medians, spreads).score(sessions)
+            unusual = scores.select(F.percentile_approx("anomaly_score", 1 - unusual_share)).first()
+        return cls(medians, spreads, unusual[0] or 0.0)
+
+    @classmethod
+    def read(cls, output: Folder) -> NormalSessions | None:
+        stored = SESSION_MODEL.read(output).first()
+        return cls(**json.loads(stored.model)) if stored else None
+
+    def write(self, output: Folder) -> None:
+        model = F.lit(json.dumps(asdict(self))).alias("model")
+        SESSION_MODEL.replace(output, output.spark.range(1, numPartitions=1).select(model))
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add how many spreads the session lies above normal, and which signal says so most."""
@@ -92,14 +103,15 @@ class NormalSessions:
             name: F.greatest((signal - self.medians[name]) / self.spreads[name], F.lit(0.0))
             for name, signal in _signals().items()
         }
-        strongest = F.greatest(
-            *(F.struct(size.alias("size"), F.lit(name).alias("signal")) for name, size in excess.items())
-        )
+        labelled = [
+            F.struct(size.alias("size"), F.lit(name).alias("signal"))
+            for name, size in excess.items()
+        ]
         score = F.col("anomaly_score")
-        return sessions.withColumn(
-            "anomaly_score", F.sqrt(sum(F.pow(size, 2) for size in excess.values()))
-        ).withColumns(
-            {"main_signal": F.when(score > 0, strongest.signal), "is_anomaly": score > self.threshold}
+        return (
+            sessions.withColumn("anomaly_score", F.sqrt(sum(size**2 for size in excess.values())))
+            .withColumn("main_signal", F.when(score > 0, F.greatest(*labelled).signal))
+            .withColumn("is_anomaly", score > self.threshold)
         )
 
 
@@ -108,14 +120,17 @@ def start_session_scoring(
 ) -> list[StreamingQuery]:
     """Append a score to ``session_scores`` for each session arriving from the cut-over on.
 
-    The model is learned at every start from the archived server logs at the path ``history``, up
-    to the cut-over.
+    The first start learns the model from the archived server logs at the path ``history``, up to
+    the cut-over, and keeps it in ``session_model``.
     """
     is_history = arrived_before(cut_over)
-    stored = SERVER_LOGS.read_at(run.spark, history).where(is_history)
-    normal = NormalSessions.learn(describe_sessions(customer_events(stored)))
+    normal = NormalSessions.read(run.output_folder)
+    if normal is None:
+        stored = SERVER_LOGS.read_at(run.spark, history).where(is_history)
+        normal = NormalSessions.learn(describe_sessions(customer_events(stored)))
+        normal.write(run.output_folder)
     events = customer_events(run.feed.server_logs().where(~is_history))
-    sessions = describe_sessions(events.withWatermark("event_time", f"{delay_seconds} seconds"))
+    sessions = under_watermark(events, describe_sessions, delay_seconds)
     return [run.append(normal.score(sessions), SESSION_SCORES)]
 
 
@@ -123,7 +138,7 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed sessions of the last day of arrivals, scored against the days before."""
     history = SERVER_LOGS.location(spark, data_dir).path
     cut_over = last_arrival_day(SERVER_LOGS.read(spark, data_dir))
-    output = Replay(spark, data_dir, SERVER_LOGS).in_any_order(
-        lambda run: start_session_scoring(run, history, cut_over)
+    output = Replay(spark, data_dir, SERVER_LOGS, since=cut_over).in_order(
+        lambda run: start_session_scoring(run, history, cut_over), parse_event_time("time_text")
     )
     return SESSION_SCORES.read(output)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
-from clickflow.functions.times import HOUR, instant, parse_event_time, plus_seconds
+from clickflow.functions.times import EPOCH, HOUR, instant, parse_event_time, plus_seconds
 from clickflow.operators.columns import named, stack
 from clickflow.operators.ordered import OrderedGroups
 from clickflow.operators.sessions import number_sessions
@@ -20,6 +22,7 @@ from clickflow.storage import cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable, Table
+from clickflow.streaming.watermarks import under_watermark
 
 GAP_SESSIONS = Table(
     "gap_sessions",
@@ -60,15 +63,16 @@ def activity_bursts(
 
 
 def start_gap_sessions(
-    run: StreamRun, gap_seconds: int = GAP_SECONDS, delay_seconds: int = 5
+    run: StreamRun, gap_seconds: int = GAP_SECONDS, delay_seconds: int = 5, earliest: date = EPOCH
 ) -> list[StreamingQuery]:
     """Append each burst of activity to ``gap_sessions`` once the watermark has passed its end.
 
-    ``delay_seconds`` must cover how far the input is out of event-time order.
+    ``delay_seconds`` must cover how far the input is out of event-time order. ``earliest`` is the
+    day at which the watermark starts, if that is before the epoch.
     """
     events = customer_events(run.feed.server_logs())
-    watermarked = events.withWatermark("event_time", f"{delay_seconds} seconds")
-    return [run.append(activity_bursts(watermarked, gap_seconds), GAP_SESSIONS)]
+    bursts = partial(activity_bursts, gap_seconds=gap_seconds)
+    return [run.append(under_watermark(events, bursts, delay_seconds, earliest), GAP_SESSIONS)]
 
 
 def start_closed_sessions(
@@ -81,7 +85,7 @@ def start_closed_sessions(
     ends takes little state.
     """
     events = (
-        customer_events(run.feed.server_logs())
+        customer_events(run.feed.numbered_server_logs())
         .where(F.col("arrived_at") <= plus_seconds("event_time", wait_seconds))
         .select("customer_id", *EVENT_ORDER, "arrived_at", is_logout().alias("is_logout"))
     )
@@ -134,7 +138,8 @@ def _as_sessions(stretches: DataFrame) -> DataFrame:
 def gap_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of activity that five idle minutes have closed, replayed in event-time order."""
     replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type", "event_source"])
-    return GAP_SESSIONS.read(replay.in_order(start_gap_sessions, parse_event_time("time_text")))
+    job = partial(start_gap_sessions, earliest=date.min)
+    return GAP_SESSIONS.read(replay.in_order(job, parse_event_time("time_text")))
 
 
 def closed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from clickflow.sources.events import customer_timelines
 GAP_SECONDS = 300
 
 
-def session_events(logs: DataFrame, gap_seconds: int = GAP_SECONDS, **columns: Column) -> OrderedGroups:
+def session_events(
+    logs: DataFrame, gap_seconds: int = GAP_SECONDS, **columns: Column
+) -> OrderedGroups:
     """Each customer's events with ``is_logout``, their session, and the given further columns."""
     timelines = customer_timelines(logs, is_logout=is_logout(), **columns)
     return number_sessions(timelines, gap_seconds, closes="is_logout")

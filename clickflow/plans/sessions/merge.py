@@ -1,88 +1,72 @@
 """A stored session table that stays right when late events extend, join or split its sessions.
 
-A delivery can only change sessions that come within one gap of its events. So the job marks those
-hours of each customer, rebuilds the sessions that overlap a marked hour from their stored events,
-and writes what differs. The rest of a customer's history is not sorted again.
+A delivery can only change sessions that come within one gap of its events. These are sorted
+together with the new events, each session as a single row, and joined where they touch. Only a late
+logout can split a session, so stored events are read again only for sessions that may hold one.
 """
 
 from __future__ import annotations
 
-import operator
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
-from clickflow.functions.times import DAY, HOUR, midnight, period_number, plus_seconds, utc_date
+from clickflow.functions.times import DAY, HOUR, period_number, plus_seconds, utc_date
 from clickflow.operators.columns import stack
-from clickflow.operators.ordered import OrderedGroups
-from clickflow.operators.sessions import at_session_start, number_sessions
-from clickflow.plans.sessions.history import GAP_SECONDS, summarize_sessions
+from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
+from clickflow.operators.sessions import at_session_start, per_session
+from clickflow.plans.sessions.history import GAP_SECONDS
 from clickflow.sources.archive import SERVER_LOGS
-from clickflow.sources.events import EVENT_ORDER, customer_events
-from clickflow.storage import materialize_measured
+from clickflow.sources.events import customer_events
+from clickflow.storage import cached, materialize_measured
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import DELETED, AppendTable, Batch, KeyedTable
 
-_SESSION_KEY = ["first_file_id", "first_line_no"]
-_SESSION_VALUES = ["customer_id", "session_start", "session_end", "total_events"]
+_KEY = "first_file_id bigint, first_line_no int"
 _VALUES = "customer_id string, session_start timestamp, session_end timestamp, total_events bigint"
 
 SESSIONS = KeyedTable(
-    "sessions", f"first_file_id bigint, first_line_no int, {_VALUES}", keys=_SESSION_KEY
+    "sessions",
+    f"{_KEY}, {_VALUES}, last_file_id bigint, last_line_no int, logged_out boolean",
+    keys=["first_file_id", "first_line_no"],
 )
 SESSION_CHANGES = AppendTable(
-    "session_changes",
-    f"delivery_day date, first_file_id bigint, first_line_no int, change_kind string, {_VALUES}",
+    "session_changes", f"delivery_day date, {_KEY}, change_kind string, {_VALUES}"
 )
 SESSION_EVENTS = AppendTable(
     "session_events",
-    "customer_id string, event_time timestamp, file_id bigint, line_no int, is_logout boolean,"
-    " arrived_at timestamp",
+    "customer_id string, day bigint, event_time timestamp, file_id bigint, line_no int,"
+    " is_logout boolean",
 )
 
 _CELL = ["customer_id", "hour"]
-# Beyond this many separate stretches of affected days, the oldest are read as one.
-_MAX_DAY_RANGES = 16
+_START = ["session_start", "first_file_id", "first_line_no"]
+_END = ["session_end", "last_file_id", "last_line_no"]
 
 
 def start_session_table(run: StreamRun) -> list[StreamingQuery]:
     """Merge each delivery into the table ``sessions``, logging how in ``session_changes``."""
-    events = customer_events(run.feed.server_logs()).withColumn("is_logout", is_logout())
-    return [run.each_batch(events.select(*SESSION_EVENTS.columns), SESSIONS.name, merge_delivery)]
+    events = (
+        customer_events(run.feed.numbered_server_logs())
+        .withColumns({"day": period_number("event_time", DAY), "is_logout": is_logout()})
+        .select("arrived_at", *SESSION_EVENTS.columns)
+    )
+    return [run.each_batch(events, SESSIONS.name, merge_delivery)]
 
 
 def merge_delivery(batch: Batch) -> None:
     """Store a delivery of events and apply the inserts, updates and deletes that they cause."""
-    batch.write(SESSION_EVENTS, batch.rows)
+    delivery = batch.write_measured(SESSION_EVENTS, batch.rows, day=utc_date(F.max("arrived_at")))
     new_events = batch.written(SESSION_EVENTS)
-    reach = [plus_seconds("event_time", seconds) for seconds in (-GAP_SECONDS, GAP_SECONDS)]
-    marked = _by_hour(new_events, *reach).select(*_CELL).distinct()
-
-    old, found = materialize_measured(
-        _overlapping(batch.before(SESSIONS), marked).distinct(),
-        "affected-sessions",
-        days=F.collect_set(F.array(utc_date("session_start"), utc_date("session_end"))),
-    )
-    stored = batch.before(SESSION_EVENTS).where(_on_days(found["days"]))
-    covered = _by_hour(old, "session_start", "session_end")
-    old_events = stored.withColumn("hour", period_number("event_time", HOUR)).join(
-        covered, _CELL, "left_semi"
-    )
-    customers = OrderedGroups.of(
-        stack(new_events, old_events), ["customer_id"], EVENT_ORDER, stack(new_events, stored)
-    )
-    # Covered hours also hold pieces of sessions that lie outside every marked hour.
-    rebuilt = _overlapping(_sessions(customers), marked)
-
-    day = new_events.select(utc_date(F.max("arrived_at"))).scalar()
-    batch.write(SESSION_CHANGES, _differences(old, rebuilt).withColumn("delivery_day", day))
-    changes = batch.written(SESSION_CHANGES)
-    batch.write(SESSIONS, changes.withColumn(DELETED, F.col("change_kind") == "delete"))
+    with cached(_within_reach(batch.before(SESSIONS), new_events)) as old:
+        old_events = _events_of(old.where("may_split"), batch.before(SESSION_EVENTS))
+        pieces = stack(old.where(~F.col("may_split")), _each_alone(stack(new_events, old_events)))
+        with cached(pieces), cached(_differences(old, _joined(pieces))) as changes:
+            logged = changes.where("is_visible").withColumn("delivery_day", F.lit(delivery["day"]))
+            batch.write(SESSION_CHANGES, logged)
+            batch.write(SESSIONS, changes.withColumn(DELETED, F.col("change_kind") == "delete"))
 
 
 def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
@@ -90,44 +74,88 @@ def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFra
     return rows.withColumn("hour", F.explode(hours))
 
 
-def _overlapping(sessions: DataFrame, cells: DataFrame) -> DataFrame:
-    """The sessions that overlap one of the hours, once for each such hour."""
-    hourly = _by_hour(sessions, "session_start", "session_end")
-    return SESSIONS.conform(hourly.join(cells, _CELL, "left_semi"))
+def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions in hours that the events come near, and whether a logout ``may_split`` each."""
+    logout_time = F.when(F.col("is_logout"), F.col("event_time"))
+    reach = [plus_seconds("event_time", seconds) for seconds in (-GAP_SECONDS, GAP_SECONDS)]
+    hours = (
+        _by_hour(events, *reach)
+        .groupBy(*_CELL)
+        .agg(F.min(logout_time).alias("first_logout"), F.max(logout_time).alias("last_logout"))
+    )
+    among_logouts = F.expr("first_logout <= session_end AND last_logout >= session_start")
+    return (
+        _by_hour(sessions, "session_start", "session_end")
+        .join(hours, _CELL)
+        .groupBy(*sessions.columns)
+        .agg((F.count_if(among_logouts) > 0).alias("may_split"))
+    )
 
 
-def _on_days(spans: list[list[date]]) -> Column:
-    """A test of ``event_time`` that covers the spans of days, and lets Parquet skip other days."""
-    ranges: list[list[date]] = []
-    for first, last in sorted(spans, key=lambda span: span[1], reverse=True):
-        is_apart = not ranges or (ranges[-1][0] - last).days > 1
-        if is_apart and len(ranges) < _MAX_DAY_RANGES:
-            ranges.append([first, last])
-        ranges[-1][0] = min(ranges[-1][0], first)
-    time = F.col("event_time")
-    tests = [time.between(midnight(a), plus_seconds(midnight(b), DAY - 1)) for a, b in ranges]
-    return reduce(operator.or_, tests, F.lit(False))
+def _events_of(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of sessions that a logout may split.
+
+    Those that lie wholly inside one hour follow each other directly. So an hour has at most three
+    spans to look up: theirs, and those of the sessions that run into it and out of it.
+    """
+    bounds = [period_number(time, HOUR) for time in ("session_start", "session_end")]
+    spans, found = materialize_measured(
+        _by_hour(sessions, "session_start", "session_end")
+        .groupBy(*_CELL, *bounds)
+        .agg(F.min(F.struct(*_START)).alias("first"), F.max(F.struct(*_END)).alias("last"))
+        .select(F.col("customer_id").alias("owner"), "hour", "first", "last"),
+        "session-spans",
+        days=F.collect_set(F.floor(F.col("hour") * HOUR / DAY)),
+    )
+    inside = [
+        F.col("customer_id") == F.col("owner"),
+        period_number("event_time", HOUR) == F.col("hour"),
+        F.expr("(event_time, file_id, line_no) BETWEEN first AND last"),
+    ]
+    return events.where(F.col("day").isin(found["days"])).join(spans, inside, "left_semi")
+
+
+def _each_alone(events: DataFrame) -> DataFrame:
+    """Every event as a session of its own."""
+    place = ["event_time", "file_id", "line_no"]
+    return events.select("customer_id", *place, *place, "is_logout", F.lit(1)).toDF(
+        "customer_id", *_START, *_END, "logged_out", "total_events"
+    )
 
 
-def _sessions(customers: OrderedGroups) -> DataFrame:
-    return summarize_sessions(
-        number_sessions(customers, GAP_SECONDS, "is_logout"),
-        first_file_id=at_session_start("file_id"),
-        first_line_no=at_session_start("line_no"),
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Join each piece to those before it, if it lies inside them or follows them closely enough."""
+    end = F.struct(F.struct(*_END).alias("place"), "logged_out")
+    goes_on = F.struct(*_START) < F.col("reach.place")
+    follows = F.col("session_start") <= plus_seconds("reach.place.session_end", GAP_SECONDS)
+    joins = goes_on | (follows & ~F.col("reach.logged_out"))
+    numbered = (
+        OrderedGroups.of(pieces, ["customer_id"], _START)
+        .annotate(reach=RunningMax(end, inclusive=False))
+        .with_columns(starts_session=~joins.eqNullSafe(True))
+        .annotate(session_no=running_count(F.col("starts_session")))
     )
+    starts = {name: at_session_start(name) for name in _START}
+    sessions = per_session(numbered, **starts, end=F.max(end), total_events=F.sum("total_events"))
+    return sessions.select("customer_id", *_START, "end.place.*", "end.logged_out", "total_events")
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    values = F.struct(*_SESSION_VALUES)
+    """The sessions that differ. A change ``is_visible`` unless only the last event is another."""
+    values = F.struct(*(name for name in SESSIONS.columns if name not in SESSIONS.keys))
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    same_end = before.session_end.eqNullSafe(after.session_end)
     return (
-        stack(old.withColumn("before", values), new.withColumn("after", values))
-        .groupBy(*_SESSION_KEY)
-        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
+        old.select(*SESSIONS.keys, values.alias("before"))
+        .join(new.select(*SESSIONS.keys, values.alias("after")), list(SESSIONS.keys), "full")
         .where(~before.eqNullSafe(after))
-        .select(*_SESSION_KEY, kind.alias("change_kind"), F.coalesce(after, before).alias("shown"))
-        .select(*_SESSION_KEY, "change_kind", "shown.*")
+        .select(
+            *SESSIONS.keys,
+            kind.alias("change_kind"),
+            (~same_end | (before.total_events != after.total_events)).alias("is_visible"),
+            F.inline(F.array(F.coalesce(after, before))),
+        )
     )
 
 

@@ -36,7 +36,10 @@ def session_openings(logs: DataFrame) -> DataFrame:
     events = placed_events(
         logs,
         columns={"added": F.col("event_type.add_to_cart").isNotNull(), "purchased": is_purchase()},
-        measures={"adds_so_far": running_count(added), "purchases_so_far": running_count(purchased)},
+        measures={
+            "adds_so_far": running_count(added),
+            "purchases_so_far": running_count(purchased),
+        },
     )
     in_opening = F.col("event_no") <= OPENING_EVENTS
 

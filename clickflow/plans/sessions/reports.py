@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.branches import is_add, is_purchase, is_view, viewed_product
+from clickflow.functions.branches import is_add, is_logout, is_purchase, is_view, viewed_product
 from clickflow.functions.times import MINUTE, period_number, seconds_between, utc_date
 from clickflow.operators.ordered import Following, Previous, RunningMax
 from clickflow.operators.sessions import at_session_start
 from clickflow.plans.sessions.history import session_events, sessions, summarize_sessions
 from clickflow.sources.archive import SERVER_LOGS
+from clickflow.sources.events import customer_timelines
+
+CANDIDATE_GAPS = (5, 60, 300, 1800, 3600)
 
 
 def sessions_per_minute(all_sessions: DataFrame) -> DataFrame:
@@ -20,13 +25,17 @@ def sessions_per_minute(all_sessions: DataFrame) -> DataFrame:
         period_number("session_end", MINUTE).alias("last_minute"),
     ).agg(F.count("*").alias("sessions"))
     minute, count = F.col("minute"), F.col("sessions")
+
+    def at(edge: str) -> Column:
+        return F.sum(F.when(minute == F.col(edge), count).otherwise(0))
+
     return (
         spans.withColumn("minute", F.explode(F.sequence("first_minute", "last_minute")))
         .groupBy(F.timestamp_seconds(minute * MINUTE).alias("minute_start"))
         .agg(
             F.sum(count).alias("active_sessions"),
-            F.sum(F.when(minute == spans.first_minute, count).otherwise(0)).alias("started_sessions"),
-            F.sum(F.when(minute == spans.last_minute, count).otherwise(0)).alias("ended_sessions"),
+            at("first_minute").alias("started_sessions"),
+            at("last_minute").alias("ended_sessions"),
         )
     )
 
@@ -100,6 +109,30 @@ def view_paths(logs: DataFrame, min_sessions: int = 3) -> DataFrame:
     )
 
 
+def sessions_by_gap(logs: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> DataFrame:
+    """For each timeout, the number and size of the sessions that it gives, all from one sort."""
+    stays = ~F.col("is_logout")
+    events = customer_timelines(logs, is_logout=is_logout()).annotate(
+        last_time=Previous(F.when(stays, F.col("event_time"))), next_time=Following("event_time")
+    )
+    pause_before = seconds_between("last_time", "event_time")
+    pause_after = F.when(stays, seconds_between("event_time", "next_time"))
+
+    def outcome(gap: int) -> Column:
+        opens, closes = (~(pause <= gap).eqNullSafe(True) for pause in (pause_before, pause_after))
+        seconds = F.sum(F.when(opens, 0).otherwise(pause_before))
+        return F.struct(
+            F.lit(gap).alias("gap_seconds"),
+            F.count_if(opens).alias("sessions"),
+            F.count_if(opens & closes).alias("bounces"),
+            F.try_divide(F.count("*"), F.count_if(opens)).alias("mean_events"),
+            F.try_divide(seconds, F.count_if(opens)).alias("mean_seconds"),
+        )
+
+    outcomes = F.array(*map(outcome, gaps))
+    return events.rows().agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
+
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions under way, starting and ending in each minute, for capacity planning."""
     return sessions_per_minute(sessions(SERVER_LOGS.read(spark, data_dir)))
@@ -118,3 +151,8 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three products that shoppers often view one after another."""
     return view_paths(SERVER_LOGS.read(spark, data_dir))
+
+
+def session_gap_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What timeouts from five seconds to an hour would each make of the sessions."""
+    return sessions_by_gap(SERVER_LOGS.read(spark, data_dir))

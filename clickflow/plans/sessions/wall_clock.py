@@ -1,13 +1,15 @@
 """The session tracker on real time: customers time out even when no input arrives.
 
 The updates have the form of those in ``tracker``, but here a micro-batch is the unit of arrival,
-and the sessions live in Spark's state store under processing-time timeouts.
+and the sessions live in Spark's state store under processing-time timeouts. Each call of a Python
+state function costs milliseconds, so the state is keyed by a shard of customers, not by customer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -19,14 +21,23 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clickflow.functions.branches import is_logout
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.plans.sessions.tracker import SESSION_UPDATES, TIMEOUT_SECONDS
+from clickflow.session import shuffle_width
 from clickflow.sources.archive import LOG_LINES
 from clickflow.sources.log_formats import decode_timed_lines
+from clickflow.streaming.progress import state_rows
 from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun, await_all
+from clickflow.streaming.tables import Table
 
+LIVE_SESSION_UPDATES = Table("live_session_updates", SESSION_UPDATES.schema)
 
-def wall_clock_updates(events: DataFrame, timeout_seconds: int) -> DataFrame:
-    """The session updates of a stream of events. Write them in update mode.
+# Enough to keep a shard at about a thousand sessions with a billion customers logged in at once.
+SHARDS = 2**20
+_REPLAY_SHARDS_PER_PARTITION = 64
+
+
+def wall_clock_updates(events: DataFrame, timeout_seconds: int, shards: int = SHARDS) -> DataFrame:
+    """The session updates of a stream of events. ``shards`` must stay the same for a checkpoint.
 
     The two Python steps are closures so that Spark ships them whole, and executors need not have
     this package.
@@ -40,51 +51,70 @@ def wall_clock_updates(events: DataFrame, timeout_seconds: int) -> DataFrame:
             yield from sums.rename_columns(["customer_id", "events", "is_logout"]).to_batches()
 
     def advance(
-        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        total, reason = 0, "timeout"
-        if not state.hasTimedOut:
-            total, reason = state.get[0] if state.exists else 0, "active"
-            for part in parts:
-                total += int(part["events"].to_numpy().sum())
-                reason = "logout" if part["is_logout"].to_numpy().any() else reason
-        # A timeout set on an ended session would outlive it and end it again and again.
-        if reason == "active":
-            state.update((total,))
-            state.setTimeoutDuration(timeout_seconds * 1000)
+        now = state.getCurrentProcessingTimeMs()
+        stored = state.get[0] if state.exists else []
+        totals = {customer: total for customer, total, _ in stored}
+        deadlines = {customer: deadline for customer, _, deadline in stored}
+        reasons = {customer: "timeout" for customer, _, deadline in stored if deadline < now}
+        for part in parts:
+            for customer, count, logs_out in zip(part.customer_id, part.events, part.is_logout):
+                totals[customer] = totals.get(customer, 0) + count
+                deadlines[customer] = now + timeout_seconds * 1000
+                if reasons.get(customer) != "logout":
+                    reasons[customer] = "logout" if logs_out else "active"
+        still_open = [
+            (customer, totals[customer], deadline)
+            for customer, deadline in deadlines.items()
+            if reasons.get(customer, "active") == "active"
+        ]
+        if still_open:
+            state.update((still_open,))
+            state.setTimeoutDuration(max(min(deadline for *_, deadline in still_open) - now, 1))
         else:
             state.remove()
-        yield pd.DataFrame({"customer_id": key, "total_events": [total], "reason": [reason]})
+        if reasons:
+            updates = [(customer, totals[customer], reason) for customer, reason in reasons.items()]
+            yield pd.DataFrame(updates, columns=["customer_id", "total_events", "reason"])
 
+    reason = F.col("reason")
     return (
         events.select("customer_id", is_logout().alias("is_logout"))
         .mapInArrow(combine, "customer_id string, events bigint, is_logout boolean")
-        .groupBy("customer_id")
+        .withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
             advance,
             outputStructType="customer_id string, total_events bigint, reason string",
-            stateStructType="total_events bigint",
-            outputMode="update",
+            stateStructType="open array<struct<customer_id string, total bigint, deadline bigint>>",
+            outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )
-        .withColumn("update_time", F.current_timestamp())
-        .withColumn("logged_in", F.col("reason") == "active")
+        .select(
+            "customer_id",
+            F.current_timestamp().alias("update_time"),
+            F.when(reason == "timeout", 0).otherwise(F.col("total_events")).alias("total_events"),
+            (reason == "active").alias("logged_in"),
+            reason,
+        )
     )
 
 
 def start_wall_clock_sessions(
-    run: StreamRun, timeout_seconds: int = TIMEOUT_SECONDS
+    run: StreamRun, timeout_seconds: int = TIMEOUT_SECONDS, shards: int = SHARDS
 ) -> list[StreamingQuery]:
-    """Append session updates to ``session_updates``, timing customers out by the real clock.
+    """Append session updates to ``live_session_updates``, timing customers out by the real clock.
 
     Spark never considers a stream with such timeouts finished. So with ``drain``, this function
     itself waits until the input is read and the last session has ended, and stops the job.
     """
     lines = decode_timed_lines(run.feed.lines())
-    updates = wall_clock_updates(lines.where(F.col("event_time").isNotNull()), timeout_seconds)
+    events = lines.where(F.col("event_time").isNotNull())
     # Batches run even without input, to look for timeouts; a few per timeout are enough.
     ticking = replace(run, drain=False, trigger_seconds=run.trigger_seconds or timeout_seconds / 5)
-    tracker = ticking.update(updates, SESSION_UPDATES)
+    updates = wall_clock_updates(events, timeout_seconds, shards)
+    tracker = ticking.append(updates, LIVE_SESSION_UPDATES)
     set_aside = run.update(lines.where(F.col("event_time").isNull()), UNTIMED_LINES)
     if run.drain:
         await_all([tracker, set_aside], until=lambda: _is_idle(tracker) and not set_aside.isActive)
@@ -92,13 +122,15 @@ def start_wall_clock_sessions(
 
 
 def _is_idle(tracker: StreamingQuery) -> bool:
-    progress = tracker.lastProgress
-    if progress is None or progress.numInputRows:
-        return False
-    return not any(operator.numRowsTotal for operator in progress.stateOperators)
+    # The pause between two batches is the best time to stop, but a slow stream never pauses.
+    idle_batches = 3 if tracker.status["isTriggerActive"] else 1
+    recent = tracker.recentProgress[-idle_batches:]
+    return bool(recent) and not any(batch.numInputRows or state_rows(batch) for batch in recent)
 
 
 def session_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates of the live tracker over the log, until the last session has timed out."""
+    shards = _REPLAY_SHARDS_PER_PARTITION * shuffle_width(spark)
+    job = partial(start_wall_clock_sessions, shards=shards)
     replay = Replay(spark, data_dir, LOG_LINES, JSON_LINES)
-    return SESSION_UPDATES.read(replay.in_any_order(start_wall_clock_sessions))
+    return LIVE_SESSION_UPDATES.read(replay.in_any_order(job))

@@ -6,5 +6,9 @@ FROM (
     SELECT *,
            coalesce(regexp_full_match(element.price, '\d{1,9}(\.\d\d?)?')
                     AND regexp_full_match(element.quantity, '\d{1,6}'), false) AS usable
-    FROM (SELECT *, unnest(event_type.purchase) AS element FROM {{timed_events}})
+    FROM (
+        SELECT *, unnest(event_type.purchase) AS element,
+               generate_subscripts(event_type.purchase, 1)::INTEGER AS element_no
+        FROM {{timed_events}}
+    )
 )

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
-A query's statement is the file ``<query name>.sql`` beside its module. It reads the archive's tables
-by name and is written for clarity, not for scale; the tests compare the query with it. A
+A query's statement is the file ``<query name>.sql`` beside its module. It reads the archive's
+tables by name and is written for clarity, not for scale; the tests compare the query with it. A
 ``{{name}}`` in it stands for the statement ``shared_sql/<name>.sql``, as a subquery.
 """
 

@@ -6,7 +6,8 @@ WITH timed AS (
     WHERE event_time IS NOT NULL
 ), watermarks AS (
     SELECT delivery,
-           max(max(event_time)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           max(max(event_time))
+               OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
                - INTERVAL 5 SECOND AS watermark
     FROM timed
     GROUP BY delivery

@@ -134,5 +134,6 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = SERVER_LOGS.read(spark, data_dir)
     forecasts = materialize(forecast_day(logs, last_arrival_day(logs)), "forecasts")
-    log.info("mean absolute error: %s, against %s for the naive forecast", *forecast_errors(forecasts))
+    errors = forecast_errors(forecasts)
+    log.info("mean absolute error: %s, against %s for the naive forecast", *errors)
     return forecasts

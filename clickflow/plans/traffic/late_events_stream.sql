@@ -2,7 +2,8 @@ WITH timed AS (
     SELECT *, arrived_at::DATE AS delivery FROM {{timed_events}}
 ), watermarks AS (
     SELECT delivery,
-           max(max(event_time)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           max(max(event_time))
+               OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
                - INTERVAL 5 SECOND AS watermark_time
     FROM timed
     GROUP BY delivery

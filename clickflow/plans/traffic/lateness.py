@@ -38,7 +38,9 @@ def _window_end() -> Column:
     return plus_seconds(period_start("event_time", WINDOW_SECONDS), WINDOW_SECONDS)
 
 
-def start_late_events(run: StreamRun, delay_seconds: int = WATERMARK_SECONDS) -> list[StreamingQuery]:
+def start_late_events(
+    run: StreamRun, delay_seconds: int = WATERMARK_SECONDS
+) -> list[StreamingQuery]:
     """Append the events that the live window count drops to the table ``late_events``.
 
     Spark only counts the rows that it drops, so this job follows the same watermark itself. It
@@ -64,7 +66,7 @@ def start_late_events(run: StreamRun, delay_seconds: int = WATERMARK_SECONDS) ->
             ).withColumn("next_watermark", F.greatest("reached", watermark))
             batch.write_all((LATE_EVENTS, late), (DELIVERY_REPORTS, report))
 
-    stream = timed_events(run.feed.server_logs())
+    stream = timed_events(run.feed.numbered_server_logs())
     narrow = stream.select("file_id", "line_no", "arrived_at", "customer_id", "event_time")
     return [run.each_batch(narrow, LATE_EVENTS.name, capture)]
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.functions.times import EPOCH
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.sources.archive import LOG_LINES, SERVER_LOGS
 from clickflow.sources.events import timed_events
@@ -14,6 +18,7 @@ from clickflow.storage import Folder, scratch_folder
 from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import SnapshotTable, Table
+from clickflow.streaming.watermarks import under_watermark
 
 WINDOW_SECONDS = 5
 WATERMARK_SECONDS = 5
@@ -41,36 +46,40 @@ def count_per_window(events: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
 
 def start_window_counts(
-    run: StreamRun, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = WATERMARK_SECONDS
+    run: StreamRun,
+    window_seconds: int = WINDOW_SECONDS,
+    delay_seconds: int = WATERMARK_SECONDS,
+    earliest: date = EPOCH,
 ) -> list[StreamingQuery]:
     """Append each window to the table ``closed_windows`` once the watermark has passed its end.
 
     Events of a closed window are dropped; lines without a valid time go to ``untimed_lines``.
+    ``earliest`` is the day at which the watermark starts, if that is before the epoch.
     """
     lines = decode_timed_lines(run.feed.lines())
     events = lines.where(F.col("event_time").isNotNull())
-    counts = count_per_window(
-        events.withWatermark("event_time", f"{delay_seconds} seconds"), window_seconds
-    )
+    count = partial(count_per_window, window_seconds=window_seconds)
+    counts = under_watermark(events, count, delay_seconds, earliest, window_seconds)
     return [
         run.with_settings(_CURRENT_WATERMARK).append(counts, CLOSED_WINDOWS),
         run.update(lines.where(F.col("event_time").isNull()), UNTIMED_LINES),
     ]
 
 
-def recount_windows(logs: DataFrame, output: Folder) -> None:
+def load_window_recount(spark: SparkSession, data_dir: str, output: str) -> None:
     """Replace the table ``recounted_windows`` with the counts of all stored events."""
-    RECOUNTED_WINDOWS.replace(output, count_per_window(timed_events(logs)))
+    counts = count_per_window(timed_events(SERVER_LOGS.read(spark, data_dir)))
+    RECOUNTED_WINDOWS.replace(Folder(spark, output), counts)
 
 
 def events_per_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed five-second windows of the log, delivered day by day."""
     replay = Replay(spark, data_dir, LOG_LINES, JSON_LINES)
-    return CLOSED_WINDOWS.read(replay.daily(start_window_counts))
+    return CLOSED_WINDOWS.read(replay.daily(partial(start_window_counts, earliest=date.min)))
 
 
 def events_per_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five-second windows, with the late events and open windows that the live count lacks."""
     output = scratch_folder(spark, "window-recount")
-    recount_windows(SERVER_LOGS.read(spark, data_dir), output)
+    load_window_recount(spark, data_dir, output.path)
     return RECOUNTED_WINDOWS.read(output)

@@ -6,9 +6,11 @@ columns, so every job runs on either.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -48,32 +50,25 @@ class Feed:
 
     def lines(self) -> DataFrame:
         """``line_text`` and ``arrived_at``. A raw file arrives when it was last modified."""
-        if self.archived:
-            return self._parquet(archive.LOG_LINES).select("arrived_at", "line_text")
-        return self._files().text(self.location).select(
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("line_text"),
-        )
+        lines = self._parquet(archive.LOG_LINES) if self.archived else self._text()
+        return lines.select("arrived_at", "line_text")
 
     def numbered_lines(self) -> DataFrame:
-        """Lines with ``file_id`` and ``line_no``, for which each raw file is read in one piece."""
-        if self.archived:
-            return self._parquet(archive.LOG_LINES)
-        lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-        return (
-            self._files()
-            .text(self.location, wholetext=True)
-            .select("_metadata", F.posexplode(lines).alias("index", "line_text"))
-            .select(
-                F.xxhash64("_metadata.file_path").alias("file_id"),
-                (F.col("index") + 1).alias("line_no"),
-                F.col("_metadata.file_modification_time").alias("arrived_at"),
-                "line_text",
-            )
-        )
+        """Lines with ``file_id`` and ``line_no``.
+
+        Spark reads a large raw file in pieces. Each counts as a file of its own, with ids in the
+        order of the pieces.
+        """
+        return self._parquet(archive.LOG_LINES) if self.archived else _count_lines(self._text())
 
     def server_logs(self) -> DataFrame:
-        """Log rows with all event branches decoded."""
+        """Log rows with ``arrived_at`` and all event branches decoded."""
+        if self.archived:
+            return self.numbered_server_logs().drop("file_id", "line_no")
+        return decode_server_logs(self.lines()).drop("line_text")
+
+    def numbered_server_logs(self) -> DataFrame:
+        """Log rows with the file and line that identify them and break ties in time."""
         if self.archived:
             return self._parquet(archive.SERVER_LOGS)
         return decode_server_logs(self.numbered_lines()).drop("line_text")
@@ -124,6 +119,33 @@ class Feed:
     def _parquet(self, table: archive.ArchivedTable) -> DataFrame:
         return self._files().schema(table.schema).parquet(self.location)
 
+    def _text(self) -> DataFrame:
+        """Raw lines, each with the ``line_no`` at which its piece starts: after any header."""
+        start = F.col("_metadata.file_block_start")
+        lines = self._files().text(self.location)
+        return lines.select(
+            (F.shiftright(F.xxhash64("_metadata.file_path"), 1) + start).alias("file_id"),
+            F.when(start == 0, HEADER_LINE_NO).otherwise(HEADER_LINE_NO + 1).alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("line_text"),
+        )
+
+
+def _count_lines(lines: DataFrame) -> DataFrame:
+    """Count ``line_no`` up along each file, which no expression can do in a stream."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_file, lines_read = None, 0
+        for batch in filter(len, batches):
+            files, index = batch["file_id"].to_numpy(), np.arange(len(batch))
+            opens_file = np.append(files[0] != last_file, files[1:] != files[:-1])
+            lines_before = index - np.maximum.accumulate(np.where(opens_file, index, -lines_read))
+            last_file, lines_read = files[-1], lines_before[-1] + 1
+            numbers = pa.array(batch["line_no"].to_numpy() + lines_before, pa.int32())
+            yield batch.set_column(batch.column_names.index("line_no"), "line_no", numbers)
+
+    return lines.mapInArrow(count, archive.LOG_LINES.schema)
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """The Kafka connector's records under the column names of the archived topic."""

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.json_text import parse_object, quote_numbers
-from clickflow.functions.times import parse_event_time
 from clickflow.operators.columns import with_computed_once
 from clickflow.sources.archive import EVENT_TYPE
+from clickflow.sources.events import with_event_time
 
 # The declared types of the key EventType. Purchase elements are decoded one by one, so that a
 # bad element does not take the whole list with it.
@@ -56,7 +56,7 @@ def decode_lines(
 
 def decode_timed_lines(lines: DataFrame) -> DataFrame:
     """Decode all but the event type, and add ``event_time``: null without a valid time."""
-    return with_computed_once(decode_lines(lines, None), "event_time", parse_event_time("time_text"))
+    return with_event_time(decode_lines(lines, None))
 
 
 def decode_purchase_element(element: Column) -> Column:
@@ -67,7 +67,8 @@ def decode_server_logs(lines: DataFrame) -> DataFrame:
     """Decode every branch, giving raw lines the columns of the archived server logs."""
     event = F.col("event_type")
     # Only the few purchases are parsed again, to keep their numbers as they were written.
-    as_written = parse_object(quote_numbers("line_text", _VALUE_KEYS), f"EventType {PURCHASE_EVENT}")
+    quoted = quote_numbers("line_text", _VALUE_KEYS)
+    as_written = parse_object(quoted, f"EventType {PURCHASE_EVENT}")
     purchase = F.when(
         event.Purchase.isNotNull(),
         F.transform(as_written.EventType.Purchase, decode_purchase_element),

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from clickflow.operators.columns import named
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
@@ -41,8 +43,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def numbers(self, column: str) -> list[int]:
+        """The values of the partition folders ``<column>=N`` inside, in rising order."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(int(value) for name, _, value in parts if name == column)
+
     def is_local(self) -> bool:
-        """Whether the path is on a disk or mount of the machine, rather than on HDFS or the like."""
+        """Whether the path is on a disk or mount of the machine, not on HDFS or the like."""
         file_system, _ = self._resolve()
         return file_system.getUri().getScheme() == "file"
 
@@ -50,11 +57,14 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def make(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def new_child(self, label: str) -> Folder:
         """Make a subfolder under a name that nobody else can have."""
         child = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
+        child.make()
         _made_in_this_run.add(child.path)
         return child
 
@@ -64,6 +74,7 @@ class Folder:
         _, target_path = target._resolve()
         if file_system.exists(target_path):
             raise FileExistsError(target.path)
+        file_system.mkdirs(target_path.getParent())
         if not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
         if self.path in _made_in_this_run:
@@ -121,8 +132,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, also giving aggregates of the rows at no extra pass."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named), label)
+    stored = materialize(rows.observe(observation, *named(metrics)), label)
     return stored, observation.get
 
 

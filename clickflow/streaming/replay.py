@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from clickflow.functions.csv_text import CSV_DIALECT
 from clickflow.functions.times import DAY, period_number
 from clickflow.operators.columns import spread
-from clickflow.sources.archive import ArchivedTable
+from clickflow.sources.archive import ArchivedTable, arrived_before
 from clickflow.sources.sales_formats import HEADER_LINE_NO, SALES_HEADER
 from clickflow.storage import Folder, scratch_folder
 from clickflow.streaming.runs import StreamJob, StreamRun, await_all
 
+LEAST_DELIVERIES = 2
+
 _DELIVERY = "delivery"
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -65,7 +68,8 @@ SALES_CSV = FileFormat(archived=False, write=_write_sales_csv)
 class Replay:
     """An archived table as the input of a job. Each method gives the job's output folder.
 
-    ``unread`` names columns that the job never looks at, which need not be copied for it.
+    What the job never reads as a stream need not be copied for it: the columns ``unread``, and the
+    rows that arrived before the day ``since``.
     """
 
     spark: SparkSession
@@ -73,6 +77,7 @@ class Replay:
     table: ArchivedTable
     files: FileFormat = PARQUET
     unread: Sequence[str] = ()
+    since: date | None = None
 
     def in_any_order(self, job: StreamJob) -> Folder:
         """For jobs to which order means nothing. Parquet is streamed in place, without a copy."""
@@ -96,14 +101,16 @@ class Replay:
         """
         rows = self._rows()
         size = self.table.location(self.spark, self.data_dir).size_in_bytes()
-        count = max(2, math.ceil(size / self._batch_bytes()))
+        count = max(LEAST_DELIVERIES, math.ceil(size / self._batch_bytes()))
         arrival = F.unix_seconds("arrived_at")
         first, last = (bound or 0 for bound in rows.select(F.min(arrival), F.max(arrival)).first())
         part = F.floor((F.unix_seconds(clock) - first) * count / (last - first + 1))
-        return deliver(job, rows, F.least(F.greatest(part, F.lit(0)), F.lit(count - 1)), self.files)
+        delivery_no = F.least(F.greatest(part, F.lit(0)), F.lit(count - 1))
+        return deliver(job, rows, delivery_no, self.files)
 
     def _rows(self) -> DataFrame:
-        return self.table.read(self.spark, self.data_dir).drop(*self.unread)
+        rows = self.table.read(self.spark, self.data_dir).drop(*self.unread)
+        return rows.where(~arrived_before(self.since)) if self.since else rows
 
     def _batch_bytes(self) -> int:
         return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -124,12 +131,10 @@ def deliver(
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
     files.write(spread(rows).withColumn(_DELIVERY, delivery_no), (waiting / "rows").path)
-    prefix = f"{_DELIVERY}="
-    names = [name for name in (waiting / "rows").names() if name.startswith(prefix)]
-    numbers = sorted(int(name.removeprefix(prefix)) for name in names)
+    numbers = (waiting / "rows").numbers(_DELIVERY)
     run = _drained_run(spark, inbox.path, files, reader_options or {})
     for number in numbers:
-        (waiting / "rows" / f"{prefix}{number}").move_to(inbox / str(number))
+        (waiting / "rows" / f"{_DELIVERY}={number}").move_to(inbox / str(number))
         # What a watermark closes is emitted with the next delivery; only the last needs a batch
         # without input for it.
         await_all(job(run.with_settings({_IDLE_BATCHES: str(number == numbers[-1]).lower()})))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import signal
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -70,8 +73,9 @@ class StreamRun:
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append each final row of the stream to ``table`` exactly once."""
-        writer = rows.select(*table.columns).writeStream.format("parquet")
-        return self._start(writer.option("path", (self.output_folder / table.name).path), table.name)
+        path = (self.output_folder / table.name).path
+        writer = rows.select(*table.columns).writeStream.format("parquet").option("path", path)
+        return self._start(writer, table.name)
 
     def update(self, rows: DataFrame, table: AppendTable | KeyedTable) -> StreamingQuery:
         """Write the rows that each micro-batch changes: as a log, or as upserts by key."""
@@ -84,7 +88,7 @@ class StreamRun:
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[Batch], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``handle``. Spark cannot prune ``rows``, so keep them narrow."""
+        """Hand each micro-batch to ``handle``. Spark cannot prune ``rows``; keep them narrow."""
 
         def handle_batch(batch_rows: DataFrame, batch_id: int) -> None:
             with scratch_scope():
@@ -96,10 +100,10 @@ class StreamRun:
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.trigger_seconds * 1000:.0f} milliseconds")
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds:.3f} seconds")
         checkpoint = Folder(self.spark, self.checkpoint) / name
         with scoped_settings(self.spark, self._query_settings(checkpoint)):
-            return writer.option("checkpointLocation", checkpoint.path).start()
+            return writer.start(queryName=checkpoint.path, checkpointLocation=checkpoint.path)
 
     def _query_settings(self, checkpoint: Folder) -> dict[str, str]:
         wanted = _STREAM_DEFAULTS | (_LOCAL_CHECKPOINT_DEFAULTS if checkpoint.is_local() else {})
@@ -122,3 +126,18 @@ def await_all(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lam
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def stop_requests() -> Iterator[Callable[[], bool]]:
+    """Inside the block, SIGINT and SIGTERM only make the given test hold, for ``await_all``."""
+    requested = Event()
+    earlier = {
+        number: signal.signal(number, lambda *_: requested.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield requested.is_set
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

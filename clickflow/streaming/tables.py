@@ -8,28 +8,41 @@ as its first attempt. Published files are never rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickflow.operators.columns import join_null_safe, stack
+from clickflow.operators.columns import join_null_safe, named, stack
 from clickflow.session import side_by_side
 from clickflow.storage import Folder
 
 BATCH_ID = "batch_id"
 DELETED = "deleted"
 
-# The batch id under which a table is filled before its stream first starts.
-BEFORE_FIRST_BATCH = -1
-
 COMPACT_EVERY_SETTING = "spark.clickflow.compactEveryBatches"
 DEFAULT_COMPACT_EVERY = 16
 
+# A snapshot is renewed only for changes of at least this share of its size, so that the work of
+# renewing follows the input and not the size of the table.
+_LEAST_CHANGED_SHARE = 0.1
 _KEPT_SNAPSHOTS = 3
+_BEFORE_FIRST_BATCH = -1
+
+
+@contextmanager
+def staged(output: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[Folder]:
+    """Write ``rows`` where no reader looks. What the block does not publish is removed."""
+    files = (output / "_staging").new_child("batch")
+    try:
+        rows.write.mode("append").parquet(files.path, partitionBy=list(partition_by) or None)
+        yield files
+    finally:
+        files.discard_if_own()
 
 
 @dataclass(frozen=True)
@@ -72,15 +85,19 @@ class AppendTable(Table):
 
     def write(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
         # A repeated batch is still computed in full: stateful operators commit only then.
-        staged = (output / self.name / "_staging").new_child("batch")
-        self.conform(rows).write.mode("append").parquet(
-            staged.path, partitionBy=list(self.partition_by) or None
-        )
-        target = self._folder(output, batch_id)
-        if target.exists():
-            staged.discard_if_own()
-        else:
-            staged.move_to(target)
+        with staged(output, self.conform(rows), self.partition_by) as files:
+            self.publish(output, files, batch_id)
+
+    def publish(self, output: Folder, files: Folder, batch_id: int) -> None:
+        """Make staged ``files`` the given batch, unless the table has it already."""
+        if not self._folder(output, batch_id).exists():
+            files.make()
+            files.move_to(self._folder(output, batch_id))
+
+    def forget(self, output: Folder, before: int) -> None:
+        """Clear away those of the earlier batches that this run wrote."""
+        for batch_id in self.batch_ids(output, before):
+            self._folder(output, batch_id).discard_if_own()
 
     def read(self, output: Folder, before: int | None = None) -> DataFrame:
         return self.read_batches(output, self.batch_ids(output, before)).drop(BATCH_ID)
@@ -91,9 +108,7 @@ class AppendTable(Table):
 
     def batch_ids(self, output: Folder, before: int | None = None) -> list[int]:
         """The published batches, oldest first."""
-        prefix = f"{BATCH_ID}="
-        names = [name for name in (output / self.name).names() if name.startswith(prefix)]
-        ids = sorted(int(name.removeprefix(prefix)) for name in names)
+        ids = (output / self.name).numbers(BATCH_ID)
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read_batches(self, output: Folder, batch_ids: Sequence[int]) -> DataFrame:
@@ -108,6 +123,9 @@ class AppendTable(Table):
             .selectExpr(*numbered.columns)
         )
 
+    def size_in_bytes(self, output: Folder, batch_ids: Sequence[int]) -> int:
+        return sum(self._folder(output, batch_id).size_in_bytes() for batch_id in batch_ids)
+
     @cached_property
     def _with_batch_id(self) -> Table:
         return Table(self.name, f"{self.schema}, {BATCH_ID} bigint")
@@ -120,14 +138,16 @@ class AppendTable(Table):
 class SnapshotTable(AppendTable):
     """A table that each batch replaces. A run clears away the old versions that it wrote."""
 
-    def write(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
-        super().write(output, rows, batch_id)
-        for superseded in self.batch_ids(output)[:-_KEPT_SNAPSHOTS]:
-            self._folder(output, superseded).discard_if_own()
+    def publish(self, output: Folder, files: Folder, batch_id: int) -> None:
+        super().publish(output, files, batch_id)
+        self.forget(output, before=self.batch_ids(output)[-_KEPT_SNAPSHOTS:][0])
+
+    def next_version(self, output: Folder) -> int:
+        """The batch id under which a job that is no stream replaces the table."""
+        return max(self.batch_ids(output), default=-1) + 1
 
     def replace(self, output: Folder, rows: DataFrame) -> None:
-        """Publish ``rows`` as the next version, for jobs that are not streams."""
-        self.write(output, rows, max(self.batch_ids(output), default=-1) + 1)
+        self.write(output, rows, self.next_version(output))
 
     def read(self, output: Folder, before: int | None = None) -> DataFrame:
         return self.read_latest(output, before)
@@ -138,7 +158,7 @@ class KeyedTable(Table):
     """A table of one row per key, where a batch's row replaces the earlier one or deletes it.
 
     A batch writes only the keys that it changes, with ``deleted`` set on those to remove. Reading
-    lays the changes over the last snapshot, which is renewed every few batches.
+    lays the changes over the last snapshot, which is renewed as they pile up.
     """
 
     keys: Sequence[str]
@@ -157,6 +177,11 @@ class KeyedTable(Table):
         self.changes.write(output, rows, batch_id)
         self._compact_if_due(output, batch_id)
 
+    def fill_once(self, output: Folder, rows: DataFrame) -> None:
+        """Give the table the snapshot that its stream starts from, unless it has one."""
+        if not self.snapshots.batch_ids(output):
+            self._write_snapshot(output, rows, _BEFORE_FIRST_BATCH)
+
     def read(
         self, output: Folder, before: int | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
@@ -182,11 +207,18 @@ class KeyedTable(Table):
         return snapshot_ids, [i for i in change_ids if not snapshot_ids or i > snapshot_ids[0]]
 
     def _compact_if_due(self, output: Folder, batch_id: int) -> None:
-        due = int(output.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
-        _, change_ids = self._parts(output, batch_id + 1)
-        if len(change_ids) >= due:
-            current = self.read(output, batch_id + 1).withColumn(DELETED, F.lit(False))
-            self.snapshots.write(output, current, batch_id)
+        every = int(output.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+        if (batch_id + 1) % every:
+            return
+        snapshot_ids, change_ids = self._parts(output, batch_id + 1)
+        changed = self.changes.size_in_bytes(output, change_ids)
+        if changed > _LEAST_CHANGED_SHARE * self.snapshots.size_in_bytes(output, snapshot_ids):
+            self._write_snapshot(output, self.read(output, batch_id + 1), batch_id)
+            # The changes since the snapshot before stay, for readers and for a repeated batch.
+            self.changes.forget(output, before=max(snapshot_ids, default=_BEFORE_FIRST_BATCH) + 1)
+
+    def _write_snapshot(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
+        self.snapshots.write(output, rows.withColumn(DELETED, F.lit(False)), batch_id)
 
 
 @dataclass(frozen=True)
@@ -215,8 +247,14 @@ class Batch:
     def write(self, table: AppendTable | KeyedTable, rows: DataFrame) -> None:
         table.write(self.output, rows, self.batch_id)
 
+    def write_measured(self, table: AppendTable, rows: DataFrame, **metrics: Column) -> dict:
+        """Like ``write``, also giving aggregates of the rows at no extra pass."""
+        observation = Observation()
+        self.write(table, rows.observe(observation, *named(metrics)))
+        return observation.get
+
     def write_all(self, *writes: tuple[AppendTable | KeyedTable, DataFrame]) -> None:
-        """Write several tables side by side. A repeated batch fills in those that a stop missed."""
+        """Write several tables side by side. A repeated batch fills in any that a stop missed."""
         side_by_side(self.output.spark, *(partial(self.write, *write) for write in writes))
 
     def before(self, table: AppendTable | KeyedTable, **filters: DataFrame) -> DataFrame:

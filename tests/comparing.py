@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.plans.sql_equivalents import with_shared_sql
+from clickflow.plans.sql_equivalents import equivalent_sql, with_shared_sql
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -31,14 +33,20 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> int:
+    """Compare a query with its SQL equivalent, and give the number of rows."""
+    actual = query(spark, data_dir).toArrow()
+    assert_same_table(_respaced(actual), _respaced(run_sql(equivalent_sql(query), data_dir)))
+    return actual.num_rows
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = _plain(actual), _plain(expected)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     for left, right in zip(sorted_rows(actual), sorted_rows(expected)):
         assert left == right or all(map(_same_value, left, right)), f"{left} != {right}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
@@ -50,6 +58,18 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields))
 
 
+def _respaced(table: pa.Table) -> pa.Table:
+    """An ``event_type`` is JSON text whose spacing and escapes are open; spell it one way."""
+    if "event_type" not in table.column_names:
+        return table
+    texts = [
+        json.dumps(json.loads(text)) if text and text[0] in "{[" else text
+        for text in table["event_type"].to_pylist()
+    ]
+    place = table.column_names.index("event_type")
+    return table.set_column(place, "event_type", pa.array(texts, pa.string()))
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, float):
         return (2, 0) if math.isnan(value) else (1, round(value, 6))
