@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
+def parse_object(text: Column | str, fields: str, as_written: Sequence[str] = ()) -> Column:
     """Decode ``text`` to a struct of ``fields``; null unless it is exactly one JSON object.
 
     Keys match in exact case. A string field takes any value, as JSON text if it is no string.
-    A value that does not fit another type is null and leaves its neighbours intact.
+    A value that does not fit another type is null and leaves its neighbours intact. Numbers under
+    the keys ``as_written`` become strings, so that 4.50 is not decoded as "4.5".
 
-    ``from_json`` alone ignores whatever follows the first value, and gives the same for ``{}``
-    as for rubbish. So the text is decoded as the first element of an array, and counts only if
-    the parser goes on to find an end mark as the second and last.
+    ``from_json`` alone ignores whatever follows the first value, and reads on after a syntax error
+    inside a declared field. It is strict only about values that it skips. So the text is given to
+    it twice: once to be skipped, and once to be decoded.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    elements = F.from_json(framed, f"array<struct<{fields}, {_END_MARK} boolean>>", _STRICT)
-
-    def first_if_whole(decoded: Column) -> Column:
-        whole = (F.size(decoded) == 2) & F.get(decoded, 1)[_END_MARK]
-        return F.when(whole, F.get(decoded, 0))
-
-    return F.get(F.transform(F.array(elements), first_if_whole), 0)
+    decoded = _quote_numbers(text, as_written) if as_written else text
+    framed = F.concat(F.lit('{"_skipped":['), text, F.lit('],"_decoded":'), decoded, F.lit("}"))
+    return F.from_json(framed, f"_decoded struct<{fields}>", _STRICT)["_decoded"]
 
 
 def may_have_key(text: Column, key: str) -> Column:
@@ -35,12 +32,11 @@ def may_have_key(text: Column, key: str) -> Column:
     return text.contains(key) | text.contains("\\u")
 
 
-def quote_numbers(text: Column | str, keys: tuple[str, ...]) -> Column:
-    """Put quotes around the numbers under ``keys``, so that 4.50 is not decoded as "4.5"."""
-    number_under_key = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})'
-    return F.regexp_replace(text, number_under_key, '$1"$2"')
-
-
 def string_value(value: Column) -> Column:
     """The text of a field decoded as ``variant``, if it was a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _quote_numbers(text: Column | str, keys: Sequence[str]) -> Column:
+    number_under_key = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})'
+    return F.regexp_replace(text, number_under_key, '$1"$2"')

@@ -12,9 +12,9 @@ from clickflow.plans.carts.totals import adds_in
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import Table
+from clickflow.streaming.tables import AppendTable
 
-EXPIRED_CARTS = Table(
+EXPIRED_CARTS = AppendTable(
     "expired_carts",
     "customer_id string, opened_at timestamp, expired_at timestamp, total_items bigint,"
     " total_price double",

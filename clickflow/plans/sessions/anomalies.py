@@ -24,10 +24,10 @@ from clickflow.sources.events import customer_events
 from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import SnapshotTable, Table
+from clickflow.streaming.tables import AppendTable, SnapshotTable
 from clickflow.streaming.watermarks import under_watermark
 
-SESSION_SCORES = Table(
+SESSION_SCORES = AppendTable(
     "session_scores",
     "customer_id string, session_start timestamp, session_end timestamp, total_events bigint,"
     " events_per_minute double, sources int, anomaly_score double, main_signal string,"

@@ -21,10 +21,10 @@ from clickflow.sources.events import EVENT_ORDER, customer_events, event_positio
 from clickflow.storage import cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable, Table
+from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable
 from clickflow.streaming.watermarks import under_watermark
 
-GAP_SESSIONS = Table(
+GAP_SESSIONS = AppendTable(
     "gap_sessions",
     "customer_id string, session_start timestamp, session_end timestamp, total_events bigint",
 )

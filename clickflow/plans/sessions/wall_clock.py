@@ -115,7 +115,7 @@ def start_wall_clock_sessions(
     ticking = replace(run, drain=False, trigger_seconds=run.trigger_seconds or timeout_seconds / 5)
     updates = wall_clock_updates(events, timeout_seconds, shards)
     tracker = ticking.append(updates, LIVE_SESSION_UPDATES)
-    set_aside = run.update(lines.where(F.col("event_time").isNull()), UNTIMED_LINES)
+    set_aside = run.append(lines.where(F.col("event_time").isNull()), UNTIMED_LINES)
     if run.drain:
         await_all([tracker, set_aside], until=lambda: _is_idle(tracker) and not set_aside.isActive)
     return [tracker, set_aside]

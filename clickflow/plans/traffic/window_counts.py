@@ -17,14 +17,14 @@ from clickflow.sources.log_formats import decode_timed_lines
 from clickflow.storage import Folder, scratch_folder
 from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import SnapshotTable, Table
+from clickflow.streaming.tables import AppendTable, SnapshotTable
 from clickflow.streaming.watermarks import under_watermark
 
 WINDOW_SECONDS = 5
 WATERMARK_SECONDS = 5
 
 _COUNTS = "window_start timestamp, window_end timestamp, event_count bigint"
-CLOSED_WINDOWS = Table("closed_windows", _COUNTS)
+CLOSED_WINDOWS = AppendTable("closed_windows", _COUNTS)
 RECOUNTED_WINDOWS = SnapshotTable("recounted_windows", _COUNTS)
 
 # By default Spark drops late rows by the watermark of the batch before, so what is late would
@@ -62,7 +62,7 @@ def start_window_counts(
     counts = under_watermark(events, count, delay_seconds, earliest, window_seconds)
     return [
         run.with_settings(_CURRENT_WATERMARK).append(counts, CLOSED_WINDOWS),
-        run.update(lines.where(F.col("event_time").isNull()), UNTIMED_LINES),
+        run.append(lines.where(F.col("event_time").isNull()), UNTIMED_LINES),
     ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_text import parse_object, quote_numbers
+from clickflow.functions.json_text import parse_object
 from clickflow.operators.columns import with_computed_once
 from clickflow.sources.archive import EVENT_TYPE
 from clickflow.sources.events import with_event_time
@@ -46,9 +46,9 @@ def decode_lines(
     if event_type:
         keys["event_type"] = "EventType"
         fields.append(f"EventType {event_type}")
-    text = quote_numbers("line_text", _VALUE_KEYS) if numbers_as_written else F.col("line_text")
+    record = parse_object("line_text", ", ".join(fields), _VALUE_KEYS if numbers_as_written else ())
     return (
-        with_computed_once(lines, "_record", parse_object(text, ", ".join(fields)))
+        with_computed_once(lines, "_record", record)
         .withColumns({name: F.col("_record")[key] for name, key in keys.items()})
         .drop("_record")
     )
@@ -67,8 +67,7 @@ def decode_server_logs(lines: DataFrame) -> DataFrame:
     """Decode every branch, giving raw lines the columns of the archived server logs."""
     event = F.col("event_type")
     # Only the few purchases are parsed again, to keep their numbers as they were written.
-    quoted = quote_numbers("line_text", _VALUE_KEYS)
-    as_written = parse_object(quoted, f"EventType {PURCHASE_EVENT}")
+    as_written = parse_object("line_text", f"EventType {PURCHASE_EVENT}", _VALUE_KEYS)
     purchase = F.when(
         event.Purchase.isNotNull(),
         F.transform(as_written.EventType.Purchase, decode_purchase_element),

@@ -72,18 +72,20 @@ class StreamRun:
         return replace(self, settings={**self.settings, **settings})
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append each final row of the stream to ``table`` exactly once."""
+        """Append each final row of the stream to ``table`` exactly once.
+
+        A stream with a watermark needs an ``AppendTable``. Spark's file sink skips a repeated batch
+        without running it, and so loses how far that batch moved the watermark.
+        """
+        if isinstance(table, AppendTable):
+            return self._write_batches(rows, table, "append")
         path = (self.output_folder / table.name).path
         writer = rows.select(*table.columns).writeStream.format("parquet").option("path", path)
         return self._start(writer, table.name)
 
     def update(self, rows: DataFrame, table: AppendTable | KeyedTable) -> StreamingQuery:
         """Write the rows that each micro-batch changes: as a log, or as upserts by key."""
-
-        def write(batch: Batch) -> None:
-            batch.write(table, batch.rows)
-
-        return self.each_batch(rows.select(*table.columns), table.name, write, mode="update")
+        return self._write_batches(rows, table, "update")
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[Batch], None], mode: str = "append"
@@ -96,6 +98,14 @@ class StreamRun:
 
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch), name)
 
+    def _write_batches(
+        self, rows: DataFrame, table: AppendTable | KeyedTable, mode: str
+    ) -> StreamingQuery:
+        def write(batch: Batch) -> None:
+            batch.write(table, batch.rows)
+
+        return self.each_batch(rows.select(*table.columns), table.name, write, mode)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         if self.drain:
             writer = writer.trigger(availableNow=True)
