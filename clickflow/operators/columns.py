@@ -23,7 +23,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: Column) -> DataFrame:
     """Repartition a table that lies in too few splits to occupy even half of the cores.
 
     This is for costly work per row. A table of any real size is left as it is.
@@ -31,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, *rows.columns)
+    return rows.repartition(cores, *(by or rows.columns))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

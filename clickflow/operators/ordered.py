@@ -23,7 +23,6 @@ from clickflow.storage import materialize
 # With the limit on hot keys, this bounds the summaries that are broadcast: one per slice and group
 # in it.
 _MAX_SLICES = 16384
-_SLICES_PER_PARTITION = 2
 _SLICE = "_slice"
 
 
@@ -146,6 +145,7 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame | None
     sliced: DataFrame | None
+    slices_in_place: bool = False
 
     @classmethod
     def of(
@@ -178,7 +178,7 @@ class OrderedGroups:
             whole = whole.withColumns({name: m.over(group) for name, m in measures.items()})
         if sliced is not None:
             sliced = self._annotate_slices(measures)
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, slices_in_place=True)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a step that never combines rows of different groups."""
@@ -207,16 +207,25 @@ class OrderedGroups:
         carries = F.broadcast(materialize(carries, "slice-carries"))
         rows = Window.partitionBy(*slice_keys).orderBy(*self.order)
         columns = {n: m.over_slice(rows, F.col(f"_carry_{n}")) for n, m in measures.items()}
-        joined = join_null_safe(self.sliced, carries, slice_keys, "left")
+        joined = join_null_safe(self._one_slice_per_task(), carries, slice_keys, "left")
         return joined.withColumns(columns).drop(*carried)
 
+    def _one_slice_per_task(self) -> DataFrame:
+        """A window's own shuffle would hash several slices to some tasks and none to others."""
+        if self.slices_in_place:
+            return self.sliced
+        return self.sliced.repartitionById(_slice_count(self.sliced), _SLICE)
+
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return min(shuffle_width(rows.sparkSession), _MAX_SLICES)
+
+
 def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
-    count = min(_SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), _MAX_SLICES)
-    ranged = rows.repartitionByRange(count, *sort_columns)
+    ranged = rows.repartitionByRange(_slice_count(rows), *sort_columns)
     # Range bounds come from a sample, so the slices are stored to be the same on every read.
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")

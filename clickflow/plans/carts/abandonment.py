@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.times import instant, parse_event_time, period_number, plus_seconds
+from clickflow.functions.times import HOUR, instant, parse_event_time, period_number, plus_seconds
 from clickflow.operators.columns import stack
 from clickflow.operators.joins import skew_join
 from clickflow.plans.carts.movements import CART_LINE, movement_list
@@ -62,7 +64,7 @@ def unsettled_adds(movements: DataFrame, patience_seconds: int = PATIENCE_SECOND
 
 
 def start_cart_alerts(
-    run: StreamRun, patience_seconds: int = PATIENCE_SECONDS, delay_seconds: int = 0
+    run: StreamRun, patience_seconds: int = PATIENCE_SECONDS, delay_seconds: int = HOUR
 ) -> list[StreamingQuery]:
     """Append an alert to ``cart_alerts`` once event time has passed an unsettled add's deadline.
 
@@ -94,4 +96,5 @@ def start_cart_alerts(
 def abandoned_cart_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart adds not bought within half an hour, replayed in event-time order."""
     replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_source"])
-    return CART_ALERTS.read(replay.in_order(start_cart_alerts, parse_event_time("time_text")))
+    job = partial(start_cart_alerts, delay_seconds=0)
+    return CART_ALERTS.read(replay.in_order(job, parse_event_time("time_text")))

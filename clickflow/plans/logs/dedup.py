@@ -17,13 +17,17 @@ UNIQUE_LOGS = AppendTable("unique_logs", SERVER_LOGS.schema)
 # Events have no id, so records are copies when all they say is equal.
 _CONTENT = ("time_text", "customer_id", "event_type", "event_source")
 
+# Nearly every record is new, and counting the rows in state would cost a second lookup for each.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def start_log_dedup(run: StreamRun) -> list[StreamingQuery]:
     """Append the first arrival of each log record to the table ``unique_logs``."""
     firsts = first_sightings(
         run.feed.numbered_server_logs(), _CONTENT, origin=F.min(F.struct(*ARRIVAL_ORDER))
     )
-    return [run.update(firsts.select("origin.*", *_CONTENT), UNIQUE_LOGS)]
+    records = firsts.select("origin.*", *_CONTENT)
+    return [run.with_settings(_UNCOUNTED_STATE).update(records, UNIQUE_LOGS)]
 
 
 def log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.times import DAY, period_number, utc_date
-from clickflow.sources.archive import SERVER_LOGS, arrived_before
+from clickflow.sources.archive import SERVER_LOGS, arrived_on
 from clickflow.sources.events import with_event_time
 from clickflow.storage import Folder, scratch_folder
 from clickflow.streaming.tables import AppendTable, staged
@@ -63,8 +63,7 @@ def add_deliveries(logs: DataFrame, output: Folder) -> None:
 
 def load_event_table(spark: SparkSession, data_dir: str, output: str, day: date) -> None:
     """Add the arrivals of one finished UTC day to ``events`` and ``rejected_events``."""
-    on_day = ~arrived_before(day) & arrived_before(day + timedelta(days=1))
-    add_deliveries(SERVER_LOGS.read(spark, data_dir).where(on_day), Folder(spark, output))
+    add_deliveries(SERVER_LOGS.read(spark, data_dir).where(arrived_on(day)), Folder(spark, output))
 
 
 def event_table_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ logout can split a session, so stored events are read again only for sessions th
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,19 +19,25 @@ from clickflow.operators.columns import stack
 from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
 from clickflow.operators.sessions import at_session_start, per_session
 from clickflow.plans.sessions.history import GAP_SECONDS
-from clickflow.sources.archive import SERVER_LOGS
+from clickflow.sources.archive import SERVER_LOGS, arrived_on
 from clickflow.sources.events import customer_events
-from clickflow.storage import cached, materialize_measured
-from clickflow.streaming.replay import Replay
+from clickflow.storage import (
+    Folder,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    scratch_scope,
+)
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import DELETED, AppendTable, Batch, KeyedTable
+from clickflow.streaming.tables import DELETED, AppendTable, Batch, KeyedTable, staged
 
 _KEY = "first_file_id bigint, first_line_no int"
 _VALUES = "customer_id string, session_start timestamp, session_end timestamp, total_events bigint"
 
 SESSIONS = KeyedTable(
     "sessions",
-    f"{_KEY}, {_VALUES}, last_file_id bigint, last_line_no int, logged_out boolean",
+    f"{_KEY}, {_VALUES}, last_file_id bigint, last_line_no int, logged_out boolean,"
+    " change_kind string",
     keys=["first_file_id", "first_line_no"],
 )
 SESSION_CHANGES = AppendTable(
@@ -47,26 +55,55 @@ _END = ["session_end", "last_file_id", "last_line_no"]
 
 
 def start_session_table(run: StreamRun) -> list[StreamingQuery]:
-    """Merge each delivery into the table ``sessions``, logging how in ``session_changes``."""
-    events = (
-        customer_events(run.feed.numbered_server_logs())
+    """Merge each micro-batch into the table ``sessions``, logging how in ``session_changes``."""
+
+    def merge(batch: Batch) -> None:
+        last_day = period_number(F.max("arrived_at"), DAY)
+        _merge(batch, batch.write_measured(SESSION_EVENTS, batch.rows, day=last_day)["day"])
+
+    return [run.each_batch(_events_in(run.feed.numbered_server_logs()), SESSIONS.name, merge)]
+
+
+def load_session_table(spark: SparkSession, data_dir: str, output: str, day: date) -> None:
+    """Merge the arrivals of one finished UTC day into ``sessions`` and ``session_changes``."""
+    logs = SERVER_LOGS.read(spark, data_dir).where(arrived_on(day))
+    merge_deliveries(logs, Folder(spark, output))
+
+
+def merge_deliveries(logs: DataFrame, output: Folder) -> None:
+    """Merge whole UTC days of arrivals one by one. Merging a day again changes nothing."""
+    merged = SESSION_CHANGES.batch_ids(output)
+    events = _events_in(logs).withColumn("delivery", period_number("arrived_at", DAY))
+    with staged(output, events.drop("arrived_at"), ["delivery"]) as files:
+        for day in sorted(set(files.numbers("delivery")) - set(merged)):
+            if day < max(merged, default=day):
+                raise ValueError("days must be merged in order, and a later one is in the table")
+            SESSION_EVENTS.publish(output, files / f"delivery={day}", day)
+            with scratch_scope():
+                _merge(Batch(SESSION_EVENTS.read_batches(output, [day]), day, output), day)
+
+
+def _events_in(logs: DataFrame) -> DataFrame:
+    return (
+        customer_events(logs)
         .withColumns({"day": period_number("event_time", DAY), "is_logout": is_logout()})
         .select("arrived_at", *SESSION_EVENTS.columns)
     )
-    return [run.each_batch(events, SESSIONS.name, merge_delivery)]
 
 
-def merge_delivery(batch: Batch) -> None:
-    """Store a delivery of events and apply the inserts, updates and deletes that they cause."""
-    delivery = batch.write_measured(SESSION_EVENTS, batch.rows, day=utc_date(F.max("arrived_at")))
-    new_events = batch.written(SESSION_EVENTS)
-    with cached(_within_reach(batch.before(SESSIONS), new_events)) as old:
-        old_events = _events_of(old.where("may_split"), batch.before(SESSION_EVENTS))
-        pieces = stack(old.where(~F.col("may_split")), _each_alone(stack(new_events, old_events)))
-        with cached(pieces), cached(_differences(old, _joined(pieces))) as changes:
-            logged = changes.where("is_visible").withColumn("delivery_day", F.lit(delivery["day"]))
-            batch.write(SESSION_CHANGES, logged)
-            batch.write(SESSIONS, changes.withColumn(DELETED, F.col("change_kind") == "delete"))
+def _merge(batch: Batch, delivery_day: int) -> None:
+    """Apply the inserts, updates and deletes that the batch's stored events cause."""
+    new_events, stored = batch.written(SESSION_EVENTS), batch.before(SESSION_EVENTS)
+    old = materialize(_within_reach(batch.before(SESSIONS), new_events), "sessions-in-reach")
+    spans, days = _hourly_spans(old.where("may_split"))
+    stored = stored.where(F.col("day").isin(days))
+    events = stack(new_events, _inside(stored, spans))
+    pieces = stack(old.where(~F.col("may_split")), _each_alone(events))
+    customers = OrderedGroups.of(pieces, ["customer_id"], _START, stack(new_events, stored, old))
+    batch.write(SESSIONS, _differences(old, _joined(customers)))
+    changes = batch.written(SESSIONS.changes).where(F.col("change_kind").isNotNull())
+    dated = changes.withColumn("delivery_day", F.date_from_unix_date(F.lit(delivery_day)))
+    batch.write(SESSION_CHANGES, dated)
 
 
 def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
@@ -87,13 +124,13 @@ def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
     return (
         _by_hour(sessions, "session_start", "session_end")
         .join(hours, _CELL)
-        .groupBy(*sessions.columns)
+        .groupBy("customer_id", *_START, *_END, "logged_out", "total_events")
         .agg((F.count_if(among_logouts) > 0).alias("may_split"))
     )
 
 
-def _events_of(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """The events of sessions that a logout may split.
+def _hourly_spans(sessions: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Where the events lie of sessions that a logout may split, and on which days.
 
     Those that lie wholly inside one hour follow each other directly. So an hour has at most three
     spans to look up: theirs, and those of the sessions that run into it and out of it.
@@ -107,12 +144,16 @@ def _events_of(sessions: DataFrame, events: DataFrame) -> DataFrame:
         "session-spans",
         days=F.collect_set(F.floor(F.col("hour") * HOUR / DAY)),
     )
-    inside = [
+    return spans, found["days"]
+
+
+def _inside(events: DataFrame, spans: DataFrame) -> DataFrame:
+    in_span = [
         F.col("customer_id") == F.col("owner"),
         period_number("event_time", HOUR) == F.col("hour"),
         F.expr("(event_time, file_id, line_no) BETWEEN first AND last"),
     ]
-    return events.where(F.col("day").isin(found["days"])).join(spans, inside, "left_semi")
+    return events.join(spans, in_span, "left_semi")
 
 
 def _each_alone(events: DataFrame) -> DataFrame:
@@ -123,15 +164,14 @@ def _each_alone(events: DataFrame) -> DataFrame:
     )
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
+def _joined(pieces: OrderedGroups) -> DataFrame:
     """Join each piece to those before it, if it lies inside them or follows them closely enough."""
     end = F.struct(F.struct(*_END).alias("place"), "logged_out")
     goes_on = F.struct(*_START) < F.col("reach.place")
     follows = F.col("session_start") <= plus_seconds("reach.place.session_end", GAP_SECONDS)
     joins = goes_on | (follows & ~F.col("reach.logged_out"))
     numbered = (
-        OrderedGroups.of(pieces, ["customer_id"], _START)
-        .annotate(reach=RunningMax(end, inclusive=False))
+        pieces.annotate(reach=RunningMax(end, inclusive=False))
         .with_columns(starts_session=~joins.eqNullSafe(True))
         .annotate(session_no=running_count(F.col("starts_session")))
     )
@@ -141,25 +181,26 @@ def _joined(pieces: DataFrame) -> DataFrame:
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The sessions that differ. A change ``is_visible`` unless only the last event is another."""
-    values = F.struct(*(name for name in SESSIONS.columns if name not in SESSIONS.keys))
+    """The sessions that differ. One that keeps its end and its size has no ``change_kind``."""
+    values = F.struct("customer_id", "session_start", *_END, "logged_out", "total_events")
     before, after = F.col("before"), F.col("after")
-    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    same_end = before.session_end.eqNullSafe(after.session_end)
+    kind = (
+        F.when(before.isNull(), "insert")
+        .when(after.isNull(), "delete")
+        .when(before.session_end != after.session_end, "update")
+        .when(before.total_events != after.total_events, "update")
+    )
     return (
         old.select(*SESSIONS.keys, values.alias("before"))
         .join(new.select(*SESSIONS.keys, values.alias("after")), list(SESSIONS.keys), "full")
         .where(~before.eqNullSafe(after))
-        .select(
-            *SESSIONS.keys,
-            kind.alias("change_kind"),
-            (~same_end | (before.total_events != after.total_events)).alias("is_visible"),
-            F.inline(F.array(F.coalesce(after, before))),
-        )
+        .withColumns({"shown": F.coalesce(after, before), DELETED: after.isNull()})
+        .select(*SESSIONS.keys, "shown.*", kind.alias("change_kind"), DELETED)
     )
 
 
 def session_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that each daily delivery makes to the session table."""
-    replay = Replay(spark, data_dir, SERVER_LOGS, unread=["event_type"])
-    return SESSION_CHANGES.read(replay.daily(start_session_table))
+    output = scratch_folder(spark, "session-table")
+    merge_deliveries(SERVER_LOGS.read(spark, data_dir), output)
+    return SESSION_CHANGES.read(output)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.branches import is_logout
+from clickflow.operators.columns import stack
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.plans.sessions.tracker import SESSION_UPDATES, TIMEOUT_SECONDS
 from clickflow.session import shuffle_width
@@ -33,7 +34,8 @@ LIVE_SESSION_UPDATES = Table("live_session_updates", SESSION_UPDATES.schema)
 
 # Enough to keep a shard at about a thousand sessions with a billion customers logged in at once.
 SHARDS = 2**20
-_REPLAY_SHARDS_PER_PARTITION = 64
+_REPLAY_SHARDS_PER_PARTITION = 16
+_BEATS_PER_BATCH = 1
 
 
 def wall_clock_updates(events: DataFrame, timeout_seconds: int, shards: int = SHARDS) -> DataFrame:
@@ -110,8 +112,8 @@ def start_wall_clock_sessions(
     itself waits until the input is read and the last session has ended, and stops the job.
     """
     lines = decode_timed_lines(run.feed.lines())
-    events = lines.where(F.col("event_time").isNotNull())
-    # Batches run even without input, to look for timeouts; a few per timeout are enough.
+    events = stack(lines.where(F.col("event_time").isNotNull()), _heartbeat(run.spark))
+    # A few batches per timeout are enough to notice it.
     ticking = replace(run, drain=False, trigger_seconds=run.trigger_seconds or timeout_seconds / 5)
     updates = wall_clock_updates(events, timeout_seconds, shards)
     tracker = ticking.append(updates, LIVE_SESSION_UPDATES)
@@ -121,11 +123,18 @@ def start_wall_clock_sessions(
     return [tracker, set_aside]
 
 
+def _heartbeat(spark: SparkSession) -> DataFrame:
+    """No rows, but always a new batch. After a restart, Spark runs none until it has input."""
+    beats = spark.readStream.format("rate-micro-batch")
+    return beats.load(rowsPerBatch=_BEATS_PER_BATCH, numPartitions=1).where("value < 0").select()
+
+
 def _is_idle(tracker: StreamingQuery) -> bool:
     # The pause between two batches is the best time to stop, but a slow stream never pauses.
     idle_batches = 3 if tracker.status["isTriggerActive"] else 1
     recent = tracker.recentProgress[-idle_batches:]
-    return bool(recent) and not any(batch.numInputRows or state_rows(batch) for batch in recent)
+    busy = [batch.numInputRows > _BEATS_PER_BATCH or state_rows(batch) for batch in recent]
+    return bool(recent) and not any(busy)
 
 
 def session_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ Archived files have one row per line. ``file_id`` and ``line_no`` identify the l
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +68,7 @@ def last_arrival_day(rows: DataFrame) -> date:
 
 def arrived_before(day: date) -> Column:
     return F.col("arrived_at") < midnight(day)
+
+
+def arrived_on(day: date) -> Column:
+    return ~arrived_before(day) & arrived_before(day + timedelta(days=1))

@@ -138,9 +138,13 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors inside the block. Lost partitions are recomputed."""
+    """Keep ``rows`` on the executors inside the block. Lost partitions are recomputed.
+
+    They are computed at once, so that later plans know their size and do not race to compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.csv_text import CSV_DIALECT
 from clickflow.functions.times import DAY, period_number
 from clickflow.operators.columns import spread
+from clickflow.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
 from clickflow.sources.archive import ArchivedTable, arrived_before
 from clickflow.sources.sales_formats import HEADER_LINE_NO, SALES_HEADER
 from clickflow.storage import Folder, scratch_folder
@@ -25,7 +26,10 @@ LEAST_DELIVERIES = 2
 
 _DELIVERY = "delivery"
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+_LEAST_BYTES_PER_PARTITION = 8 * 2**20
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# Lets a task write to several deliveries without sorting its rows first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -83,16 +87,18 @@ class Replay:
         """For jobs to which order means nothing. Parquet is streamed in place, without a copy."""
         options = {"maxBytesPerTrigger": str(self._batch_bytes())}
         if not self.files.archived:
-            return deliver(job, self._rows(), F.lit(0), self.files, options)
+            return deliver(job, spread(self._rows()), F.lit(0), self.files, options)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        parent, _, name = self.table.location(self.spark, self.data_dir).path.rpartition("/")
-        run = _drained_run(self.spark, f"{parent}/{{{name}}}", self.files, options)
+        location = self.table.location(self.spark, self.data_dir)
+        parent, _, name = location.path.rpartition("/")
+        run = _drained_run(location, f"{parent}/{{{name}}}", self.files, options)
         await_all(job(run))
         return run.output_folder
 
     def daily(self, job: StreamJob) -> Folder:
         """One delivery for each UTC day of arrival."""
-        return deliver(job, self._rows(), period_number("arrived_at", DAY), self.files)
+        day = period_number("arrived_at", DAY)
+        return deliver(job, spread(self._rows(), day), day, self.files)
 
     def in_order(self, job: StreamJob, clock: Column | str = "arrived_at") -> Folder:
         """Deliveries in rising order of ``clock``: two, or more if the table's size calls for it.
@@ -106,7 +112,7 @@ class Replay:
         first, last = (bound or 0 for bound in rows.select(F.min(arrival), F.max(arrival)).first())
         part = F.floor((F.unix_seconds(clock) - first) * count / (last - first + 1))
         delivery_no = F.least(F.greatest(part, F.lit(0)), F.lit(count - 1))
-        return deliver(job, rows, delivery_no, self.files)
+        return deliver(job, spread(rows), delivery_no, self.files)
 
     def _rows(self) -> DataFrame:
         rows = self.table.read(self.spark, self.data_dir).drop(*self.unread)
@@ -130,9 +136,10 @@ def deliver(
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
-    files.write(spread(rows).withColumn(_DELIVERY, delivery_no), (waiting / "rows").path)
+    with scoped_settings(spark, _UNSORTED_WRITES):
+        files.write(rows.withColumn(_DELIVERY, delivery_no), (waiting / "rows").path)
     numbers = (waiting / "rows").numbers(_DELIVERY)
-    run = _drained_run(spark, inbox.path, files, reader_options or {})
+    run = _drained_run(waiting, inbox.path, files, reader_options or {})
     for number in numbers:
         (waiting / "rows" / f"{_DELIVERY}={number}").move_to(inbox / str(number))
         # What a watermark closes is emitted with the next delivery; only the last needs a batch
@@ -144,9 +151,13 @@ def deliver(
 
 
 def _drained_run(
-    spark: SparkSession, location: str, files: FileFormat, reader_options: dict[str, str]
+    whole_input: Folder, location: str, files: FileFormat, reader_options: dict[str, str]
 ) -> StreamRun:
+    spark = whole_input.spark
     work = scratch_folder(spark, "replay")
+    # Spark never merges the small partitions of a stateful stream, and each has a store to open.
+    filled = whole_input.size_in_bytes() // _LEAST_BYTES_PER_PARTITION
+    partitions = min(max(filled, spark.sparkContext.defaultParallelism), shuffle_width(spark))
     return StreamRun(
         spark,
         input=location,
@@ -155,4 +166,5 @@ def _drained_run(
         drain=True,
         archived=files.archived,
         reader_options=reader_options,
+        settings={SHUFFLE_PARTITIONS: str(partitions)},
     )

@@ -1,6 +1,7 @@
 """The streaming jobs on folders of raw files, stopped and restarted, against worked examples."""
 
 import time
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -122,12 +123,15 @@ def test_wall_clock_sessions_survive_a_restart_and_time_out_without_input(inbox)
         return [(row[0], *row[2:]) for row in inbox.rows(LIVE_SESSION_UPDATES)]
 
     def track(timeout_seconds, count):
-        queries = start_wall_clock_sessions(inbox.run(drain=False), timeout_seconds, shards=1)
+        one_batch = replace(inbox.run(drain=False), trigger_seconds=DAY)
+        queries = start_wall_clock_sessions(one_batch, timeout_seconds, shards=1)
         run_until(queries, lambda: queries[0].lastProgress and len(updates()) >= count)
 
     inbox.drop("a.json", [log_line(customer, 0) for customer in ("ann", "ann", "bob", None)])
     track(timeout_seconds=300, count=3)
     inbox.drop("b.json", [log_line("ann", 1), log_line("bob", 1, "LoggedOut")])
+    track(timeout_seconds=1, count=5)
+    time.sleep(1)
     track(timeout_seconds=1, count=6)
     assert updates() == [
         (None, 1, True, "active"),
@@ -153,6 +157,10 @@ def test_wall_clock_replay_ends_every_session_exactly_once(spark, odd_archive):
     assert (times["timeout"] - times["active"]).total_seconds() > 5
 
 
+def test_wall_clock_replay_of_an_empty_log_ends(spark, empty_archive):
+    assert session_wall_clock_stream(spark, empty_archive).isEmpty()
+
+
 def test_carts_grow_newest_first_and_only_changed_ones_are_written(inbox):
     inbox.drop("a.json", [add("ann", 0, "tea", 2), add("ann", 0, "jam", "3"), add("bob", 0, "tea")])
     inbox.drain(start_cart_state)

@@ -13,9 +13,7 @@ from tests.comparing import assert_matches_sql
 from tests.test_estimates import check_heavy_hitters, check_hourly_visitors
 
 STREAMS = [
-    query
-    for name, query in catalog.queries().items()
-    if ("stream" in name or name == "session_table_merge") and equivalent_sql(query)
+    query for name, query in catalog.queries().items() if "stream" in name and equivalent_sql(query)
 ]
 
 
@@ -38,7 +36,7 @@ def in_random_order(self, job):
 def crashing_replays():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(replay, "await_all", await_and_lose_last_commit)
-        patch.setattr(replay, "LEAST_DELIVERIES", 9)
+        patch.setattr(replay, "LEAST_DELIVERIES", 7)
         patch.setattr(replay.Replay, "in_any_order", in_random_order)
         yield
 

@@ -1,8 +1,12 @@
 """The tables that jobs keep beside the one that their query returns."""
 
 from datetime import date
+from random import Random
+
+import pytest
 
 from clickflow import Folder
+from clickflow.functions.times import DAY
 from clickflow.plans.logs.dedup import UNIQUE_LOGS, start_log_dedup
 from clickflow.plans.logs.event_table import (
     EVENTS,
@@ -23,12 +27,20 @@ from clickflow.plans.sales.validation import (
 from clickflow.plans.sales.versions import UNIDENTIFIED_TRANSACTIONS, start_transaction_upsert
 from clickflow.plans.sessions.closed import WAITING_STRETCHES, start_closed_sessions
 from clickflow.plans.sessions.history import customer_sessions
-from clickflow.plans.sessions.merge import SESSIONS, start_session_table
+from clickflow.plans.sessions.merge import (
+    SESSION_CHANGES,
+    SESSIONS,
+    load_session_table,
+    merge_deliveries,
+    session_table_merge,
+    start_session_table,
+)
+from clickflow.plans.sql_equivalents import equivalent_sql
 from clickflow.plans.topics.persons import DEAD_LETTERS, start_person_upsert
 from clickflow.sources.archive import LOG_LINES, SERVER_LOGS, TOPIC_MESSAGES, TXN_RECORDS
 from clickflow.streaming.replay import Replay
 from tests.building import at, log_row, write_archive
-from tests.comparing import assert_same_table, sorted_rows, sql_rows
+from tests.comparing import assert_same_table, run_sql, sorted_rows, sql_rows
 
 
 def test_every_log_line_is_either_clean_or_quarantined(spark, odd_archive, tmp_path):
@@ -66,10 +78,34 @@ def test_days_loaded_one_by_one_and_twice_equal_one_load(spark, odd_archive, tmp
     assert sorted_rows(rejected) == sql_rows(invalid, odd_archive)
 
 
-def test_the_merged_session_table_equals_a_rebuild(spark, odd_archive):
-    merged = SESSIONS.read(Replay(spark, odd_archive, SERVER_LOGS).daily(start_session_table))
+def test_the_merged_session_table_equals_a_rebuild(spark, odd_archive, tmp_path):
+    output = Folder(spark, str(tmp_path))
+    load_session_table(spark, odd_archive, output.path, date(2024, 3, 1))
+    merge_deliveries(SERVER_LOGS.read(spark, odd_archive), output)
     rebuilt = customer_sessions(spark, odd_archive).drop("session_no")
-    assert_same_table(merged.select(rebuilt.columns), rebuilt)
+    assert_same_table(SESSIONS.read(output).select(rebuilt.columns), rebuilt)
+
+
+def test_a_skipped_day_cannot_be_merged_afterwards(spark, odd_archive, tmp_path):
+    load_session_table(spark, odd_archive, str(tmp_path), date(2024, 3, 2))
+    with pytest.raises(ValueError, match="in order"):
+        load_session_table(spark, odd_archive, str(tmp_path), date(2024, 3, 1))
+
+
+def test_sessions_stay_right_when_most_events_come_late(spark, tmp_path):
+    random = Random(1)
+    rows = [
+        log_row(
+            f"c{customer}",
+            DAY + 100 * random.randrange(-60, 60),
+            source="LoggedOut" if random.random() < customer / 40 else "web",
+            arrived=DAY * random.randrange(2, 6),
+        )
+        for customer in random.choices(range(1, 15), k=3000)
+    ]
+    data_dir = write_archive(tmp_path, server_logs=rows)
+    changes = SESSION_CHANGES.read(Replay(spark, data_dir, SERVER_LOGS).daily(start_session_table))
+    assert_same_table(changes, run_sql(equivalent_sql(session_table_merge), data_dir))
 
 
 def test_an_endless_session_takes_little_state(spark, tmp_path):
