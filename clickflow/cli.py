@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow import catalog
 from clickflow.session import build_session
 from clickflow.storage import Folder
-from clickflow.streaming.progress import ProgressLog
+from clickflow.streaming.progress import logged_progress
 from clickflow.streaming.runs import StreamRun, await_all, stop_requests
 
 _READERS = {str: str, int: int, date: date.fromisoformat}
@@ -39,14 +39,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         trigger_seconds=options.trigger_seconds,
         reader_options=dict(options.reader_option),
     )
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
-    try:
+    with logged_progress(spark):
         queries = options.job(run, **_job_arguments(options))
         with stop_requests() as is_requested:
             await_all(queries, until=is_requested)
-    finally:
-        spark.streams.removeListener(progress)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -92,7 +88,7 @@ def _parser() -> ArgumentParser:
 
     stream = add_command("stream", _stream, "Run a streaming job until it is stopped or drained.")
     _add_jobs(stream, catalog.streams(), [run, session])
-    load = add_command("load", _load, "Fill lasting tables from an archive.")
+    load = add_command("load", _load, "Fill lasting tables in one go.")
     _add_jobs(load, catalog.loads(), [session])
     query = add_command("query", _query, "Run a job over an archive for its result.")
     _add_jobs(query, catalog.queries(), [result, session])

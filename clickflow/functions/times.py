@@ -37,8 +37,8 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def plus_seconds(time: Column | str, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
+def plus_seconds(time: Column | str, seconds: float) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + round(seconds * 1_000_000))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

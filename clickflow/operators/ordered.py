@@ -23,6 +23,8 @@ from clickflow.storage import materialize
 # With the limit on hot keys, this bounds the summaries that are broadcast: one per slice and group
 # in it.
 _MAX_SLICES = 16384
+# Slicing takes several passes, so it pays only for keys this many times the size worth salting.
+_WORTH_SLICING = 10
 _SLICE = "_slice"
 
 
@@ -160,7 +162,7 @@ class OrderedGroups:
         ``sized_by`` is a cheaper frame to sample that has at least as many rows for each key,
         such as the table before parsing.
         """
-        is_hot = hot_key_test(rows if sized_by is None else sized_by, keys)
+        is_hot = hot_key_test(rows if sized_by is None else sized_by, keys, _WORTH_SLICING)
         if is_hot is None:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~is_hot), _slice(rows.where(is_hot), [*keys, *order]))

@@ -18,14 +18,15 @@ MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 500
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], times_larger: int = 1) -> Column | None:
     """A condition that holds on the rows of hot keys, or None if there are none.
 
     A key is hot if a sample shows it to have both many rows and more than one task's fair share.
-    Callers use this to steer work only; their results never depend on the sample.
+    A costly remedy can ask for keys ``times_larger`` than that many rows. Callers use this to steer
+    work only; their results never depend on the sample.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = times_larger * int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     rate = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / least_rows)
     shares = min(shuffle_width(spark), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)

@@ -4,7 +4,7 @@ Each module offers up to four kinds of function:
 
 * transformations, which take DataFrames and return one;
 * streams ``start_*(run, ...)``, which start at the locations of a ``StreamRun``;
-* loads ``load_*(spark, data_dir, output, ...)``, which fill lasting tables from an archive;
+* loads ``load_*(spark, ...)``, which fill lasting tables in one go;
 * queries ``(spark, data_dir)``, which run a job over an archive and return its result.
 
 The command line finds the last three by these signatures.

@@ -81,7 +81,7 @@ def _match(batch: Batch, within_seconds: int) -> None:
     def near_new_rows(rows: DataFrame, first: int, last: int) -> DataFrame:
         cells = new.withColumn("period", F.explode(F.sequence(period + first, period + last)))
         wanted = cells.select(*cell).distinct()
-        return rows.withColumn("period", period).join(wanted, cell, "left_semi").drop("period")
+        return skew_join(rows.withColumn("period", period), wanted, cell, "semi").drop("period")
 
     # A new row can change the adds of its own period and the next, and these look back one more.
     reach = 2 * within_seconds // DAY + 1

@@ -34,7 +34,7 @@ def credit_sources(logs: DataFrame, lookback_seconds: int = DAY) -> DataFrame:
     timeline = _numbered_timeline(logs, lookback_seconds)
     spans = (
         timeline.where(~F.col("is_touch"))
-        .groupBy(*_KEYS, "purchase", "lines")
+        .groupBy(*_KEYS, "file_id", "line_no", "lines")
         .agg((F.min("touch_no") + 1).alias("first"), F.max("touch_no").alias("last"))
     )
     is_touched = F.col("first") <= F.col("last")
@@ -60,12 +60,12 @@ def _numbered_timeline(logs: DataFrame, lookback_seconds: int) -> DataFrame:
         .withColumn("product_id", F.explode(F.array_compact("event_type.purchase.product_id")))
         .groupBy(*_KEYS, *EVENT_ORDER)
         .agg(F.count("*").alias("lines"))
-        .withColumns({"purchase": F.struct("file_id", "line_no"), "is_touch": F.lit(False)})
+        .withColumn("is_touch", F.lit(False))
     )
     bought = materialize(bought, "purchase-lines")
-    # Without a file and line, the start of the lookback sorts before all touches of its second.
-    lookback_starts = bought.drop("file_id", "line_no").withColumn(
-        "event_time", plus_seconds("event_time", -lookback_seconds)
+    # Half a second early, the start of the lookback sorts before all touches of its second.
+    lookback_starts = bought.withColumn(
+        "event_time", plus_seconds("event_time", -lookback_seconds - 0.5)
     )
     views = (
         of_known_customers(logs.where(has_site() & viewed_product().isNotNull()))

@@ -14,24 +14,29 @@ from clickflow.plans.sessions.history import session_events
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.storage import materialize
 
+DIMENSIONS = 64
+
 
 def view_links(logs: DataFrame) -> DataFrame:
-    """How often two products are viewed one after the other in a session, in either order."""
-    view = F.struct("session_no", "node")
+    """How often two products are viewed one after the other in a session, in either order.
+
+    A session's first view links its product with itself, so that no viewed product is left out.
+    """
+    before = F.when(F.col("before.session_no") == F.col("session_no"), F.col("before.node"))
     steps = (
         session_events(logs, node=viewed_product())
         .where(F.col("node").isNotNull())
-        .annotate(before=Previous(view))
+        .annotate(before=Previous(F.struct("session_no", "node")))
         .rows()
-        .where("before.session_no = session_no AND before.node <> node")
-        .select("node", F.col("before.node").alias("neighbour"))
+        .where(~before.eqNullSafe(F.col("node")))
+        .select("node", F.coalesce(before, "node").alias("neighbour"))
     )
     links = both_ways(steps).groupBy("node", "neighbour").agg(F.count("*").alias("weight"))
     return materialize(links, "view-links")
 
 
-def product_vectors(links: DataFrame, dimensions: int = 64, rounds: int = 3) -> DataFrame:
-    """A unit ``vector`` for each product that was ever viewed next to another.
+def product_vectors(links: DataFrame, rounds: int = 3) -> DataFrame:
+    """A unit ``vector`` for each viewed product.
 
     Busy neighbours count for less, or best sellers would pull all products together.
     """
@@ -39,7 +44,7 @@ def product_vectors(links: DataFrame, dimensions: int = 64, rounds: int = 3) ->
     damped = skew_join(links, traffic, ["neighbour"]).select(
         "node", "neighbour", (F.col("weight") / F.sqrt("traffic")).alias("weight")
     )
-    return embed_nodes(damped, dimensions, rounds).withColumnRenamed("node", "product_id")
+    return embed_nodes(damped, DIMENSIONS, rounds).withColumnRenamed("node", "product_id")
 
 
 def nearest_products(vectors: DataFrame, product_id: str, places: int = 5) -> DataFrame:
@@ -57,7 +62,7 @@ def nearest_products(vectors: DataFrame, product_id: str, places: int = 5) -> Da
 
 def substitutes(links: DataFrame, vectors: DataFrame, places: int = 5) -> DataFrame:
     """For every product, the closest vectors among the products ever viewed next to it."""
-    pairs = links.selectExpr("node AS product_id", "neighbour AS substitute_id")
+    pairs = links.where("node <> neighbour").drop("weight").toDF("product_id", "substitute_id")
     with_own = skew_join(pairs, vectors, ["product_id"])
     others = vectors.toDF("substitute_id", "other_vector")
     scored = skew_join(with_own, others, ["substitute_id"], sized_by=pairs).select(
@@ -70,8 +75,9 @@ def substitutes(links: DataFrame, vectors: DataFrame, places: int = 5) -> DataFr
 
 
 def _cosine(unit_vector: str, other_unit_vector: str) -> Column:
-    products = F.zip_with(unit_vector, other_unit_vector, lambda left, right: left * right)
-    return F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
+    # Spark compiles the written-out sum, but would interpret a function over the arrays.
+    terms = (f"double({unit_vector}[{n}] * {other_unit_vector}[{n}])" for n in range(DIMENSIONS))
+    return F.expr(" + ".join(terms))
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

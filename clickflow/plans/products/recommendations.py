@@ -1,15 +1,16 @@
 """Products to show each customer, from what customers go on to after the products they know.
 
-The model is a short list of neighbours per product. A customer's candidates are the neighbours of
-their products, and enough popular products to fill their list. So the work follows the number of
-contacts, and no customer is scored against the whole catalogue.
+A product's score for a customer is its closeness to each of their products, plus a little for its
+popularity. Closeness is zero for nearly all pairs, and among such products the popular ones win. So
+scoring the close and the popular products finds exactly the best of the whole catalogue, at a cost
+that follows the number of contacts.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.columns import stack
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 PLACES = 10
 
 _CONTACT = ["customer_id", "product_id"]
-_NEIGHBOURS = 10
+# Taken off every share of steps, like an L1 penalty, so that chance meetings count for nothing.
+_PENALTY = 0.03
 # Added to a product's steps, so that one with few of them speaks less firmly.
 _DOUBT = 5
 # Small enough for popularity only to order products that the neighbours do not tell apart.
@@ -42,7 +44,7 @@ def contacts_in(logs: DataFrame) -> DataFrame:
 
 
 def learn_neighbours(contacts: DataFrame) -> DataFrame:
-    """Per product, those most often met right before or after it, with a ``closeness`` below 1."""
+    """The ``closeness`` of products, from the share of one's steps to or from the other."""
     steps = (
         OrderedGroups.of(contacts, ["customer_id"], [*ARRIVAL_ORDER, "index"])
         .annotate(neighbour=Previous("product_id"))
@@ -51,10 +53,13 @@ def learn_neighbours(contacts: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("neighbour"))
     )
     counted = both_ways(steps).groupBy("node", "neighbour").agg(F.count("*").alias("steps"))
-    closest = top_per_group(counted, ["node"], [F.desc("steps"), "neighbour"], _NEIGHBOURS, "place")
-    closeness = F.col("steps") / (F.sum("steps").over(Window.partitionBy("node")) + _DOUBT)
-    return closest.select(
-        F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness")
+    counted = materialize(counted, "steps")
+    totals = counted.groupBy("node").agg(F.sum("steps").alias("all_steps"))
+    closeness = F.col("steps") / (F.col("all_steps") + _DOUBT) - _PENALTY
+    return (
+        skew_join(counted, totals, ["node"])
+        .select(F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness"))
+        .where(F.col("closeness") > 0)
     )
 
 

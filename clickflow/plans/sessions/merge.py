@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
 from clickflow.functions.times import DAY, HOUR, period_number, plus_seconds, utc_date
-from clickflow.operators.columns import stack
+from clickflow.operators.columns import join_null_safe, stack
 from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
 from clickflow.operators.sessions import at_session_start, per_session
 from clickflow.plans.sessions.history import GAP_SECONDS
@@ -121,9 +121,9 @@ def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min(logout_time).alias("first_logout"), F.max(logout_time).alias("last_logout"))
     )
     among_logouts = F.expr("first_logout <= session_end AND last_logout >= session_start")
+    # A null-safe join shuffles the hours anew, without which Spark cannot split a busy one.
     return (
-        _by_hour(sessions, "session_start", "session_end")
-        .join(hours, _CELL)
+        join_null_safe(_by_hour(sessions, "session_start", "session_end"), hours, _CELL, "inner")
         .groupBy("customer_id", *_START, *_END, "logged_out", "total_events")
         .agg((F.count_if(among_logouts) > 0).alias("may_split"))
     )

@@ -30,8 +30,13 @@ class ArchivedTable:
     name: str
     schema: str
 
+    @property
+    def stored_name(self) -> str:
+        """The name of its file or folder in the archive."""
+        return f"{self.name}.parquet"
+
     def location(self, spark: SparkSession, data_dir: str) -> Folder:
-        return Folder(spark, str(data_dir)) / f"{self.name}.parquet"
+        return Folder(spark, str(data_dir)) / self.stored_name
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read_at(spark, self.location(spark, data_dir).path)

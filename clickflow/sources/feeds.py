@@ -26,6 +26,7 @@ from clickflow.sources.sales_formats import (
     split_sales_line,
     typed_transaction,
 )
+from clickflow.storage import Folder
 
 # The Kafka connector's column names and ours.
 _KAFKA_COLUMNS = {
@@ -117,7 +118,12 @@ class Feed:
         return self.spark.readStream.option("recursiveFileLookup", True).options(**self.options)
 
     def _parquet(self, table: archive.ArchivedTable) -> DataFrame:
-        return self._files().schema(table.schema).parquet(self.location)
+        path = self.location
+        if Folder(self.spark, path).is_file():
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            parent, slash, name = path.rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
+        return self._files().schema(table.schema).parquet(path)
 
     def _text(self) -> DataFrame:
         """Raw lines, each with the ``line_no`` at which its piece starts: after any header."""

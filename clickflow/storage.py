@@ -36,6 +36,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         file_system, path = self._resolve()

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -14,6 +19,8 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_LAST_REPORT_SECONDS = 5
+
 
 def late_rows(progress: StreamingQueryProgress) -> int:
     """The rows that a batch dropped as late. An aggregation counts them after merging by key."""
@@ -25,11 +32,27 @@ def state_rows(progress: StreamingQueryProgress) -> int:
     return sum(operator.numRowsTotal for operator in progress.stateOperators)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs one line per micro-batch. Add it with ``spark.streams.addListener``."""
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log one line for each micro-batch of the streams that start and end inside the block."""
+    listener = _ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        # A stream's last reports come a moment after its end.
+        for ended in list(listener.ended.values()):
+            ended.wait(_LAST_REPORT_SECONDS)
+        spark.streams.removeListener(listener)
+
+
+class _ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.ended: dict[UUID, Event] = {}
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("%s: started as %s", event.name, event.id)
+        log.info("%s: started as %s", event.name, event.runId)
+        self.ended[event.runId] = Event()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -44,4 +67,5 @@ class ProgressLog(StreamingQueryListener):
         )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("%s: %s", event.id, "failed" if event.exception else "ended")
+        log.info("%s: %s", event.runId, "failed" if event.exception else "ended")
+        self.ended.get(event.runId, Event()).set()

@@ -45,7 +45,8 @@ def _write_parquet(rows: DataFrame, path: str) -> None:
 
 
 def _write_json_lines(lines: DataFrame, path: str) -> None:
-    lines.select(_DELIVERY, _as_one_line()).write.partitionBy(_DELIVERY).text(path)
+    writer = lines.select(_DELIVERY, _as_one_line()).write
+    writer.partitionBy(_DELIVERY).text(path, compression="lz4")
 
 
 def _write_sales_csv(lines: DataFrame, path: str) -> None:
@@ -54,7 +55,7 @@ def _write_sales_csv(lines: DataFrame, path: str) -> None:
     body = lines.where(F.col("line_no") != HEADER_LINE_NO)
     writer = body.select(_DELIVERY, _as_one_line().alias(SALES_HEADER)).write
     writer.partitionBy(_DELIVERY).options(**CSV_DIALECT).csv(
-        path, header=True, quote="", escapeQuotes=False, emptyValue="", sep="\r"
+        path, header=True, quote="", escapeQuotes=False, emptyValue="", sep="\r", compression="lz4"
     )
 
 
@@ -88,10 +89,8 @@ class Replay:
         options = {"maxBytesPerTrigger": str(self._batch_bytes())}
         if not self.files.archived:
             return deliver(job, spread(self._rows()), F.lit(0), self.files, options)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
         location = self.table.location(self.spark, self.data_dir)
-        parent, _, name = location.path.rpartition("/")
-        run = _drained_run(location, f"{parent}/{{{name}}}", self.files, options)
+        run = _drained_run(location, location.path, self.files, options)
         await_all(job(run))
         return run.output_folder
 

@@ -6,7 +6,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from clickflow import build_session
@@ -27,8 +26,8 @@ _OUTCOME = pytest.StashKey[Future]()
 def first_session() -> SparkSession:
     spark = build_session("clickflow tests", "local[*]", _SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
-    # Spark does this at the first foreachBatch, but not safely from several threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # Spark prepares for foreachBatch at its first use, which must not be in two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     return spark
 
 

@@ -3,6 +3,7 @@
 import logging
 import os
 import signal
+from pathlib import Path
 
 import pytest
 
@@ -15,13 +16,14 @@ from tests.comparing import assert_same_table
 pytestmark = pytest.mark.usefixtures("first_session")
 
 
-def test_a_stream_is_drained_and_its_table_shown(inbox, capsys):
+def test_a_stream_is_drained_and_its_table_shown(inbox, capsys, caplog):
     inbox.drop("a.json", [log_line("ann", second) for second in (0, 59, 100)])
     inbox.drop("other.txt", [log_line("ann", 1)])
     output = f"--output={inbox.output.path}"
     locations = [f"--input={inbox.input}", output, f"--checkpoint={inbox.checkpoint}"]
     choices = ["--drain", "--window-seconds=60", "--reader-option=pathGlobFilter=*.json"]
     main(["stream", "window_counts", *locations, *choices])
+    assert "closed_windows: batch 1 read 0 rows" in caplog.text
     main(["table", "closed_windows", output])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|2024-03-0100:00:00|2024-03-0100:01:00|2|" in shown
@@ -58,3 +60,8 @@ def test_a_signal_asks_streams_to_stop():
         os.kill(os.getpid(), signal.SIGTERM)
         assert is_requested()
     assert signal.getsignal(signal.SIGTERM) == earlier
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.queries() if f"`{name}`" not in listed] == []

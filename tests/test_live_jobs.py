@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from clickflow import await_all
 from clickflow.functions.times import DAY
+from clickflow.plans.archiving import load_customer_list, start_log_archive, start_sales_archive
 from clickflow.plans.carts.contents import (
     CART_LINES,
     cart_contents,
+    cart_state_stream,
     customer_overview,
     start_cart_state,
     start_sessions_and_carts,
@@ -19,6 +21,7 @@ from clickflow.plans.carts.contents import (
 from clickflow.plans.carts.expiry import EXPIRED_CARTS, start_cart_expiry
 from clickflow.plans.carts.open_lines import OPEN_CART_LINES, start_open_carts
 from clickflow.plans.carts.totals import CART_CHANGELOG, CARTS, start_cart_changelog
+from clickflow.plans.customers.profiles import customer_profile
 from clickflow.plans.logs import fanout
 from clickflow.plans.logs.ingest import CART_ADDS, RAW_EVENTS, start_log_ingest
 from clickflow.plans.logs.validation import UNTIMED_LINES
@@ -298,3 +301,14 @@ def test_a_restatement_moves_spend_and_deletes_an_emptied_customer(inbox, custom
     inbox.drop("b.csv", [SALES_HEADER, "1,2,5,0.10"], arrived=1)
     inbox.drain(start_customer_spend, customers=customer_list)
     assert inbox.rows(CUSTOMER_SPEND) == [("2", "Bo", 2, 0.3)]
+
+
+def test_raw_files_become_an_archive_for_the_queries(spark, inbox, customer_list):
+    inbox.drop("a.json", [add("1_CId", 0, "tea"), log_line("1_CId", 9), "broken"])
+    inbox.drop("a.csv", [SALES_HEADER, "1,1,5,9", "", "1,1,5,2.5"])
+    await_all(start_log_archive(inbox.run(pathGlobFilter="*.json")))
+    await_all(start_sales_archive(inbox.run(pathGlobFilter="*.csv")))
+    archive = inbox.output.path
+    load_customer_list(spark, customer_list, archive)
+    assert sorted_rows(customer_profile(spark, archive))[0] == ("1", "Ada", 2, at(9), 1, 1, 2.5)
+    assert sorted_rows(cart_state_stream(spark, archive)) == [("1_CId", 1, "tea", 1.0, 1, 1.0)]
