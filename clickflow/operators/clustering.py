@@ -29,16 +29,16 @@ def refine_clusters(
     first_grouping: Column,
     count: int,
     tolerance: float = 0.01,
-    max_rounds: int = 100,
+    max_iterations: int = 100,
 ) -> Clustering:
     """Improve a grouping of points with a ``weight`` into clusters 0 to ``count`` - 1.
 
     Stops once no cluster that could be filled is empty and at most ``tolerance`` of the weight
-    lies nearer to another cluster's mean. Each round fetches one row per cluster.
+    lies nearer to another cluster's mean. Each iteration fetches one row per cluster.
     """
     cluster = first_grouping
     summaries = _summarize(points, axes, cluster, cluster)
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         centres = _means(summaries, axes)
         if len(centres) < count:
             centres |= _reseeded(points, axes, centres, count)

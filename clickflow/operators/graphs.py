@@ -10,8 +10,8 @@ from clickflow.operators.joins import salted_join, skew_join
 from clickflow.operators.skew import hot_key_test
 from clickflow.storage import materialize, materialize_measured
 
-# Storing the values every few rounds bounds both the plan and the work that a lost executor costs.
-_ROUNDS_PER_PLAN = 5
+# Storing the values now and then bounds both the plan and the work that a lost executor costs.
+_ITERATIONS_PER_PLAN = 5
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others)
 
 
-def propagate(links: DataFrame, base: DataFrame, start: DataFrame, rounds: int) -> DataFrame:
+def propagate(links: DataFrame, base: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
     """Repeat a linear step: a node's new value is its base plus what its links bring in.
 
     A link passes ``weight`` times the value of its ``node`` to its ``neighbour``. ``base``,
@@ -30,8 +30,8 @@ def propagate(links: DataFrame, base: DataFrame, start: DataFrame, rounds: int)
     links = materialize(links, "links")
     is_hot = hot_key_test(links, ["node"])
     values = start
-    for done in range(rounds):
-        if done and done % _ROUNDS_PER_PLAN == 0:
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
             values = materialize(values, "node-values")
         # The links are shuffled once per plan; the values already lie where the join wants them.
         passed = salted_join(links, values.hint("shuffle_hash"), ["node"], is_hot).selectExpr(
@@ -41,14 +41,14 @@ def propagate(links: DataFrame, base: DataFrame, start: DataFrame, rounds: int)
     return values
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """The ``score`` of each text ``node`` after ``rounds`` rounds, starting from equal scores.
+def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``score`` of each text ``node`` after so many ``iterations`` from equal scores.
 
     ``nodes`` carry ``weight_out``, the total weight of their links. A node without links shares
     its score among all nodes.
 
-    The total of those scores is itself a linear function of the round before. So it is held by one
-    extra node, the pool, and no round has to stop and sum over the graph.
+    The total of those scores is itself a linear function of the scores before. So it is held by one
+    extra node, the pool, and no iteration has to stop and sum over the graph.
     """
     count, dead_ends = nodes.select(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     each, pooled = 1 / max(count, 1), dead_ends / max(count, 1)
@@ -78,7 +78,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, rounds: int, damping: float) ->
     )
     base = start.withColumn("value", F.col("value") * (1 - damping))
     return (
-        propagate(steps, base, start, rounds)
+        propagate(steps, base, start, iterations)
         .where(F.col("node") != pool)
         .select(F.substr("node", F.lit(2)).alias("node"), F.col("value").alias("score"))
     )
@@ -89,7 +89,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The links never grow in number, and a chain takes a number of
-    rounds that is logarithmic in its length.
+    iterations that is logarithmic in its length.
     """
     is_downward = F.col("node") > F.col("neighbour")
     links, fingerprint = _stored_links(both_ways(links).where(is_downward))
@@ -117,10 +117,10 @@ def _stored_links(links: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(distinct, "star-links", size=F.count("*"), checksum=checksum)
 
 
-def embed_nodes(links: DataFrame, dimensions: int, rounds: int) -> DataFrame:
+def embed_nodes(links: DataFrame, dimensions: int, iterations: int) -> DataFrame:
     """A unit ``vector`` per linked ``node``; nodes with like surroundings get like vectors.
 
-    Every node starts from a vector of signs drawn from its name, and each round replaces it by the
+    Every node starts from a vector of signs drawn from its name, and each step replaces it by the
     weighted sum of its neighbours' vectors. That is a random projection of a power of the link
     matrix (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection",
     2019). Unlike Spark's Word2Vec, it never gathers the vocabulary in one place.
@@ -130,7 +130,7 @@ def embed_nodes(links: DataFrame, dimensions: int, rounds: int) -> DataFrame:
     axes = range(dimensions)
     signs = [f"1 - 2 * bit_get(xxhash64(neighbour, {axis // 64}), {axis % 64})" for axis in axes]
     vectors = _weighted_unit_sums(links, signs)
-    for _ in range(rounds - 1):
+    for _ in range(iterations - 1):
         known = materialize(vectors, "vectors").withColumnRenamed("node", "neighbour")
         with_vectors = salted_join(links, known, ["neighbour"], is_hot)
         vectors = _weighted_unit_sums(with_vectors, [f"vector[{axis}]" for axis in axes])

@@ -33,7 +33,7 @@ def _steps(logs: DataFrame, product: Column) -> DataFrame:
     return materialize(counted, "browsing-steps")
 
 
-def central_products(logs: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def central_products(logs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over moves: two views in a row, of different products, within five minutes."""
     steps = _steps(logs.where(is_view()), viewed_product())
     moves = steps.where(F.col("product_id") != F.col("next_product")).selectExpr(
@@ -46,12 +46,12 @@ def central_products(logs: DataFrame, rounds: int = 20, damping: float = 0.85) -
     )
     totals = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
     products = materialize(ends.groupBy("node").agg(*totals), "products")
-    scores = pagerank(products, moves, rounds, damping)
+    scores = pagerank(products, moves, iterations, damping)
     return products.join(scores, "node").toDF("product_id", "moves_in", "moves_out", "score")
 
 
-def purchase_chances(logs: DataFrame, rounds: int = 10) -> DataFrame:
-    """Per product, the chance that browsing on from it ends in a purchase within ``rounds`` steps.
+def purchase_chances(logs: DataFrame, horizon: int = 10) -> DataFrame:
+    """The chance that browsing on from each product ends in a purchase within ``horizon`` steps.
 
     Browsing is a Markov chain: a view leads to another view, to a purchase, or to nothing.
     """
@@ -66,8 +66,8 @@ def purchase_chances(logs: DataFrame, rounds: int = 10) -> DataFrame:
     links = skew_join(steps.dropna(), products, ["product_id"]).selectExpr(
         "next_product AS node", "product_id AS neighbour", "views / view_count AS weight"
     )
-    after_one_round = products.selectExpr("product_id AS node", "direct_chance AS value")
-    chances = propagate(links, after_one_round, after_one_round, rounds - 1)
+    after_one_step = products.selectExpr("product_id AS node", "direct_chance AS value")
+    chances = propagate(links, after_one_step, after_one_step, horizon - 1)
     return products.join(chances.toDF("product_id", "purchase_chance"), "product_id")
 
 

@@ -35,7 +35,7 @@ def view_links(logs: DataFrame) -> DataFrame:
     return materialize(links, "view-links")
 
 
-def product_vectors(links: DataFrame, rounds: int = 3) -> DataFrame:
+def product_vectors(links: DataFrame, iterations: int = 3) -> DataFrame:
     """A unit ``vector`` for each viewed product.
 
     Busy neighbours count for less, or best sellers would pull all products together.
@@ -44,7 +44,7 @@ def product_vectors(links: DataFrame, rounds: int = 3) -> DataFrame:
     damped = skew_join(links, traffic, ["neighbour"]).select(
         "node", "neighbour", (F.col("weight") / F.sqrt("traffic")).alias("weight")
     )
-    return embed_nodes(damped, DIMENSIONS, rounds).withColumnRenamed("node", "product_id")
+    return embed_nodes(damped, DIMENSIONS, iterations).withColumnRenamed("node", "product_id")
 
 
 def nearest_products(vectors: DataFrame, product_id: str, places: int = 5) -> DataFrame:

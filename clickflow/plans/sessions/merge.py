@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
-from clickflow.functions.times import DAY, HOUR, period_number, plus_seconds, utc_date
+from clickflow.functions.times import DAY, HOUR, period_number, plus_seconds
 from clickflow.operators.columns import join_null_safe, stack
 from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
 from clickflow.operators.sessions import at_session_start, per_session

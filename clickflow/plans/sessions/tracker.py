@@ -29,6 +29,7 @@ from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable
 
+# The longest silence that a running session survives.
 TIMEOUT_SECONDS = 5
 
 SESSION_UPDATES = AppendTable(

@@ -21,6 +21,7 @@ from clickflow.streaming.tables import AppendTable, Batch, MergedTable, Table
 
 log = logging.getLogger(__name__)
 
+# The topic that carries persons, and the declared keys of its JSON values.
 PERSON_TOPIC = "Topic1"
 PERSON_FIELDS = "Name string, Age int, Salary double"
 

@@ -20,6 +20,7 @@ from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import AppendTable, SnapshotTable
 from clickflow.streaming.watermarks import under_watermark
 
+# The length of a window, and how far the watermark stays behind the newest event.
 WINDOW_SECONDS = 5
 WATERMARK_SECONDS = 5
 

@@ -30,7 +30,7 @@ _VALUE_KEYS = ("timestamp", "CustomerId", "Source", "ProductId", "Price", "Quant
 
 
 def is_blank(line: Column) -> Column:
-    return line.isNull() | ~line.rlike(r"[^ \t\r\n]")
+    return line.isNull() | (F.ltrim(line, F.lit(" \t\r\n")) == "")
 
 
 def decode_lines(

@@ -111,10 +111,22 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds:.3f} seconds")
-        checkpoint = Folder(self.spark, self.checkpoint) / name
+        checkpoint = self._paired_checkpoint(name)
         with scoped_settings(self.spark, self._query_settings(checkpoint)):
             return writer.start(queryName=checkpoint.path, checkpointLocation=checkpoint.path)
 
+    def _paired_checkpoint(self, name: str) -> Folder:
+        """With a new checkpoint, an old output would take every batch for one it has already."""
+        checkpoint = Folder(self.spark, self.checkpoint) / name
+        mark = self.output_folder / "_queries" / name
+        if mark.exists() and not checkpoint.exists():
+            raise ValueError(f"{self.output} was written with another checkpoint folder")
+        if not mark.exists() and checkpoint.names():
+            raise ValueError(f"{self.checkpoint} belongs to another output folder")
+        checkpoint.make()
+        mark.make()
+        return checkpoint
+
     def _query_settings(self, checkpoint: Folder) -> dict[str, str]:
         wanted = _STREAM_DEFAULTS | (_LOCAL_CHECKPOINT_DEFAULTS if checkpoint.is_local() else {})
         defaults = {key: self.spark.conf.get(key, value) for key, value in wanted.items()}

@@ -16,7 +16,9 @@ _DAY = 86400
 _PAUSES = [0, 0, 0, 1, 1, 2, 5, 6, 30, 59, 60, 299, 300, 301, 1500, 1800, 1801]
 _DELAYS = [0] * 12 + [-3, 0.5, 1, 5, 6, 300, 900, 3600, 3601, _DAY]
 _CUSTOMERS = [f"{number}_CId" for number in range(1, 25)] + ["", " 1_CId", "1_cid", None]
-_PRODUCTS = ["best"] * 7 + [f"p{number}" for number in range(8)] + ["", "～", "\U0001f6d2", None]
+# The two symbols sort one way by code point and the other way in UTF-16.
+_ODD_PRODUCTS = ["", "\N{FULLWIDTH TILDE}", "\N{SHOPPING TROLLEY}", None]
+_PRODUCTS = ["best"] * 7 + [f"p{number}" for number in range(8)] + _ODD_PRODUCTS
 _SOURCES = ["web"] * 10 + ["app"] * 5 + ["LoggedOut", "LoggedOut", "loggedout", "", None]
 _PRICES = [1.5] * 6 + [2.0, 2.0, 19.99, 0.0, -1.0, None, NAN, INFINITY]
 _PRICE_TEXTS = ["1.5", "1.50", "2", "999999999.99", "1.234", "12,5", "n/a", " 2", "2\n", None]
@@ -185,11 +187,11 @@ def _sales_lines(random: Random) -> list[dict]:
 
     files = [
         ["transactionId,customerId,itemId,amountId", *sales()],
-        ["﻿transactionId,customerId,itemId,amountId", *sales()],
+        ["\N{BYTE ORDER MARK}transactionId,customerId,itemId,amountId", *sales()],
         ["1,2,3,4", *sales()],
         [None, *sales()],
         ["id,who,what,sum"],
-        ["﻿customerId,customerName", "1,Ada Example", "", "3,2"],
+        ["\N{BYTE ORDER MARK}customerId,customerName", "1,Ada Example", "", "3,2"],
     ]
     return [
         {"file_id": number, "line_no": n, "arrived_at": at(number % 3 * _DAY), "line_text": line}

@@ -79,6 +79,13 @@ def test_ingest_runs_until_it_is_stopped_and_resumes(inbox):
     ]
 
 
+@pytest.mark.parametrize("location", ["output", "checkpoint"])
+def test_output_and_checkpoint_are_only_used_together(inbox, tmp_path, location):
+    inbox.drain(start_log_ingest)
+    with pytest.raises(ValueError, match=f"another {location}"):
+        start_log_ingest(replace(inbox.run(), **{location: str(tmp_path / "new")}))
+
+
 def test_windows_close_once_and_late_events_are_dropped(inbox):
     inbox.drop("a.json", [*(log_line("ann", second) for second in (0, 4, 5, 10)), "broken"])
     inbox.drain(start_window_counts)

@@ -151,6 +151,24 @@ def check_embeddings(spark, data_dir, is_learnable):
         assert roc_auc(closeness, [True] * len(partners) + [False] * len(strangers)) > 0.8
 
 
+def check_substitutes(spark, data_dir, is_learnable):
+    neighbours = sql_rows(
+        """SELECT viewed, list(DISTINCT other)
+           FROM (SELECT viewed, unnest([lag(viewed) OVER visit, lead(viewed) OVER visit]) AS other
+                 FROM {{session_events}} WHERE viewed IS NOT NULL
+                 WINDOW visit AS (PARTITION BY customer_id, session_no ORDER BY place))
+           WHERE other <> viewed GROUP BY ALL""",
+        data_dir,
+    )
+    vectors, offered = dict(sorted_rows(product_embeddings(spark, data_dir))), defaultdict(list)
+    for product, _, _, similarity in sorted_rows(product_substitutes(spark, data_dir)):
+        offered[product].append(similarity)
+    for product, others in neighbours:
+        closest = sorted((np.dot(vectors[product], vectors[o]) for o in others), reverse=True)
+        assert offered.pop(product) == pytest.approx(closest[:5], abs=1e-5)
+    assert not offered
+
+
 def check_anomaly_scores(spark, data_dir, is_learnable):
     sessions = session_anomaly_scores(spark, data_dir).collect()
     assert len({(s.customer_id, s.session_start) for s in sessions}) == len(sessions)
@@ -168,6 +186,7 @@ def check_anomaly_scores(spark, data_dir, is_learnable):
         check_segments,
         check_forecast,
         check_embeddings,
+        check_substitutes,
         check_anomaly_scores,
     ],
 )

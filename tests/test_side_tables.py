@@ -7,6 +7,7 @@ import pytest
 
 from clickflow import Folder
 from clickflow.functions.times import DAY
+from clickflow.plans.archiving import start_topic_archive
 from clickflow.plans.logs.dedup import UNIQUE_LOGS, start_log_dedup
 from clickflow.plans.logs.event_table import (
     EVENTS,
@@ -136,3 +137,9 @@ def test_broken_and_keyless_messages_become_dead_letters(spark, odd_archive):
     )
     letters = DEAD_LETTERS.read(output).select("msg_offset", "msg_value", "reason")
     assert sorted_rows(letters) == expected
+
+
+def test_a_topic_is_archived_unchanged(spark, odd_archive):
+    output = Replay(spark, odd_archive, TOPIC_MESSAGES).in_any_order(start_topic_archive)
+    expected = TOPIC_MESSAGES.read(spark, odd_archive).where("topic = 'Topic1'")
+    assert_same_table(TOPIC_MESSAGES.read(spark, output.path), expected)
