@@ -24,7 +24,7 @@ _SIGHTING_ORDER = (*EVENT_ORDER, "is_add")
 
 def sightings(logs: DataFrame) -> DataFrame:
     """The views and cart adds that show a product at a real price."""
-    shown = views_and_adds(timed_events(logs)).where(finite("price") > 0)
+    shown = timed_events(views_and_adds(logs).where(finite("price") > 0))
     return shown.select("product_id", "price", *_SIGHTING_ORDER)
 
 

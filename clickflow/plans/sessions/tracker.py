@@ -12,7 +12,7 @@ account be summed before the shuffle and spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +22,9 @@ from clickflow.operators.columns import stack
 from clickflow.operators.ordered import Following, OrderedGroups, RunningMax, RunningSum
 from clickflow.operators.sessions import mark_session_starts
 from clickflow.plans.logs.validation import UNTIMED_LINES
-from clickflow.sources.archive import LOG_LINES, last_arrival
+from clickflow.sources.archive import LOG_LINES
 from clickflow.sources.log_formats import decode_timed_lines
-from clickflow.storage import cached
+from clickflow.storage import cached, materialize_measured
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable
@@ -64,60 +64,62 @@ def start_session_tracker(
 
 def _track(batch: Batch, timeout_seconds: int) -> None:
     with cached(batch.rows) as lines:
-        events = lines.where("is_event")
-        deadline = plus_seconds("arrived_at", timeout_seconds)
-        next_sign = F.coalesce("next_arrival", instant(last_arrival(events)))
-        steps = _session_steps(batch.before(OPEN_SESSIONS), events, timeout_seconds).withColumn(
-            "times_out", ~F.col("is_logout") & F.coalesce(next_sign > deadline, F.lit(False))
+        arrivals, found = materialize_measured(
+            lines.where("is_event")
+            .groupBy("customer_id", "arrived_at")
+            .agg(F.count("*").alias("events"), F.bool_or("is_logout").alias("is_logout")),
+            "arrivals",
+            clock=F.unix_micros(F.max("arrived_at")),
         )
-        still_open = F.col("next_arrival").isNull() & ~F.col("is_logout") & ~F.col("times_out")
+        steps = _session_steps(batch.before(OPEN_SESSIONS), arrivals, timeout_seconds)
+        deadline = plus_seconds("arrived_at", timeout_seconds)
+        next_sign = F.coalesce("next_arrival", instant(found["clock"]))
+        times_out = ~F.col("is_logout") & (next_sign > deadline).eqNullSafe(True)
+        stays_open = ~F.col("is_logout") & ~times_out & F.col("next_arrival").isNull()
         with cached(steps):
-            arrivals = steps.where("is_new").select(
-                "customer_id",
-                F.col("arrived_at").alias("update_time"),
-                "total_events",
-                F.when(F.col("is_logout"), "logout").otherwise("active").alias("reason"),
-            )
-            timeouts = steps.where("times_out").select(
-                "customer_id",
-                deadline.alias("update_time"),
-                F.lit(0).alias("total_events"),
-                F.lit("timeout").alias("reason"),
-            )
-            updates = stack(arrivals, timeouts).withColumn("logged_in", F.col("reason") == "active")
             batch.write_all(
-                (SESSION_UPDATES, updates),
-                (OPEN_SESSIONS, steps.where(still_open)),
+                (SESSION_UPDATES, _updates(steps, times_out, deadline)),
+                (OPEN_SESSIONS, steps.where(stays_open)),
                 (UNTIMED_LINES, lines.where(~F.col("is_event"))),
             )
 
 
-def _session_steps(open_sessions: DataFrame, events: DataFrame, timeout_seconds: int) -> DataFrame:
-    """One row per open session and per customer and arrival, with the session's total by then."""
-    carried = open_sessions.withColumnRenamed("total_events", "events").withColumns(
+def _session_steps(still_open: DataFrame, arrivals: DataFrame, timeout_seconds: int) -> DataFrame:
+    """One row per open session and per new arrival, with the session's total by then."""
+    carried = still_open.withColumnRenamed("total_events", "events").withColumns(
         {"is_logout": F.lit(False), "is_new": F.lit(False)}
     )
-    arrivals = (
-        events.groupBy("customer_id", "arrived_at")
-        .agg(F.count("*").alias("events"), F.bool_or("is_logout").alias("is_logout"))
-        .withColumn("is_new", F.lit(True))
-    )
-    customers = OrderedGroups.of(
-        stack(carried, arrivals), ["customer_id"], ["arrived_at", "is_new"], sized_by=events
-    )
+    rows = stack(carried, arrivals.withColumn("is_new", F.lit(True)))
     marked = mark_session_starts(
-        customers,
+        OrderedGroups.of(rows, ["customer_id"], ["arrived_at", "is_new"]),
         timeout_seconds,
         "is_logout",
         so_far=RunningSum("events"),
         next_arrival=Following("arrived_at"),
     )
     before_session = F.when(F.col("starts_session"), F.col("so_far") - F.col("events"))
+    total = (F.col("so_far") - F.col("before_session")).alias("total_events")
     return (
         marked.annotate(before_session=RunningMax(before_session))
         .rows()
-        .withColumn("total_events", F.col("so_far") - F.col("before_session"))
+        .select("customer_id", "arrived_at", "is_new", "is_logout", "next_arrival", total)
+    )
+
+
+def _updates(steps: DataFrame, times_out: Column, deadline: Column) -> DataFrame:
+    arrivals = steps.where("is_new").select(
+        "customer_id",
+        F.col("arrived_at").alias("update_time"),
+        "total_events",
+        F.when(F.col("is_logout"), "logout").otherwise("active").alias("reason"),
+    )
+    timeouts = steps.where(times_out).select(
+        "customer_id",
+        deadline.alias("update_time"),
+        F.lit(0).alias("total_events"),
+        F.lit("timeout").alias("reason"),
     )
+    return stack(arrivals, timeouts).withColumn("logged_in", F.col("reason") == "active")
 
 
 def session_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:

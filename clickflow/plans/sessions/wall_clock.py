@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.branches import is_logout
+from clickflow.functions.times import utc_date
 from clickflow.operators.columns import stack
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.plans.sessions.tracker import SESSION_UPDATES, TIMEOUT_SECONDS
@@ -30,7 +31,12 @@ from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun, await_all
 from clickflow.streaming.tables import Table
 
-LIVE_SESSION_UPDATES = Table("live_session_updates", SESSION_UPDATES.schema)
+# A table without partitions would get an empty file from every idle batch.
+LIVE_SESSION_UPDATES = Table(
+    "live_session_updates",
+    f"{SESSION_UPDATES.schema}, update_day date",
+    partition_by=["update_day"],
+)
 
 # Enough to keep a shard at about a thousand sessions with a billion customers logged in at once.
 SHARDS = 2**20
@@ -100,6 +106,7 @@ def wall_clock_updates(events: DataFrame, timeout_seconds: int, shards: int = SH
             (reason == "active").alias("logged_in"),
             reason,
         )
+        .withColumn("update_day", utc_date("update_time"))
     )
 
 

@@ -11,7 +11,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickflow.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
+from clickflow.session import PARQUET_DEFAULTS, SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
 from clickflow.sources.feeds import Feed
 from clickflow.storage import Folder, scratch_scope
 from clickflow.streaming.tables import AppendTable, Batch, KeyedTable, Table
@@ -25,8 +25,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy customer's events are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Unlike Spark's default, this type has the statistics that let readers skip files by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PARQUET_DEFAULTS,
 }
 
 # On a local path, Spark's default manager starts several processes for each file that it commits.
@@ -81,7 +80,7 @@ class StreamRun:
             return self._write_batches(rows, table, "append")
         path = (self.output_folder / table.name).path
         writer = rows.select(*table.columns).writeStream.format("parquet").option("path", path)
-        return self._start(writer, table.name)
+        return self._start(writer.partitionBy(*table.partition_by), table.name)
 
     def update(self, rows: DataFrame, table: AppendTable | KeyedTable) -> StreamingQuery:
         """Write the rows that each micro-batch changes: as a log, or as upserts by key."""

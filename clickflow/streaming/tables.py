@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,6 +51,7 @@ class Table:
 
     name: str
     schema: str
+    partition_by: Sequence[str] = field(default=(), kw_only=True)
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -81,8 +82,6 @@ class Table:
 class AppendTable(Table):
     """A table to which each batch adds its rows exactly once."""
 
-    partition_by: Sequence[str] = ()
-
     def write(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
         # A repeated batch is still computed in full: stateful operators commit only then.
         with staged(output, self.conform(rows), self.partition_by) as files:

@@ -130,7 +130,7 @@ def test_sessions_end_once_by_logout_or_timeout(inbox):
 
 def test_wall_clock_sessions_survive_a_restart_and_time_out_without_input(inbox):
     def updates():
-        return [(row[0], *row[2:]) for row in inbox.rows(LIVE_SESSION_UPDATES)]
+        return [(row[0], *row[2:5]) for row in inbox.rows(LIVE_SESSION_UPDATES)]
 
     def track(timeout_seconds, count):
         one_batch = replace(inbox.run(drain=False), trigger_seconds=DAY)
@@ -167,8 +167,9 @@ def test_wall_clock_replay_ends_every_session_exactly_once(spark, odd_archive):
     assert (times["timeout"] - times["active"]).total_seconds() > 5
 
 
-def test_wall_clock_replay_of_an_empty_log_ends(spark, empty_archive):
-    assert session_wall_clock_stream(spark, empty_archive).isEmpty()
+def test_wall_clock_replay_of_an_empty_log_ends_without_files(spark, empty_archive):
+    updates = session_wall_clock_stream(spark, empty_archive)
+    assert updates.isEmpty() and not updates.inputFiles()
 
 
 def test_carts_grow_newest_first_and_only_changed_ones_are_written(inbox):
