@@ -155,6 +155,7 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        *,
         sized_by: DataFrame | None = None,
     ) -> OrderedGroups:
         """Group ``rows``, slicing the groups that a sample shows to be hot.

@@ -60,14 +60,15 @@ def _publish_changes(batch: Batch) -> None:
     # After an outage one batch holds several days. The stored cart has no day and sorts first.
     so_far = Window.partitionBy("customer_id").orderBy("delivery_day")
     adds = batch.rows.withColumn("delivery_day", utc_date("arrived_at"))
-    changes = stack(cart_totals(adds, "delivery_day"), batch.before(CARTS)).select(
-        "delivery_day",
-        "customer_id",
-        F.col("total_items").alias("added_items"),
-        F.sum("total_items").over(so_far).alias("total_items"),
-        F.sum("total_price").over(so_far).alias("total_price"),
-    )
-    batch.write(CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull()))
+    with cached(cart_totals(adds, "delivery_day")) as added:
+        changes = stack(added, batch.before(CARTS, matching=added.select("customer_id"))).select(
+            "delivery_day",
+            "customer_id",
+            F.col("total_items").alias("added_items"),
+            F.sum("total_items").over(so_far).alias("total_items"),
+            F.sum("total_price").over(so_far).alias("total_price"),
+        )
+        batch.write(CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull()))
     last = [F.max_by(name, "delivery_day").alias(name) for name in ("total_items", "total_price")]
     batch.write(CARTS, batch.written(CART_CHANGELOG).groupBy("customer_id").agg(*last))
 

@@ -45,9 +45,11 @@ def price_history(logs: DataFrame) -> DataFrame:
             F.count("*").alias("sightings"),
         )
 
+    products = OrderedGroups.of(
+        sightings(logs), ["product_id"], _SIGHTING_ORDER, sized_by=views_and_adds(logs)
+    )
     return (
-        OrderedGroups.of(sightings(logs), ["product_id"], _SIGHTING_ORDER, views_and_adds(logs))
-        .annotate(last_price=Previous("price"), next_time=Following("event_time"))
+        products.annotate(last_price=Previous("price"), next_time=Following("event_time"))
         .annotate(version_no=running_count(~F.col("price").eqNullSafe(F.col("last_price"))))
         .transform(summarize)
         .rows()

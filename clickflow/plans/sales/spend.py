@@ -15,6 +15,7 @@ from clickflow.operators.columns import stack
 from clickflow.plans.sales.versions import TRANSACTIONS, summarize_versions
 from clickflow.sources.archive import CUSTOMER_NAMES, TXN_RECORDS
 from clickflow.sources.sales_formats import one_name_per_customer
+from clickflow.storage import materialize
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
 from clickflow.streaming.tables import DELETED, Batch, KeyedTable, MergedTable
@@ -44,6 +45,7 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
 
     ``customers`` is the path of the list: CSV beside raw input, Parquet beside archived input.
     """
+    names = materialize(one_name_per_customer(run.feed.customer_list(customers)), "names")
 
     def book(batch: Batch) -> None:
         batch.write(TRANSACTIONS, summarize_versions(batch.rows))
@@ -60,7 +62,6 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
         spend = batch.after(BALANCES, matching=changed).withColumns(
             {"total_amount": total, DELETED: F.col("transaction_count") == 0}
         )
-        names = one_name_per_customer(run.feed.customer_list(customers))
         batch.write(CUSTOMER_SPEND, spend.join(names, "customer_id"))
 
     return [run.each_batch(run.feed.numbered_transactions(), CUSTOMER_SPEND.name, book)]

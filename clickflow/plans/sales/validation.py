@@ -44,7 +44,7 @@ def judge_sales_lines(lines: DataFrame) -> DataFrame:
         bad_transaction_id=F.col("transaction_id").isNull(),
         no_customer=F.col("customer_id").isNull(),
         bad_item_id=F.col("item_id").isNull(),
-        bad_amount=~is_plain_decimal(fields.amount),
+        bad_amount=~is_plain_decimal(fields.amountId),
     )
     return (
         with_computed_once(body, "fields", F.when(is_well_formed(text, 4), split_sales_line(text)))

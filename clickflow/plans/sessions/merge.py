@@ -75,7 +75,9 @@ def merge_deliveries(logs: DataFrame, output: Folder) -> None:
     merged = SESSION_CHANGES.batch_ids(output)
     events = _events_in(logs).withColumn("delivery", period_number("arrived_at", DAY))
     with staged(output, events.drop("arrived_at"), ["delivery"]) as files:
-        for day in sorted(set(files.numbers("delivery")) - set(merged)):
+        # A day whose events are stored but not merged was interrupted, and is finished too.
+        delivered = {*SESSION_EVENTS.batch_ids(output), *files.numbers("delivery")}
+        for day in sorted(delivered.difference(merged)):
             if day < max(merged, default=day):
                 raise ValueError("days must be merged in order, and a later one is in the table")
             SESSION_EVENTS.publish(output, files / f"delivery={day}", day)
@@ -99,7 +101,8 @@ def _merge(batch: Batch, delivery_day: int) -> None:
     stored = stored.where(F.col("day").isin(days))
     events = stack(new_events, _inside(stored, spans))
     pieces = stack(old.where(~F.col("may_split")), _each_alone(events))
-    customers = OrderedGroups.of(pieces, ["customer_id"], _START, stack(new_events, stored, old))
+    all_inputs = stack(new_events, stored, old)
+    customers = OrderedGroups.of(pieces, ["customer_id"], _START, sized_by=all_inputs)
     batch.write(SESSIONS, _differences(old, _joined(customers)))
     changes = batch.written(SESSIONS.changes).where(F.col("change_kind").isNotNull())
     dated = changes.withColumn("delivery_day", F.date_from_unix_date(F.lit(delivery_day)))

@@ -59,7 +59,7 @@ def product_mentions(logs: DataFrame) -> DataFrame:
 def customer_timelines(logs: DataFrame, **columns: Column) -> OrderedGroups:
     """Each customer's events in order, with only the given further columns."""
     events = customer_events(logs).select("customer_id", *EVENT_ORDER, *named(columns))
-    return OrderedGroups.of(events, ["customer_id"], EVENT_ORDER, of_known_customers(logs))
+    return OrderedGroups.of(events, ["customer_id"], EVENT_ORDER, sized_by=of_known_customers(logs))
 
 
 def event_position() -> Column:

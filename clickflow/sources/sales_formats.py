@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.csv_text import CSV_DIALECT, to_double, to_long
-from clickflow.sources.archive import CUSTOMER_NAMES
 
 HEADER_LINE_NO = 1
 
-# Sales fields count by position, whatever the header calls them.
-SALES_FIELDS = "transaction_id string, customer_id string, item_id string, amount string"
+# The declared fields of the two kinds of file. They count by position, whatever a header says.
+SALES_FIELDS = "transactionId string, customerId string, itemId string, amountId string"
+CUSTOMER_FIELDS = "customerId string, customerName string"
 
-# The usual first lines of the two kinds of file.
+# Their usual first lines.
 SALES_HEADER = "transactionId,customerId,itemId,amountId"
 CUSTOMER_HEADER = "customerId,customerName"
 
@@ -26,10 +26,10 @@ def split_sales_line(line: Column | str) -> Column:
 def typed_transaction(fields: Column) -> list[Column]:
     """The transaction's columns from its text fields. A field that is no number gives null."""
     return [
-        to_long(fields.transaction_id).alias("transaction_id"),
-        fields.customer_id.alias("customer_id"),
-        to_long(fields.item_id).alias("item_id"),
-        to_double(fields.amount).alias("amount"),
+        to_long(fields.transactionId).alias("transaction_id"),
+        fields.customerId.alias("customer_id"),
+        to_long(fields.itemId).alias("item_id"),
+        to_double(fields.amountId).alias("amount"),
     ]
 
 
@@ -40,7 +40,7 @@ def read_customer_list(spark: SparkSession, path: str) -> DataFrame:
     """
     # Spark tells the two kinds of empty field apart only when null has some other spelling.
     reader = spark.read.options(header=True, multiLine=True, nullValue="\0", **CSV_DIALECT)
-    return reader.schema(CUSTOMER_NAMES.schema).csv(path)
+    return reader.schema(CUSTOMER_FIELDS).csv(path).toDF("customer_id", "customer_name")
 
 
 def write_customer_list(customers: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -72,6 +72,11 @@ class Folder:
         _made_in_this_run.add(child.path)
         return child
 
+    def fill(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as Parquet into this new folder, which nobody reads until it is full."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that readers of ``target`` see all of its files or none."""
         file_system, path = self._resolve()
@@ -128,9 +133,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the rows.
     """
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, label)
+    folder.fill(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:

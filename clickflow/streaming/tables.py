@@ -39,7 +39,7 @@ def staged(output: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) ->
     """Write ``rows`` where no reader looks. What the block does not publish is removed."""
     files = (output / "_staging").new_child("batch")
     try:
-        rows.write.mode("append").parquet(files.path, partitionBy=list(partition_by) or None)
+        files.fill(rows, partition_by)
         yield files
     finally:
         files.discard_if_own()

@@ -24,7 +24,7 @@ _OUTCOME = pytest.StashKey[Future]()
 
 @pytest.fixture(scope="session")
 def first_session() -> SparkSession:
-    spark = build_session("clickflow tests", "local[*]", _SETTINGS)
+    spark = build_session("clickflow tests", "local[8]", _SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
     # Spark prepares for foreachBatch at its first use, which must not be in two threads at once.
     spark.readStream.format("rate").load().writeStream.foreachBatch(print)
@@ -39,7 +39,7 @@ def spark(first_session: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="module")
 def threads() -> Iterator[ThreadPoolExecutor]:
-    pool = ThreadPoolExecutor(max(os.cpu_count() * 3 // 4, 1))
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
     yield pool
     pool.shutdown(cancel_futures=True)
 

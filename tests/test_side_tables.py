@@ -2,6 +2,7 @@
 
 from datetime import date
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -40,6 +41,7 @@ from clickflow.plans.sql_equivalents import equivalent_sql
 from clickflow.plans.topics.persons import DEAD_LETTERS, start_person_upsert
 from clickflow.sources.archive import LOG_LINES, SERVER_LOGS, TOPIC_MESSAGES, TXN_RECORDS
 from clickflow.streaming.replay import Replay
+from clickflow.streaming.tables import Batch
 from tests.building import at, log_row, write_archive
 from tests.comparing import assert_same_table, run_sql, sorted_rows, sql_rows
 
@@ -87,6 +89,17 @@ def test_the_merged_session_table_equals_a_rebuild(spark, odd_archive, tmp_path)
     assert_same_table(SESSIONS.read(output).select(rebuilt.columns), rebuilt)
 
 
+def test_an_interrupted_day_is_finished_before_the_next(spark, tmp_path, monkeypatch):
+    rows = [log_row("ann", 0), log_row("ann", 10, arrived=DAY)]
+    data_dir, output = write_archive(tmp_path, server_logs=rows), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Batch, "write", Mock(side_effect=OSError))
+        load_session_table(spark, data_dir, output, date(2024, 3, 1))
+    load_session_table(spark, data_dir, output, date(2024, 3, 2))
+    [session] = sorted_rows(SESSIONS.read(Folder(spark, output)))
+    assert session[3:6] == (at(0), at(10), 2)
+
+
 def test_a_skipped_day_cannot_be_merged_afterwards(spark, odd_archive, tmp_path):
     load_session_table(spark, odd_archive, str(tmp_path), date(2024, 3, 2))
     with pytest.raises(ValueError, match="in order"):
