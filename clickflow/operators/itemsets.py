@@ -6,7 +6,7 @@ all their subsets, and it gathers the frequent items in one place. This goes lev
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +49,22 @@ class Baskets:
         members = self.rows.select(F.explode("items").alias("item"), "weight")
         return _frequent(members, ["item"], 1)
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Items ``first`` < ``second`` that share at least ``min_baskets`` ``baskets``."""
-        return _frequent(self._pair_occurrences(min_baskets), _PAIR, min_baskets)
+    def frequent_pairs(self, min_baskets: int, best: int | None = None) -> DataFrame:
+        """Items ``first`` < ``second`` that share at least ``min_baskets`` ``baskets``.
+
+        With ``best``, pairs may be missing that are not among that many best of either item, by
+        most baskets and then least partner. A much repeated basket then need not be paired out.
+        """
+        return _frequent(self._pair_occurrences(min_baskets, best), _PAIR, min_baskets)
+
+    def spanning_pairs(self, min_baskets: int) -> DataFrame:
+        """Enough of the frequent pairs to connect all items that they connect.
+
+        A basket with ``min_baskets`` copies links all its items, so one pair for each will do.
+        """
+        is_repeated = F.col("weight") >= min_baskets
+        others = replace(self, rows=self.rows.where(~is_repeated)).frequent_pairs(min_baskets)
+        return stack(_with_least_items(self.rows.where(is_repeated), 1), others.select(*_PAIR))
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """The sorted sets of two to ``max_size`` ``items`` in at least ``min_baskets`` baskets."""
@@ -67,7 +80,7 @@ class Baskets:
                 occurrences = skew_join(candidates, found, ["members"], "left_semi")
         return stack(*levels)
 
-    def _pair_occurrences(self, min_baskets: int) -> DataFrame:
+    def _pair_occurrences(self, min_baskets: int, best: int | None = None) -> DataFrame:
         """Rows of a basket and a pair in it, complete for every pair that can be frequent.
 
         Wide baskets are not simply paired out. Each item holds back its widest baskets, as many as
@@ -83,12 +96,27 @@ class Baskets:
         )
         if self.widest <= NARROW_BASKET:
             return met
-        members = self.rows.where(~is_narrow).select(
+        wide = self.rows.where(~is_narrow)
+        members = wide.select(
             "basket", "weight", F.size("items").alias("width"), F.explode("items").alias("item")
         )
-        held = materialize(_held_back(members, min_baskets), "held-baskets")
+        holdable, wanted = members, []
+        if best:
+            # Pairs that meet in one repeated basket alone tie, so only its least items can lead.
+            holdable = members.withColumn("weight", F.least("weight", F.lit(min_baskets - 1)))
+            wanted = [_with_least_items(wide.where(F.col("weight") >= min_baskets), best)]
+        held = materialize(_held_back(holdable, min_baskets), "held-baskets")
         met = stack(met, _paired_in_blocks(members.join(held, ["basket", "item"], "left_anti")))
-        return stack(met, _looked_up(met.select(*_PAIR).distinct(), held, members))
+        return stack(met, _looked_up(stack(met.select(*_PAIR), *wanted).distinct(), held, members))
+
+
+def _with_least_items(baskets: DataFrame, count: int) -> DataFrame:
+    """Each basket's first ``count`` items, paired with all that follow them."""
+    return (
+        baskets.select(F.slice("items", 1, count).alias("least"), F.explode("items").alias("item"))
+        .select(F.explode("least").alias("first"), F.col("item").alias("second"))
+        .where(F.col("first") < F.col("second"))
+    )
 
 
 def _frequent(occurrences: DataFrame, keys: list[str], min_baskets: int) -> DataFrame:

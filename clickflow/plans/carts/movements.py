@@ -21,7 +21,7 @@ CART_LINE = ("customer_id", "product_id")
 
 
 def movement_list() -> Column:
-    """What a log row moves: its add, and each distinct product of its purchase."""
+    """What a log row moves: its add and each distinct product of its purchase, or else null."""
 
     def movement(product: Column, leaves_cart: bool, price: Column) -> Column:
         flag = F.lit(leaves_cart).alias("is_purchase")
@@ -30,7 +30,7 @@ def movement_list() -> Column:
     no_price = F.lit(None).cast("double")
     purchases = F.transform(purchased_products(), lambda product: movement(product, True, no_price))
     add = movement(added_product(), False, added_price())
-    return F.when(added_product().isNull(), purchases).otherwise(F.array_append(purchases, add))
+    return F.when(is_add(), F.array_append(purchases, add)).when(is_purchase(), purchases)
 
 
 def cart_movements(logs: DataFrame) -> DataFrame:

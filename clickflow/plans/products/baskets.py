@@ -18,14 +18,10 @@ def baskets_in(logs: DataFrame) -> Baskets:
     return Baskets.of(logs.select(purchased_products().alias("items")))
 
 
-def _links(baskets: Baskets, min_baskets: int) -> DataFrame:
-    return baskets.frequent_pairs(min_baskets).toDF("node", "neighbour", "shared_baskets")
-
-
 def best_partners(baskets: Baskets, places: int = 5, min_baskets: int = 3) -> DataFrame:
     """For each product, those most often in a basket with it, with confidence and lift."""
-    links = both_ways(_links(baskets, min_baskets))
-    pairs = links.toDF("product_id", "partner_id", "shared_baskets")
+    links = baskets.frequent_pairs(min_baskets, best=places).toDF("node", "neighbour", "baskets")
+    pairs = both_ways(links).toDF("product_id", "partner_id", "shared_baskets")
     order = [F.desc("shared_baskets"), F.col("partner_id")]
     top = materialize(top_per_group(pairs, ["product_id"], order, places, "partner_rank"), "top")
     counts = baskets.item_counts()
@@ -56,7 +52,8 @@ def bundles(baskets: Baskets, max_size: int = 4, min_baskets: int = 5) -> DataFr
 
 def linked_groups(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Each product's group under chains of frequent pairs, named after its least product."""
-    roots = connected_components(_links(baskets, min_baskets)).toDF("product_id", "root")
+    links = baskets.spanning_pairs(min_baskets).toDF("node", "neighbour")
+    roots = connected_components(links).toDF("product_id", "root")
     products = (
         baskets.item_counts()
         .select(F.col("item").alias("product_id"))

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 from statistics import median_low
 
@@ -27,6 +27,7 @@ from clickflow.operators.ranking import lower_medians, with_totals_ahead
 from clickflow.operators.similarity import similar_sets
 from clickflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test
 from clickflow.operators.trailing import with_trailing
+from clickflow.plans.products.baskets import best_partners, linked_groups
 from clickflow.storage import materialize
 from tests.comparing import assert_same_table, sorted_rows
 
@@ -177,6 +178,30 @@ def test_a_huge_basket_is_not_paired_out(spark):
     assert sorted_rows(pairs) == [(0, 3, 3), (1, 2, 3), (3, 4, 3)]
 
 
+def test_best_partners_are_exact_with_repeated_wide_baskets(spark):
+    random = Random(1)
+    baskets = [random.sample(range(200), random.randrange(2, 6)) for _ in range(100)]
+    for copies in (1, 1, 2, 3, 3, 7):
+        baskets += [random.sample(range(200), 40)] * copies
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    partners = defaultdict(list)
+    for (item, partner), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
+        if count >= 3 and len(partners[item]) < 5:
+            partners[item].append((item, len(partners[item]) + 1, partner, count))
+    found = best_partners(Baskets.of(table(spark, zip(baskets), "items array<int>")))
+    assert [row[:4] for row in sorted_rows(found)] == sorted(sum(partners.values(), []))
+
+
+def test_a_huge_repeated_basket_is_not_paired_out(spark):
+    rows = [list(range(30_000))] * 3 + [[29_999, 30_000]] * 3 + [[7, 29_998], [30_001]]
+    baskets = Baskets.of(table(spark, zip(rows), "items array<int>"))
+    partners = sorted_rows(best_partners(baskets, places=2).drop("confidence", "lift"))
+    assert len(partners) == 60_001
+    assert [row for row in partners if row[0] == 7] == [(7, 1, 29_998, 4), (7, 2, 0, 3)]
+    groups = linked_groups(baskets).select("group_id", "group_size").distinct()
+    assert sorted_rows(groups) == [(0, 30_001), (30_001, 1)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10)])
 def test_similar_sets_misses_no_pair(spark, threshold):
     random = Random(1)
