@@ -11,8 +11,9 @@ SELECT arg_min(file_id, place) AS first_file_id, arg_min(line_no, place) AS firs
        count(*) AS total_events,
        CASE WHEN arg_max(is_logout, place) THEN 'logout' ELSE 'timeout' END AS end_reason
 FROM (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY customer_id ORDER BY place) AS session_no
+    SELECT *, sum(IF(starts, 1, 0)) OVER so_far AS session_no
     FROM kept
+    WINDOW so_far AS (PARTITION BY customer_id ORDER BY place ROWS UNBOUNDED PRECEDING)
 )
 GROUP BY customer_id, session_no
 HAVING session_end + INTERVAL 3900 SECOND < (SELECT max(arrived_at) FROM kept)
