@@ -6,7 +6,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -57,6 +57,11 @@ class Folder:
         file_system, _ = self._resolve()
         return file_system.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The full path with its file system, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def size_in_bytes(self) -> int:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
@@ -77,6 +82,13 @@ class Folder:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder, and give its URI."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+        return (self / name).uri()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that readers of ``target`` see all of its files or none."""
         file_system, path = self._resolve()
