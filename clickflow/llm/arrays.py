@@ -88,7 +88,7 @@ def rolling_hashes(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray |
     return mix((sums[starts + widths] - sums[starts]) * inverse_powers[starts])
 
 
-def as_records(dtype: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarray:
+def as_records(dtype: np.dtype, count: int, /, **fields: np.ndarray | int) -> np.ndarray:
     """A structured array with the given fields; the others are zero."""
     records = np.zeros(count, dtype)
     for name, values in fields.items():

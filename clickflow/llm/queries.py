@@ -6,18 +6,74 @@ toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.decontamination import completion_items, find_leaks
+from clickflow.llm.language import fit_language_filters, identify_language
+from clickflow.llm.mixing import Mix, mix_sources, weights_in_rotation
 from clickflow.llm.near_duplicates import Similarity, near_duplicate_groups
+from clickflow.llm.quality import fit_quality_model, score_quality
+from clickflow.llm.search import quantized, top_k
 from clickflow.llm.substrings import remove_repeated_passages
 from clickflow.llm.suffix_array import remove_repeated_bytes
+from clickflow.llm.token_files import read_token_files, write_token_files
+from clickflow.llm.toxicity import fit_toxicity_chain, score_toxicity
+from clickflow.operators.columns import spread
+from clickflow.storage import scratch_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that leaks a benchmark item, with the item and how much of it."""
+    items = completion_items(read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), items)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen a quarter of the labels.
+
+    Its only metadata is the order of magnitude of the recorded length. Language and source are left
+    out, so that no document is judged by where it comes from.
+    """
+    length_class = F.floor(F.log2(F.coalesce("n_chars", F.length("text"))))
+    docs = read_table(spark, data_dir, "documents").withColumn("length_class", length_class)
+    held_out = _is_in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_quality_model(docs, labels, metadata=["length_class"])
+    score = F.col("quality_score")
+    return score_quality(spread(docs, F.col("doc_id")), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other vectors with the highest integer inner product, for every fiftieth id."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, skip_own_id=True)
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """As many words as ``docs`` has, from sources that weigh 1, 2, 3 in turn, in three epochs."""
+    return mix_sources(docs, weights_in_rotation([1, 2, 3]), budget_share=1.0, max_epochs=3)
+
+
+def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document."""
+    return standard_mix(read_table(spark, data_dir, "documents")).usage()
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 85 percent similarity of five-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
@@ -30,6 +86,28 @@ def passage_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by filters that have not seen a fifth of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, of=5)
+    filters = fit_language_filters(docs.where(~held_out))
+    return identify_language(spread(docs, F.col("doc_id")), filters).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic. A missed one counts as twice as bad as a false alarm.
+
+    The labels mark two kinds of unwanted text, so the chain predicts junk first and then abuse.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
+    chain = fit_toxicity_chain(docs, labels, ["junk", "toxic"])
+    scored = score_toxicity(spread(docs, F.col("doc_id")), chain)
+    is_toxic = (F.col("toxic_score") > 1 / 3).alias("toxic")
+    return scored.select("doc_id", is_toxic, "toxic_score", "junk_score")
+
+
 def byte_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=50)
@@ -40,3 +118,27 @@ def byte_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def export_tokens(
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write ``docs`` as token files, and give each document's place and checksum as read back.
+
+    Without ``output``, the files lie in the shared folder until the program ends. ``tokenizer_dir``
+    defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    output = output or scratch_folder(docs.sparkSession, "tokens").path
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, output, tokenizer_file, END_OF_DOCUMENT_ID)
+    return read_token_files(docs.sparkSession, output, with_ids=False)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the corpus's token files, and a checksum of its ids there."""
+    return export_tokens(read_table(spark, data_dir, "documents"))
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    """A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
