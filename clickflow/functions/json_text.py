@@ -1,30 +1,95 @@
-"""Strict JSON decoding on top of ``from_json``."""
+"""Strict JSON decoding on top of ``from_json``, and keeping values as they were written."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unfit",
+}
 
+# A word that no input can hold, because it is drawn anew for each run of the program.
+_MARK = f"m{uuid.uuid4().hex[-16:]}"
 
-def parse_object(text: Column | str, fields: str, as_written: Sequence[str] = ()) -> Column:
-    """Decode ``text`` to a struct of ``fields``; null unless it is exactly one JSON object.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_STRING_REST}'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_IS_ELEMENT = rf"{_STRING_REST}\s*+[,\]]"
+
+# Each match starts where the last one ended and steps over whole strings, so that text inside a
+# string is never taken for a value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_STRING_ELEMENT = (
+    rf'\G((?:[^"\[,]++|{_STRING}|[\[,](?!\s*+"{_IS_ELEMENT}))*+[\[,]\s*+")({_STRING_REST})'
+)
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
+
+def parse_object(text: Column | str, fields: str = "") -> Column:
+    """Decode ``text`` to a struct with ``fields``; null unless it is exactly one JSON object.
 
     Keys match in exact case. A string field takes any value, as JSON text if it is no string.
-    A value that does not fit another type is null and leaves its neighbours intact. Numbers under
-    the keys ``as_written`` become strings, so that 4.50 is not decoded as "4.5".
+    A value that does not fit another type is null and leaves its neighbours intact.
 
-    ``from_json`` alone ignores whatever follows the first value, and reads on after a syntax error
-    inside a declared field. It is strict only about values that it skips. So the text is given to
-    it twice: once to be skipped, and once to be decoded.
+    ``from_json`` ignores whatever follows the first value. So a key that the text cannot hold is
+    put before its closing brace, and the parser must get as far as that key. It also reads on after
+    a fault inside a declared field. Only then is the text parsed again, without any field, to tell
+    a value of the wrong type from broken syntax.
     """
-    decoded = _quote_numbers(text, as_written) if as_written else text
-    framed = F.concat(F.lit('{"_skipped":['), text, F.lit('],"_decoded":'), decoded, F.lit("}"))
-    return F.from_json(framed, f"_decoded struct<{fields}>", _STRICT)["_decoded"]
+    body = F.rtrim(text, F.lit(" \t\r\n")).cast("binary")
+    opened = F.substring(body, 1, F.length(body) - 1).cast("string")
+    comma = F.when(F.rtrim(opened, F.lit(" \t\r\n")).endswith("{"), "").otherwise(",")
+    marked = F.when(F.endswith(body, F.lit(b"}")), F.concat(opened, comma, F.lit(f'"{_MARK}":1}}')))
+
+    def decoded(*declared: str) -> Column:
+        return F.from_json(marked, ", ".join([*declared, f"{_MARK} int", "_unfit string"]), _STRICT)
+
+    def is_whole(record: Column) -> Column:
+        is_sound = record["_unfit"].isNull() | decoded()[_MARK].isNotNull()
+        return record[_MARK].isNotNull() & is_sound
+
+    return F.get(F.filter(F.array(decoded(fields) if fields else decoded()), is_whole), 0)
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text whose numbers the parser cannot respell; read its fields with ``as_written``.
+
+    Left alone, the parser takes numbers through doubles: 4.50 becomes 4.5, and 1e400 "Infinity".
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}n$2"')
+
+
+def protect_string_elements(text: Column) -> Column:
+    """JSON text in which no string in a list can pass for an object; see ``as_written``."""
+    return F.regexp_replace(text, _NEXT_STRING_ELEMENT, f"$1{_MARK}s$2")
+
+
+def may_lose_digits(text: Column) -> Column:
+    """A cheap test that is false only if doubles keep the value of every number in the text."""
+    return text.rlike(r"\d(?:[eE]|[\d.]{15})")
+
+
+def as_written(value: Column) -> Column:
+    """A string field of protected text, with its numbers spelled as in the input."""
+    unmarked = F.regexp_replace(value, f'"?{_MARK}n([^"]*+)"?|{_MARK}s', "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
+
+
+def as_number(value: Column) -> Column:
+    """A string field of protected text as a double, if it was a JSON number."""
+    digits = F.substr(value, F.lit(len(_MARK) + 2))
+    return F.when(value.startswith(f"{_MARK}n"), digits.cast("double"))
+
+
+def shape_of(text: Column) -> Column:
+    """Valid JSON text with every string value emptied and every number made zero."""
+    emptied = F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
+    return F.regexp_replace(emptied, _NEXT_NUMBER, "$1 0")
 
 
 def may_have_key(text: Column, key: str) -> Column:
@@ -35,8 +100,3 @@ def may_have_key(text: Column, key: str) -> Column:
 def string_value(value: Column) -> Column:
     """The text of a field decoded as ``variant``, if it was a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _quote_numbers(text: Column | str, keys: Sequence[str]) -> Column:
-    number_under_key = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})'
-    return F.regexp_replace(text, number_under_key, '$1"$2"')

@@ -2,87 +2,82 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.columns import spread
+from clickflow.functions.json_text import parse_object, shape_of
+from clickflow.operators.columns import spread, stack
+from clickflow.session import scoped_settings
 from clickflow.sources.archive import LOG_LINES
+from clickflow.storage import materialize_measured
 
-_TALLY = "field_path string, json_type string, value_count long, line_count long, first_micros long"
+# A value's type by its first character; any other begins a number.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
 }
+_LAST_OF_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_LEVELS_PER_PASS = 6
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per path and JSON type at any depth: its values, the lines with one, and when it first came.
 
     A path joins keys with dots and marks array elements, as in ``EventType.Purchase[].Price``.
+    Lines come in few shapes, so they are counted by shape, and only the shapes are taken apart.
     """
-    tallies = lines.select("line_text", F.unix_micros("arrived_at")).mapInArrow(_tallier(), _TALLY)
-    return tallies.groupBy("field_path", "json_type").agg(
-        F.sum("value_count").alias("value_count"),
-        F.sum("line_count").alias("line_count"),
-        F.timestamp_micros(F.min("first_micros")).alias("first_arrival"),
+    shapes = (
+        lines.where(parse_object("line_text").isNotNull())
+        .groupBy(shape_of(F.col("line_text")).alias("shape"))
+        .agg(F.count("*").alias("lines"), F.min("arrived_at").alias("first_arrival"))
+    )
+    shape = F.struct(F.sha2("shape", 256).alias("id"), "lines", "first_arrival").alias("shape")
+    root = _value(F.lit(None).cast("string"), F.parse_json("shape"))
+    passes, found = [], {"unopened": 1}
+    with scoped_settings(lines.sparkSession, _LAST_OF_REPEATED_KEYS):
+        unopened = shapes.select(shape, F.inline(F.array(root)))
+        while found["unopened"]:
+            for _ in range(_LEVELS_PER_PASS):
+                unopened = unopened.select("shape", F.inline(_opened()))
+            values, found = materialize_measured(unopened, "values", unopened=F.count("value"))
+            passes.append(values.drop("value").dropna())
+            unopened = values.where(F.col("value").isNotNull())
+    per_shape = stack(*passes).groupBy("field_path", "json_type", "shape").count()
+    return per_shape.groupBy("field_path", "json_type").agg(
+        F.sum(F.col("count") * F.col("shape.lines")).alias("value_count"),
+        F.sum("shape.lines").alias("line_count"),
+        F.min("shape.first_arrival").alias("first_arrival"),
     )
 
 
-def _tallier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The walk over values of unknown depth, which Spark's expressions cannot do in one pass.
-
-    It is a closure so that Spark ships it whole, and executors need not have this package.
-    """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(record: dict) -> Iterator[tuple[str, str]]:
-        pending = list(record.items())
-        while pending:
-            path, value = pending.pop()
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", inner) for key, inner in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", inner) for inner in value]
+def _value(path: Column, value: Column | None, json_type: Column | None = None) -> Column:
+    """A row of the walk. It holds its ``value`` until that is opened, and its type from then on."""
+    return F.struct(
+        path.alias("field_path"),
+        F.lit(value).cast("variant").alias("value"),
+        F.lit(json_type).cast("string").alias("json_type"),
+    )
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            # Lines come in few shapes, so only one tally per shape leaves the batch.
-            arrivals_by_shape: dict[tuple, list[int]] = {}
-            for text, arrival in zip(*(column.to_pylist() for column in batch.columns)):
-                try:
-                    record = decoder.decode(text or "")
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(record, dict):
-                    arrivals_by_shape.setdefault(tuple(fields_of(record)), []).append(arrival)
-            rows = [
-                {
-                    "field_path": path.encode(errors="replace").decode(),
-                    "json_type": json_type,
-                    "value_count": per_line * len(arrivals),
-                    "line_count": len(arrivals),
-                    "first_micros": min(arrivals),
-                }
-                for shape, arrivals in arrivals_by_shape.items()
-                for (path, json_type), per_line in Counter(shape).items()
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
 
-    return tally
+def _opened() -> Column:
+    """The row with its type, followed by the values directly inside it."""
+    path, value = F.col("field_path"), F.col("value")
+    types = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    first = F.substring(F.to_json(value), 1, 1)
+    own = _value(path, None, F.coalesce("json_type", types[first], F.lit("number")))
+    members = F.transform(
+        F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")),
+        lambda member: _value(F.concat_ws(".", path, member.key), member.value),
+    )
+    elements = F.transform(
+        F.try_variant_get(value, "$", "array<variant>"),
+        lambda element: _value(F.concat(path, F.lit("[]")), element),
+    )
+    return F.concat(F.array(own), F.coalesce(members, elements, F.array()))
 
 
 def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.json_text import may_have_key
+from clickflow.functions.json_text import as_number, as_written, may_have_key
 from clickflow.sources.archive import LOG_LINES
 from clickflow.sources.log_formats import (
-    CART_EVENT,
-    FLAT_EVENT,
-    PURCHASE_EVENT,
-    TEXT_CART_EVENT,
-    decode_lines,
-    decode_purchase_element,
+    decode_cart_lines,
+    decode_flat_lines,
+    decode_purchase_lines,
     is_blank,
 )
 from clickflow.streaming.replay import JSON_LINES, Replay
@@ -42,15 +39,15 @@ def raw_events(lines: DataFrame) -> DataFrame:
     A broken line gives a row of nulls, so that it can still be counted.
     """
     filled = lines.where(~is_blank(F.col("line_text")))
-    return decode_lines(filled, FLAT_EVENT).drop("line_text")
+    return decode_flat_lines(filled).drop("line_text")
 
 
 def cart_adds(lines: DataFrame) -> DataFrame:
     """The cart adds that name a product. The price is null unless it is a JSON number."""
     add = F.col("event_type.AddToCart")
     return (
-        decode_lines(_naming(lines, "AddToCart"), CART_EVENT)
-        .withColumns({"product_id": add.ProductId, "price": add.Price})
+        decode_cart_lines(_naming(lines, "AddToCart"))
+        .withColumns({"product_id": as_written(add.ProductId), "price": as_number(add.Price)})
         .where(F.col("product_id").isNotNull())
         .drop("event_type", "line_text")
     )
@@ -60,8 +57,8 @@ def priced_cart_adds(lines: DataFrame) -> DataFrame:
     """The cart adds that carry a price, with the price as it was written."""
     add = F.col("event_type.AddToCart")
     return (
-        decode_lines(_naming(lines, "AddToCart"), TEXT_CART_EVENT, numbers_as_written=True)
-        .withColumns({"product_id": add.ProductId, "price_text": add.Price})
+        decode_cart_lines(_naming(lines, "AddToCart"))
+        .withColumns({"product_id": as_written(add.ProductId), "price_text": as_written(add.Price)})
         .where(F.col("price_text").isNotNull())
         .drop("event_type", "line_text")
     )
@@ -69,7 +66,6 @@ def priced_cart_adds(lines: DataFrame) -> DataFrame:
 
 def purchase_lines(lines: DataFrame) -> DataFrame:
     """One row per purchased product, with price and quantity as they were written."""
-    elements = F.transform("event_type.Purchase", decode_purchase_element)
     element = F.col("element")
     fields = {
         "product_id": element.ProductId,
@@ -77,8 +73,8 @@ def purchase_lines(lines: DataFrame) -> DataFrame:
         "quantity_text": element.Quantity,
     }
     return (
-        decode_lines(_naming(lines, "Purchase"), PURCHASE_EVENT, numbers_as_written=True)
-        .withColumn("element", F.explode(elements))
+        decode_purchase_lines(_naming(lines, "Purchase"))
+        .withColumn("element", F.explode("event_type"))
         .withColumns(fields)
         .drop("element", "event_type", "line_text")
     )

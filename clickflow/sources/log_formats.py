@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.json_text import parse_object
+from clickflow.functions.json_text import (
+    as_written,
+    may_lose_digits,
+    parse_object,
+    protect_numbers,
+    protect_string_elements,
+)
 from clickflow.operators.columns import with_computed_once
 from clickflow.sources.archive import EVENT_TYPE
 from clickflow.sources.events import with_event_time
@@ -17,60 +23,82 @@ from clickflow.sources.events import with_event_time
 # The declared types of the key EventType. Purchase elements are decoded one by one, so that a
 # bad element does not take the whole list with it.
 FLAT_EVENT = "string"
-CART_EVENT = "struct<AddToCart struct<ProductId string, Price double>>"
 TEXT_CART_EVENT = "struct<AddToCart struct<ProductId string, Price string>>"
 PURCHASE_EVENT = "struct<Purchase array<string>>"
 ANY_EVENT = """struct<
     ProductView struct<ProductId string, Price double>,
     AddToCart struct<ProductId string, Price double>,
     Purchase array<string>>"""
-PURCHASE_ELEMENT = "ProductId string, Price string, Quantity string"
-
-_VALUE_KEYS = ("timestamp", "CustomerId", "Source", "ProductId", "Price", "Quantity")
+_ELEMENT_KEYS = ("ProductId", "Price", "Quantity")
 
 
 def is_blank(line: Column) -> Column:
     return line.isNull() | (F.ltrim(line, F.lit(" \t\r\n")) == "")
 
 
-def decode_lines(
-    lines: DataFrame, event_type: str | None, numbers_as_written: bool = False
-) -> DataFrame:
+def decode_lines(lines: DataFrame, event_type: str | None, text: Column) -> DataFrame:
     """Add ``time_text``, ``customer_id``, ``event_source`` and, if declared, ``event_type``.
 
-    All are null for a line that is not one complete JSON object. ``numbers_as_written`` is for
-    schemas of text only, and keeps the spelling of unquoted numbers.
+    ``text`` is the line, protected or not. All are null unless it is one complete JSON object.
     """
     keys = {"time_text": "timestamp", "customer_id": "CustomerId", "event_source": "Source"}
-    fields = [f"{key} string" for key in keys.values()]
+    record, fields = F.col("_record"), [f"{key} string" for key in keys.values()]
+    columns = {name: as_written(record[key]) for name, key in keys.items()}
     if event_type:
-        keys["event_type"] = "EventType"
         fields.append(f"EventType {event_type}")
-    record = parse_object("line_text", ", ".join(fields), _VALUE_KEYS if numbers_as_written else ())
-    return (
-        with_computed_once(lines, "_record", record)
-        .withColumns({name: F.col("_record")[key] for name, key in keys.items()})
-        .drop("_record")
+        columns["event_type"] = record.EventType
+    prepared = with_computed_once(lines, "_text", text)
+    decoded = with_computed_once(prepared, "_record", parse_object("_text", ", ".join(fields)))
+    return decoded.withColumns(columns).drop("_text", "_record")
+
+
+def decode_flat_lines(lines: DataFrame) -> DataFrame:
+    """Decode the four keys as text, in which a number keeps its value if not its spelling."""
+    line = F.col("line_text")
+    text = F.when(may_lose_digits(line), protect_numbers(line)).otherwise(line)
+    return decode_lines(lines, FLAT_EVENT, text).withColumn(
+        "event_type", as_written(F.col("event_type"))
     )
 
 
-def decode_timed_lines(lines: DataFrame) -> DataFrame:
-    """Decode all but the event type, and add ``event_time``: null without a valid time."""
-    return with_event_time(decode_lines(lines, None))
+def decode_cart_lines(lines: DataFrame) -> DataFrame:
+    """Decode the branch of cart adds. Read its fields with ``as_written`` or ``as_number``."""
+    return decode_lines(lines, TEXT_CART_EVENT, protect_numbers(F.col("line_text")))
+
 
+def decode_purchase_lines(lines: DataFrame) -> DataFrame:
+    """Decode purchases, with the list of their elements as ``event_type``."""
+    decoded = decode_lines(lines, PURCHASE_EVENT, _purchase_text())
+    return decoded.withColumn("event_type", _elements(F.col("event_type")))
 
-def decode_purchase_element(element: Column) -> Column:
-    return F.from_json(element, PURCHASE_ELEMENT)
+
+def decode_timed_lines(lines: DataFrame) -> DataFrame:
+    """Decode all but the event type, and add ``event_time``: null without a valid time."""
+    return with_event_time(decode_lines(lines, None, F.col("line_text")))
 
 
 def decode_server_logs(lines: DataFrame) -> DataFrame:
     """Decode every branch, giving raw lines the columns of the archived server logs."""
     event = F.col("event_type")
+    decoded = decode_lines(lines, ANY_EVENT, F.col("line_text"))
     # Only the few purchases are parsed again, to keep their numbers as they were written.
-    as_written = parse_object("line_text", f"EventType {PURCHASE_EVENT}", _VALUE_KEYS)
-    purchase = F.when(
-        event.Purchase.isNotNull(),
-        F.transform(as_written.EventType.Purchase, decode_purchase_element),
-    )
+    text = F.when(event.Purchase.isNotNull(), _purchase_text())
+    again = with_computed_once(decoded, "_text", text)
+    purchase = _elements(parse_object("_text", f"EventType {PURCHASE_EVENT}").EventType)
     branches = F.when(event.isNotNull(), F.struct(event.ProductView, event.AddToCart, purchase))
-    return decode_lines(lines, ANY_EVENT).withColumn("event_type", branches.cast(EVENT_TYPE))
+    return again.withColumn("event_type", branches.cast(EVENT_TYPE)).drop("_text")
+
+
+def _purchase_text() -> Column:
+    return protect_numbers(protect_string_elements(F.col("line_text")))
+
+
+def _elements(event: Column) -> Column:
+    """The text fields of each element of a purchase; all null for one that is no object."""
+    fields = ", ".join(f"{key} string" for key in _ELEMENT_KEYS)
+    return F.transform(
+        F.transform(event.Purchase, lambda element: F.from_json(element, fields)),
+        lambda element: F.when(
+            element.isNotNull(), F.struct(*(as_written(element[k]).alias(k) for k in _ELEMENT_KEYS))
+        ),
+    )

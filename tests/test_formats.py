@@ -60,6 +60,8 @@ def test_only_one_complete_object_is_json(spark):
     others = [None, "", "null", "1", '"a"', "[]", "[{}]", "{", '{"a": 1', "{} x", "{}{}", "{},{}"]
     others += ["{}]", "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"b": "\t"}']
     others += ['{"a": "text", "b": tru}', '{"a": "\\x"}', '{"a": [1 2]}', '{"a": "\t"}']
+    others += ['],"_decoded":{"a": 1}}', '{"a": 1}}', '{"a": 1} {}', '{"a": "}', '{"a": {}', "}"]
+    objects += ["{ \n}", '{"a": "{"}', '{"_unfit": 1}', '{"é": "}"}']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     for field in ("a int", "a string", "a struct<a int>"):
         assert evaluate(spark, parse_object("line_text", field).isNotNull(), expected) == expected
@@ -110,12 +112,35 @@ def test_each_purchase_element_is_a_row(spark):
     assert rows == [(None,) * 3, (None,) * 3, (None, None, "2"), ("p", "3.50", "two")]
 
 
+def test_numbers_stay_as_written_under_any_spelling_of_their_key(spark):
+    product = r'{"ProductId": 1.10, "Pr\u0069ce": 4.50, "note": "\": 1.0,"}'
+    line = '{"EventType": {"AddToCart": %s, "Purchase": [%s]}}' % (product, product)
+    lines = as_lines(spark, [line, with_add("01"), with_add("1.")])
+    assert sorted_rows(cart_adds(lines).select("product_id", "price")) == [("1.10", 4.5)]
+    for job in (priced_cart_adds, purchase_lines):
+        assert sorted_rows(job(lines).select("product_id", "price_text")) == [("1.10", "4.50")]
+
+
+def test_flat_schema_keeps_numbers_that_no_double_holds(spark):
+    event = '{"a":[1e400,0.12345678901234567890123],"b":"2e1"}'
+    lines = as_lines(spark, ['{"CustomerId": 1E400, "EventType": %s}' % event])
+    assert sorted_rows(raw_events(lines).select("customer_id", "event_type")) == [("1E400", event)]
+
+
+def test_a_string_that_holds_json_is_no_purchase_element(spark):
+    elements = [json.dumps({"ProductId": "p"}), {"ProductId": ["a,", 1.5], "Price": '["'}, "x"]
+    lines = as_lines(spark, [log_line("c", 0, Purchase=elements)])
+    rows = sorted_rows(purchase_lines(lines).select("product_id", "price_text"))
+    assert rows == [(None, None), (None, None), ('["a,",1.5]', '["')]
+
+
 def test_a_line_is_rejected_for_its_first_fault(spark):
     expected = {
         log_line("c", 0, Purchase=[]): None,
         log_line(" ", 0, ProductView=0): None,
         "\r\n": "blank",
         "[]": "malformed",
+        '],"_decoded":%s}' % log_line("c", 0, Purchase=[]): "malformed",
         "{}": "bad_time",
         log_line(7, 0): "no_customer",
         log_line("", 0): "no_customer",
@@ -136,6 +161,13 @@ def test_census_walks_any_depth_and_takes_the_last_of_repeated_keys(spark):
     ]
 
 
+def test_census_reaches_deep_values_without_python(spark):
+    lines = as_lines(spark, ['{"a": %s"x"%s, "b\\"": "1,"}' % ("[" * 30, "]" * 30)])
+    census = field_census(lines.withColumn("arrived_at", F.current_timestamp()))
+    strings = census.where("json_type = 'string'").select("field_path")
+    assert sorted_rows(strings) == [("a" + "[]" * 30,), ('b"',)] and census.count() == 32
+
+
 def test_numbers_and_quoting_in_csv(spark):
     text = F.col("line_text")
     integers = {"007": 7, str(-(2**63)): -(2**63), str(2**63): None, "1.0": None, "1x": None}
