@@ -13,6 +13,15 @@ CSV_DIALECT = {
 }
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_LENIENT_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+_MAX_PARSED_FIELDS = 20_000
+
+
+def first_fields(line: Column, count: int) -> Column:
+    """The line, cut after ``count`` fields if it could have more than Spark's parser takes."""
+    start = rf"\A{_LENIENT_FIELD}(?:,{_LENIENT_FIELD}){{0,{count - 1}}}"
+    is_long = F.octet_length(line) >= _MAX_PARSED_FIELDS
+    return F.when(is_long, F.regexp_extract(line, start, 0)).otherwise(line)
 
 
 def is_well_formed(line: Column, field_count: int) -> Column:

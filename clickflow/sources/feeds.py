@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clickflow.functions.csv_text import CSV_DIALECT
 from clickflow.operators.columns import with_computed_once
 from clickflow.sources import archive
 from clickflow.sources.log_formats import decode_server_logs
 from clickflow.sources.sales_formats import (
     HEADER_LINE_NO,
-    SALES_FIELDS,
     read_customer_list,
     split_sales_line,
     typed_transaction,
@@ -78,9 +76,10 @@ class Feed:
         """The four typed sales fields, without the files' headers and blank lines."""
         if self.archived:
             return self._parquet(archive.TXN_RECORDS).drop(*archive.ARRIVAL_ORDER)
-        reader = self._files().options(header=True, **CSV_DIALECT).schema(SALES_FIELDS)
-        fields = reader.csv(self.location)
-        return fields.select(*typed_transaction(F.struct(*fields.columns)))
+        # The reader only drops headers and blank lines. One line of very many fields would stop it
+        # for good if it split them, so it gets a separator that no line can hold.
+        reader = self._files().options(header=True, sep="\r", quote="").schema("line_text string")
+        return _with_sales_fields(reader.csv(self.location))
 
     def numbered_transactions(self) -> DataFrame:
         """Transactions with the file, line and arrival that put restatements in order."""
@@ -89,9 +88,7 @@ class Feed:
         body = self.numbered_lines().where(
             (F.col("line_no") != HEADER_LINE_NO) & (F.trim("line_text") != "")
         )
-        return with_computed_once(body, "fields", split_sales_line("line_text")).select(
-            "file_id", "line_no", "arrived_at", *typed_transaction(F.col("fields"))
-        )
+        return _with_sales_fields(body, "file_id", "line_no", "arrived_at")
 
     def customer_list(self, path: str) -> DataFrame:
         """The static list that goes with the feed: CSV if it is raw, Parquet if archived."""
@@ -137,6 +134,11 @@ class Feed:
         )
 
 
+def _with_sales_fields(lines: DataFrame, *kept: str) -> DataFrame:
+    split = with_computed_once(lines, "fields", split_sales_line(F.col("line_text")))
+    return split.select(*kept, *typed_transaction(F.col("fields")))
+
+
 def _count_lines(lines: DataFrame) -> DataFrame:
     """Count ``line_no`` up along each file, which no expression can do in a stream."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.csv_text import CSV_DIALECT, to_double, to_long
+from clickflow.functions.csv_text import CSV_DIALECT, first_fields, to_double, to_long
 
 HEADER_LINE_NO = 1
 
@@ -18,9 +18,9 @@ SALES_HEADER = "transactionId,customerId,itemId,amountId"
 CUSTOMER_HEADER = "customerId,customerName"
 
 
-def split_sales_line(line: Column | str) -> Column:
+def split_sales_line(line: Column) -> Column:
     """The four text fields of a line. Missing or empty ones are null; extra ones are ignored."""
-    return F.from_csv(line, SALES_FIELDS, CSV_DIALECT)
+    return F.from_csv(first_fields(line, len(SALES_HEADER.split(","))), SALES_FIELDS, CSV_DIALECT)
 
 
 def typed_transaction(fields: Column) -> list[Column]:
