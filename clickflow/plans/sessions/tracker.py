@@ -8,6 +8,9 @@ Because the clock is in the data, a replay gives the very updates that the live
 micro-batch may cover any stretch of time. The sessions still open after a batch are a table, and
 take part in the next batch as its first rows. Unlike a keyed state function, this lets a busy
 account be summed before the shuffle and spread over tasks.
+
+The clock is stored too, and never runs backwards: lines that are read after it has reached their
+time count as arriving a microsecond later. So no instant gives a customer two updates.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ SESSION_UPDATES = AppendTable(
 OPEN_SESSIONS = SnapshotTable(
     "open_sessions", "customer_id string, arrived_at timestamp, total_events bigint"
 )
+# In microseconds: the tracker's clock, and the newest arrival as the input recorded it.
+SESSION_CLOCK = SnapshotTable("session_clock", "clock bigint, newest bigint")
 
 
 def start_session_tracker(
@@ -47,41 +52,70 @@ def start_session_tracker(
 ) -> list[StreamingQuery]:
     """Append every session update to ``session_updates``, and keep ``open_sessions``.
 
-    Lines without a valid time go to ``untimed_lines``.
+    Lines without a valid time go to ``untimed_lines``. Archived input must come in order of
+    arrival, or the job fails, since the updates could not be those of the live run.
     """
+
+    def track(batch: Batch) -> None:
+        with cached(batch.rows) as lines:
+            advance_sessions(batch, lines, SESSION_UPDATES, timeout_seconds, run.archived)
+
+    return [run.each_batch(tracked_lines(run.feed.lines()), SESSION_UPDATES.name, track)]
+
+
+def tracked_lines(lines: DataFrame) -> DataFrame:
+    """What the tracker needs of each line. Only those that are no event keep their text."""
     is_event = F.col("event_time").isNotNull()
-    lines = decode_timed_lines(run.feed.lines()).select(
+    return decode_timed_lines(lines).select(
         "customer_id",
         "arrived_at",
         is_logout().alias("is_logout"),
         is_event.alias("is_event"),
         F.when(~is_event, F.col("line_text")).alias("line_text"),
     )
-    return [
-        run.each_batch(lines, SESSION_UPDATES.name, lambda batch: _track(batch, timeout_seconds))
-    ]
-
-
-def _track(batch: Batch, timeout_seconds: int) -> None:
-    with cached(batch.rows) as lines:
-        arrivals, found = materialize_measured(
-            lines.where("is_event")
-            .groupBy("customer_id", "arrived_at")
-            .agg(F.count("*").alias("events"), F.bool_or("is_logout").alias("is_logout")),
-            "arrivals",
-            clock=F.unix_micros(F.max("arrived_at")),
+
+
+def advance_sessions(
+    batch: Batch,
+    lines: DataFrame,
+    updates: AppendTable,
+    timeout_seconds: int,
+    must_be_in_order: bool,
+    now_micros: int | None = None,
+) -> None:
+    """Write a batch's ``updates``, moving the clock to its last event or to ``now_micros``."""
+    stored = batch.before(SESSION_CLOCK).collect()
+    clock, newest = stored[0] if stored else (None, None)
+    arrival = F.greatest("arrived_at", instant(None if clock is None else clock + 1))
+    arrivals, found = materialize_measured(
+        lines.where("is_event")
+        .withColumn("recorded", F.unix_micros("arrived_at"))
+        .groupBy("customer_id", arrival.alias("arrived_at"))
+        .agg(
+            F.count("*").alias("events"),
+            F.bool_or("is_logout").alias("is_logout"),
+            F.min("recorded").alias("recorded"),
+        ),
+        "arrivals",
+        clock=F.unix_micros(F.greatest(F.max("arrived_at"), instant(clock), instant(now_micros))),
+        newest=F.greatest(F.max("recorded"), F.lit(newest)),
+        out_of_order=F.count_if(F.col("recorded") < F.lit(newest)),
+    )
+    if must_be_in_order and found["out_of_order"]:
+        raise ValueError(f"batch {batch.batch_id} holds lines that arrived before earlier batches")
+    steps = _session_steps(batch.before(OPEN_SESSIONS), arrivals.drop("recorded"), timeout_seconds)
+    deadline = plus_seconds("arrived_at", timeout_seconds)
+    next_sign = F.coalesce("next_arrival", instant(found["clock"]))
+    times_out = ~F.col("is_logout") & (next_sign > deadline).eqNullSafe(True)
+    stays_open = ~F.col("is_logout") & ~times_out & F.col("next_arrival").isNull()
+    readings = (F.lit(found[name]).alias(name) for name in SESSION_CLOCK.columns)
+    with cached(steps):
+        batch.write_all(
+            (updates, _updates(steps, times_out, deadline)),
+            (OPEN_SESSIONS, steps.where(stays_open)),
+            (SESSION_CLOCK, batch.output.spark.range(1, numPartitions=1).select(*readings)),
+            (UNTIMED_LINES, lines.where(~F.col("is_event"))),
         )
-        steps = _session_steps(batch.before(OPEN_SESSIONS), arrivals, timeout_seconds)
-        deadline = plus_seconds("arrived_at", timeout_seconds)
-        next_sign = F.coalesce("next_arrival", instant(found["clock"]))
-        times_out = ~F.col("is_logout") & (next_sign > deadline).eqNullSafe(True)
-        stays_open = ~F.col("is_logout") & ~times_out & F.col("next_arrival").isNull()
-        with cached(steps):
-            batch.write_all(
-                (SESSION_UPDATES, _updates(steps, times_out, deadline)),
-                (OPEN_SESSIONS, steps.where(stays_open)),
-                (UNTIMED_LINES, lines.where(~F.col("is_event"))),
-            )
 
 
 def _session_steps(still_open: DataFrame, arrivals: DataFrame, timeout_seconds: int) -> DataFrame:

@@ -1,152 +1,73 @@
 """The session tracker on real time: customers time out even when no input arrives.
 
-The updates have the form of those in ``tracker``, but here a micro-batch is the unit of arrival,
-and the sessions live in Spark's state store under processing-time timeouts. Each call of a Python
-state function costs milliseconds, so the state is keyed by a shard of customers, not by customer.
+The rules and the plan are those of ``tracker``. Only the clock differs: a raw line arrives when
+its micro-batch starts, and a heartbeat brings batches without input, in which the clock moves on to
+the real time. Archived lines keep the real time at which they once arrived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickflow.functions.branches import is_logout
-from clickflow.functions.times import utc_date
+from clickflow.functions.times import instant, plus_seconds
 from clickflow.operators.columns import stack
-from clickflow.plans.logs.validation import UNTIMED_LINES
-from clickflow.plans.sessions.tracker import SESSION_UPDATES, TIMEOUT_SECONDS
-from clickflow.session import shuffle_width
-from clickflow.sources.archive import LOG_LINES
-from clickflow.sources.log_formats import decode_timed_lines
-from clickflow.streaming.progress import state_rows
-from clickflow.streaming.replay import JSON_LINES, Replay
-from clickflow.streaming.runs import StreamRun, await_all
-from clickflow.streaming.tables import Table
-
-# A table without partitions would get an empty file from every idle batch.
-LIVE_SESSION_UPDATES = Table(
-    "live_session_updates",
-    f"{SESSION_UPDATES.schema}, update_day date",
-    partition_by=["update_day"],
+from clickflow.plans.sessions.tracker import (
+    OPEN_SESSIONS,
+    SESSION_UPDATES,
+    TIMEOUT_SECONDS,
+    advance_sessions,
+    tracked_lines,
 )
+from clickflow.sources.archive import LOG_LINES
+from clickflow.storage import cached
+from clickflow.streaming.replay import Replay
+from clickflow.streaming.runs import StreamRun
+from clickflow.streaming.tables import AppendTable, Batch
 
-# Enough to keep a shard at about a thousand sessions with a billion customers logged in at once.
-SHARDS = 2**20
-_REPLAY_SHARDS_PER_PARTITION = 16
-_BEATS_PER_BATCH = 1
-
-
-def wall_clock_updates(events: DataFrame, timeout_seconds: int, shards: int = SHARDS) -> DataFrame:
-    """The session updates of a stream of events. ``shards`` must stay the same for a checkpoint.
+LIVE_SESSION_UPDATES = AppendTable("live_session_updates", SESSION_UPDATES.schema)
 
-    The two Python steps are closures so that Spark ships them whole, and executors need not have
-    this package.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A keyed state function has no partial aggregation, so a busy account is summed here.
-        for batch in batches:
-            customers = pa.table(batch).group_by("customer_id", use_threads=False)
-            sums = customers.aggregate([([], "count_all"), ("is_logout", "any")])
-            yield from sums.rename_columns(["customer_id", "events", "is_logout"]).to_batches()
-
-    def advance(
-        shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        stored = state.get[0] if state.exists else []
-        totals = {customer: total for customer, total, _ in stored}
-        deadlines = {customer: deadline for customer, _, deadline in stored}
-        reasons = {customer: "timeout" for customer, _, deadline in stored if deadline < now}
-        for part in parts:
-            for customer, count, logs_out in zip(part.customer_id, part.events, part.is_logout):
-                totals[customer] = totals.get(customer, 0) + count
-                deadlines[customer] = now + timeout_seconds * 1000
-                if reasons.get(customer) != "logout":
-                    reasons[customer] = "logout" if logs_out else "active"
-        still_open = [
-            (customer, totals[customer], deadline)
-            for customer, deadline in deadlines.items()
-            if reasons.get(customer, "active") == "active"
-        ]
-        if still_open:
-            state.update((still_open,))
-            state.setTimeoutDuration(max(min(deadline for *_, deadline in still_open) - now, 1))
-        else:
-            state.remove()
-        if reasons:
-            updates = [(customer, totals[customer], reason) for customer, reason in reasons.items()]
-            yield pd.DataFrame(updates, columns=["customer_id", "total_events", "reason"])
-
-    reason = F.col("reason")
-    return (
-        events.select("customer_id", is_logout().alias("is_logout"))
-        .mapInArrow(combine, "customer_id string, events bigint, is_logout boolean")
-        .withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandasWithState(
-            advance,
-            outputStructType="customer_id string, total_events bigint, reason string",
-            stateStructType="open array<struct<customer_id string, total bigint, deadline bigint>>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-        .select(
-            "customer_id",
-            F.current_timestamp().alias("update_time"),
-            F.when(reason == "timeout", 0).otherwise(F.col("total_events")).alias("total_events"),
-            (reason == "active").alias("logged_in"),
-            reason,
-        )
-        .withColumn("update_day", utc_date("update_time"))
-    )
+_BEATS_PER_TIMEOUT = 5
 
 
 def start_wall_clock_sessions(
-    run: StreamRun, timeout_seconds: int = TIMEOUT_SECONDS, shards: int = SHARDS
+    run: StreamRun, timeout_seconds: int = TIMEOUT_SECONDS
 ) -> list[StreamingQuery]:
     """Append session updates to ``live_session_updates``, timing customers out by the real clock.
 
-    Spark never considers a stream with such timeouts finished. So with ``drain``, this function
-    itself waits until the input is read and the last session has ended, and stops the job.
+    With ``drain``, sessions that are open at the end stay so until a later run finds them idle.
     """
-    lines = decode_timed_lines(run.feed.lines())
-    events = stack(lines.where(F.col("event_time").isNotNull()), _heartbeat(run.spark))
-    # A few batches per timeout are enough to notice it.
-    ticking = replace(run, drain=False, trigger_seconds=run.trigger_seconds or timeout_seconds / 5)
-    updates = wall_clock_updates(events, timeout_seconds, shards)
-    tracker = ticking.append(updates, LIVE_SESSION_UPDATES)
-    set_aside = run.append(lines.where(F.col("event_time").isNull()), UNTIMED_LINES)
-    if run.drain:
-        await_all([tracker, set_aside], until=lambda: _is_idle(tracker) and not set_aside.isActive)
-    return [tracker, set_aside]
+
+    def track(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            lines, now = rows.select(F.count("is_event"), F.unix_micros(F.max("now"))).first()
+            is_due = plus_seconds("arrived_at", timeout_seconds) < instant(now)
+            # Most beats find nothing to do, and so write nothing.
+            if lines or not batch.before(OPEN_SESSIONS).where(is_due).isEmpty():
+                clock = None if lines and run.archived else now
+                advance_sessions(
+                    batch, rows, LIVE_SESSION_UPDATES, timeout_seconds, run.archived, clock
+                )
+
+    # In a stream this is the batch's own time, which the checkpoint fixes for every attempt.
+    now = F.current_timestamp()
+    lines = run.feed.lines() if run.archived else run.feed.lines().withColumn("arrived_at", now)
+    rows = stack(tracked_lines(lines), _heartbeat(run.spark)).withColumn("now", now)
+    interval = run.trigger_seconds or timeout_seconds / _BEATS_PER_TIMEOUT
+    ticking = replace(run, trigger_seconds=interval)
+    return [ticking.each_batch(rows, LIVE_SESSION_UPDATES.name, track)]
 
 
 def _heartbeat(spark: SparkSession) -> DataFrame:
-    """No rows, but always a new batch. After a restart, Spark runs none until it has input."""
+    """One row without columns in every batch. Spark runs no batch unless it has input."""
     beats = spark.readStream.format("rate-micro-batch")
-    return beats.load(rowsPerBatch=_BEATS_PER_BATCH, numPartitions=1).where("value < 0").select()
-
-
-def _is_idle(tracker: StreamingQuery) -> bool:
-    # The pause between two batches is the best time to stop, but a slow stream never pauses.
-    idle_batches = 3 if tracker.status["isTriggerActive"] else 1
-    recent = tracker.recentProgress[-idle_batches:]
-    busy = [batch.numInputRows > _BEATS_PER_BATCH or state_rows(batch) for batch in recent]
-    return bool(recent) and not any(busy)
+    return beats.load(rowsPerBatch=1, numPartitions=1).select()
 
 
 def session_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates of the live tracker over the log, until the last session has timed out."""
-    shards = _REPLAY_SHARDS_PER_PARTITION * shuffle_width(spark)
-    job = partial(start_wall_clock_sessions, shards=shards)
-    replay = Replay(spark, data_dir, LOG_LINES, JSON_LINES)
-    return LIVE_SESSION_UPDATES.read(replay.in_any_order(job))
+    replay = Replay(spark, data_dir, LOG_LINES, idle_run=True)
+    return LIVE_SESSION_UPDATES.read(replay.in_order(start_wall_clock_sessions))

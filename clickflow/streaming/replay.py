@@ -74,7 +74,8 @@ class Replay:
     """An archived table as the input of a job. Each method gives the job's output folder.
 
     What the job never reads as a stream need not be copied for it: the columns ``unread``, and the
-    rows that arrived before the day ``since``.
+    rows that arrived before the day ``since``. With ``idle_run``, deliveries in order are followed
+    by one more run without input, for a job that acts on silence.
     """
 
     spark: SparkSession
@@ -83,6 +84,7 @@ class Replay:
     files: FileFormat = PARQUET
     unread: Sequence[str] = ()
     since: date | None = None
+    idle_run: bool = False
 
     def in_any_order(self, job: StreamJob) -> Folder:
         """For jobs to which order means nothing. Parquet is streamed in place, without a copy."""
@@ -111,7 +113,7 @@ class Replay:
         first, last = (bound or 0 for bound in rows.select(F.min(arrival), F.max(arrival)).first())
         part = F.floor((F.unix_seconds(clock) - first) * count / (last - first + 1))
         delivery_no = F.least(F.greatest(part, F.lit(0)), F.lit(count - 1))
-        return deliver(job, spread(rows), delivery_no, self.files)
+        return deliver(job, spread(rows), delivery_no, self.files, idle_run=self.idle_run)
 
     def _rows(self) -> DataFrame:
         rows = self.table.read(self.spark, self.data_dir).drop(*self.unread)
@@ -127,6 +129,7 @@ def deliver(
     delivery_no: Column,
     files: FileFormat = PARQUET,
     reader_options: dict[str, str] | None = None,
+    idle_run: bool = False,
 ) -> Folder:
     """Let ``rows`` arrive in the job's input folder by rising ``delivery_no``.
 
@@ -144,6 +147,8 @@ def deliver(
         # What a watermark closes is emitted with the next delivery; only the last needs a batch
         # without input for it.
         await_all(job(run.with_settings({_IDLE_BATCHES: str(number == numbers[-1]).lower()})))
+    if idle_run:
+        await_all(job(run))
     inbox.discard_if_own()
     waiting.discard_if_own()
     return run.output_folder
