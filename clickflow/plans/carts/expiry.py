@@ -24,13 +24,15 @@ EXPIRED_CARTS = AppendTable(
 def start_cart_expiry(run: StreamRun, idle_seconds: int = DAY) -> list[StreamingQuery]:
     """Move each cart to ``expired_carts`` once the arrival of adds has passed its expiry."""
     # An add at the very instant of expiry still saves the cart, so the watermark stays one tick
-    # behind the clock.
-    adds = adds_in(run.feed.server_logs()).withWatermark("arrived_at", "1 millisecond")
+    # behind the clock. Its tick is a millisecond, so microseconds pass as such in the stream.
+    adds = adds_in(run.feed.server_logs())
+    slowed = adds.withColumn("clock", F.timestamp_millis(F.unix_micros("arrived_at")))
     carts = (
-        adds.groupBy("customer_id", F.session_window("arrived_at", f"{idle_seconds} seconds"))
+        slowed.withWatermark("clock", "1 millisecond")
+        .groupBy("customer_id", F.session_window("clock", f"{1000 * idle_seconds} seconds"))
         .agg(F.count("*").alias("total_items"), finite_sum("price").alias("total_price"))
-        .withColumn("opened_at", F.col("session_window.start"))
-        .withColumn("expired_at", F.col("session_window.end"))
+        .withColumn("opened_at", F.timestamp_micros(F.unix_millis("session_window.start")))
+        .withColumn("expired_at", F.timestamp_micros(F.unix_millis("session_window.end")))
     )
     return [run.append(carts, EXPIRED_CARTS)]
 

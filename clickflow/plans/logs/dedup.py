@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.operators.columns import stack
 from clickflow.sources.archive import ARRIVAL_ORDER, SERVER_LOGS
+from clickflow.storage import cached
 from clickflow.streaming.dedup import first_sightings
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable
+from clickflow.streaming.tables import AppendTable, Batch
 
 UNIQUE_LOGS = AppendTable("unique_logs", SERVER_LOGS.schema)
 
@@ -21,13 +23,32 @@ _CONTENT = ("time_text", "customer_id", "event_type", "event_source")
 _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
+def content_digest() -> Column:
+    """32 bytes that stand for a record. Its JSON keeps null, empty and the order of lists apart."""
+    content = F.to_json(F.struct(*_CONTENT), {"ignoreNullFields": "false"})
+    with_one_zero = F.replace(content, F.lit('"price":-0.0}'), F.lit('"price":0.0}'))
+    return F.unhex(F.sha2(with_one_zero, 256))
+
+
 def start_log_dedup(run: StreamRun) -> list[StreamingQuery]:
-    """Append the first arrival of each log record to the table ``unique_logs``."""
-    firsts = first_sightings(
-        run.feed.numbered_server_logs(), _CONTENT, origin=F.min(F.struct(*ARRIVAL_ORDER))
-    )
-    records = firsts.select("origin.*", *_CONTENT)
-    return [run.with_settings(_UNCOUNTED_STATE).update(records, UNIQUE_LOGS)]
+    """Append the first arrival of each log record to the table ``unique_logs``.
+
+    The state holds a digest of each record and the line that first brought it, not the record.
+    """
+    is_record = F.col("origin").isNull()
+
+    def keep_firsts(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            origins = rows.where(~is_record).select("origin.*")
+            kept = rows.where(is_record).join(origins, list(ARRIVAL_ORDER), "left_semi")
+            batch.write(UNIQUE_LOGS, kept)
+
+    records = run.feed.numbered_server_logs()
+    digests = records.withColumn("digest", content_digest())
+    firsts = first_sightings(digests, ["digest"], origin=F.min(F.struct(*ARRIVAL_ORDER)))
+    both = stack(firsts.select("origin"), records)
+    uncounted = run.with_settings(_UNCOUNTED_STATE)
+    return [uncounted.each_batch(both, UNIQUE_LOGS.name, keep_firsts, "update")]
 
 
 def log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
