@@ -54,10 +54,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _table(spark: SparkSession, options: Namespace) -> None:
-    output = Folder(spark, options.output)
-    if not (output / options.name).exists():
+    table, output = catalog.tables()[options.name], Folder(spark, options.output)
+    if not table.exists(output):
         raise SystemExit(f"there is no table {options.name} in {options.output}")
-    _hand_over(catalog.tables()[options.name].read(output), options)
+    _hand_over(table.read(output), options)
 
 
 def _hand_over(rows: DataFrame, options: Namespace) -> None:

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.session import shuffle_width
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
@@ -23,6 +25,16 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shared_by_branches(rows: DataFrame) -> DataFrame:
+    """The same narrow rows, computed once however many branches of one plan read them.
+
+    A stream cannot be cached, but Spark reuses a shuffle that branches have in common. The
+    generator keeps each branch's filters and pruning from reaching below it.
+    """
+    shuffled = rows.select(F.struct("*").alias("row")).repartition(shuffle_width(rows.sparkSession))
+    return shuffled.select(F.inline(F.array("row")))
+
+
 def spread(rows: DataFrame, *by: Column) -> DataFrame:
     """Repartition a table that lies in too few splits to occupy even half of the cores.
 

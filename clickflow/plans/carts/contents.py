@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.operators.columns import stack
+from clickflow.operators.columns import shared_by_branches, stack
 from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
 from clickflow.plans.carts.totals import CARTS, cart_totals
 from clickflow.plans.logs.ingest import cart_adds, start_cart_adds
@@ -21,7 +21,7 @@ from clickflow.sources.archive import LINE_ORIGIN, LOG_LINES
 from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable, Batch
+from clickflow.streaming.tables import AppendTable, Batch, View
 
 CART_LINES = AppendTable(
     "cart_lines", f"customer_id string, {LINE_ORIGIN}, product_id string, price double"
@@ -37,7 +37,7 @@ def start_cart_state(run: StreamRun) -> list[StreamingQuery]:
             batch.write_all((CART_LINES, rows.where(is_line)), (CARTS, rows.where(~is_line)))
 
     # The totals run in Spark's state store. One query carries both, so that they share batches.
-    lines = cart_adds(run.feed.numbered_lines()).select(*CART_LINES.columns)
+    lines = shared_by_branches(cart_adds(run.feed.numbered_lines()).select(*CART_LINES.columns))
     return [run.each_batch(stack(cart_totals(lines), lines), CARTS.name, write_updates, "update")]
 
 
@@ -70,6 +70,15 @@ def cart_contents(output: Folder, before: int | None = None) -> DataFrame:
     )
 
 
+CART_CONTENTS = View(
+    "cart_contents",
+    "customer_id string, cart_position bigint, product_id string, price double,"
+    " total_items bigint, total_price double",
+    source=CART_LINES,
+    query=cart_contents,
+)
+
+
 def customer_overview(output: Folder) -> DataFrame:
     """Per customer, the state of their last session, their number of sessions and their cart."""
     carts = CARTS.read(output).select("customer_id", "total_items", "total_price")

@@ -1,7 +1,7 @@
 """Running cart totals. Every add counts, and no logout, purchase or pause empties a cart.
 
-Rows without a customer count as one customer. A batch is summed per customer before it meets the
-stored totals, so a busy account costs one row.
+Rows without a customer count as one customer. The totals live in Spark's state store, so a batch
+touches only its own customers. It is summed per customer first, so a busy account costs one row.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow.functions.branches import added_price, added_product, is_add
 from clickflow.functions.money import finite_sum
 from clickflow.functions.times import utc_date
-from clickflow.operators.columns import named, stack
+from clickflow.operators.columns import named, shared_by_branches, stack
 from clickflow.sources.archive import ARRIVAL_ORDER, SERVER_LOGS, arrived_before, last_arrival_day
 from clickflow.storage import Folder, cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable, Batch, KeyedTable
+from clickflow.streaming.tables import AppendTable, Batch, KeyedTable, SnapshotTable
 
 _TOTALS = "total_items bigint, total_price double"
 
@@ -34,6 +34,7 @@ BACKFILLED_CARTS = KeyedTable(
     " newest struct<arrived_at timestamp, file_id bigint, line_no int, product_id string>",
     keys=["customer_id"],
 )
+CARTS_AT_CUT_OVER = SnapshotTable("carts_at_cut_over", BACKFILLED_CARTS.schema)
 
 
 def adds_in(logs: DataFrame) -> DataFrame:
@@ -53,24 +54,31 @@ def cart_totals(adds: DataFrame, *further_keys: str, **aggregates: Column) -> Da
 
 def start_cart_changelog(run: StreamRun) -> list[StreamingQuery]:
     """Log the carts that each daily delivery changes in ``cart_changelog``, and keep ``carts``."""
-    return [run.each_batch(adds_in(run.feed.server_logs()), CART_CHANGELOG.name, _publish_changes)]
+    adds = adds_in(run.feed.server_logs()).withColumn("delivery_day", utc_date("arrived_at"))
+    adds = shared_by_branches(adds.select("customer_id", "delivery_day", "price"))
+    both = stack(cart_totals(adds), adds)
+    return [run.each_batch(both, CART_CHANGELOG.name, _publish_changes, "update")]
 
 
 def _publish_changes(batch: Batch) -> None:
-    # After an outage one batch holds several days. The stored cart has no day and sorts first.
-    so_far = Window.partitionBy("customer_id").orderBy("delivery_day")
-    adds = batch.rows.withColumn("delivery_day", utc_date("arrived_at"))
-    with cached(cart_totals(adds, "delivery_day")) as added:
-        changes = stack(added, batch.before(CARTS, matching=added.select("customer_id"))).select(
-            "delivery_day",
-            "customer_id",
-            F.col("total_items").alias("added_items"),
-            F.sum("total_items").over(so_far).alias("total_items"),
-            F.sum("total_price").over(so_far).alias("total_price"),
+    """After an outage a batch holds several days, whose totals are the last less what followed."""
+    latest_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_first("delivery_day"))
+    after_the_day = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    is_dated = F.col("delivery_day").isNotNull()
+
+    def by_then(total: str) -> Column:
+        return F.sum(F.when(is_dated, -F.col(total)).otherwise(F.col(total))).over(after_the_day)
+
+    with cached(batch.rows) as rows:
+        carts = rows.where(~is_dated)
+        changes = stack(carts, cart_totals(rows.where(is_dated), "delivery_day")).withColumns(
+            {
+                "added_items": F.col("total_items"),
+                "total_items": by_then("total_items"),
+                "total_price": by_then("total_price"),
+            }
         )
-        batch.write(CART_CHANGELOG, changes.where(F.col("delivery_day").isNotNull()))
-    last = [F.max_by(name, "delivery_day").alias(name) for name in ("total_items", "total_price")]
-    batch.write(CARTS, batch.written(CART_CHANGELOG).groupBy("customer_id").agg(*last))
+        batch.write_all((CART_CHANGELOG, changes.where(is_dated)), (CARTS, carts))
 
 
 def start_carts_from_history(run: StreamRun, history: str, cut_over: date) -> list[StreamingQuery]:
@@ -79,24 +87,29 @@ def start_carts_from_history(run: StreamRun, history: str, cut_over: date) -> li
     ``history`` is the path of the archived server logs. They are summed on the first start only.
     """
     is_history = arrived_before(cut_over)
-    snapshot = _with_newest(adds_in(SERVER_LOGS.read_at(run.spark, history).where(is_history)))
-    BACKFILLED_CARTS.fill_once(
-        run.output_folder, snapshot.withColumn("backfilled_items", F.col("total_items"))
+    add = F.struct(*ARRIVAL_ORDER, "product_id")
+    if not CARTS_AT_CUT_OVER.batch_ids(run.output_folder):
+        stored = adds_in(SERVER_LOGS.read_at(run.spark, history).where(is_history))
+        summed = cart_totals(stored, backfilled_items=F.count("*"), newest=F.max(add))
+        CARTS_AT_CUT_OVER.replace(run.output_folder, summed)
+
+    # The summed carts enter the state as a second stream, whose files are read once.
+    folder = run.output_folder / CARTS_AT_CUT_OVER.name
+    reader = run.spark.readStream.schema(CARTS_AT_CUT_OVER.schema)
+    start = reader.parquet(folder.path, recursiveFileLookup=True)
+    adds = adds_in(run.feed.numbered_server_logs().where(~is_history)).withColumns(
+        {"backfilled_items": F.lit(0), "total_items": F.lit(1), "newest": add}
     )
-    adds = adds_in(run.feed.numbered_server_logs().where(~is_history))
-    return [run.each_batch(adds, BACKFILLED_CARTS.name, _add_to_backfilled)]
-
-
-def _with_newest(adds: DataFrame) -> DataFrame:
-    return cart_totals(adds, newest=F.max(F.struct(*ARRIVAL_ORDER, "product_id")))
-
-
-def _add_to_backfilled(batch: Batch) -> None:
-    sums = [F.sum(name).alias(name) for name in ("backfilled_items", "total_items", "total_price")]
-    with cached(_with_newest(batch.rows).withColumn("backfilled_items", F.lit(0))) as added:
-        stored = batch.before(BACKFILLED_CARTS, matching=added.select("customer_id"))
-        carts = stack(added, stored).groupBy("customer_id")
-        batch.write(BACKFILLED_CARTS, carts.agg(*sums, F.max("newest").alias("newest")))
+    carts = (
+        stack(start, adds.withColumnRenamed("price", "total_price"))
+        .groupBy("customer_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("backfilled_items", "total_items")),
+            finite_sum("total_price").alias("total_price"),
+            F.max("newest").alias("newest"),
+        )
+    )
+    return [run.update(carts, BACKFILLED_CARTS)]
 
 
 def carts_with_backfill(output: Folder) -> DataFrame:

@@ -3,7 +3,7 @@
 A stream-stream join would pair every add with every recent view, which grows with the square of a
 busy account's traffic, and would lose whatever comes behind its watermark. Here views are counted
 per second and summed over a trailing window instead. Both sides are stored, so a late view
-corrects the adds that it precedes.
+corrects the adds that it precedes. A batch reads only the stored days that its own rows come near.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ VIEWS_AND_ADDS = AppendTable(
     "views_and_adds",
     "file_id bigint, line_no int, customer_id string, day bigint, second bigint,"
     " is_add boolean, product_id string",
+    partition_by=["day"],
 )
 
 

@@ -1,7 +1,7 @@
 """Each listed customer's running spend, taking back what later files restate.
 
-A batch books each transaction that it touches out in its old form and in again in its new one. So
-its cost follows the batch, not the history of the customers in it.
+A batch books each transaction that it touches out in its old form and in again in its new one. To
+find the old forms it scans the stored transactions in its range of ids, and then all balances.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.money import finite
 from clickflow.operators.columns import stack
+from clickflow.plans.sales.enrichment import current_customers
 from clickflow.plans.sales.versions import TRANSACTIONS, summarize_versions
 from clickflow.sources.archive import CUSTOMER_NAMES, TXN_RECORDS
 from clickflow.sources.sales_formats import one_name_per_customer
@@ -45,15 +46,16 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
 
     ``customers`` is the path of the list: CSV beside raw input, Parquet beside archived input.
     """
-    names = materialize(one_name_per_customer(run.feed.customer_list(customers)), "names")
 
     def book(batch: Batch) -> None:
         batch.write(TRANSACTIONS, summarize_versions(batch.rows))
-        touched = batch.written(TRANSACTIONS.changes).select("transaction_id")
-        entries = stack(
-            _entries(batch.before(TRANSACTIONS, matching=touched), sign=-1),
-            _entries(batch.after(TRANSACTIONS, matching=touched), sign=1),
-        )
+        stated = batch.written(TRANSACTIONS.changes)
+        ids = stated.select("transaction_id")
+        bounds = ids.select(F.min("transaction_id"), F.max("transaction_id")).first()
+        in_range = F.col("transaction_id").between(*bounds)
+        old = materialize(batch.before(TRANSACTIONS, matching=ids, where=in_range), "restated")
+        new = stack(old, stated).groupBy("transaction_id").agg(F.max("current").alias("current"))
+        entries = stack(_entries(old, sign=-1), _entries(new, sign=1))
         moves = entries.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _BALANCE))
         batch.write(BALANCES, moves)
 
@@ -62,6 +64,7 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
         spend = batch.after(BALANCES, matching=changed).withColumns(
             {"total_amount": total, DELETED: F.col("transaction_count") == 0}
         )
+        names = one_name_per_customer(current_customers(run, batch, customers))
         batch.write(CUSTOMER_SPEND, spend.join(names, "customer_id"))
 
     return [run.each_batch(run.feed.numbered_transactions(), CUSTOMER_SPEND.name, book)]

@@ -3,6 +3,7 @@
 A delivery can only change sessions that come within one gap of its events. These are sorted
 together with the new events, each session as a single row, and joined where they touch. Only a late
 logout can split a session, so stored events are read again only for sessions that may hold one.
+Sessions and events are divided by day, and a delivery reads only the days that it touches.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ _VALUES = "customer_id string, session_start timestamp, session_end timestamp, t
 SESSIONS = KeyedTable(
     "sessions",
     f"{_KEY}, {_VALUES}, last_file_id bigint, last_line_no int, logged_out boolean,"
-    " change_kind string",
+    " change_kind string, start_day bigint, end_day bigint",
     keys=["first_file_id", "first_line_no"],
+    partition_by=["start_day", "end_day"],
 )
 SESSION_CHANGES = AppendTable(
     "session_changes", f"delivery_day date, {_KEY}, change_kind string, {_VALUES}"
@@ -47,6 +49,7 @@ SESSION_EVENTS = AppendTable(
     "session_events",
     "customer_id string, day bigint, event_time timestamp, file_id bigint, line_no int,"
     " is_logout boolean",
+    partition_by=["day"],
 )
 
 _CELL = ["customer_id", "hour"]
@@ -96,7 +99,8 @@ def _events_in(logs: DataFrame) -> DataFrame:
 def _merge(batch: Batch, delivery_day: int) -> None:
     """Apply the inserts, updates and deletes that the batch's stored events cause."""
     new_events, stored = batch.written(SESSION_EVENTS), batch.before(SESSION_EVENTS)
-    old = materialize(_within_reach(batch.before(SESSIONS), new_events), "sessions-in-reach")
+    on_touched_days = batch.before(SESSIONS, where=_may_touch(batch, new_events))
+    old = materialize(_within_reach(on_touched_days, new_events), "sessions-in-reach")
     spans, days = _hourly_spans(old.where("may_split"))
     stored = stored.where(F.col("day").isin(days))
     events = stack(new_events, _inside(stored, spans))
@@ -109,6 +113,24 @@ def _merge(batch: Batch, delivery_day: int) -> None:
     batch.write(SESSION_CHANGES, dated)
 
 
+def _may_touch(batch: Batch, events: DataFrame) -> Column:
+    """Holds for the start days of stored sessions that last into a day which the events come near.
+
+    Only the start is the same in all versions of a session, so only that may choose among them.
+    """
+    start, end = F.col("start_day"), F.col("end_day")
+    near = F.explode(F.array(*(period_number(time, DAY) for time in _reach()))).alias("day")
+    days = events.select(near).select(F.collect_set("day")).first()[0]
+    touches = F.exists(F.lit(days).cast("array<long>"), lambda day: day.between(start, end))
+    versions = stack(batch.before(SESSIONS.snapshots), batch.before(SESSIONS.changes))
+    earlier = versions.where(touches & ~start.isin(days)).select(F.collect_set(start)).first()[0]
+    return start.isin(days + earlier)
+
+
+def _reach() -> list[Column]:
+    return [plus_seconds("event_time", seconds) for seconds in (-GAP_SECONDS, GAP_SECONDS)]
+
+
 def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
     hours = F.sequence(period_number(start, HOUR), period_number(end, HOUR))
     return rows.withColumn("hour", F.explode(hours))
@@ -117,9 +139,8 @@ def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFra
 def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """The sessions in hours that the events come near, and whether a logout ``may_split`` each."""
     logout_time = F.when(F.col("is_logout"), F.col("event_time"))
-    reach = [plus_seconds("event_time", seconds) for seconds in (-GAP_SECONDS, GAP_SECONDS)]
     hours = (
-        _by_hour(events, *reach)
+        _by_hour(events, *_reach())
         .groupBy(*_CELL)
         .agg(F.min(logout_time).alias("first_logout"), F.max(logout_time).alias("last_logout"))
     )
@@ -199,6 +220,8 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(~before.eqNullSafe(after))
         .withColumns({"shown": F.coalesce(after, before), DELETED: after.isNull()})
         .select(*SESSIONS.keys, "shown.*", kind.alias("change_kind"), DELETED)
+        .withColumn("start_day", period_number("session_start", DAY))
+        .withColumn("end_day", period_number("session_end", DAY))
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +15,13 @@ from clickflow.storage import Folder, cached
 from clickflow.streaming.dedup import first_sightings
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable, Batch, MergedTable, Table
-
-log = logging.getLogger(__name__)
+from clickflow.streaming.tables import AppendTable, Batch, MergedTable, SnapshotTable, Table
 
 # The topic that carries persons, and the declared keys of its JSON values.
 PERSON_TOPIC = "Topic1"
 PERSON_FIELDS = "Name string, Age int, Salary double"
 
+SOURCE_SCHEMA = SnapshotTable("source_schema", "position int, field string, data_type string")
 PERSON_MESSAGES = Table("person_messages", "name string, salary double, age int")
 # A delete stays in the table as the key's latest message, or a late record would revive the key.
 PERSONS = MergedTable(
@@ -62,9 +59,14 @@ def decode_persons(messages: DataFrame) -> DataFrame:
 
 
 def start_person_decoding(run: StreamRun, topic: str = PERSON_TOPIC) -> list[StreamingQuery]:
-    """Append one row per message of the topic to the table ``person_messages``."""
+    """Append one row per message of the topic to the table ``person_messages``.
+
+    The fields of the source, as it is at this start, are listed in ``source_schema``.
+    """
     messages = run.feed.topic(topic)
-    log.info("schema of topic %s:\n%s", topic, messages.schema.treeString())
+    fields = F.create_map(*(F.lit(part) for field in messages.dtypes for part in field))
+    listed = run.spark.range(1, numPartitions=1).select(F.posexplode(fields))
+    SOURCE_SCHEMA.replace(run.output_folder, listed.toDF(*SOURCE_SCHEMA.columns))
     return [run.append(decode_persons(messages), PERSON_MESSAGES)]
 
 

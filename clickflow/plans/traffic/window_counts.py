@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.times import EPOCH
+from clickflow.operators.columns import shared_by_branches, stack
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.sources.archive import LOG_LINES, SERVER_LOGS
 from clickflow.sources.events import timed_events
 from clickflow.sources.log_formats import decode_timed_lines
-from clickflow.storage import Folder, scratch_folder
+from clickflow.storage import Folder, cached, scratch_folder
 from clickflow.streaming.replay import JSON_LINES, Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import AppendTable, SnapshotTable
+from clickflow.streaming.tables import AppendTable, Batch, SnapshotTable
 from clickflow.streaming.watermarks import under_watermark
 
 # The length of a window, and how far the watermark stays behind the newest event.
@@ -57,14 +58,19 @@ def start_window_counts(
     Events of a closed window are dropped; lines without a valid time go to ``untimed_lines``.
     ``earliest`` is the day at which the watermark starts, if that is before the epoch.
     """
-    lines = decode_timed_lines(run.feed.lines())
-    events = lines.where(F.col("event_time").isNotNull())
+    is_timed, is_window = F.col("event_time").isNotNull(), F.col("event_count").isNotNull()
+
+    def write(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            windows, untimed = rows.where(is_window), rows.where(~is_window).select("untimed.*")
+            batch.write_all((CLOSED_WINDOWS, windows), (UNTIMED_LINES, untimed))
+
+    untimed = F.when(~is_timed, F.struct(*UNTIMED_LINES.columns)).alias("untimed")
+    lines = shared_by_branches(decode_timed_lines(run.feed.lines()).select("event_time", untimed))
     count = partial(count_per_window, window_seconds=window_seconds)
-    counts = under_watermark(events, count, delay_seconds, earliest, window_seconds)
-    return [
-        run.with_settings(_CURRENT_WATERMARK).append(counts, CLOSED_WINDOWS),
-        run.append(lines.where(F.col("event_time").isNull()), UNTIMED_LINES),
-    ]
+    counts = under_watermark(lines.where(is_timed), count, delay_seconds, earliest, window_seconds)
+    both = stack(counts, lines.where(~is_timed).select("untimed"))
+    return [run.with_settings(_CURRENT_WATERMARK).each_batch(both, CLOSED_WINDOWS.name, write)]
 
 
 def load_window_recount(spark: SparkSession, data_dir: str, output: str) -> None:

@@ -31,7 +31,6 @@ DEFAULT_COMPACT_EVERY = 16
 # renewing follows the input and not the size of the table.
 _LEAST_CHANGED_SHARE = 0.1
 _KEPT_SNAPSHOTS = 3
-_BEFORE_FIRST_BATCH = -1
 
 
 @contextmanager
@@ -61,11 +60,13 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def exists(self, output: Folder) -> bool:
+        return (output / self.name).exists()
+
     def read(self, output: Folder) -> DataFrame:
-        folder = output / self.name
-        if not folder.exists():
+        if not self.exists(output):
             return self.empty(output.spark)
-        return output.spark.read.schema(self.schema).parquet(folder.path)
+        return output.spark.read.schema(self.schema).parquet((output / self.name).path)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
@@ -78,6 +79,20 @@ class Table:
         )
 
 
+@dataclass(frozen=True)
+class View(Table):
+    """A table that is put together from ``source`` and others each time it is read."""
+
+    source: Table
+    query: Callable[[Folder], DataFrame]
+
+    def exists(self, output: Folder) -> bool:
+        return self.source.exists(output)
+
+    def read(self, output: Folder) -> DataFrame:
+        return self.conform(self.query(output))
+
+
 @dataclass(frozen=True)
 class AppendTable(Table):
     """A table to which each batch adds its rows exactly once."""
@@ -164,11 +179,13 @@ class KeyedTable(Table):
 
     @cached_property
     def changes(self) -> AppendTable:
-        return AppendTable(f"{self.name}/changes", f"{self.schema}, {DELETED} boolean")
+        schema = f"{self.schema}, {DELETED} boolean"
+        return AppendTable(f"{self.name}/changes", schema, partition_by=self.partition_by)
 
     @cached_property
     def snapshots(self) -> SnapshotTable:
-        return SnapshotTable(f"{self.name}/snapshots", self.changes.schema)
+        schema = self.changes.schema
+        return SnapshotTable(f"{self.name}/snapshots", schema, partition_by=self.partition_by)
 
     def write(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
         if DELETED not in rows.columns:
@@ -176,20 +193,24 @@ class KeyedTable(Table):
         self.changes.write(output, rows, batch_id)
         self._compact_if_due(output, batch_id)
 
-    def fill_once(self, output: Folder, rows: DataFrame) -> None:
-        """Give the table the snapshot that its stream starts from, unless it has one."""
-        if not self.snapshots.batch_ids(output):
-            self._write_snapshot(output, rows, _BEFORE_FIRST_BATCH)
-
     def read(
-        self, output: Folder, before: int | None = None, matching: DataFrame | None = None
+        self,
+        output: Folder,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
-        """The current rows, or only those whose key columns equal a row of ``matching``."""
+        """The current rows, or only those whose key columns equal a row of ``matching``.
+
+        ``where`` skips files unread. It may only test what all versions of a row have in common.
+        """
         snapshot_ids, change_ids = self._parts(output, before)
         rows = stack(
             self.snapshots.read_batches(output, snapshot_ids),
             self.changes.read_batches(output, change_ids),
         )
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = join_null_safe(rows, matching, matching.columns, "left_semi")
         if len(snapshot_ids) + len(change_ids) > 1:
@@ -212,12 +233,10 @@ class KeyedTable(Table):
         snapshot_ids, change_ids = self._parts(output, batch_id + 1)
         changed = self.changes.size_in_bytes(output, change_ids)
         if changed > _LEAST_CHANGED_SHARE * self.snapshots.size_in_bytes(output, snapshot_ids):
-            self._write_snapshot(output, self.read(output, batch_id + 1), batch_id)
+            current = self.read(output, batch_id + 1).withColumn(DELETED, F.lit(False))
+            self.snapshots.write(output, current, batch_id)
             # The changes since the snapshot before stay, for readers and for a repeated batch.
-            self.changes.forget(output, before=max(snapshot_ids, default=_BEFORE_FIRST_BATCH) + 1)
-
-    def _write_snapshot(self, output: Folder, rows: DataFrame, batch_id: int) -> None:
-        self.snapshots.write(output, rows.withColumn(DELETED, F.lit(False)), batch_id)
+            self.changes.forget(output, before=max(snapshot_ids, default=-1) + 1)
 
 
 @dataclass(frozen=True)
@@ -256,11 +275,11 @@ class Batch:
         """Write several tables side by side. A repeated batch fills in any that a stop missed."""
         side_by_side(self.output.spark, *(partial(self.write, *write) for write in writes))
 
-    def before(self, table: AppendTable | KeyedTable, **filters: DataFrame) -> DataFrame:
+    def before(self, table: AppendTable | KeyedTable, **filters: DataFrame | Column) -> DataFrame:
         """The table as the earlier batches left it."""
         return table.read(self.output, self.batch_id, **filters)
 
-    def after(self, table: AppendTable | KeyedTable, **filters: DataFrame) -> DataFrame:
+    def after(self, table: AppendTable | KeyedTable, **filters: DataFrame | Column) -> DataFrame:
         """The table including what this batch has written to it."""
         return table.read(self.output, self.batch_id + 1, **filters)
 

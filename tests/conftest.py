@@ -63,13 +63,20 @@ def in_parallel(request, first_session, threads) -> Callable:
 
 
 @pytest.fixture(scope="session")
-def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def shared_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_archive(shared_tables) -> str:
+    return str(shared_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_archive(shared_tables) -> str:
+    return str(shared_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

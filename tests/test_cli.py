@@ -29,6 +29,13 @@ def test_a_stream_is_drained_and_its_table_shown(inbox, capsys, caplog):
     assert "|2024-03-0100:00:00|2024-03-0100:01:00|2|" in shown
 
 
+def test_live_carts_are_shown_with_their_products(inbox, capsys):
+    inbox.drop("a.json", [log_line("ann", 0, AddToCart={"ProductId": "tea", "Price": 2})])
+    inbox.drain(catalog.streams()["cart_state"])
+    main(["table", "cart_contents", f"--output={inbox.output.path}"])
+    assert "|ann|1|tea|2.0|1|2.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_is_saved(spark, small_archive, tmp_path):
     saved = str(tmp_path / "result")
     main(["query", "retention_cohorts", "--data-dir", small_archive, "--save", saved])

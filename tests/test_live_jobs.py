@@ -1,11 +1,15 @@
 """The streaming jobs on folders of raw files, stopped and restarted, against worked examples."""
 
 import time
+from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickflow import await_all
 from clickflow.functions.times import DAY
@@ -18,26 +22,35 @@ from clickflow.plans.carts.contents import (
     start_cart_state,
     start_sessions_and_carts,
 )
-from clickflow.plans.carts.expiry import EXPIRED_CARTS, start_cart_expiry
+from clickflow.plans.carts.expiry import EXPIRED_CARTS, cart_expiry_stream, start_cart_expiry
 from clickflow.plans.carts.open_lines import OPEN_CART_LINES, start_open_carts
 from clickflow.plans.carts.totals import CART_CHANGELOG, CARTS, start_cart_changelog
 from clickflow.plans.customers.profiles import customer_profile
 from clickflow.plans.logs import fanout
+from clickflow.plans.logs.dedup import UNIQUE_LOGS, start_log_dedup
 from clickflow.plans.logs.ingest import CART_ADDS, RAW_EVENTS, start_log_ingest
 from clickflow.plans.logs.validation import UNTIMED_LINES
 from clickflow.plans.sales.enrichment import ENRICHED_TRANSACTIONS, start_transaction_enrichment
 from clickflow.plans.sales.spend import CUSTOMER_SPEND, start_customer_spend
 from clickflow.plans.sessions.merge import SESSION_CHANGES, SESSIONS, start_session_table
-from clickflow.plans.sessions.tracker import OPEN_SESSIONS, SESSION_UPDATES, start_session_tracker
+from clickflow.plans.sessions.tracker import (
+    OPEN_SESSIONS,
+    SESSION_UPDATES,
+    session_updates_stream,
+    start_session_tracker,
+)
 from clickflow.plans.sessions.wall_clock import (
     LIVE_SESSION_UPDATES,
     session_wall_clock_stream,
     start_wall_clock_sessions,
 )
+from clickflow.plans.sql_equivalents import equivalent_sql
+from clickflow.plans.topics.persons import SOURCE_SCHEMA, start_person_decoding
 from clickflow.plans.traffic.lateness import DELIVERY_REPORTS, LATE_EVENTS, start_late_events
 from clickflow.plans.traffic.window_counts import CLOSED_WINDOWS, start_window_counts
+from clickflow.streaming import replay
 from clickflow.streaming.progress import late_rows
-from tests.building import at, log_line, time_text
+from tests.building import at, log_line, log_row, time_text, write_archive
 from tests.comparing import sorted_rows, sql_rows
 
 SALES_HEADER = "id,customer,item,amount"
@@ -92,7 +105,8 @@ def test_windows_close_once_and_late_events_are_dropped(inbox):
     assert inbox.rows(CLOSED_WINDOWS) == [(at(0), at(5), 2)]
 
     inbox.drop("b.json", [log_line("ann", second) for second in (4, 9, 19)], arrived=1)
-    counting, _ = inbox.drain(start_window_counts)
+    [counting] = inbox.drain(start_window_counts)
+    assert sum(batch.numInputRows for batch in counting.recentProgress) == 3
     assert inbox.rows(CLOSED_WINDOWS) == [(at(0), at(5), 2), (at(5), at(10), 2)]
     assert sum(map(late_rows, counting.recentProgress)) == 1
     assert inbox.rows(UNTIMED_LINES) == [(at(0), "broken")]
@@ -128,23 +142,49 @@ def test_sessions_end_once_by_logout_or_timeout(inbox):
     assert inbox.rows(UNTIMED_LINES) == [(at(0), "{}")]
 
 
+def test_files_of_one_instant_in_two_batches_give_two_instants(inbox):
+    inbox.drop("a.json", [log_line("ann", 0)])
+    inbox.drop("b.json", [log_line("ann", 0)])
+    await_all(start_session_tracker(inbox.run(maxFilesPerTrigger="1")))
+    assert [row[1:3] for row in inbox.rows(SESSION_UPDATES)] == [(at(0), 1), (at(1e-6), 2)]
+
+
+def test_a_logout_in_an_older_file_still_ends_the_session(inbox):
+    deliveries = [(10, [log_line("ann", 0)] * 3), (9, [log_line("ann", 0, "LoggedOut")])]
+    for arrived, lines in [*deliveries, (60, [log_line("bob", 0)])]:
+        inbox.drop(f"{arrived}.json", lines, arrived)
+        inbox.drain(start_session_tracker)
+    assert inbox.rows(SESSION_UPDATES) == [
+        ("ann", at(10), 3, True, "active"),
+        ("ann", at(10.000001), 4, False, "logout"),
+        ("bob", at(60), 1, True, "active"),
+    ]
+
+
+def test_an_archive_out_of_order_is_refused(spark):
+    lines = [(1, 1, second, log_line("ann", 0)) for second in (1, 2)]
+    rows = spark.createDataFrame(lines, "file_id long, line_no int, second int, line_text string")
+    rows = rows.withColumn("arrived_at", F.timestamp_seconds("second"))
+    with pytest.raises(StreamingQueryException, match="arrived before earlier batches"):
+        replay.deliver(start_session_tracker, rows, 2 - F.col("second"))
+
+
 def test_wall_clock_sessions_survive_a_restart_and_time_out_without_input(inbox):
     def updates():
         return [(row[0], *row[2:5]) for row in inbox.rows(LIVE_SESSION_UPDATES)]
 
-    def track(timeout_seconds, count):
-        one_batch = replace(inbox.run(drain=False), trigger_seconds=DAY)
-        queries = start_wall_clock_sessions(one_batch, timeout_seconds, shards=1)
-        run_until(queries, lambda: queries[0].lastProgress and len(updates()) >= count)
-
     inbox.drop("a.json", [log_line(customer, 0) for customer in ("ann", "ann", "bob", None)])
-    track(timeout_seconds=300, count=3)
+    inbox.drain(start_wall_clock_sessions, timeout_seconds=300)
     inbox.drop("b.json", [log_line("ann", 1), log_line("bob", 1, "LoggedOut")])
-    track(timeout_seconds=1, count=5)
-    time.sleep(1)
-    track(timeout_seconds=1, count=6)
+    inbox.drain(start_wall_clock_sessions, timeout_seconds=300)
+    inbox.drain(start_wall_clock_sessions, timeout_seconds=300)
+    assert len(updates()) == 5 and LIVE_SESSION_UPDATES.batch_ids(inbox.output) == [0, 1]
+
+    queries = start_wall_clock_sessions(inbox.run(drain=False), timeout_seconds=1)
+    run_until(queries, lambda: queries[0].lastProgress and len(updates()) >= 7)
     assert updates() == [
         (None, 1, True, "active"),
+        (None, 0, False, "timeout"),
         ("ann", 2, True, "active"),
         ("ann", 3, True, "active"),
         ("ann", 0, False, "timeout"),
@@ -153,18 +193,19 @@ def test_wall_clock_sessions_survive_a_restart_and_time_out_without_input(inbox)
     ]
 
 
-def test_wall_clock_replay_ends_every_session_exactly_once(spark, odd_archive):
-    expected = sql_rows(
-        """WITH customers AS (SELECT customer_id, sum(events)::BIGINT, bool_or(is_logout) AS gone
-                              FROM {{arrival_batches}} GROUP BY ALL)
-           SELECT * EXCLUDE gone, IF(gone, 'logout', 'active') FROM customers
-           UNION ALL SELECT customer_id, 0, 'timeout' FROM customers WHERE NOT gone""",
-        odd_archive,
-    )
-    updates = session_wall_clock_stream(spark, odd_archive)
-    assert sorted_rows(updates.select("customer_id", "total_events", "reason")) == expected
-    times = dict(sorted_rows(updates.select("reason", "update_time")))
-    assert (times["timeout"] - times["active"]).total_seconds() > 5
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_wall_clock_replay_ends_every_session_exactly_once(
+    spark, odd_archive, monkeypatch, deliveries
+):
+    expected = sql_rows(equivalent_sql(session_updates_stream), odd_archive)
+    latest = {customer: (time, logged_in) for customer, time, _, logged_in, _ in expected}
+    expected += [
+        (customer, time + timedelta(seconds=5), 0, False, "timeout")
+        for customer, (time, logged_in) in latest.items()
+        if logged_in
+    ]
+    monkeypatch.setattr(replay, "LEAST_DELIVERIES", deliveries)
+    assert Counter(sorted_rows(session_wall_clock_stream(spark, odd_archive))) == Counter(expected)
 
 
 def test_wall_clock_replay_of_an_empty_log_ends_without_files(spark, empty_archive):
@@ -258,6 +299,22 @@ def test_an_add_at_the_last_instant_saves_a_cart(inbox):
     assert inbox.rows(EXPIRED_CARTS) == [("bob", at(0), at(DAY), 1, 1.0)]
 
 
+def test_a_cart_expires_to_the_microsecond(spark, tmp_path):
+    arrivals = {"ann": 0.000_100, "bob": 0.000_101, "cy": DAY + 0.000_101}
+    logs = [log_row(name, 0, add="tea", arrived=arrived) for name, arrived in arrivals.items()]
+    expired = cart_expiry_stream(spark, write_archive(tmp_path, server_logs=logs))
+    assert sorted_rows(expired) == [("ann", at(0.000_100), at(DAY + 0.000_100), 1, 1.0)]
+
+
+def test_the_dedup_state_does_not_hold_the_records(inbox):
+    line = log_line("ann", 0, source=Random(0).randbytes(200_000).hex())
+    for arrived in (0, 1):
+        inbox.drop(f"{arrived}.json", [line, line], arrived)
+        inbox.drain(start_log_dedup)
+    assert [row[1:3] for row in inbox.rows(UNIQUE_LOGS)] == [(1, at(0))]
+    assert sum(path.stat().st_size for path in inbox.checkpoint.rglob("*.*")) < 100_000
+
+
 def test_a_late_purchase_takes_only_earlier_adds_out_of_the_cart(inbox):
     inbox.drop("a.json", [add("ann", 0, "tea"), add("ann", 20, "tea", 2), add("ann", 0, "jam")])
     inbox.drain(start_open_carts)
@@ -302,6 +359,24 @@ def test_sales_are_enriched_by_position_and_exact_id(inbox, customer_list):
     ]
 
 
+def test_a_sale_with_very_many_fields_gives_its_row(inbox, customer_list):
+    wide = ["1,1,5,2.5" + ",x" * 100_000, '2,1,"%s",3' % ("," * 30_000) + "," * 30_000]
+    inbox.drop("a.csv", [SALES_HEADER + "," * 100_000, *wide])
+    inbox.drain(start_transaction_enrichment, customers=customer_list)
+    assert inbox.rows(ENRICHED_TRANSACTIONS) == [("1", 1, 5, 2.5, "Ada"), ("1", 2, None, 3, "Ada")]
+
+
+def test_a_customer_listed_during_the_run_is_matched(inbox, customer_list):
+    inbox.drop("a.csv", [SALES_HEADER, "1,1,5,1"])
+    [query] = start_transaction_enrichment(inbox.run(drain=False), customer_list)
+    query.processAllAvailable()
+    Path(customer_list).write_text("customerId,customerName\n9,Cy")
+    inbox.drop("b.csv", [SALES_HEADER, "2,9,5,1"])
+    query.processAllAvailable()
+    query.stop()
+    assert [row[4] for row in inbox.rows(ENRICHED_TRANSACTIONS)] == ["Ada", "Cy"]
+
+
 def test_a_restatement_moves_spend_and_deletes_an_emptied_customer(inbox, customer_list):
     inbox.drop("a.csv", [SALES_HEADER, "1,1,5,0.10", "2,2,5,9", "2,2,5,0.20"])
     inbox.drain(start_customer_spend, customers=customer_list)
@@ -311,6 +386,15 @@ def test_a_restatement_moves_spend_and_deletes_an_emptied_customer(inbox, custom
     assert inbox.rows(CUSTOMER_SPEND) == [("2", "Bo", 2, 0.3)]
 
 
+def test_the_schema_of_the_topic_is_reported(inbox):
+    await_all(start_person_decoding(replace(inbox.run(), archived=True)))
+    assert inbox.rows(SOURCE_SCHEMA)[:3] == [
+        (0, "msg_key", "binary"),
+        (1, "msg_value", "binary"),
+        (2, "topic", "string"),
+    ]
+
+
 def test_raw_files_become_an_archive_for_the_queries(spark, inbox, customer_list):
     inbox.drop("a.json", [add("1_CId", 0, "tea"), log_line("1_CId", 9), "broken"])
     inbox.drop("a.csv", [SALES_HEADER, "1,1,5,9", "", "1,1,5,2.5"])

@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from clickflow.functions.times import DAY, HOUR
+from clickflow.plans.carts.totals import start_cart_changelog
+from clickflow.plans.carts.viewed_adds import start_viewed_adds
 from clickflow.plans.customers.activity import rapid_fire_customers
 from clickflow.plans.logs.ingest import cart_adds
 from clickflow.plans.logs.sample import customer_log_sample
@@ -11,7 +14,9 @@ from clickflow.plans.products.audiences import product_conversion
 from clickflow.plans.products.recommendations import recommend
 from clickflow.plans.sales.enrichment import unmatched, with_customer_names
 from clickflow.plans.sessions.history import customer_sessions, session_event_numbers
+from clickflow.plans.sessions.merge import start_session_table
 from clickflow.sources.archive import LOG_LINES
+from tests.building import Inbox, log_line
 
 
 @pytest.fixture
@@ -42,7 +47,9 @@ def test_scans_read_only_what_is_needed(spark, small_archive, plan_of):
 
 
 def test_text_is_parsed_once_per_row(spark, small_archive, plan_of):
-    assert plan_of(cart_adds(LOG_LINES.read(spark, small_archive))).count("from_json") == 1
+    plan = plan_of(cart_adds(LOG_LINES.read(spark, small_archive)))
+    only_after_a_fault = plan.count("_unfit) OR isnotnull(from_json")
+    assert plan.count("from_json") - only_after_a_fault == 1
     assert plan_of(customer_sessions(spark, small_archive)).count("regexp_replace") == 1
 
 
@@ -52,13 +59,47 @@ def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
 
 
 @pytest.mark.parametrize("join, joins", [(with_customer_names, 1), (unmatched, 2)])
-def test_a_list_too_large_to_broadcast_splits_busy_customers(spark, plan_of, join, joins):
+def test_a_list_too_large_to_broadcast_splits_busy_customers(spark, inbox, plan_of, join, joins):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    sales = spark.range(0, 20_000, 1, 8).selectExpr("id", "string(IF(id % 9 = 0, id, -1))")
-    customers = spark.range(100).selectExpr("string(id) AS customer_id", "'' AS customer_name")
-    joined = join(sales.toDF("transaction_id", "customer_id"), customers)
-    joined.collect()
-    assert plan_of(joined).count("skew=true") == joins
+    for part in range(8):
+        sales = [f"{n},{n if n % 9 == 0 else -1}" for n in range(part, 20_000, 8)]
+        inbox.drop(f"{part}.csv", ["id,customer", *sales])
+    plans = []
+
+    def explain(batch):
+        listed = batch.output.spark.range(100).selectExpr("string(id) AS customer_id", "'' AS name")
+        joined = join(batch.rows, listed)
+        joined.collect()
+        plans.append(plan_of(joined))
+
+    inbox.drain(lambda run: [run.each_batch(run.feed.transactions(), "sales", explain)])
+    assert [plan.count("skew=true") for plan in plans] == [joins]
+
+
+def rows_read(spark):
+    """How many rows all tasks have read from files or caches so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    counters = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    return counters.counter("recordsRead").getCount()
+
+
+@pytest.mark.parametrize("job", [start_cart_changelog, start_viewed_adds, start_session_table])
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path_factory, job):
+    def visits(day):
+        event = {"AddToCart": {"ProductId": "tea"}, "ProductView": {"ProductId": "tea"}}
+        return [log_line(f"c{day}-{n}", day * DAY + HOUR + n, **event) for n in range(200)]
+
+    def cost(days):
+        inbox = Inbox(spark, tmp_path_factory.mktemp("job"))
+        inbox.drop("history.json", [line for day in range(-days, 1) for line in visits(day)])
+        inbox.drain(job)
+        inbox.drop("batch.json", visits(0)[:5], arrived=DAY)
+        before = rows_read(spark)
+        inbox.drain(job)
+        return rows_read(spark) - before
+
+    assert 0 < cost(days=20) <= cost(days=2)

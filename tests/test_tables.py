@@ -66,11 +66,9 @@ def test_upserts_and_deletes_survive_compaction(spark, output):
 def test_small_changes_do_not_rewrite_a_large_table(spark, output):
     spark.conf.set(COMPACT_EVERY_SETTING, "1")
     table = MergedTable("sums", SCHEMA, keys=["key"], merge={"value": F.sum})
-    for value in (1, 2):
-        start = spark.range(50_000).selectExpr("id AS key", f"{value} AS value")
-        table.fill_once(output, start)
-        table.write(output, rows(spark, "('7', 10)"), 0)
-    assert table.snapshots.batch_ids(output) == [-1]
+    table.write(output, spark.range(50_000).selectExpr("id AS key", "1 AS value"), 0)
+    table.write(output, rows(spark, "('7', 10)"), 1)
+    assert table.snapshots.batch_ids(output) == [0]
     assert sorted_rows(table.read(output).where("value > 1")) == [("7", 11)]
 
 
