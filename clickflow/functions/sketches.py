@@ -10,6 +10,6 @@ _LOG_REGISTERS = 14
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """A mergeable HyperLogLog sketch of a non-null column, as an aggregate."""
+    """A mergeable HyperLogLog sketch of the non-null values, as an aggregate."""
     # The sketch would skip empty text, which is a value like any other here; its hash is not.
-    return F.hll_sketch_agg(F.xxhash64(value), _LOG_REGISTERS)
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _LOG_REGISTERS)

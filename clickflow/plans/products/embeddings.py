@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.branches import viewed_product
 from clickflow.operators.graphs import both_ways, embed_nodes
 from clickflow.operators.joins import skew_join
+from clickflow.operators.neighbours import cosine, nearest_neighbours
 from clickflow.operators.ordered import Previous
-from clickflow.operators.ranking import top_per_group
 from clickflow.plans.sessions.history import session_events
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.storage import materialize
@@ -53,31 +53,18 @@ def nearest_products(vectors: DataFrame, product_id: str, places: int = 5) -> Da
     return (
         vectors.where(F.col("product_id") != product_id)
         .withColumn("own_vector", own_vector)
-        .select("product_id", _cosine("vector", "own_vector").alias("similarity"))
+        .select("product_id", cosine("vector", "own_vector", DIMENSIONS).alias("similarity"))
         .dropna()
         .orderBy(F.desc("similarity"), "product_id")
         .limit(places)
     )
 
 
-def substitutes(links: DataFrame, vectors: DataFrame, places: int = 5) -> DataFrame:
-    """For every product, the closest vectors among the products ever viewed next to it."""
-    pairs = links.where("node <> neighbour").drop("weight").toDF("product_id", "substitute_id")
-    with_own = skew_join(pairs, vectors, ["product_id"])
-    others = vectors.toDF("substitute_id", "other_vector")
-    scored = skew_join(with_own, others, ["substitute_id"], sized_by=pairs).select(
-        *pairs.columns, _cosine("vector", "other_vector").alias("similarity")
-    )
-    order = [F.desc("similarity"), F.col("substitute_id")]
-    return top_per_group(scored, ["product_id"], order, places, "substitute_rank").select(
-        "product_id", "substitute_rank", "substitute_id", "similarity"
-    )
-
-
-def _cosine(unit_vector: str, other_unit_vector: str) -> Column:
-    # Spark compiles the written-out sum, but would interpret a function over the arrays.
-    terms = (f"double({unit_vector}[{n}] * {other_unit_vector}[{n}])" for n in range(DIMENSIONS))
-    return F.expr(" + ".join(terms))
+def substitutes(vectors: DataFrame, places: int = 5) -> DataFrame:
+    """For every product, the closest vectors of the whole catalogue."""
+    nodes = vectors.withColumnRenamed("product_id", "node")
+    nearest = nearest_neighbours(nodes, DIMENSIONS, places)
+    return nearest.toDF("product_id", "substitute_rank", "substitute_id", "similarity")
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +74,4 @@ def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, five to offer in its place, by the closeness of their vectors."""
-    links = view_links(SERVER_LOGS.read(spark, data_dir))
-    return substitutes(links, materialize(product_vectors(links), "product-vectors"))
+    return substitutes(product_embeddings(spark, data_dir))

@@ -1,16 +1,13 @@
 """Products to show each customer, from what customers go on to after the products they know.
 
 A product's score for a customer is its closeness to each of their products, plus a little for its
-popularity. Closeness is zero for nearly all pairs, and among such products the popular ones win. So
-scoring the close and the popular products finds exactly the best of the whole catalogue, at a cost
-that follows the number of contacts.
+popularity. The best of the whole catalogue are found exactly without scoring it: each product's
+links are read closest first, and a customer is done once the unread rest cannot change their list.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.columns import stack
@@ -18,22 +15,28 @@ from clickflow.operators.graphs import both_ways
 from clickflow.operators.joins import salted_join, skew_join
 from clickflow.operators.ordered import OrderedGroups, Previous, running_count
 from clickflow.operators.ranking import top_per_group
-from clickflow.operators.skew import MAX_HOT_KEYS
+from clickflow.operators.skew import MAX_HOT_KEYS, hot_key_test
+from clickflow.plans.model_reports import report_quality
 from clickflow.sources.archive import ARRIVAL_ORDER, SERVER_LOGS, arrived_before, last_arrival_day
 from clickflow.sources.events import of_known_customers, product_mentions
-from clickflow.storage import materialize
+from clickflow.storage import Folder, materialize, materialize_measured, scratch_folder
+from clickflow.streaming.tables import SnapshotTable
 
-log = logging.getLogger(__name__)
+RECOMMENDATIONS = SnapshotTable(
+    "recommendations", "customer_id string, product_rank int, product_id string, score double"
+)
 
 PLACES = 10
 
 _CONTACT = ["customer_id", "product_id"]
-# Taken off every share of steps, like an L1 penalty, so that chance meetings count for nothing.
-_PENALTY = 0.03
 # Added to a product's steps, so that one with few of them speaks less firmly.
 _DOUBT = 5
 # Small enough for popularity only to order products that the neighbours do not tell apart.
-_POPULARITY_WEIGHT = 1e-3
+POPULARITY_WEIGHT = 1e-6
+# How many links of each product are read at first, and how many times more in each further pass.
+_FIRST_LINKS = 16
+_DEEPER = 8
+_ROUNDING = 1e-12
 _RANKS_PER_ROW = 1024
 
 
@@ -44,7 +47,10 @@ def contacts_in(logs: DataFrame) -> DataFrame:
 
 
 def learn_neighbours(contacts: DataFrame) -> DataFrame:
-    """The ``closeness`` of products, from the share of one's steps to or from the other."""
+    """The ``closeness`` of products, from the share of one's steps to or from the other.
+
+    The share is squared, so that chance meetings count for little.
+    """
     steps = (
         OrderedGroups.of(contacts, ["customer_id"], [*ARRIVAL_ORDER, "index"])
         .annotate(neighbour=Previous("product_id"))
@@ -55,67 +61,115 @@ def learn_neighbours(contacts: DataFrame) -> DataFrame:
     counted = both_ways(steps).groupBy("node", "neighbour").agg(F.count("*").alias("steps"))
     counted = materialize(counted, "steps")
     totals = counted.groupBy("node").agg(F.sum("steps").alias("all_steps"))
-    closeness = F.col("steps") / (F.col("all_steps") + _DOUBT) - _PENALTY
-    return (
-        skew_join(counted, totals, ["node"])
-        .select(F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness"))
-        .where(F.col("closeness") > 0)
+    closeness = (F.col("steps") / (F.col("all_steps") + _DOUBT)) ** 2
+    return skew_join(counted, totals, ["node"]).select(
+        F.col("node").alias("product_id"), "neighbour", closeness.alias("closeness")
     )
 
 
-def score_candidates(contacts: DataFrame, places: int = PLACES) -> DataFrame:
-    """Products new to each customer, with a ``score`` and, if popular, a ``popularity_rank``."""
-    tastes = materialize(contacts.groupBy(*_CONTACT).agg(F.count("*").alias("contacts")), "tastes")
-    near = skew_join(tastes, learn_neighbours(contacts), ["product_id"]).selectExpr(
-        "customer_id", "neighbour AS product_id", "closeness * sqrt(contacts) AS score"
-    )
-    popular = _popular_products(tastes, places).withColumn(
-        "score", _POPULARITY_WEIGHT / F.col("popularity_rank")
-    )
-    return (
-        stack(near, popular, tastes)
-        .groupBy(*_CONTACT)
-        .agg(
-            F.sum("score").alias("score"),
-            F.min("popularity_rank").alias("popularity_rank"),
-            F.count("contacts").alias("known"),
+class Recommender:
+    """Each customer's best new products, by the model or by popularity alone."""
+
+    def __init__(self, contacts: DataFrame, places: int = PLACES) -> None:
+        self.places = places
+        tastes = contacts.groupBy(*_CONTACT).agg(F.sqrt(F.count("*")).alias("liking"))
+        self.tastes = materialize(tastes, "tastes")
+        self.is_busy = hot_key_test(self.tastes, ["customer_id"])
+        self.is_best_seller = hot_key_test(self.tastes, ["product_id"])
+
+        links = learn_neighbours(contacts).withColumn("distance", -F.col("closeness"))
+        by_product = OrderedGroups.of(links, ["product_id"], ["distance", "neighbour"])
+        self.links = materialize(by_product.annotate(link_no=running_count()).rows(), "links")
+
+        products = self.tastes.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
+        by_rarity = OrderedGroups.of_few(products, [], ["rarity", "product_id"])
+        ranking = by_rarity.annotate(popularity_rank=running_count()).rows().drop("rarity")
+        score = POPULARITY_WEIGHT / F.col("popularity_rank")
+        self.ranking = materialize(ranking.withColumn("score", score), "popularity")
+
+    def by_model(self) -> DataFrame:
+        tastes, depth, finalists = self.tastes, _FIRST_LINKS, []
+        while True:
+            candidates = materialize(self._partial_scores(tastes, depth), "candidates")
+            bounds = self._bounds(tastes, candidates, depth)
+            bounds, found = materialize_measured(bounds, "bounds", done=F.bool_and("is_done"))
+            judged = self._per_customer(candidates, bounds.where("is_done"))
+            finalists.append(judged.where("score >= least_hope").select(*_CONTACT))
+            if found["done"] is not False:
+                scored = self._full_scores(materialize(stack(*finalists), "finalists"))
+                return recommend(scored, self.places)
+            tastes = self._per_customer(self.tastes, bounds.where("NOT is_done"), "left_semi")
+            tastes, depth = materialize(tastes, "open-tastes"), depth * _DEEPER
+
+    def by_popularity(self) -> DataFrame:
+        return recommend(self._partial_scores(self.tastes, depth=0), self.places)
+
+    def _partial_scores(self, tastes: DataFrame, depth: int) -> DataFrame:
+        """New products with what the first ``depth`` links and great popularity give them."""
+        near = self._through(tastes, F.col("link_no") <= depth)
+        near = near.select("customer_id", F.col("neighbour").alias("product_id"), "score")
+        return (
+            stack(near, self._popular_products(tastes), tastes)
+            .groupBy(*_CONTACT)
+            .agg(F.sum("score").alias("score"), F.count("liking").alias("known"))
+            .where(F.col("known") == 0)
+            .drop("known")
         )
-        .where(F.col("known") == 0)
-        .drop("known")
-    )
 
+    def _bounds(self, tastes: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
+        """Per customer, the least partial score that could still earn a place.
+
+        Once that is above zero, no product that is unseen so far can earn one.
+        """
+        last = recommend(candidates, self.places).where(F.col("product_rank") == self.places)
+        next_links = self._through(tastes, F.col("link_no") == depth + 1)
+        rows = stack(
+            last.selectExpr("customer_id", "score AS to_beat"),
+            next_links.selectExpr("customer_id", "score AS unread"),
+            tastes,
+        )
+        popularity = POPULARITY_WEIGHT / (F.count("liking") + self.places + 1)
+        hope = F.max("to_beat") * (1 - _ROUNDING) - F.zeroifnull(F.sum("unread")) - popularity
+        is_done = (F.count("unread") == 0) | hope.isNull() | (hope > 0)
+        return rows.groupBy("customer_id").agg(
+            F.zeroifnull(hope).alias("least_hope"), is_done.alias("is_done")
+        )
 
-def _popular_products(tastes: DataFrame, places: int) -> DataFrame:
-    """For a customer who knows n products, the n + ``places`` with the most customers."""
-    products = tastes.groupBy("product_id").agg((-F.count("*")).alias("rarity"))
-    ranking = (
-        OrderedGroups.of_few(products, [], ["rarity", "product_id"])
-        .annotate(popularity_rank=running_count())
-        .rows()
-        .drop("rarity")
-    )
-    last_rank = F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, "needed")
-    wanted = (
-        tastes.groupBy("customer_id")
-        .agg((F.count("*") + places).alias("needed"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW))))
-        .withColumn("popularity_rank", F.explode(F.sequence("first_rank", last_rank)))
-        .select("customer_id", "popularity_rank")
-    )
-    wanted_by_most = F.col("popularity_rank") <= MAX_HOT_KEYS
-    return salted_join(wanted, ranking, ["popularity_rank"], wanted_by_most)
+    def _full_scores(self, finalists: DataFrame) -> DataFrame:
+        asked = self._per_customer(self.tastes, finalists.toDF("customer_id", "neighbour"))
+        near = salted_join(asked, self.links, ["product_id", "neighbour"], self.is_best_seller)
+        near = near.selectExpr("customer_id", "neighbour", "closeness * liking")
+        popular = skew_join(finalists, self.ranking, ["product_id"])
+        parts = stack(near.toDF(*_CONTACT, "score"), popular)
+        return parts.groupBy(*_CONTACT).agg(F.sum("score").alias("score"))
+
+    def _popular_products(self, tastes: DataFrame) -> DataFrame:
+        """For a customer who knows n products, the n + ``places`` with the most customers."""
+        first_ranks = F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW))
+        last_rank = F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, "needed")
+        wanted = (
+            tastes.groupBy("customer_id")
+            .agg((F.count("*") + self.places).alias("needed"))
+            .withColumn("first_rank", F.explode(first_ranks))
+            .withColumn("popularity_rank", F.explode(F.sequence("first_rank", last_rank)))
+            .select("customer_id", "popularity_rank")
+        )
+        wanted_by_most = F.col("popularity_rank") <= MAX_HOT_KEYS
+        return salted_join(wanted, self.ranking, ["popularity_rank"], wanted_by_most)
 
+    def _through(self, tastes: DataFrame, is_read: Column) -> DataFrame:
+        linked = salted_join(tastes, self.links.where(is_read), ["product_id"], self.is_best_seller)
+        return linked.withColumn("score", F.col("closeness") * F.col("liking"))
 
-def recommend(candidates: DataFrame, places: int = PLACES) -> DataFrame:
-    """Each customer's best candidates, ranked from 1."""
-    order = [F.desc("score"), F.col("product_id")]
-    best = top_per_group(candidates, ["customer_id"], order, places, "product_rank")
-    return best.select("customer_id", "product_rank", "product_id", "score")
+    def _per_customer(self, rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+        return salted_join(rows, others, ["customer_id"], self.is_busy, how)
 
 
-def recommend_by_popularity(candidates: DataFrame, places: int = PLACES) -> DataFrame:
-    """The baseline: for each customer, the most popular products that are new to them."""
-    return recommend(candidates.withColumn("score", 1 / F.col("popularity_rank")).dropna(), places)
+def recommend(scored: DataFrame, places: int = PLACES) -> DataFrame:
+    """Each customer's best scored products, ranked from 1."""
+    order = [F.desc("score"), F.col("product_id")]
+    best = top_per_group(scored, ["customer_id"], order, places, "product_rank")
+    return best.select(*RECOMMENDATIONS.columns)
 
 
 def count_hits(recommendations: DataFrame, later_contacts: DataFrame) -> int:
@@ -124,19 +178,23 @@ def count_hits(recommendations: DataFrame, later_contacts: DataFrame) -> int:
     return met.select(F.count_distinct("customer_id")).first()[0]
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products per customer, learned from all but the last day of arrivals.
+def load_recommendations(spark: SparkSession, data_dir: str, output: str) -> dict:
+    """Replace ``recommendations``, learned from all but the last day of arrivals.
 
-    That day is held out, and the hits on it are logged beside those of the popularity baseline.
+    Gives the hits on that day and those by popularity alone, and adds them to ``model_reports``.
     """
-    logs = SERVER_LOGS.read(spark, data_dir)
+    logs, folder = SERVER_LOGS.read(spark, data_dir), Folder(spark, output)
     is_history = arrived_before(last_arrival_day(logs))
-    candidates = materialize(score_candidates(contacts_in(logs.where(is_history))), "candidates")
-    recommendations = materialize(recommend(candidates), "recommendations")
+    recommender = Recommender(contacts_in(logs.where(is_history)))
+    RECOMMENDATIONS.replace(folder, recommender.by_model())
     held_out = contacts_in(logs.where(~is_history))
-    log.info(
-        "customers with a held-out hit: %d, against %d by popularity",
-        count_hits(recommendations, held_out),
-        count_hits(recommend_by_popularity(candidates), held_out),
-    )
-    return recommendations
+    lists = RECOMMENDATIONS.read(folder), recommender.by_popularity()
+    hits = (count_hits(recommendations, held_out) for recommendations in lists)
+    return report_quality(folder, "customers with a recommended contact", *hits)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products per customer, learned from all but the last day of arrivals."""
+    output = scratch_folder(spark, "recommendations")
+    load_recommendations(spark, data_dir, output.path)
+    return RECOMMENDATIONS.read(output)

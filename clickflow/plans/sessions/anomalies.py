@@ -1,12 +1,13 @@
 """Scoring streamed sessions for scraping and account sharing, against what stored logs show.
 
-Sessions are also cut at every full hour here. An account that never pauses is the most suspect of
-all, and would otherwise never be scored.
+A session is scored whole when it ends. An account that never pauses is the most suspect of all, so
+a session also gets an interim score for each hour of the clock that it fills.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import has_site, is_add, is_purchase
+from clickflow.functions.sketches import distinct_sketch
 from clickflow.functions.times import HOUR, MINUTE, parse_event_time, period_number, seconds_between
-from clickflow.operators.columns import named
+from clickflow.operators.columns import named, stack
 from clickflow.plans.sessions.closed import activity_bursts
 from clickflow.plans.sessions.history import GAP_SECONDS
 from clickflow.sources.archive import SERVER_LOGS, arrived_before, last_arrival_day
@@ -31,7 +33,7 @@ SESSION_SCORES = AppendTable(
     "session_scores",
     "customer_id string, session_start timestamp, session_end timestamp, total_events bigint,"
     " events_per_minute double, sources int, anomaly_score double, main_signal string,"
-    " is_anomaly boolean",
+    " is_anomaly boolean, is_interim boolean",
 )
 SESSION_MODEL = SnapshotTable("session_model", "model string")
 
@@ -39,16 +41,16 @@ SESSION_MODEL = SnapshotTable("session_model", "model string")
 _LEAST_SPREAD = 0.25
 
 
-def describe_sessions(events: DataFrame) -> DataFrame:
+def describe_sessions(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Size, pace, shopping actions and number of sources of each session in a table or stream."""
-    # One bit per source: a stream cannot count distinct values, and a few are all that matter.
-    source_bit = F.when(has_site(), F.expr("shiftleft(1L, hash(event_source))"))
+    # A stream cannot count distinct values, but a sketch is exact for a few and close for many.
+    sites = distinct_sketch(F.when(has_site(), F.col("event_source")))
     sessions = activity_bursts(
-        events.withColumn("hour", period_number("event_time", HOUR)),
+        events,
         GAP_SECONDS,
-        within=["hour"],
+        within=within,
         actions=F.count_if(is_add() | is_purchase()),
-        sources=F.bit_count(F.coalesce(F.bit_or(source_bit), F.lit(0))),
+        sources=F.hll_sketch_estimate(sites),
         last_time=F.max("event_time"),
     )
     minutes = seconds_between("session_start", "last_time") / MINUTE + 1
@@ -57,6 +59,16 @@ def describe_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def _sessions_and_full_hours(events: DataFrame) -> DataFrame:
+    by_hour = events.withColumn("hour", period_number("event_time", HOUR))
+    hours = describe_sessions(by_hour, within=["hour"])
+    is_full = seconds_between("session_start", "session_end") >= HOUR - 2 * GAP_SECONDS
+    return stack(
+        describe_sessions(events).withColumn("is_interim", F.lit(False)),
+        hours.where(is_full).withColumn("is_interim", F.lit(True)),
+    )
+
+
 def _signals() -> dict[str, Column]:
     """Measures that abuse drives up, on a logarithmic scale."""
     return {
@@ -130,7 +142,7 @@ def start_session_scoring(
         normal = NormalSessions.learn(describe_sessions(customer_events(stored)))
         normal.write(run.output_folder)
     events = customer_events(run.feed.server_logs().where(~is_history))
-    sessions = under_watermark(events, describe_sessions, delay_seconds)
+    sessions = under_watermark(events, _sessions_and_full_hours, delay_seconds)
     return [run.append(normal.score(sessions), SESSION_SCORES)]
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -14,11 +12,16 @@ from clickflow.functions.branches import is_purchase
 from clickflow.functions.times import DAY, instant, plus_seconds
 from clickflow.operators.ordered import running_count
 from clickflow.operators.sessions import at_session_start
+from clickflow.plans.model_reports import report_quality
 from clickflow.plans.sessions.history import placed_events, summarize_sessions
 from clickflow.sources.archive import SERVER_LOGS, last_arrival
-from clickflow.storage import materialize
+from clickflow.storage import Folder, materialize, scratch_folder
+from clickflow.streaming.tables import SnapshotTable
 
-log = logging.getLogger(__name__)
+PROPENSITY_SCORES = SnapshotTable(
+    "propensity_scores",
+    "customer_id string, session_no bigint, bought boolean, held_out boolean, score double",
+)
 
 OPENING_EVENTS = 3
 HELD_OUT_SECONDS = 2 * DAY
@@ -97,20 +100,24 @@ def roc_auc(sessions: DataFrame, score: str) -> float:
     return BinaryClassificationEvaluator().evaluate(pairs)
 
 
-def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's chance of a purchase, from a model that has not seen the last two days.
+def load_propensity_scores(spark: SparkSession, data_dir: str, output: str) -> dict:
+    """Replace ``propensity_scores``, from a model that has not seen the last two days.
 
-    The model's quality on those days is logged beside that of simply counting cart adds.
+    Gives its ROC AUC on those days beside that of counting cart adds, also in ``model_reports``.
     """
     logs = SERVER_LOGS.read(spark, data_dir)
     training_ends = plus_seconds(instant(last_arrival(logs)), -HELD_OUT_SECONDS)
     openings = session_openings(logs).withColumn("held_out", F.col("session_start") > training_ends)
     openings = materialize(openings, "session-openings")
     scored = openings.withColumn("score", train_scorer(openings.where(~F.col("held_out"))))
-    held_out = scored.where("held_out")
-    log.info(
-        "held-out ROC AUC: %.3f, against %.3f for counting cart adds",
-        roc_auc(held_out, "score"),
-        roc_auc(held_out, "opening_adds"),
-    )
-    return scored.select("customer_id", "session_no", "bought", "held_out", "score")
+    folder, held_out = Folder(spark, output), scored.where("held_out")
+    PROPENSITY_SCORES.replace(folder, scored)
+    model, baseline = (roc_auc(held_out, score) for score in ("score", "opening_adds"))
+    return report_quality(folder, "purchase ROC AUC", model, baseline)
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's chance of a purchase, from a model that has not seen the last two days."""
+    output = scratch_folder(spark, "propensity")
+    load_propensity_scores(spark, data_dir, output.path)
+    return PROPENSITY_SCORES.read(output)

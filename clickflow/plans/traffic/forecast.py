@@ -3,43 +3,53 @@
 A count is modelled as the source's level, times the hour's share of a day, times how busy the day
 is. Trimmed means keep rushes and outages out of all three. A small source borrows the daily rhythm
 of the whole shop, and the day's factor comes from earlier days of its kind: weekdays or weekends.
+
+Every day of the history counts, but old ones and those with hardly any logs count for less.
 """
 
 from __future__ import annotations
 
-import logging
-from datetime import date, timedelta
+from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.times import DAY, HOUR, day_number, period_number
+from clickflow.operators.columns import stack
+from clickflow.plans.model_reports import report_quality
 from clickflow.sources.archive import SERVER_LOGS, arrived_before, last_arrival_day
 from clickflow.sources.events import timed_events
-from clickflow.storage import materialize
+from clickflow.storage import Folder, materialize, scratch_folder
+from clickflow.streaming.tables import SnapshotTable
 
-log = logging.getLogger(__name__)
+FORECASTS = SnapshotTable(
+    "forecasts",
+    "event_source string, hour_start timestamp, actual_count bigint, naive_count bigint,"
+    " forecast_count double",
+)
 
-LOOKBACK_DAYS = 28
 MIN_HISTORY_EVENTS = 100
 
 _HOURS = DAY // HOUR
 # At this many expected events in an hour, a source's own rhythm counts as much as the shop's.
 _OWN_RHYTHM_EVENTS = 500
-# A day with less than this share of the usual traffic is taken as one without logs.
-_LEAST_DAY_FACTOR = 0.1
+# This share of the days' weight at either extreme is played down, to so much of itself.
+_EXTREME_SHARE = 1 / 7
+_EXTREME_WEIGHT = 0.02
 
 
-def forecast_day(logs: DataFrame, day: date) -> DataFrame:
+def forecast_day(logs: DataFrame, day: date, half_weight_days: float = 14) -> DataFrame:
     """24 hourly forecasts per source, learned only from what arrived before that UTC day.
 
-    Beside each stand the actual count and the naive forecast, which repeats the day before.
+    Beside each stand the actual count and the naive forecast, which repeats the day before. A day
+    that is ``half_weight_days`` old counts half.
     """
     counts = materialize(_hourly_counts(logs, day), "hourly-counts")
-    factors = _day_factors(counts)
-    like_days = [ago for ago in factors if _is_weekend(day - timedelta(ago)) == _is_weekend(day)]
-    factor = float(np.median([factors[ago] for ago in like_days] or [1.0]))
+    history = counts.where("days_ago > 0 AND known > 0")
+    days = materialize(_weighted_days(history, half_weight_days), "days")
+    is_weekend = F.pmod(day.weekday() - F.col("days_ago"), 7) >= 5
+    like_days = days.where(is_weekend == (day.weekday() >= 5))
+    factor = like_days.select(_weighted_median("factor")).first()[0] or 1.0
 
     def on_day(days_ago: int, column: str) -> Column:
         return F.expr(f"sum(IF(days_ago = {days_ago}, {column}, 0))")
@@ -48,15 +58,16 @@ def forecast_day(logs: DataFrame, day: date) -> DataFrame:
         counts.groupBy("event_source")
         .agg(F.sum("known").alias("history_events"))
         .where(F.col("history_events") >= MIN_HISTORY_EVENTS)
-        .select("event_source", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))).alias("hour"))
+        .select("event_source", _each_hour())
     )
+    parts = stack(counts, _usual_counts(history, days))
     hours = (
-        all_hours.join(counts, ["event_source", "hour"], "left")
+        all_hours.join(parts, ["event_source", "hour"], "left")
         .groupBy("event_source", "hour")
         .agg(
             on_day(0, "events").alias("actual_count"),
             on_day(1, "known").alias("naive_count"),
-            _trimmed_mean([on_day(ago, "known") / f for ago, f in factors.items()]).alias("own"),
+            F.zeroifnull(F.sum("own")).alias("own"),
         )
     )
     shop = hours.groupBy("hour").agg(F.sum("own").alias("shop"))
@@ -98,42 +109,59 @@ def _hourly_counts(logs: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _day_factors(counts: DataFrame) -> dict[int, float]:
-    """How busy each recent day was against a usual one, by how many days ago it was."""
-    totals = np.zeros((LOOKBACK_DAYS + 1, _HOURS))
-    recent = counts.where(F.col("days_ago").between(1, LOOKBACK_DAYS))
-    for days_ago, hour, events in recent.groupBy("days_ago", "hour").sum("known").collect():
-        totals[days_ago, hour] = events
-    per_day = totals.sum(axis=1)
-    if not per_day.any():
-        return {}
-    days = np.flatnonzero(per_day >= _LEAST_DAY_FACTOR * np.median(per_day[per_day > 0]))
-    usual = np.median(totals[days], axis=0) + 1
-    calmed = np.clip(totals + 1, usual / 2, usual * 2)
-    return {int(day): float(calmed[day].sum() / usual.sum()) for day in days}
+def _weighted_days(history: DataFrame, half_weight_days: float) -> DataFrame:
+    """Each day's ``weight``, which sum to 1, and its ``factor``: how busy it was against most."""
+    shop = history.groupBy("days_ago", "hour").agg(F.sum("known").alias("events"))
+    days = materialize(shop.groupBy("days_ago").agg(F.sum("events").alias("total")), "day-totals")
+    typical = days.select(F.percentile("total", 0.5, F.col("total"))).first()[0] or 1.0
+    fullness = F.least(4 * F.col("total") / typical, F.lit(1.0))
+    weight = fullness**2 / (1 + (F.col("days_ago") / half_weight_days) ** 2)
+    weighted = days.withColumn("weight", weight / (days.select(F.sum(weight)).first()[0] or 1.0))
+    grid = weighted.select("*", _each_hour()).join(shop, ["days_ago", "hour"], "left").fillna(0)
+    usual = F.col("usual")
+    calmed = F.least(F.greatest(F.col("events") + 1, usual / 2), usual * 2)
+    per_hour = grid.groupBy("hour").agg((_weighted_median("events") + 1).alias("usual"))
+    return (
+        grid.join(F.broadcast(per_hour), "hour")
+        .groupBy("days_ago", "weight")
+        .agg((F.sum(calmed) / F.sum(usual)).alias("factor"))
+    )
 
 
-def _trimmed_mean(values: list[Column]) -> Column:
-    """The mean without the least and the greatest value, if there are enough to spare them."""
-    if not values:
-        return F.lit(0.0)
-    spared = 1 if len(values) >= 4 else 0
-    kept = len(values) - 2 * spared
-    middle = F.slice(F.sort_array(F.array(*values)), 1 + spared, kept)
-    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / kept
+def _usual_counts(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Parts of ``own``, the trimmed, weighted mean of a source's counts in an hour of the day."""
+    value, weight = F.col("known") / F.col("factor"), F.col("weight")
+    # From the top, because the days without a row are zeros, and so come last.
+    from_top = Window.partitionBy("event_source", "hour").orderBy(value.desc(), "days_ago")
+    through = F.sum(weight).over(from_top)
+    low, high = F.lit(_EXTREME_SHARE), F.lit(1 - _EXTREME_SHARE)
+    middle = F.greatest(F.least(through, high) - F.greatest(through - weight, low), F.lit(0.0))
+    share = (1 - _EXTREME_WEIGHT) * middle / (high - low) + _EXTREME_WEIGHT * weight
+    own = (value * share).alias("own")
+    return history.join(days, "days_ago").select("event_source", "hour", own)
 
 
-def _is_weekend(day: date) -> bool:
-    return day.isoweekday() >= 6
+def _weighted_median(column: str) -> Column:
+    return F.percentile(column, 0.5, F.round(F.col("weight") * 1e6).cast("long"))
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's hourly counts on the last day of arrivals, forecast from the days before.
+def _each_hour() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))).alias("hour")
+
 
-    The error is logged beside that of the naive forecast.
+def load_forecasts(spark: SparkSession, data_dir: str, output: str) -> dict:
+    """Replace ``forecasts`` with those for the last day of arrivals, from the days before.
+
+    Gives their error and that of the naive forecast, and adds it to ``model_reports``.
     """
-    logs = SERVER_LOGS.read(spark, data_dir)
-    forecasts = materialize(forecast_day(logs, last_arrival_day(logs)), "forecasts")
-    errors = forecast_errors(forecasts)
-    log.info("mean absolute error: %s, against %s for the naive forecast", *errors)
-    return forecasts
+    logs, folder = SERVER_LOGS.read(spark, data_dir), Folder(spark, output)
+    FORECASTS.replace(folder, forecast_day(logs, last_arrival_day(logs)))
+    errors = forecast_errors(FORECASTS.read(folder))
+    return report_quality(folder, "mean absolute error of hourly traffic", *errors)
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's hourly counts on the last day of arrivals, forecast from the days before."""
+    output = scratch_folder(spark, "forecast")
+    load_forecasts(spark, data_dir, output.path)
+    return FORECASTS.read(output)

@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 
 from clickflow.functions.times import DAY, HOUR
+from clickflow.operators.neighbours import nearest_neighbours
 from clickflow.plans.customers.segments import customer_segments
+from clickflow.plans.model_reports import MODEL_REPORTS
+from clickflow.plans.products import recommendations
 from clickflow.plans.products.embeddings import (
     nearest_products,
     product_embeddings,
@@ -17,9 +20,14 @@ from clickflow.plans.products.embeddings import (
 )
 from clickflow.plans.products.recommendations import product_recommendations
 from clickflow.plans.sessions.anomalies import session_anomaly_scores
-from clickflow.plans.sessions.propensity import purchase_propensity_model
+from clickflow.plans.sessions.propensity import (
+    PROPENSITY_SCORES,
+    load_propensity_scores,
+    purchase_propensity_model,
+)
 from clickflow.plans.traffic.forecast import traffic_forecast
-from clickflow.storage import materialize
+from clickflow.sources.archive import SERVER_LOGS
+from clickflow.storage import Folder, materialize
 from tests.building import log_row, write_archive
 from tests.comparing import sorted_rows, sql_rows
 
@@ -151,27 +159,27 @@ def check_embeddings(spark, data_dir, is_learnable):
         assert roc_auc(closeness, [True] * len(partners) + [False] * len(strangers)) > 0.8
 
 
+def share_of_nearest_found(vectors, offered):
+    """How many offered similarities reach the fifth best of their product, by brute force."""
+    matrix = np.array(list(vectors.values()))
+    similarities = matrix @ matrix.T - 9 * np.eye(len(matrix))
+    fifth_best = dict(zip(vectors, np.sort(similarities)[:, -min(len(matrix) - 1, 5)]))
+    return np.mean([similarity > fifth_best[name] - 1e-5 for name, _, _, similarity in offered])
+
+
 def check_substitutes(spark, data_dir, is_learnable):
-    neighbours = sql_rows(
-        """SELECT viewed, list(DISTINCT other)
-           FROM (SELECT viewed, unnest([lag(viewed) OVER visit, lead(viewed) OVER visit]) AS other
-                 FROM {{session_events}} WHERE viewed IS NOT NULL
-                 WINDOW visit AS (PARTITION BY customer_id, session_no ORDER BY place))
-           WHERE other <> viewed GROUP BY ALL""",
-        data_dir,
-    )
-    vectors, offered = dict(sorted_rows(product_embeddings(spark, data_dir))), defaultdict(list)
-    for product, _, _, similarity in sorted_rows(product_substitutes(spark, data_dir)):
-        offered[product].append(similarity)
-    for product, others in neighbours:
-        closest = sorted((np.dot(vectors[product], vectors[o]) for o in others), reverse=True)
-        assert offered.pop(product) == pytest.approx(closest[:5], abs=1e-5)
-    assert not offered
+    vectors = dict(sorted_rows(product_embeddings(spark, data_dir)))
+    offered = sorted_rows(product_substitutes(spark, data_dir))
+    ranks = range(1, min(len(vectors), 6))
+    assert [row[:2] for row in offered] == [(name, rank) for name in vectors for rank in ranks]
+    for product, _, substitute, similarity in offered:
+        assert similarity == pytest.approx(np.dot(vectors[product], vectors[substitute]), abs=1e-5)
+    assert not vectors or share_of_nearest_found(vectors, offered) >= 0.95
 
 
 def check_anomaly_scores(spark, data_dir, is_learnable):
     sessions = session_anomaly_scores(spark, data_dir).collect()
-    assert len({(s.customer_id, s.session_start) for s in sessions}) == len(sessions)
+    assert len({(s.customer_id, s.session_start, s.is_interim) for s in sessions}) == len(sessions)
     assert all(0 <= session.anomaly_score < math.inf for session in sessions)
     if is_learnable:
         assert 0 < np.mean([session.is_anomaly for session in sessions]) < 0.05
@@ -236,3 +244,83 @@ def test_the_forecast_does_not_see_the_day_that_it_predicts(spark, tmp_path_fact
         return [row[4] for row in sorted_rows(traffic_forecast(spark, data_dir))]
 
     assert forecasts(1) == forecasts(500) == pytest.approx([3.0] * 24)
+
+
+def test_history_of_any_age_counts_in_the_forecast(spark, tmp_path_factory):
+    old = [log_row("c", second, source="old") for second in range(0, 3 * DAY, 600)]
+    recent = [log_row("c", second) for second in range(33 * DAY, 40 * DAY, 600)]
+
+    def forecasts(rows):
+        logs = [*rows, log_row("c", 40 * DAY)]
+        data_dir = write_archive(tmp_path_factory.mktemp("logs"), server_logs=logs)
+        return [row[4] for row in sorted_rows(traffic_forecast(spark, data_dir)) if row[0] == "old"]
+
+    assert forecasts(old) == pytest.approx([6.0] * 24)
+    assert [0 < forecast < 1 for forecast in forecasts(old + recent)] == [True] * 24
+
+
+def test_nearest_vectors_are_found_when_buckets_are_small(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(3000, 6)) @ random.normal(size=(6, 32))
+    points[:1000] = points[0]
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    nodes = spark.createDataFrame(list(vectors.items()), "node long, vector array<float>")
+    offered = sorted_rows(nearest_neighbours(nodes, 32, places=5, bucket_rows=24))
+    assert len(offered) == 5 * len(vectors) and share_of_nearest_found(vectors, offered) >= 0.95
+
+
+def test_recommendations_are_the_best_over_all_links(spark, small_archive, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FIRST_LINKS", 2)
+    contacts = recommendations.contacts_in(SERVER_LOGS.read(spark, small_archive))
+    likings, links, offered = defaultdict(Counter), defaultdict(dict), defaultdict(list)
+    for customer, product in sorted_rows(contacts.select("customer_id", "product_id")):
+        likings[customer][product] += 1
+    for product, neighbour, closeness in sorted_rows(recommendations.learn_neighbours(contacts)):
+        links[product][neighbour] = closeness
+    for customer, _, _, score in sorted_rows(recommendations.Recommender(contacts).by_model()):
+        offered[customer].append(score)
+    audiences = Counter(product for own in likings.values() for product in own)
+    popular = sorted(audiences, key=lambda product: (-audiences[product], product))
+    assert max(map(len, links.values())) > 33
+    for customer, own in likings.items():
+        scores = [
+            sum(links[known].get(product, 0) * math.sqrt(count) for known, count in own.items())
+            + recommendations.POPULARITY_WEIGHT / rank
+            for rank, product in enumerate(popular, start=1)
+            if product not in own
+        ]
+        assert offered[customer] == pytest.approx(sorted(scores, reverse=True)[:10], rel=1e-9)
+
+
+def test_sessions_are_scored_whole_and_endless_ones_by_the_hour(spark, tmp_path):
+    rows = [log_row("before", 0), *(log_row("endless", DAY + n) for n in range(0, 4 * HOUR, 200))]
+    rows += [log_row("burst", DAY + HOUR + n - 50, source=f"site{n}") for n in range(100)]
+    scores = session_anomaly_scores(spark, write_archive(tmp_path, server_logs=rows))
+    assert sorted_rows(scores.select("customer_id", "is_interim", "total_events", "sources")) == [
+        ("burst", False, 100, 100),
+        *[("endless", True, 18, 1)] * 3,
+    ]
+
+
+def test_held_out_rows_change_the_report_but_not_the_model(spark, tmp_path_factory):
+    def outcome(held_out_purchases_follow_adds):
+        rows = []
+        for visit in range(120):
+            customer, start, adds = f"c{visit}", visit * HOUR, visit % 3 == 0
+            rows += [log_row(customer, start + n, view=f"p{(visit + n) % 9}") for n in range(2)]
+            rows.append(log_row(customer, start + 2, view="p0", add="p0" if adds else None))
+            if adds == (visit < 96 or held_out_purchases_follow_adds):
+                rows.append(log_row(customer, start + 3, buy=[f"p{visit % 9}"]))
+        data_dir = write_archive(tmp_path_factory.mktemp("logs"), server_logs=rows)
+        output = Folder(spark, f"{data_dir}/output")
+        report = load_propensity_scores(spark, data_dir, output.path)
+        recommendations.load_recommendations(spark, data_dir, output.path)
+        stored = sorted_rows(MODEL_REPORTS.read(output))
+        assert len(stored) == 2 and tuple(report.values()) in stored
+        scores = [row[4] for row in sorted_rows(PROPENSITY_SCORES.read(output))]
+        lists = [row[:3] for row in sorted_rows(recommendations.RECOMMENDATIONS.read(output))]
+        return report["model"], scores, lists
+
+    (usual_auc, *usual), (reversed_auc, scores, lists) = outcome(True), outcome(False)
+    assert usual_auc == 1 and reversed_auc < 0.6
+    assert usual == [pytest.approx(scores), lists]
