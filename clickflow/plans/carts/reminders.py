@@ -13,6 +13,7 @@ from clickflow.operators.ordered import OrderedGroups, RunningMax
 from clickflow.plans.carts.movements import CART_LINE, cart_movements, last_purchases, mark_bought
 from clickflow.plans.products.prices import current_prices
 from clickflow.sources.archive import SERVER_LOGS
+from clickflow.sources.events import customer_events
 from clickflow.storage import materialize
 
 CANDIDATE_WAITS = (60, 300, 1800, 3600, 86400)
@@ -37,7 +38,11 @@ def cheaper_now(logs: DataFrame) -> DataFrame:
 
 
 def alerts_by_wait(logs: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS) -> DataFrame:
-    """For each wait, the adds not bought within it, and those of them bought later after all."""
+    """For each wait, the adds not bought within it, and those of them bought later after all.
+
+    As in the live job, an add whose wait has not run out when the log ends raises no alert.
+    """
+    end_of_log = customer_events(logs).select(F.unix_seconds(F.max("event_time"))).first()[0]
     # Time runs backwards here, so that an add takes over the nearest purchase at or after it.
     backwards = {"age": -F.unix_seconds("event_time"), "is_add": ~F.col("is_purchase")}
     movements = materialize(cart_movements(logs).withColumns(backwards), "movements")
@@ -50,7 +55,9 @@ def alerts_by_wait(logs: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS) -> D
     delay = F.col("age") - F.col("purchase_age")
 
     def outcome(wait: int) -> Column:
-        alerts, needless = F.count_if(delay.isNull() | (delay > wait)), F.count_if(delay > wait)
+        is_due = wait - F.col("age") < F.lit(end_of_log)
+        alerts = F.count_if(is_due & (delay.isNull() | (delay > wait)))
+        needless = F.count_if(is_due & (delay > wait))
         return F.struct(
             F.lit(wait).alias("wait_seconds"),
             alerts.alias("alerts"),
