@@ -53,7 +53,7 @@ class Baskets:
         """Items ``first`` < ``second`` that share at least ``min_baskets`` ``baskets``.
 
         With ``best``, pairs may be missing that are not among that many best of either item, by
-        most baskets and then least partner. A much repeated basket then need not be paired out.
+        most baskets and then least partner. Wide baskets then need not be paired out.
         """
         return _frequent(self._pair_occurrences(min_baskets, best), _PAIR, min_baskets)
 
@@ -61,9 +61,10 @@ class Baskets:
         """Enough of the frequent pairs to connect all items that they connect.
 
         A basket with ``min_baskets`` copies links all its items, so one pair for each will do.
+        Of the others, the pairs that are left out all go by way of the leader of a class.
         """
         is_repeated = F.col("weight") >= min_baskets
-        others = replace(self, rows=self.rows.where(~is_repeated)).frequent_pairs(min_baskets)
+        others = replace(self, rows=self.rows.where(~is_repeated)).frequent_pairs(min_baskets, 1)
         return stack(_with_least_items(self.rows.where(is_repeated), 1), others.select(*_PAIR))
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
@@ -86,6 +87,9 @@ class Baskets:
         Wide baskets are not simply paired out. Each item holds back its widest baskets, as many as
         fall short of ``min_baskets``. A frequent pair must then meet in some basket that neither
         item holds back, so the held ones only need looking up for pairs that met elsewhere.
+
+        With ``best``, items that lie in the same wide baskets form a class. As partners they tie,
+        so only the least few of each class, its leaders, are paired with all others.
         """
         is_narrow = F.size("items") <= NARROW_BASKET
         later_items = F.slice("items", F.col("index") + 2, NARROW_BASKET)
@@ -100,14 +104,33 @@ class Baskets:
         members = wide.select(
             "basket", "weight", F.size("items").alias("width"), F.explode("items").alias("item")
         )
-        holdable, wanted = members, []
+        members = materialize(_with_leaders(members, best), "wide-members")
+        holdable, wanted = members, met.select(*_PAIR)
         if best:
             # Pairs that meet in one repeated basket alone tie, so only its least items can lead.
             holdable = members.withColumn("weight", F.least("weight", F.lit(min_baskets - 1)))
-            wanted = [_with_least_items(wide.where(F.col("weight") >= min_baskets), best)]
+            repeated = wide.where(F.col("weight") >= min_baskets)
+            wanted = stack(wanted, _with_least_items(repeated, best))
         held = materialize(_held_back(holdable, min_baskets), "held-baskets")
-        met = stack(met, _paired_in_blocks(members.join(held, ["basket", "item"], "left_anti")))
-        return stack(met, _looked_up(stack(met.select(*_PAIR), *wanted).distinct(), held, members))
+        paired = _paired_in_blocks(members.join(held, ["basket", "item"], "left_anti"))
+        followers = members.where(~F.col("is_leader")).select("basket", "item")
+        in_wide = stack(
+            paired,
+            _looked_up(stack(wanted, paired.select(*_PAIR)).distinct(), held, members),
+            _looked_up(wanted.distinct(), followers, members),
+        )
+        return stack(met, in_wide.distinct())
+
+
+def _with_leaders(members: DataFrame, best: int | None) -> DataFrame:
+    """Add ``is_leader``: whether the item can be among the ``best`` partners from its class."""
+    if best is None:
+        return members.withColumn("is_leader", F.lit(True))
+    digest = F.struct(*(F.bit_xor(F.xxhash64("basket", F.lit(half))) for half in range(2)))
+    items = members.groupBy("item").agg(digest.alias("class"))
+    leaders = top_per_group(items, ["class"], ["item"], best + 1, "place").select("item", "place")
+    marked = skew_join(members, leaders, ["item"], "left")
+    return marked.select(*members.columns, F.isnotnull("place").alias("is_leader"))
 
 
 def _with_least_items(baskets: DataFrame, count: int) -> DataFrame:
@@ -136,16 +159,16 @@ def _held_back(members: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _paired_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs among the members of each basket, with a wide basket spread over several tasks."""
+    """Pairs of a member and a leader in each basket, with a wide one spread over several tasks."""
     blocks = F.ceil(F.col("width") / _ITEMS_PER_BLOCK)
-    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    partners = members.select("basket", F.col("item").alias("second"), every_block)
+    leaders = members.where("is_leader").selectExpr("basket", "item AS leader", "width")
+    pair = F.least("item", "leader").alias("first"), F.greatest("item", "leader").alias("second")
     return (
-        members.select("basket", "weight", F.col("item").alias("first"), own_block)
-        .join(partners, ["basket", "block"])
-        .where(F.col("first") < F.col("second"))
-        .drop("block")
+        members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .join(leaders.select("basket", "leader", every_block), ["basket", "block"])
+        .where("item < leader OR NOT is_leader")
+        .select("basket", "weight", *pair)
     )
 
 
@@ -158,7 +181,6 @@ def _looked_up(pairs: DataFrame, held: DataFrame, members: DataFrame) -> DataFra
         .withColumn("item", other_item)
         .join(members, ["basket", "item"])
         .select("basket", "weight", *_PAIR)
-        .distinct()
     )
 
 

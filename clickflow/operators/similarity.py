@@ -1,24 +1,35 @@
-"""An exact Jaccard self-join that does not compare all pairs.
+"""A Jaccard self-join that does not compare all pairs.
 
 It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008). With members sorted rarest first, two similar sets must share one of
 their first few members. A member that is in nearly every set comes last, so it counts towards the
 similarity without ever bringing two sets together as candidates.
+
+That fails for sets made only of common members, such as products seen by busy accounts alone. Two
+of those become candidates by MinHash bands instead. Every candidate is then checked exactly.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.columns import stack
 from clickflow.operators.joins import skew_join
 from clickflow.operators.ordered import GroupSum, OrderedGroups, running_count
 from clickflow.storage import materialize
 
 _PAIR = ["small", "small_size", "large", "large_size"]
 
+# A member that opens more sets than this brings none of them together.
+_CROWDED_MEMBER = 64
+_HASHES_PER_BAND = 5
+# The chance that the bands miss a pair right at the threshold. It falls quickly above it.
+_MISS_CHANCE = 0.01
+
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of ``threshold`` or more.
@@ -27,7 +38,15 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     result has ``first`` < ``second``, the number of ``shared`` members and the ``similarity``.
     """
     ranked = _rarest_first(materialize(memberships.distinct(), "memberships"), min_size)
-    candidates = _candidates(ranked, threshold)
+    prefixes = ranked.where(F.col("after") + 1 >= _times_rounded_up(F.col("size"), threshold))
+    crowded = prefixes.groupBy("member").count().where(F.col("count") > _CROWDED_MEMBER)
+    prefixes = materialize(skew_join(prefixes, crowded, ["member"], "left"), "prefixes")
+    is_rare = F.col("count").isNull()
+    ordinary = prefixes.where(~is_rare).select("set_id").distinct()
+    candidates = stack(
+        _candidates(prefixes.where(is_rare).drop("count"), threshold),
+        _banded_candidates(skew_join(ranked, ordinary, ["set_id"], "left_semi"), threshold),
+    ).distinct()
     small_members = ranked.select(F.col("set_id").alias("small"), "member")
     large_members = ranked.select(F.col("set_id").alias("large"), "member")
     shared = F.col("shared")
@@ -87,6 +106,22 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _banded_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
+    agreement = min(float(threshold) ** _HASHES_PER_BAND, 0.5)
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-agreement))
+    least = [F.min(F.xxhash64("member", "band", F.lit(n))) for n in range(_HASHES_PER_BAND)]
+    keys = materialize(
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*least).alias("key"))
+        .drop("band"),
+        "band-keys",
+    )
+    small, large = (keys.toDF(side, f"{side}_size", "key") for side in ("small", "large"))
+    pairs = skew_join(large, small, ["key"]).where("(small_size, small) < (large_size, large)")
+    return pairs.select(*_PAIR)
+
+
 def _needed_overlap(threshold: Fraction) -> Column:
     return _times_rounded_up(F.col("small_size") + F.col("large_size"), threshold / (1 + threshold))
 

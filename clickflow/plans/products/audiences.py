@@ -91,5 +91,5 @@ def product_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products viewed by largely the same customers. None is missed."""
+    """The pairs of products viewed by largely the same customers, with exact similarities."""
     return similar_products(SERVER_LOGS.read(spark, data_dir))

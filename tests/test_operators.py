@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickflow.operators import similarity
+from clickflow.operators.columns import stack
 from clickflow.operators.graphs import connected_components, pagerank
 from clickflow.operators.itemsets import Baskets
 from clickflow.operators.joins import skew_join
@@ -202,6 +204,38 @@ def test_a_huge_repeated_basket_is_not_paired_out(spark):
     assert sorted_rows(groups) == [(0, 30_001), (30_001, 1)]
 
 
+def test_overlapping_wide_baskets_cost_only_their_width(spark):
+    width = 20_000
+    rows = [list(range(shift, shift + width)) for shift in range(3)] + [[500, 900]]
+    baskets = Baskets.of(table(spark, zip(rows), "items array<int>"))
+    assert baskets.spanning_pairs(3).count() < 3 * width
+    partners = sorted_rows(best_partners(baskets, places=2).drop("confidence", "lift"))
+    assert len(partners) == 2 * (width - 2)
+    assert [row for row in partners if row[0] == 900] == [(900, 1, 500, 4), (900, 2, 2, 3)]
+    groups = linked_groups(baskets).where("group_size > 1").select("group_id", "group_size")
+    assert sorted_rows(groups.distinct()) == [(2, width - 2)]
+
+
+def test_sets_of_common_members_are_not_paired_out(spark, monkeypatch):
+    random, counts = Random(1), []
+    sets = [set(random.sample(range(200), 6)) for _ in range(4000)]
+    sets += [{*sorted(members)[:4], *random.sample(range(200), 2)} for members in sets[:200]]
+    matrix = np.array([[member in members for member in range(200)] for members in sets], "f4")
+    sizes = matrix.sum(axis=1)
+    expected = set(zip(*np.triu(3 * matrix @ matrix.T >= sizes + sizes[:, None], 1).nonzero()))
+
+    def counted(*candidates):
+        counts.extend(frame.count() for frame in candidates)
+        return stack(*candidates)
+
+    monkeypatch.setattr(similarity, "stack", counted)
+    memberships = [(number, member) for number, members in enumerate(sets) for member in members]
+    pairs = similar_sets(table(spark, memberships, "set_id int, member int"), Fraction(1, 2))
+    found = {row[:2] for row in sorted_rows(pairs)}
+    assert found <= expected and len(found) > 0.95 * len(expected)
+    assert counts[1] > len(found) / 2 and sum(counts) < 10 * len(sets)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10)])
 def test_similar_sets_misses_no_pair(spark, threshold):
     random = Random(1)
