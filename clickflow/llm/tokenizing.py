@@ -76,12 +76,14 @@ class Encoder:
 
     def _by_library(self, texts: pa.Array) -> Encoded:
         strings = texts.fill_null("").to_pylist()
-        ids = [one.ids for one in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        counts = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
 
 
 class _WordCache:
-    """The ids of recent words, in bounded memory. One hash picks a word's slot, another names it."""
+    """Recent words' ids, in bounded memory. One hash picks a word's slot, another names it."""
 
     def __init__(self) -> None:
         self.entries = np.zeros(_CACHE_SLOTS, _CACHE_ENTRY)
