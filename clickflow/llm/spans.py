@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import as_records, mix, run_heads, slots
 from clickflow.llm.parcels import PARCELS, Buckets, Shuffle
@@ -58,6 +59,16 @@ def spans_by_document(
     return homeward.receive(found, _as_rows, f"doc_id long, version long, spans {SPANS_TYPE}")
 
 
+def with_spans(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join keyed rows to their ``spans``, which are empty for a row that has none.
+
+    The join is a merge at every size. Stored spans are a tenth of their size in memory, so the
+    planner's estimate is no ground for broadcasting them.
+    """
+    joined = rows.join(found.hint("merge"), ["doc_id", "version"], how)
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+
+
 def outside_spans(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each word or byte of a batch lies outside the ``spans``, and how many do per text."""
     owners, flat = np.asarray(spans.value_parent_indices()), spans.flatten()

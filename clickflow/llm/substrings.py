@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import (
     as_records,
@@ -41,6 +40,7 @@ from clickflow.llm.spans import (
     outside_spans,
     spans_by_document,
     spans_in,
+    with_spans,
 )
 from clickflow.llm.tasks import Batches, map_batches, staged
 from clickflow.llm.texts import Texts, Words, chunks
@@ -72,9 +72,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         anchored = staged(corpus.spark, "anchors", lambda: _probe_blocks(corpus, min_words))
         return _extend_hits(corpus, anchored, min_words)
 
-    marked = corpus.rows.join(staged(corpus.spark, "repeats", repeats), list(KEY), "left")
     return map_batches(
-        marked.withColumn("spans", F.coalesce("spans", F.array())),
+        with_spans(corpus.rows, staged(corpus.spark, "repeats", repeats), "left"),
         _cut,
         f"doc_id long, n_words long, n_removed long, spans {SPANS_TYPE}, kept_text string",
     )
@@ -159,7 +158,7 @@ def _extend_hits(corpus: Corpus, anchored: DataFrame, min_words: int) -> DataFra
         yield spans_in(later, later["start"], later["end"])
 
     parcels = map_batches(
-        corpus.documents.join(anchored, list(KEY)).sortWithinPartitions(*KEY),
+        with_spans(corpus.documents, anchored, "inner").sortWithinPartitions(*KEY),
         lambda batches: shuffle.send(map(extensions, chunks(batches))),
         PARCELS,
     )
