@@ -161,7 +161,9 @@ def _shingles(corpus: Corpus, candidates: DataFrame, similarity: Similarity) ->
             sets = pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
             yield chunk.drop_columns("text").append_column("shingles", sets)
 
-    texts = corpus.documents.join(candidates.select("node.*", "in_crowd"), list(KEY))
+    # Candidates grow with the corpus, so they are merged with it at every size, never broadcast.
+    wanted = candidates.select("node.*", "in_crowd").hint("merge")
+    texts = corpus.documents.join(wanted, list(KEY))
     rows = texts.select(F.struct(*KEY).alias("node"), "in_crowd", "text")
     return map_batches(rows, full_sets, f"{_NODE}, in_crowd boolean, shingles array<long>")
 
