@@ -6,7 +6,7 @@
    others. That settles buckets of two, and gathers the bulk of a large one into a class.
 4. The members of larger buckets may still be linked across classes. Such pairs are not listed but
    found by a filter on their rarest shingles, which loses none, and then compared in full too.
-5. The confirmed links are closed into connected components.
+5. The confirmed links between classes are closed into connected components.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         linkable = sketches.where(F.col("digest").isNotNull()).groupBy("digest")
         sets = linkable.agg(F.min("node").alias("node"), F.first("bands").alias("bands"))
         sets = materialize(sets, "sets")
-        roots = connected_components(_links(corpus, sets, similarity))
+        roots = _least_members(*_linked_classes(corpus, sets, similarity))
         rooted = sets.join(roots, "node", "left").select("digest", _root_or_node())
         groups = join_summary(sketches, rooted, ["digest"], "left")
         return groups.select("node", "n_shingles", _root_or_node())
@@ -123,8 +123,20 @@ def _sketches(corpus: Corpus, similarity: Similarity) -> DataFrame:
     return sketches.withColumn("digest", F.when(can_be_linked, F.col("digest")))
 
 
-def _links(corpus: Corpus, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links from ``node`` to ``neighbour`` that connect all similar candidates."""
+def _least_members(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``node``, the least one in its class or in any that is linked to it, as ``root``."""
+    components = connected_components(links).toDF("class", "component")
+    members = classes.join(components, "class", "left")
+    members = members.select("node", F.coalesce("component", "class").alias("component"))
+    members = materialize(members, "members")
+    least = members.groupBy("component").agg(F.min("node").alias("root"))
+    return join_summary(members, least, ["component"]).select("node", "root")
+
+
+def _linked_classes(
+    corpus: Corpus, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Each candidate's ``class``, and the pairs of classes that a confirmed link connects."""
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where(F.col("count") > 1)
     candidates = materialize(
@@ -145,11 +157,15 @@ def _links(corpus: Corpus, sets: DataFrame, similarity: Similarity) -> DataFrame
     spokes = spokes.withColumn("neighbour", F.col("hub.node")).where("node != neighbour")
     to_hubs = materialize(_confirmed(spokes, shingles, similarity), "hub-links")
 
-    classes = to_hubs.groupBy("node").agg(F.max("hub")["node"].alias("class"))
-    crowd = shingles.where("in_crowd").join(classes, "node", "left")
-    crowd = crowd.withColumn("class", F.coalesce("class", "node"))
+    own = candidates.select("node", F.col("standing").alias("hub"))
+    reached = to_hubs.select("node", "hub").union(own).groupBy("node")
+    classes = materialize(reached.agg(F.max("hub")["node"].alias("class")), "classes")
+    crowd = shingles.where("in_crowd").join(classes, "node")
     across = _confirmed(_pairs_across_classes(crowd, similarity), shingles, similarity)
-    return materialize(to_hubs.select("node", "neighbour").unionByName(across), "links")
+    links = to_hubs.select("node", "neighbour").unionByName(across)
+    links = links.join(classes, "node").join(classes.toDF("neighbour", "its_class"), "neighbour")
+    between = links.where("class != its_class").select("class", "its_class")
+    return classes, between.toDF("node", "neighbour")
 
 
 def _shingles(corpus: Corpus, candidates: DataFrame, similarity: Similarity) -> DataFrame:
