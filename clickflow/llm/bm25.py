@@ -7,6 +7,7 @@ step (Dimopoulos et al., "Optimizing Top-k Document Retrieval Strategies for Blo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +81,7 @@ class BlockMaxIndex:
                 found.append((queries.start + query, block * _BLOCK + member, score))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _wand(self, lanes: np.ndarray, blocks: np.ndarray, threshold: float):
+    def _wand(self, lanes: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple]:
         """Yield the lanes, members and scores that reach ``threshold``, one pivot at a time.
 
         A lane is one query in one range of entries; it has a cursor in each of its terms' blocks.

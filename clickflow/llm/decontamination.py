@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,11 @@ from clickflow.llm.arrays import bounds_of, find, mix, owners_of, ranges, rollin
 from clickflow.llm.bm25 import BlockMaxIndex
 from clickflow.llm.tasks import valid_text, with_text_columns
 from clickflow.llm.texts import Words
-from clickflow.operators.columns import spread
+from clickflow.operators.columns import spread, stack
+from clickflow.storage import materialize
 
-# Bounds each broadcast index, which is some twenty times its text. Larger benchmarks get several.
+# Bounds each broadcast index, which is some twenty times its text. A larger benchmark is indexed
+# in shards, each with a pass over the documents.
 SHARD_BYTES = 4 << 20
 
 # Longer items are indexed in pieces. Passages are twice as long and overlap by half, so every
@@ -60,7 +61,7 @@ class LeakRule:
 
 
 def completion_items(benchmark: DataFrame) -> DataFrame:
-    """Read items that are one ``text`` as completions: half is the question, the rest the answer."""
+    """Read items that are one ``text`` as completions: half is the question, half the answer."""
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     half = F.ceil(F.size(words) / 2).cast("int")
     return benchmark.select(
@@ -82,44 +83,40 @@ def find_leaks(
     and an item that is listed twice counts once. Other columns are ignored. Nothing is shuffled.
     """
     rows = spread(docs.select("doc_id", "text"), F.col("doc_id"))
-    return _with_leaks(rows, items, rule, shard_bytes).select("doc_id", F.inline("leaks"))
+    searches = [_with_leaks(rows, shard) for shard in _shards(items, rule, shard_bytes)]
+    none = docs.sparkSession.createDataFrame([], _LEAKS).limit(0)
+    return stack(rows.limit(0), none, *searches).select("doc_id", F.inline("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, for which ``find_leaks`` finds nothing."""
-    judged = _with_leaks(docs.select("text", F.struct("*").alias("row")), items, rule, shard_bytes)
-    return judged.where(F.size("leaks") == 0).select("row.*")
+    rows = docs.select("text", F.struct("*").alias("row"))
+    for number, shard in enumerate(_shards(items, rule, shard_bytes)):
+        # Storing what is left keeps a task from needing the indexes of two shards at once.
+        rows = _with_leaks(materialize(rows, "clean") if number else rows, shard)
+        rows = rows.where(F.size("leaks") == 0).drop("leaks")
+    return rows.select("row.*")
 
 
-def _with_leaks(rows: DataFrame, items: DataFrame, rule: LeakRule, shard_bytes: int) -> DataFrame:
-    def add_shard(so_far: DataFrame, shard: pa.Table) -> DataFrame:
-        words = Words.normalized(shard["parts"].combine_chunks().flatten())
-        if not len(words.starts):
-            return so_far
-        benchmark = _Benchmark(shard["item_id"].combine_chunks(), words, rule)
-        shared = rows.sparkSession.sparkContext.broadcast(benchmark)
-        searched = with_text_columns(
-            so_far.withColumnRenamed("leaks", "earlier"),
-            lambda chunk: {"leaks": shared.value.leaks(chunk["text"])},
-            _LEAKS,
-        )
-        return searched.withColumn("leaks", F.concat("earlier", "leaks")).drop("earlier")
+def _with_leaks(rows: DataFrame, shard: _Benchmark) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(shard)
+    return with_text_columns(rows, lambda c: {"leaks": shared.value.leaks(c["text"])}, _LEAKS)
 
-    none = F.array().cast(_LEAKS.removeprefix("leaks "))
-    return reduce(add_shard, _shards(items, shard_bytes), rows.withColumn("leaks", none))
 
-
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items in tables of about ``shard_bytes``, by length, which keeps block maxima tight."""
+def _shards(items: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[_Benchmark]:
+    """Indexes of about ``shard_bytes`` of items each, by length to keep block maxima tight."""
     parts = F.array(valid_text("question"), valid_text("answer")).alias("parts")
     distinct = items.select(F.col("item_id").cast("long"), parts).distinct()
     size = F.octet_length(F.array_join("parts", " "))
     count = -(-(distinct.select(F.sum(size)).first()[0] or 0) // shard_bytes)
-    for shard in range(count):
-        own = distinct.where((F.pmod(F.xxhash64("item_id", "parts"), count) == shard) & (size > 0))
-        yield own.coalesce(1).sortWithinPartitions(size, "item_id", "parts").toArrow()
+    for number in range(count):
+        own = distinct.where((F.pmod(F.xxhash64("item_id", "parts"), count) == number) & (size > 0))
+        shard = own.coalesce(1).sortWithinPartitions(size, "item_id", "parts").toArrow()
+        words = Words.normalized(shard["parts"].combine_chunks().flatten())
+        if len(words.starts):
+            yield _Benchmark(shard["item_id"].combine_chunks(), words, rule)
 
 
 class _Benchmark:

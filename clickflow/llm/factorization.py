@@ -67,12 +67,14 @@ class FactorizationMachine:
                 model.bias -= 0.5 * error / np.sqrt(bias_square + 1e-3)
         return model
 
-    def _gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def _gradient(
+        self, rows: SparseRows, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """The features in use, the gradient of their weights and factors, and that of the bias."""
         probabilities, scaled, sums = self._forward(rows)
         errors = probabilities - labels
         pulls = np.repeat(errors, rows.counts) * rows.values
         per_entry = [pulls, *(pulls * (np.repeat(sums, rows.counts, axis=1) - scaled))]
         used, places = np.unique(rows.indices, return_inverse=True)
-        gradient = np.array([np.bincount(places, part, len(used)) for part in per_entry], np.float32)
-        return used, gradient, errors.sum()
+        gradient = [np.bincount(places, part, len(used)) for part in per_entry]
+        return used, np.array(gradient, np.float32), errors.sum()

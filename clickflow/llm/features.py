@@ -82,8 +82,8 @@ def labelled_sample(
     The executors compute the features from whole texts and ``inputs``. A document's repeated labels
     are averaged and a missing one is NaN. Of rows that share an id, the greatest text is used.
     """
-    known = [F.avg(F.col(name).cast("double")) for name in targets]
-    marks = labels.dropna("all", subset=targets).groupBy("doc_id").agg(F.array(*known).alias("marks"))
+    averages = F.array(*(F.avg(F.col(name).cast("double")) for name in targets)).alias("marks")
+    marks = labels.dropna("all", subset=targets).groupBy("doc_id").agg(averages)
     texts = docs.select("doc_id", "text", *named(inputs)).dropna(subset=["doc_id", "text"])
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -102,9 +102,10 @@ def labelled_sample(
         flat = {"indices": rows.indices.astype(np.int32), "values": rows.values}
         return {name: pa.ListArray.from_arrays(bounds_of(rows.counts), flat[name]) for name in flat}
 
-    schema, given = "indices array<int>, values array<float>", {name: F.col(name) for name in inputs}
-    featurized = with_text_columns(sample, as_lists, schema, **given)
+    schema = "indices array<int>, values array<float>"
+    featurized = with_text_columns(sample, as_lists, schema, **{n: F.col(n) for n in inputs})
     table = featurized.select("doc_id", "marks", "indices", "values").toArrow().sort_by("doc_id")
-    marks, indices, values = (column.combine_chunks() for column in table.columns[1:])
-    rows = SparseRows(*map(np.asarray, (indices.value_lengths(), indices.flatten(), values.flatten())))
-    return rows, np.asarray(marks.flatten(), np.float32).reshape(-1, len(targets))
+    lists = [column.combine_chunks() for column in table.columns[1:]]
+    known, indices, values = (np.asarray(column.flatten()) for column in lists)
+    rows = SparseRows(np.asarray(lists[1].value_lengths()), indices, values)
+    return rows, known.astype(np.float32).reshape(-1, len(targets))

@@ -47,16 +47,16 @@ class LanguageFilters:
 
         A text without a letter has no n-grams, and gets NaN.
         """
-        masks_seen = np.zeros((len(self.planes), len(texts) * 256), np.int64)
+        popcounts, ngrams = np.zeros((len(self.planes), len(texts), 8)), np.zeros((len(texts), 1))
         for counts, hashes in _ngrams(texts):
             probed, rows = _probed_slots(hashes, self.planes.shape[1]), owners_of(counts) * 256
-            for plane, seen in zip(self.planes, masks_seen):
+            ngrams[:, 0] += counts
+            for plane, popcount in zip(self.planes, popcounts):
                 masks = reduce(np.bitwise_and, (plane.take(slots) for slots in probed))
-                seen += np.bincount(rows + masks, minlength=len(seen))
-        masks_seen = masks_seen.reshape(len(self.planes), len(texts), 256)
-        popcounts = np.hstack(masks_seen @ _BITS_OF_BYTES)[:, : len(self.languages)]
-        ngrams = masks_seen[0].sum(axis=1, keepdims=True)
-        observed = popcounts / np.where(ngrams > 0, ngrams, np.nan)
+                seen = np.bincount(rows + masks, minlength=256 * len(texts))
+                popcount += seen.reshape(-1, 256) @ _BITS_OF_BYTES
+        ngrams[ngrams == 0] = np.nan
+        observed = np.hstack(popcounts)[:, : len(self.languages)] / ngrams
         chance = self.false_positive_rates
         return (observed - chance) / np.maximum(1 - chance, 1e-9)
 
@@ -124,7 +124,7 @@ def keep_known_languages(
 
 
 def _set_bits(sample: DataFrame, size: int, min_relative_rate: float) -> DataFrame:
-    """The ``mask`` of each used ``slot`` of each ``plane``: no more rows than the filters' bytes."""
+    """The ``mask`` of each used ``slot`` of each ``plane``: at most a row per filter byte."""
 
     def count(batches: Batches) -> Batches:
         for chunk in chunks(batches, _COUNTED_BYTES_AT_ONCE):
@@ -170,4 +170,5 @@ def _ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _probed_slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     shift = 64 - (size.bit_length() - 1)
-    return [(hashes * pow(GOLDEN, probe, 2**64) >> shift).view(np.int64) for probe in range(_PROBES)]
+    multipliers = (pow(GOLDEN, probe, 2**64) for probe in range(_PROBES))
+    return [(hashes * multiplier >> shift).view(np.int64) for multiplier in multipliers]

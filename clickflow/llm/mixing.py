@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.prefix_sums import with_totals_before
-from clickflow.llm.tasks import join_summary, staged
+from clickflow.llm.stages import join_summary, staged
 from clickflow.operators.joins import skew_join
 from clickflow.session import shuffle_width
 from clickflow.storage import materialize
@@ -42,7 +42,7 @@ def weights_in_rotation(weights: Sequence[float]) -> Weigher:
 class Mix:
     """A planned mix of ``docs``.
 
-    ``queue`` has a row for each document and epoch, with its ``position`` in the mix if it is taken.
+    ``queue`` has a row for each document and epoch, with its ``position`` if the mix takes it.
     """
 
     docs: DataFrame
@@ -140,9 +140,8 @@ def _targets(weighed: DataFrame, budget_share: float, max_epochs: int) -> tuple[
 
 def _queued(sized: DataFrame, slices: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
     """A row for each document and ``epoch``, with its virtual ``finish`` time if it has one."""
-    so_far = Window.unboundedPreceding, Window.currentRow
-    by_slice = Window.partitionBy("queue").orderBy("slice").rowsBetween(*so_far)
-    in_slice = Window.partitionBy("queue", "slice").orderBy("shuffled", "doc_id").rowsBetween(*so_far)
+    by_slice = Window.partitionBy("queue").orderBy("slice")
+    in_slice = Window.partitionBy("queue", "slice").orderBy("shuffled", "doc_id", "row")
     base = F.sum("slice_size").over(by_slice) - F.col("slice_size")
     bases = slices.join(targets, "queue").withColumn("base", base)
     served = F.col("epoch") * F.col("source_size") + F.col("through")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from clickflow.llm.arrays import bounds_of
 from clickflow.llm.corpus import KEY, Corpus
 from clickflow.llm.sketching import band_keys, shingle_sets, similarity_sketches
-from clickflow.llm.tasks import Batches, join_summary, map_batches, staged
+from clickflow.llm.stages import join_summary, staged
+from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import chunks
 from clickflow.operators.graphs import connected_components
 from clickflow.storage import materialize
@@ -99,7 +100,7 @@ def _root_or_node() -> Column:
 
 
 def _sketches(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """Per row, the size of its set, its band keys and, if it can be linked, the set's ``digest``."""
+    """Per row, its set's size, its band keys and, if it can be linked, the set's ``digest``."""
     bands, bins = similarity.bands, similarity.bands * similarity.band_bins
 
     def sketch(batches: Batches) -> Batches:
@@ -221,7 +222,7 @@ def _pairs_across_classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     kind = ["shingle", "its_class", "its_size"]
     kinds = smaller.groupBy(*kind).agg(F.max("its_rest").alias("its_rest"))
     may_link = similarity.is_met(F.least("rest", "its_rest"), size, F.col("its_size"))
-    is_larger = (size > F.col("its_size")) | (size == F.col("its_size")) & F.expr("class > its_class")
+    is_larger = F.expr("size > its_size OR size = its_size AND class > its_class")
     matches = join_summary(prefixes, kinds, ["shingle"])
     matches = matches.where(F.expr("class != its_class") & is_larger & may_link).drop("its_rest")
     pairs = matches.join(smaller, kind).where(may_link)

@@ -84,7 +84,8 @@ class Shuffle:
             lowest = buckets - buckets % stride
             order = np.argsort(lowest.astype(np.min_scalar_type(self.buckets)), kind="stable")
             heads = np.flatnonzero(run_heads(lowest[order]))
-            parcels = [compress(_encoded(records.take(part))) for part in np.split(order, heads[1:])]
+            parts = map(records.take, np.split(order, heads[1:]))
+            parcels = [compress(_encoded(part)) for part in parts]
             targets = [
                 low + zlib.crc32(parcel) % min(stride, self.buckets - low)
                 for low, parcel in zip(lowest[order[heads]].tolist(), parcels)

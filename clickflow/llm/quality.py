@@ -96,7 +96,8 @@ def _structure(words: Words, hashes: np.ndarray, bag: SparseRows) -> np.ndarray:
     is_stop = (data == ord(".")) | (data == ord(","))
     is_symbol = ~(is_letter | is_digit | is_stop) & (data > ord(" "))
     triple_owners, firsts = words.windows(3)
-    triples = np.sort(triple_owners << 40 | (rolling_hashes(hashes, firsts, 3) >> 24).view(np.int64))
+    triple_hashes = (rolling_hashes(hashes, firsts, 3) >> 24).view(np.int64)
+    triples = np.sort(triple_owners << 40 | triple_hashes)
 
     def of_bytes(is_counted: np.ndarray) -> np.ndarray:
         return texts.count(is_counted) / texts.lengths

@@ -16,12 +16,11 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import find, run_heads
 from clickflow.llm.tasks import ship_package
-from clickflow.session import shuffle_width
 
 # By the Cauchy-Schwarz inequality, vectors under this squared length have 64-bit inner products.
 _MAX_SQUARED_LENGTH = 9e18
@@ -67,7 +66,7 @@ def top_k(
     ship_package(spark.sparkContext)
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     rows, postings = candidates.select(F.count("*"), F.sum(F.size("terms") + 1)).first()
-    to_occupy_cluster = min(shuffle_width(spark), rows // _MIN_SHARD_ROWS, 8)
+    to_occupy_cluster = min(spark.sparkContext.defaultParallelism, rows // _MIN_SHARD_ROWS)
     shards = max(-(-(postings or 0) // shard_postings), to_occupy_cluster, 1)
     blocks = queries.count() // block_queries + 1
 
@@ -94,7 +93,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(is_whole & (squared < _MAX_SQUARED_LENGTH))
 
 
-def _in_cells(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _in_cells(
+    vectors: DataFrame, own: str, own_count: int, other: str, other_count: int
+) -> GroupedData:
     """Group rows by a part of their own table, once for every part of the other table."""
     part = F.pmod(F.xxhash64(*vectors.columns), own_count).cast("int").alias(own)
     every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
@@ -148,9 +149,9 @@ class _Postings:
 
 def _inverted(shard: pa.Table) -> dict[int, _Postings]:
     terms, weights = (shard[name].combine_chunks() for name in ("terms", "weights"))
-    columns = [np.asarray(c) for c in (terms.flatten(), terms.value_parent_indices(), weights.flatten())]
-    order = np.argsort(columns[0], kind="stable")
-    terms, rows, weights = (column[order] for column in columns)
+    columns = terms.flatten(), terms.value_parent_indices(), weights.flatten()
+    order = np.argsort(np.asarray(columns[0]), kind="stable")
+    terms, rows, weights = (np.asarray(column)[order] for column in columns)
     return {
         int(terms[start]): _Postings.of(rows[start:stop], weights[start:stop], len(shard))
         for start, stop in pairwise([*np.flatnonzero(run_heads(terms)), len(terms)])

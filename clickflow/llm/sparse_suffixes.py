@@ -93,7 +93,7 @@ class SparseSuffixes:
         return next(self.of_documents(pa.record_batch(row)))
 
     def picked_places(self, data: np.ndarray) -> np.ndarray:
-        """For the window at each place of ``data``, where its leftmost lead of least hash starts."""
+        """For the window at each place of ``data``, where its first lead of least hash is."""
         ahead = octets(data)
         ranks = (ahead << 8 * max(8 - self.lead, 0))[: len(data) - self.lead + 1] * GOLDEN
         ranks ^= ranks >> 29

@@ -1,4 +1,4 @@
-"""Multikey quicksort (Bentley and Sedgewick, "Fast Algorithms for Sorting and Searching Strings")."""
+"""Multikey quicksort of byte strings (Bentley and Sedgewick, 1997)."""
 
 from __future__ import annotations
 

@@ -42,7 +42,8 @@ from clickflow.llm.spans import (
     spans_in,
     with_spans,
 )
-from clickflow.llm.tasks import Batches, map_batches, staged
+from clickflow.llm.stages import staged
+from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import Texts, Words, chunks
 
 # A record is ``settled`` if its sender already knew the answer. It then passes through any bucket.
@@ -139,7 +140,8 @@ def _route_probes(windows: np.ndarray, block: int, buckets: int) -> tuple[np.nda
 
 def _extend_hits(corpus: Corpus, anchored: DataFrame, min_words: int) -> DataFrame:
     """Per document, the maximal ``spans`` over which extended hits agree with earlier documents."""
-    shuffle = Shuffle(_EXTENSION, corpus.buckets, partial(_route_extensions, buckets=corpus.buckets))
+    buckets = corpus.buckets
+    shuffle = Shuffle(_EXTENSION, buckets, partial(_route_extensions, buckets=buckets))
 
     def extensions(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words.between_spaces(chunk["text"])
@@ -162,7 +164,7 @@ def _extend_hits(corpus: Corpus, anchored: DataFrame, min_words: int) -> DataFra
         lambda batches: shuffle.send(map(extensions, chunks(batches))),
         PARCELS,
     )
-    return spans_by_document(shuffle, parcels, repeats, corpus.buckets)
+    return spans_by_document(shuffle, parcels, repeats, buckets)
 
 
 def _settle_extensions(extensions: np.ndarray) -> np.ndarray:

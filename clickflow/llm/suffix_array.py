@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from clickflow.llm.arrays import bounds_of, find, mix, slots
 from clickflow.llm.corpus import KEY, Corpus
 from clickflow.llm.parcels import PARCELS, Shuffle
-from clickflow.llm.spans import SPANS_TYPE, outside_spans, spans_by_document
+from clickflow.llm.spans import SPANS_TYPE, outside_spans, spans_by_document, with_spans
 from clickflow.llm.sparse_suffixes import SparseSuffixes
-from clickflow.llm.tasks import Batches, join_summary, map_batches, staged
+from clickflow.llm.stages import join_summary, staged
+from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import Texts, chunks
 from clickflow.session import shuffle_width
 from clickflow.storage import materialize, materialize_measured
@@ -55,9 +56,8 @@ def remove_repeated_bytes(
         raise ValueError(f"min_bytes must be between 1 and {_MAX_LENGTH}")
     corpus, suffixes = Corpus.of(docs), SparseSuffixes(min_bytes)
     repeats = staged(corpus.spark, "repeats", lambda: _repeats(corpus, suffixes, bucket_suffixes))
-    marked = corpus.rows.join(repeats, list(KEY), "left")
     return map_batches(
-        marked.withColumn("spans", F.coalesce("spans", F.array())),
+        with_spans(corpus.rows, repeats, "left"),
         _cut,
         f"doc_id long, n_bytes long, n_removed long, spans {SPANS_TYPE}, kept_bytes binary",
     )
@@ -65,7 +65,7 @@ def remove_repeated_bytes(
 
 @dataclass(frozen=True)
 class _Splitters:
-    """The sorted keys of real windows. Bucket ``i`` reaches from after key ``i - 1`` to key ``i``."""
+    """The sorted keys of real windows. Key ``i`` is the last that bucket ``i`` can hold."""
 
     suffixes: SparseSuffixes
     keys: np.ndarray

@@ -1,10 +1,10 @@
-"""Running Python on the executors, and keeping what the steps of an operator produce."""
+"""Running Python over Arrow batches on the executors."""
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from functools import cache
 from pathlib import Path
@@ -16,19 +16,10 @@ from pyspark.sql import functions as F
 
 import clickflow
 from clickflow.llm.texts import chunks
-from clickflow.session import scoped_settings
-from clickflow.storage import materialize, scratch_folder, scratch_scope
+from clickflow.storage import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
-_STAGE_SETTINGS = {
-    # A step that has written its table no longer needs its shuffle files.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``work`` over the Arrow batches of each partition."""
@@ -39,7 +30,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 def with_text_columns(
     docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, **inputs: Column
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``work`` computes from chunks of ``text`` and ``inputs``.
+    """Add the columns of ``schema``, which ``work`` makes from chunks of ``text`` and ``inputs``.
 
     Columns of the same names are replaced. All others stay in the JVM, and nothing is shuffled.
     """
@@ -61,26 +52,6 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
-def staged(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns in the shared folder, and free all it stored on the way."""
-    folder = scratch_folder(spark, label)
-    with scratch_scope(), scoped_settings(spark, _STAGE_SETTINGS):
-        rows = build()
-        folder.fill(rows)
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, a third of which may share a key, to an aggregate by that key.
-
-    Spark splits the hot partitions of a join over many tasks, but not if one side comes straight
-    from an aggregation. So the aggregate is stored first.
-    """
-    return rows.join(materialize(summary, "summary"), list(keys), how)
-
-
 @cache
 def ship_package(context: SparkContext) -> None:
     """Let the executors import this package, unless it came to them as an archive already."""

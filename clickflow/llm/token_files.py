@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import slices
 from clickflow.llm.prefix_sums import with_totals_before
-from clickflow.llm.tasks import Batches, map_batches, staged, valid_text
+from clickflow.llm.stages import staged
+from clickflow.llm.tasks import Batches, map_batches, valid_text
 from clickflow.llm.texts import chunks
 from clickflow.llm.tokenizing import Encoder
 from clickflow.session import shuffle_width

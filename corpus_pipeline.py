@@ -18,7 +18,7 @@ from clickflow.llm.decontamination import completion_items, drop_contaminated
 from clickflow.llm.language import fit_language_filters, keep_known_languages
 from clickflow.llm.near_duplicates import Similarity, drop_near_duplicates
 from clickflow.llm.queries import export_tokens, read_table, standard_mix
-from clickflow.llm.tasks import staged
+from clickflow.llm.stages import staged
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def large_archive(medium_archive) -> str:
-    return str(Path(medium_archive).with_name("sf0.1"))
+def large_archive(shared_tables) -> str:
+    return str(shared_tables / "sf0.1")

@@ -94,7 +94,8 @@ def test_models_that_learned_from_empty_tables(spark):
     assert tuple(identify_language(docs, language).first())[-2:] == ("und", 0)
     assert score_quality(docs, quality).first().quality_score == 0.5
     assert score_toxicity(docs, chain).first().quality_score == 0.5
-    assert not score_toxicity(score_quality(identify_language(none, language), quality), chain).take(1)
+    scored = score_toxicity(score_quality(identify_language(none, language), quality), chain)
+    assert not scored.collect()
 
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
@@ -110,7 +111,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 
 def test_quality_that_only_a_word_and_metadata_together_reveal(spark):
     chance = random.Random(5)
-    kinds = [(chance.choice(["recipe", "listing"]), chance.choice(["a", None])) for _ in range(1500)]
+    kinds = [tuple(map(chance.choice, [["recipe", "listing"], ["a", None]])) for _ in range(1500)]
     rows = [(doc_id, f"{word} " * 6 + prose(chance, 5)) for doc_id, (word, _) in enumerate(kinds)]
     truth = [int((word == "recipe") == (site is None)) for word, site in kinds]
     docs = documents(spark, rows, site=[site for _, site in kinds])
@@ -127,7 +128,8 @@ def test_quality_that_only_a_word_and_metadata_together_reveal(spark):
 
 def test_odd_rows_teach_what_they_can_and_all_get_scores(spark):
     docs = documents(spark, ODD_ROWS).withColumn("quality_score", F.lit("other"))
-    marks = [(0, 1, 0), (1, 0, None), (5, 1, 1), (5, 0, 1), (6, 0, 0), (3, None, None), (None, 1, 1)]
+    marks = [(0, 1, 0), (1, 0, None), (5, 1, 1), (5, 0, 1), (6, 0, 0)]
+    marks += [(3, None, None), (None, 1, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
     scored = score_quality(docs, fit_quality_model(docs, labels))
     rows = score_toxicity(scored, fit_toxicity_chain(docs, labels, ["toxic"])).collect()
@@ -147,7 +149,7 @@ def test_the_sample_keeps_its_bounds(spark, bound, size):
 def test_a_chain_passes_on_what_an_earlier_category_learned(spark, monkeypatch):
     # The insults are made-up words. Too few texts have the second label to learn them from it.
     chance = random.Random(6)
-    insults = [f"grr{chance.randrange(40)} " * 2 if doc_id % 3 == 0 else "" for doc_id in range(3000)]
+    insults = [f"grr{chance.randrange(40)} " * 2 if n % 3 == 0 else "" for n in range(3000)]
     docs = documents(spark, [(i, insult + prose(chance, 20)) for i, insult in enumerate(insults)])
     labels = spark.range(2400).selectExpr(
         "id AS doc_id", "int(id % 3 = 0) AS insult", "IF(id < 90, int(id % 3 = 0), NULL) AS abuse"

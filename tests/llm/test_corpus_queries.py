@@ -47,7 +47,8 @@ def test_leaks_are_the_documents_that_share_long_runs_with_an_item(spark, medium
         words = re.findall(r"\w+", row["text"].lower())
         return set(zip(*(words[shift:] for shift in range(10))))
 
-    items = {run: row["item_id"] for row in table_rows(medium_archive, "benchmark") for run in runs(row)}
+    benchmark = table_rows(medium_archive, "benchmark")
+    items = {run: row["item_id"] for row in benchmark for run in runs(row)}
     expected = {
         (row["doc_id"], items[run])
         for row in table_rows(medium_archive, "documents")

@@ -94,9 +94,10 @@ def test_planted_leaks_are_found_and_clean_documents_left_alone(planted, shard_b
     assert (overlaps[1], overlaps[4], overlaps[7], overlaps[None]) == ((1, 1), (1, 0)) * 2
 
 
-def test_dropping_keeps_the_clean_rows_with_all_their_columns(planted):
+@pytest.mark.parametrize("shard_bytes", [6000, 1 << 20])
+def test_dropping_keeps_the_clean_rows_with_all_their_columns(planted, shard_bytes):
     docs, items, _, clean = planted
-    kept = drop_contaminated(docs, items)
+    kept = drop_contaminated(docs, items, shard_bytes=shard_bytes)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(clean)
 
@@ -104,7 +105,8 @@ def test_dropping_keeps_the_clean_rows_with_all_their_columns(planted):
 def test_an_item_is_found_wherever_it_lies_among_the_passages(spark):
     chance = random.Random(2)
     texts = [(item_id, prose(chance, 64, SYLLABLES)) for item_id in range(20)]
-    items = completion_items(spark.createDataFrame([*texts, (20, None)], "item_id long, text string"))
+    benchmark = spark.createDataFrame([*texts, (20, None)], "item_id long, text string")
+    items = completion_items(benchmark)
     docs = documents(spark, [(n, "a " * n + texts[0][1] + " a" * (n % 7)) for n in range(200)])
     found = find_leaks(docs, items).collect()
     assert in_any_order(found) == in_any_order((n, 0, 1.0, 1.0, 1.0) for n in range(200))

@@ -7,17 +7,19 @@ from collections import Counter
 
 import corpus_pipeline
 from clickflow.llm.token_files import read_token_files
-from tests.llm.corpora import documents, edited, prose
+from clickflow.storage import materialize
+from tests.llm.corpora import documents, edited, prose, tangled_rows
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
     chance = random.Random(0)
     item = prose(chance, 30)
-    clean = [(doc_id, prose(chance, 100), "big" if doc_id < 50 else "small") for doc_id in range(60)]
+    clean = [(n, prose(chance, 100), "big" if n < 50 else "small") for n in range(60)]
     unwanted = [None, "1234 !!!", clean[0][1], edited(chance, clean[55][1], 1), f"Kalo {item} mi."]
     rows = clean + [(doc_id, text, "small") for doc_id, text in enumerate(unwanted, start=100)]
     more = {"source": [row[2] for row in rows], "lang": ["xx"] * len(rows)}
-    documents(spark, [row[:2] for row in rows], **more).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [row[:2] for row in rows], **more)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
@@ -30,6 +32,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(listed) == read_token_files(spark, f"{tmp_path}/tokens").count() == 60
 
 
+def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, small_archive):
+    rows = [*tangled_rows(seed=2, count=20), (900, prose(random.Random(1), 100_000))]
+    labels = [None if place % 5 == 0 else "xx" for place in range(len(rows))]
+    docs = documents(spark, rows, lang=labels, source=[None] * len(rows))
+    *filters, (_, export) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        given, docs = docs, materialize(stage(spark, docs, small_archive), "stage")
+        assert docs.dtypes == given.dtypes and set(docs.collect()) <= set(given.collect())
+    written = Counter(row.doc_id for row in export(spark, docs, small_archive).collect())
+    assert written == Counter(row.doc_id for row in docs.collect())
+    assert written[900] == written[None] == 1
+
+
 def test_every_stage_passes_on_an_empty_table(spark, small_archive):
     docs = documents(spark, [], source=[], lang=[])
     *filters, (_, export) = corpus_pipeline.STAGES

@@ -32,7 +32,12 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
 
 @pytest.mark.parametrize(
     "vocabulary, length, weights",
-    [(32, 32, range(-99, 99)), (300, 8, range(1, 50)), (6, 3, (-1, 0, 1)), (4, 4, (-(10**9), 10**9))],
+    [
+        (32, 32, range(-99, 99)),
+        (300, 8, range(1, 50)),
+        (6, 3, (-1, 0, 1)),
+        (4, 4, (-(10**9), 10**9)),
+    ],
     ids=["dense", "sparse", "tied", "huge"],
 )
 def test_results_are_exact(spark, vocabulary, length, weights):
@@ -55,7 +60,8 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
     rows = [*usable, *enumerate(unusable, start=4), (None, [1.0])]
     vectors = quantized(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = top_k(vectors.where("vec_id != 2 AND vec_id != 3"), vectors, k=5)
-    assert in_any_order(found.collect()) == [(1, 1, 2, 128 * 256), (1, 2, 1, 128**2 + 1), (1, 3, 3, 0)]
+    expected = [(1, 1, 2, 128 * 256), (1, 2, 1, 128**2 + 1), (1, 3, 3, 0)]
+    assert in_any_order(found.collect()) == expected
 
 
 def test_empty_tables(spark):
