@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ _STRICT = {
 # A word that no input can hold, because it is drawn anew for each run of the program.
 _MARK = f"m{uuid.uuid4().hex[-16:]}"
 
+# Printable ASCII but for the quote and the backslash.
+_PLAIN_TEXT = r"[ !#-\[\]-~]*"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _STRING = f'"{_STRING_REST}'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BEFORE_CLOSING_BRACE = r"(?s)\A(.*[^ \t\r\n])[ \t\r\n]*+\}[ \t\r\n]*+\z"
 _IS_ELEMENT = rf"{_STRING_REST}\s*+[,\]]"
 
 # Each match starts where the last one ended and steps over whole strings, so that text inside a
@@ -41,10 +45,8 @@ def parse_object(text: Column | str, fields: str = "") -> Column:
     a fault inside a declared field. Only then is the text parsed again, without any field, to tell
     a value of the wrong type from broken syntax.
     """
-    body = F.rtrim(text, F.lit(" \t\r\n")).cast("binary")
-    opened = F.substring(body, 1, F.length(body) - 1).cast("string")
-    comma = F.when(F.rtrim(opened, F.lit(" \t\r\n")).endswith("{"), "").otherwise(",")
-    marked = F.when(F.endswith(body, F.lit(b"}")), F.concat(opened, comma, F.lit(f'"{_MARK}":1}}')))
+    extended = F.concat(F.regexp_extract(text, _BEFORE_CLOSING_BRACE, 1), F.lit(f',"{_MARK}":1}}'))
+    marked = F.replace(extended, F.lit(f'{{,"{_MARK}'), F.lit(f'{{"{_MARK}'))
 
     def decoded(*declared: str) -> Column:
         return F.from_json(marked, ", ".join([*declared, f"{_MARK} int", "_unfit string"]), _STRICT)
@@ -56,6 +58,33 @@ def parse_object(text: Column | str, fields: str = "") -> Column:
     return F.get(F.filter(F.array(decoded(fields) if fields else decoded()), is_whole), 0)
 
 
+def plain_values(text: Column, depths: Mapping[str, int]) -> Column:
+    """The values, as written, of an object with just these keys in this order and no escapes.
+
+    A key of depth 0 must hold a string, and any other an object nested no deeper than that. Other
+    text gives empty values. This one pass is cheaper than protecting numbers and parsing.
+    """
+    members = (
+        f'"{key}" *: *' + (f"({_plain_object(depth)})" if depth else f'"({_PLAIN_TEXT})"')
+        for key, depth in depths.items()
+    )
+    pattern = rf"\A\{{ *{' *, *'.join(members)} *\}}\z|(?s)\A.*"
+    groups = "\t".join(f"${number + 1}" for number in range(len(depths)))
+    return F.split(F.regexp_replace(text, pattern, groups), "\t")
+
+
+def _plain_object(depth: int) -> str:
+    return rf'\{{ *(?:"{_PLAIN_TEXT}" *: *{_plain_value(depth - 1)} *(?:, *(?=")|(?=\}})))*+\}}'
+
+
+def _plain_value(depth: int) -> str:
+    scalar = f'"{_PLAIN_TEXT}"|{_NUMBER}|null'
+    if not depth:
+        return f"(?:{scalar})"
+    array = rf"\[ *(?:{_plain_value(depth - 1)} *(?:, *(?!\])|(?=\])))*+\]"
+    return f"(?:{scalar}|{_plain_object(depth)}|{array})"
+
+
 def protect_numbers(text: Column) -> Column:
     """JSON text whose numbers the parser cannot respell; read its fields with ``as_written``.
 
@@ -69,11 +98,6 @@ def protect_string_elements(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_STRING_ELEMENT, f"$1{_MARK}s$2")
 
 
-def may_lose_digits(text: Column) -> Column:
-    """A cheap test that is false only if doubles keep the value of every number in the text."""
-    return text.rlike(r"\d(?:[eE]|[\d.]{15})")
-
-
 def as_written(value: Column) -> Column:
     """A string field of protected text, with its numbers spelled as in the input."""
     unmarked = F.regexp_replace(value, f'"?{_MARK}n([^"]*+)"?|{_MARK}s', "$1")

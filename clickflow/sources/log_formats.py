@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.json_text import (
     as_written,
-    may_lose_digits,
     parse_object,
+    plain_values,
     protect_numbers,
     protect_string_elements,
 )
@@ -29,6 +29,10 @@ ANY_EVENT = """struct<
     ProductView struct<ProductId string, Price double>,
     AddToCart struct<ProductId string, Price double>,
     Purchase array<string>>"""
+
+_TEXT_KEYS = {"time_text": "timestamp", "customer_id": "CustomerId", "event_source": "Source"}
+# The keys in the order in which the servers write them, and how deeply their values nest.
+_USUAL_LAYOUT = {"timestamp": 0, "CustomerId": 0, "EventType": 3, "Source": 0}
 _ELEMENT_KEYS = ("ProductId", "Price", "Quantity")
 
 
@@ -36,29 +40,34 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.ltrim(line, F.lit(" \t\r\n")) == "")
 
 
-def decode_lines(lines: DataFrame, event_type: str | None, text: Column) -> DataFrame:
-    """Add ``time_text``, ``customer_id``, ``event_source`` and, if declared, ``event_type``.
+def decode_lines(lines: DataFrame, event_type: str, text: Column) -> DataFrame:
+    """Add ``time_text``, ``customer_id``, ``event_source`` and ``event_type``.
 
     ``text`` is the line, protected or not. All are null unless it is one complete JSON object.
     """
-    keys = {"time_text": "timestamp", "customer_id": "CustomerId", "event_source": "Source"}
-    record, fields = F.col("_record"), [f"{key} string" for key in keys.values()]
-    columns = {name: as_written(record[key]) for name, key in keys.items()}
-    if event_type:
-        fields.append(f"EventType {event_type}")
-        columns["event_type"] = record.EventType
+    record, fields = F.col("_record"), ", ".join(f"{key} string" for key in _TEXT_KEYS.values())
+    parsed = parse_object("_text", f"{fields}, EventType {event_type}")
     prepared = with_computed_once(lines, "_text", text)
-    decoded = with_computed_once(prepared, "_record", parse_object("_text", ", ".join(fields)))
-    return decoded.withColumns(columns).drop("_text", "_record")
+    return (
+        with_computed_once(prepared, "_record", F.when(F.isnotnull("_text"), parsed))
+        .withColumns({name: as_written(record[key]) for name, key in _TEXT_KEYS.items()})
+        .withColumn("event_type", record.EventType)
+        .drop("_text", "_record")
+    )
 
 
 def decode_flat_lines(lines: DataFrame) -> DataFrame:
-    """Decode the four keys as text, in which a number keeps its value if not its spelling."""
-    line = F.col("line_text")
-    text = F.when(may_lose_digits(line), protect_numbers(line)).otherwise(line)
-    return decode_lines(lines, FLAT_EVENT, text).withColumn(
-        "event_type", as_written(F.col("event_type"))
-    )
+    """Decode the four keys as text. Only lines that lack the usual layout go to the parser."""
+    line, plain = F.col("line_text"), F.col("_plain")
+    places = {key: place for place, key in enumerate(_USUAL_LAYOUT)}
+    is_plain = plain[places["EventType"]] != ""
+    cut = with_computed_once(lines, "_plain", plain_values(line, _USUAL_LAYOUT))
+    parsed = decode_lines(cut, FLAT_EVENT, F.when(~is_plain, protect_numbers(line)))
+    columns = {
+        name: F.when(is_plain, plain[places[key]]).otherwise(as_written(F.col(name)))
+        for name, key in (_TEXT_KEYS | {"event_type": "EventType"}).items()
+    }
+    return parsed.withColumns(columns).drop("_plain")
 
 
 def decode_cart_lines(lines: DataFrame) -> DataFrame:
@@ -74,7 +83,7 @@ def decode_purchase_lines(lines: DataFrame) -> DataFrame:
 
 def decode_timed_lines(lines: DataFrame) -> DataFrame:
     """Decode all but the event type, and add ``event_time``: null without a valid time."""
-    return with_event_time(decode_lines(lines, None, F.col("line_text")))
+    return with_event_time(decode_flat_lines(lines).drop("event_type"))
 
 
 def decode_server_logs(lines: DataFrame) -> DataFrame:

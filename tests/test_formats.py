@@ -87,6 +87,33 @@ def test_damaged_lines_are_judged_as_a_strict_parser_does(spark, event_type):
     assert evaluate(spark, is_decoded, expected) == expected
 
 
+def test_damaged_lines_of_the_usual_layout_decode_as_a_strict_parser_does(spark):
+    def decoded(text):
+        try:
+            record = json.loads(text)
+        except ValueError:
+            record = {}
+        return record.get("CustomerId"), record.get("EventType")
+
+    random, event = Random(1), {"Purchase": [{"ProductId": "p", "Price": 1.5}, None, 7]}
+    line = json.dumps({"timestamp": "t", "CustomerId": "c", "EventType": event, "Source": ""})
+    texts = [
+        line[:cut] + random.choice(["", *'{}[]",:\\0e\t ']) + line[cut + random.choice([0, 1, 9]) :]
+        for cut in random.choices(range(len(line) + 1), k=4000)
+    ]
+    rows = sorted_rows(raw_events(as_lines(spark, texts)))
+    assert [(row[2], row[4] and json.loads(row[4])) for row in rows] == list(map(decoded, texts))
+
+
+def test_a_very_long_line_and_one_cut_inside_a_character(spark):
+    event = {"Purchase": [{"ProductId": "p", "Price": 1.5}] * 50_000}
+    long = json.dumps({"timestamp": "t", "CustomerId": "c", "EventType": event, "Source": ""})
+    lines = spark.createDataFrame([(long.encode(),), (b'{"Purchase": "\xe2\x82',)], "raw binary")
+    lines = lines.selectExpr("string(raw) AS line_text")
+    assert sorted_rows(raw_events(lines).select("customer_id")) == [(None,), ("c",)]
+    assert purchase_lines(lines).count() == 50_000
+
+
 def test_flat_schema_keeps_any_value_as_text(spark):
     line = '{"Source":"a", "timestamp":5, "customerid":"c", "EventType":{"k":[1]}, "Source":" b"}'
     decoded = raw_events(as_lines(spark, [line, "broken", " \t", None]))
@@ -161,7 +188,7 @@ def test_census_walks_any_depth_and_takes_the_last_of_repeated_keys(spark):
     ]
 
 
-def test_census_reaches_deep_values_without_python(spark):
+def test_census_reaches_values_deeper_than_one_pass(spark):
     lines = as_lines(spark, ['{"a": %s"x"%s, "b\\"": "1,"}' % ("[" * 30, "]" * 30)])
     census = field_census(lines.withColumn("arrived_at", F.current_timestamp()))
     strings = census.where("json_type = 'string'").select("field_path")
