@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -33,6 +33,7 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _LETTERS_THEN_PUNCTUATION = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]*) $"
+_STEM = "^[a-zß-öø-ÿ]+ $"
 
 _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
@@ -57,6 +58,13 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _stem_tokenizer(self) -> Tokenizer:
+        """The same model, without the steps that leave a run of lower-case letters as it is."""
+        bare = Tokenizer(self.tokenizer.model)
+        bare.pre_tokenizer = self.tokenizer.pre_tokenizer[1]
+        return bare
+
     @cached_property
     def _cache(self) -> _WordCache:
         return _WordCache()
@@ -64,7 +72,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """Null is the empty text."""
         if not self.is_by_word:
-            return self._by_library(texts)
+            return _end_to_end(list(_ids(self.tokenizer, texts.fill_null(""))))
         self._cache.clear_if_full()
         return self._cache.encode(texts, self._by_stems)
 
@@ -74,12 +82,11 @@ class Encoder:
         simplified = pc.if_else(pc.not_equal(apart, words), pc.ascii_lower(apart), words)
         return self._cache.encode(simplified, self._by_library)
 
-    def _by_library(self, texts: pa.Array) -> Encoded:
-        strings = texts.fill_null("").to_pylist()
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        counts = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
+    def _by_library(self, words: pa.Array) -> Encoded:
+        is_stem = pc.match_substring_regex(words, _STEM)
+        stems = _ids(self._stem_tokenizer, pc.ascii_rtrim(words.filter(is_stem), " "))
+        others = _ids(self.tokenizer, words.filter(pc.invert(is_stem)))
+        return _end_to_end([next(stems if stem else others) for stem in is_stem.to_pylist()])
 
 
 class _WordCache:
@@ -115,6 +122,15 @@ class _WordCache:
         return start
 
 
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return (encoding.ids for encoding in encodings)
+
+
+def _end_to_end(ids: list[list[int]]) -> Encoded:
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
 def _is_by_word(definition: dict) -> bool:
     splits = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
     added = definition.get("added_tokens", [])
