@@ -6,11 +6,12 @@ pack the records that go to one bucket into one binary value, and Spark shuffles
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -45,7 +46,11 @@ class Shuffle:
     dtype: np.dtype
     buckets: int
     route: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-    fan_out: int = 4096
+    fan_out: int = 1024
+
+    @property
+    def hops(self) -> int:
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
 
     def send(self, pieces: Iterable[np.ndarray]) -> Batches:
         """In a task, turn records into rows of the schema ``PARCELS``."""
@@ -60,10 +65,9 @@ class Shuffle:
         return self._shuffled(parcels, work, schema)
 
     def _strides(self) -> list[int]:
-        strides = [1]
-        while strides[0] * self.fan_out < self.buckets:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many buckets count as one in each hop. All hops cut about equally many parcels."""
+        parcels = math.ceil(self.buckets ** (1 / self.hops))
+        return [parcels**hop for hop in reversed(range(self.hops))]
 
     def _shuffled(
         self, parcels: DataFrame, work: Callable[[Buckets], Batches], schema: str
@@ -124,8 +128,8 @@ def _encoded(records: np.ndarray) -> bytes:
 
 
 def _decoded(content: bytes, dtype: np.dtype) -> np.ndarray:
-    count, split = len(content) // dtype.itemsize, _number_bytes(dtype)
-    numbers, text = np.split(np.frombuffer(content, np.uint8), [count * split])
-    table = np.empty((count, dtype.itemsize), np.uint8)
-    table[:, :split], table[:, split:] = numbers.reshape(split, count).T, text.reshape(count, -1)
+    rows, split = len(content) // dtype.itemsize, _number_bytes(dtype)
+    numbers, text = np.split(np.frombuffer(content, np.uint8), [rows * split])
+    table = np.empty((rows, dtype.itemsize), np.uint8)
+    table[:, :split], table[:, split:] = numbers.reshape(split, rows).T, text.reshape(rows, -1)
     return table.view(dtype).ravel()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import as_records, mix, run_heads, slots
+from clickflow.llm.corpus import KEY
 from clickflow.llm.parcels import PARCELS, Buckets, Shuffle
-from clickflow.llm.tasks import Batches
+from clickflow.llm.stages import staged
+from clickflow.llm.tasks import Batches, map_batches
+from clickflow.llm.texts import chunks
+from clickflow.operators.columns import stack
+from clickflow.session import shuffle_width
 
 # From ``start`` up to but not including ``end``, in the words or bytes of one document.
 SPAN_FIELDS = [("doc_id", "i8"), ("version", "i8"), ("start", "i4"), ("end", "i4")]
@@ -37,26 +45,44 @@ def merged(spans: np.ndarray, *keys: str) -> np.ndarray:
 
 
 def spans_by_document(
+    documents: DataFrame,
+    make_records: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     shuffle: Shuffle,
-    parcels: DataFrame,
     find_spans: Callable[[int, np.ndarray], Iterable[np.ndarray]],
-    buckets: int,
+    group_of: Callable[[np.ndarray], np.ndarray] = itemgetter("key"),
 ) -> DataFrame:
-    """Run ``find_spans`` on each bucket of a shuffle, and gather what it finds by document.
+    """Shuffle the records of keyed ``documents``, and gather what ``find_spans`` finds by bucket.
 
     A document with any span gets a row with its key and its maximal ``spans``, in order.
-    """
-
-    def by_document(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return slots(mix(spans["doc_id"] ^ spans["version"]), buckets), spans
 
-    homeward = Shuffle(SPAN, buckets, by_document)
+    Each hop of a shuffle puts the records on disk once more. So they go in as many passes as there
+    are hops, each with whole groups, and the disk holds no more than one copy of them at any size.
+    """
+    passes = shuffle.hops
+    homes = max(shuffle.buckets, shuffle_width(documents.sparkSession))
+    homeward = Shuffle(SPAN, homes, lambda spans: (home_buckets(spans, homes), spans))
 
     def search(received: Buckets) -> Batches:
         return homeward.send(spans for bucket in received for spans in find_spans(*bucket))
 
-    found = shuffle.receive(parcels, search, PARCELS)
-    return homeward.receive(found, _as_rows, f"doc_id long, version long, spans {SPANS_TYPE}")
+    def one_pass(number: int) -> DataFrame:
+        def own(records: np.ndarray) -> np.ndarray:
+            return records[mix(group_of(records)) % passes == number] if passes > 1 else records
+
+        def send(batches: Batches) -> Batches:
+            return shuffle.send(map(own, chain.from_iterable(map(make_records, chunks(batches)))))
+
+        parcels = map_batches(documents.sortWithinPartitions(*KEY), send, PARCELS)
+        return shuffle.receive(parcels, search, PARCELS)
+
+    found = (staged(documents.sparkSession, "spans", partial(one_pass, n)) for n in range(passes))
+    schema = f"doc_id long, version long, spans {SPANS_TYPE}"
+    return homeward.receive(stack(*found), _as_rows, schema)
+
+
+def home_buckets(records: np.ndarray, buckets: int) -> np.ndarray:
+    """For each record, a bucket that depends on its document alone."""
+    return slots(mix(records["doc_id"] ^ records["version"]), buckets)
 
 
 def with_spans(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -65,7 +91,7 @@ def with_spans(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
     The join is a merge at every size. Stored spans are a tenth of their size in memory, so the
     planner's estimate is no ground for broadcasting them.
     """
-    joined = rows.join(found.hint("merge"), ["doc_id", "version"], how)
+    joined = rows.join(found.hint("merge"), list(KEY), how)
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -81,7 +107,7 @@ def outside_spans(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 def _as_rows(received: Buckets) -> Batches:
     for _, found in received:
-        spans = merged(found, "doc_id", "version")
+        spans = merged(found, *KEY)
         heads = np.flatnonzero(run_heads(spans["doc_id"], spans["version"]))
         pairs = pa.StructArray.from_arrays([spans["start"], spans["end"]], ["start", "end"])
         yield pa.record_batch(

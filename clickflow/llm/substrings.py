@@ -25,17 +25,17 @@ from clickflow.llm.arrays import (
     as_records,
     bounds_of,
     find,
-    mix,
     over_runs,
     rolling_hashes,
     run_heads,
     slots,
 )
 from clickflow.llm.corpus import KEY, Corpus
-from clickflow.llm.parcels import PARCELS, Shuffle
+from clickflow.llm.parcels import Shuffle
 from clickflow.llm.spans import (
     SPAN_FIELDS,
     SPANS_TYPE,
+    home_buckets,
     merged,
     outside_spans,
     spans_by_document,
@@ -85,13 +85,13 @@ def _probe_blocks(corpus: Corpus, min_words: int) -> DataFrame:
     block, buckets = (min_words + 1) // 2, corpus.buckets
     shuffle = Shuffle(_PROBE, buckets, partial(_route_probes, block=block, buckets=buckets))
 
-    def probes(chunk: pa.RecordBatch) -> np.ndarray:
+    def probes(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
         words = Words.between_spaces(chunk["text"])
         owners, firsts = words.windows(block)
         hashes = rolling_hashes(words.hashes(), firsts, block)
         records = _windows(_PROBE, chunk, owners, firsts - words.bounds[owners])
         records["bucket"], records["key"] = slots(hashes, buckets), hashes
-        return records
+        yield records
 
     def hits(_: int, windows: np.ndarray) -> Iterator[np.ndarray]:
         asked = windows[~windows["settled"]]
@@ -99,12 +99,7 @@ def _probe_blocks(corpus: Corpus, min_words: int) -> DataFrame:
             leftmost = np.maximum(anchors["start"] - (min_words - block), 0)
             yield spans_in(anchors, leftmost, anchors["start"] + 1)
 
-    parcels = map_batches(
-        corpus.documents.sortWithinPartitions(*KEY),
-        lambda batches: shuffle.send(map(probes, chunks(batches))),
-        PARCELS,
-    )
-    return spans_by_document(shuffle, parcels, hits, buckets)
+    return spans_by_document(corpus.documents, probes, shuffle, hits)
 
 
 def _hits_and_blocks(windows: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +138,7 @@ def _extend_hits(corpus: Corpus, anchored: DataFrame, min_words: int) -> DataFra
     buckets = corpus.buckets
     shuffle = Shuffle(_EXTENSION, buckets, partial(_route_extensions, buckets=buckets))
 
-    def extensions(chunk: pa.RecordBatch) -> np.ndarray:
+    def extensions(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
         words = Words.between_spaces(chunk["text"])
         owners, firsts = words.windows(min_words)
         is_anchored = ~outside_spans(chunk["spans"], words.bounds)[0][firsts]
@@ -152,19 +147,15 @@ def _extend_hits(corpus: Corpus, anchored: DataFrame, min_words: int) -> DataFra
         records["end"] = records["start"] + min_words
         for seed, half in enumerate(("key", "check")):
             records[half] = rolling_hashes(words.hashes(seed), firsts, min_words)
-        return records
+        yield records
 
     def repeats(_: int, received: np.ndarray) -> Iterator[np.ndarray]:
         judged = _settle_extensions(received)
         later = judged[judged["settled"]]
         yield spans_in(later, later["start"], later["end"])
 
-    parcels = map_batches(
-        with_spans(corpus.documents, anchored, "inner").sortWithinPartitions(*KEY),
-        lambda batches: shuffle.send(map(extensions, chunks(batches))),
-        PARCELS,
-    )
-    return spans_by_document(shuffle, parcels, repeats, buckets)
+    with_anchors = with_spans(corpus.documents, anchored, "inner")
+    return spans_by_document(with_anchors, extensions, shuffle, repeats)
 
 
 def _settle_extensions(extensions: np.ndarray) -> np.ndarray:
@@ -183,7 +174,7 @@ def _route_extensions(extensions: np.ndarray, buckets: int) -> tuple[np.ndarray,
 
 def _unless_settled(records: np.ndarray, by_key: np.ndarray, buckets: int) -> np.ndarray:
     chosen, settled = by_key.astype(np.int64), np.flatnonzero(records["settled"])
-    chosen[settled] = slots(mix(records["doc_id"][settled] ^ records["version"][settled]), buckets)
+    chosen[settled] = home_buckets(records.take(settled), buckets)
     return chosen
 
 

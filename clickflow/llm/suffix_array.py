@@ -20,10 +20,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.arrays import bounds_of, find, mix, slots
-from clickflow.llm.corpus import KEY, Corpus
-from clickflow.llm.parcels import PARCELS, Shuffle
-from clickflow.llm.spans import SPANS_TYPE, outside_spans, spans_by_document, with_spans
+from clickflow.llm.arrays import bounds_of, find, mix
+from clickflow.llm.corpus import Corpus
+from clickflow.llm.parcels import Shuffle
+from clickflow.llm.spans import (
+    SPANS_TYPE,
+    home_buckets,
+    outside_spans,
+    spans_by_document,
+    with_spans,
+)
 from clickflow.llm.sparse_suffixes import SparseSuffixes
 from clickflow.llm.stages import join_summary, staged
 from clickflow.llm.tasks import Batches, map_batches
@@ -32,7 +38,7 @@ from clickflow.session import shuffle_width
 from clickflow.storage import materialize, materialize_measured
 
 # Bounds the broadcast of splitters, to 75 MB for windows of 50 bytes. Beyond it, buckets grow.
-MAX_SPLITTERS = 1 << 20
+MAX_SPLITTERS = 1_000_000
 
 _MAX_LENGTH = 4096
 _SAMPLES_PER_BUCKET = 64
@@ -89,7 +95,7 @@ class _Splitters:
                 np.zeros(len(settled), np.int64),
             ]
         )
-        anywhere = slots(mix(routed["doc_id"] ^ routed["version"]), len(self.keys) + 1)
+        anywhere = home_buckets(routed, len(self.keys) + 1)
         return np.where(routed["settled"], anywhere, by_order), routed
 
     def repeats(self, bucket: int, records: np.ndarray) -> Iterator[np.ndarray]:
@@ -106,15 +112,13 @@ def _repeats(corpus: Corpus, suffixes: SparseSuffixes, bucket_suffixes: int) ->
     splitters = corpus.spark.sparkContext.broadcast(_Splitters(suffixes, keys))
     shuffle = Shuffle(suffixes.dtype, len(keys) + 1, lambda rows: splitters.value.route(rows))
 
-    def send(batches: Batches) -> Batches:
-        pieces = map(suffixes.of_documents, chunks(batches))
-        return shuffle.send(records for piece in pieces for records in piece)
-
     def repeats(bucket: int, records: np.ndarray) -> Iterator[np.ndarray]:
         return splitters.value.repeats(bucket, records)
 
-    parcels = map_batches(corpus.documents.sortWithinPartitions(*KEY), send, PARCELS)
-    return spans_by_document(shuffle, parcels, repeats, corpus.buckets)
+    def lead_sums(records: np.ndarray) -> np.ndarray:
+        return suffixes.leads(records).sum(axis=1)
+
+    return spans_by_document(corpus.documents, suffixes.of_documents, shuffle, repeats, lead_sums)
 
 
 def _sample_splitters(corpus: Corpus, suffixes: SparseSuffixes, bucket_suffixes: int) -> np.ndarray:
