@@ -60,12 +60,13 @@ class Mix:
 
         ``position`` names a column to add, or replace, with the row's place in the mix from 0.
         """
-        key = F.struct("doc_id", _shuffle_key(self.seed)).alias("key")
-        contents = self.docs.select(key, F.struct("*").alias("content")).dropDuplicates(["key"])
-        taken = self.queue.select(F.struct("doc_id", "shuffled").alias("key"), "position").dropna()
-        content = F.col("content")
-        content = content.withField(position, F.col("position")) if position else content
-        return skew_join(taken, contents, ["key"]).select(content.alias("row")).select("row.*")
+        key, id_hash = ["id_hash", "shuffled"], F.xxhash64("doc_id").alias("id_hash")
+        contents = self.docs.select(id_hash, _shuffle_key(self.seed), F.struct("*").alias("row"))
+        taken = self.queue.select(id_hash, "shuffled", "position").dropna()
+        mixed = skew_join(taken, contents.dropDuplicates(key), key)
+        if position:
+            mixed = mixed.withColumn("row", F.col("row").withField(position, F.col("position")))
+        return mixed.select("row.*")
 
 
 def mix_sources(
