@@ -102,4 +102,5 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path_facto
         inbox.drain(job)
         return rows_read(spark) - before
 
-    assert 0 < cost(days=20) <= cost(days=2)
+    # How often the batch's own five rows are read varies from run to run. A stored day has 200.
+    assert 0 < cost(days=20) < cost(days=2) + 50
