@@ -4,9 +4,11 @@
 2. The sketches of the others are cut into bands. Sets that share a band are candidates.
 3. Each set is compared, in full, with the *hub* of each of its buckets: the member that meets most
    others. That settles buckets of two, and gathers the bulk of a large one into a class.
-4. The members of larger buckets may still be linked across classes. Such pairs are not listed but
-   found by a filter on their rarest shingles, which loses none, and then compared in full too.
-5. The confirmed links between classes are closed into connected components.
+4. The members of larger buckets may still be linked across classes. One link is enough to unite two
+   classes, so in a large crowd each set first tries a few *scouts*, the most typical members.
+5. Pairs from classes that are still apart are not listed but found by a filter on their rarest
+   shingles, which loses none, and then compared in full too.
+6. The confirmed links between classes are closed into connected components.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ from clickflow.storage import materialize
 
 _NODE = "node struct<doc_id: long, version: long>"
 
+# The scouts per shingle in each attempt. They only save work; the last step finds all other links.
+_SCOUTS = (16, 128, 1000)
+
+# An attempt is made if the pairs that it could save are this many times the rows that it reads.
+_LEAST_SAVING = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -87,7 +95,7 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         linkable = sketches.where(F.col("digest").isNotNull()).groupBy("digest")
         sets = linkable.agg(F.min("node").alias("node"), F.first("bands").alias("bands"))
         sets = materialize(sets, "sets")
-        roots = _least_members(*_linked_classes(corpus, sets, similarity))
+        roots = _least_members(_linked_classes(corpus, sets, similarity))
         rooted = sets.join(roots, "node", "left").select("digest", _root_or_node())
         groups = join_summary(sketches, rooted, ["digest"], "left")
         return groups.select("node", "n_shingles", _root_or_node())
@@ -124,20 +132,14 @@ def _sketches(corpus: Corpus, similarity: Similarity) -> DataFrame:
     return sketches.withColumn("digest", F.when(can_be_linked, F.col("digest")))
 
 
-def _least_members(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node``, the least one in its class or in any that is linked to it, as ``root``."""
-    components = connected_components(links).toDF("class", "component")
-    members = classes.join(components, "class", "left")
-    members = members.select("node", F.coalesce("component", "class").alias("component"))
-    members = materialize(members, "members")
-    least = members.groupBy("component").agg(F.min("node").alias("root"))
-    return join_summary(members, least, ["component"]).select("node", "root")
+def _least_members(classes: DataFrame) -> DataFrame:
+    """For each ``node``, the least one in its class as ``root``."""
+    least = classes.groupBy("class").agg(F.min("node").alias("root"))
+    return join_summary(classes, least, ["class"]).select("node", "root")
 
 
-def _linked_classes(
-    corpus: Corpus, sets: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """Each candidate's ``class``, and the pairs of classes that a confirmed link connects."""
+def _linked_classes(corpus: Corpus, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``class`` for each candidate, which it shares with all that confirmed links lead to."""
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where(F.col("count") > 1)
     candidates = materialize(
@@ -162,11 +164,28 @@ def _linked_classes(
     reached = to_hubs.select("node", "hub").union(own).groupBy("node")
     classes = materialize(reached.agg(F.max("hub")["node"].alias("class")), "classes")
     crowd = shingles.where("in_crowd").join(classes, "node")
-    across = _confirmed(_pairs_across_classes(crowd, similarity), shingles, similarity)
-    links = to_hubs.select("node", "neighbour").unionByName(across)
+    prefixes = materialize(_prefixes(crowd, similarity), "prefixes")
+
+    def links_with(pairs: DataFrame) -> DataFrame:
+        return to_hubs.select("node", "neighbour").union(_confirmed(pairs, shingles, similarity))
+
+    for count in _SCOUTS:
+        if not _is_worth_scouting(prefixes, count):
+            break
+        pairs = _pairs_with_scouts(prefixes, count, similarity)
+        classes = _united(classes, links_with(pairs))
+        prefixes = materialize(prefixes.drop("class").join(classes, "node"), "prefixes")
+    return _united(classes, links_with(_pairs_across_classes(prefixes, similarity)))
+
+
+def _united(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``class`` once the classes that ``links`` connect have become one."""
     links = links.join(classes, "node").join(classes.toDF("neighbour", "its_class"), "neighbour")
     between = links.where("class != its_class").select("class", "its_class")
-    return classes, between.toDF("node", "neighbour")
+    components = connected_components(between.toDF("node", "neighbour")).toDF("class", "component")
+    members = classes.join(components, "class", "left")
+    united = members.select("node", F.coalesce("component", "class").alias("class"))
+    return materialize(united, "classes")
 
 
 def _shingles(corpus: Corpus, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,13 +213,13 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) ->
     return both.where(similarity.is_met(common, *sizes)).select(*pairs.columns)
 
 
-def _pairs_across_classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different classes, among them every one that is similar enough.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rarest shingles of each set, of which two similar sets must share one.
 
     With shingles ordered from rare to common, two sets have no more in common than the ``rest`` of
     either from their first common shingle on (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Sets are matched with whole classes before their members, so a
-    class of a million copies costs no more than one.
+    Duplicate Detection", 2008). The smaller set of a pair needs a rest that would do for a partner
+    of its own size; such shingles are marked ``as_smaller``.
     """
     size, rest = F.col("size"), F.col("rest")
     elements = sets.select(
@@ -213,17 +232,53 @@ def _pairs_across_classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = join_summary(elements, shared, ["shingle"])
     ranked = ranked.withColumn("rest", F.row_number().over(common_first)).drop("count")
-    prefixes = materialize(ranked.where(similarity.is_met(rest, size, rest)), "prefixes")
+    prefixes = ranked.where(similarity.is_met(rest, size, rest))
+    return prefixes.withColumn("as_smaller", similarity.is_met(rest, size, size))
+
+
+def _partners(prefixes: DataFrame) -> DataFrame:
+    """The shingles by which each set is found as the smaller one of a pair."""
+    theirs = (F.col(name).alias(f"its_{name}") for name in ("node", "class", "size", "rest"))
+    return prefixes.where("as_smaller").select("shingle", *theirs)
+
 
-    # The smaller set of a pair needs an overlap that would do for a partner of its own size.
-    smaller = prefixes.where(similarity.is_met(rest, size, size)).select(
-        "shingle", *(F.col(name).alias(f"its_{name}") for name in ("node", "class", "size", "rest"))
+def _may_link(similarity: Similarity) -> Column:
+    overlap = F.least("rest", "its_rest")
+    is_possible = similarity.is_met(overlap, F.col("size"), F.col("its_size"))
+    return F.expr("class != its_class") & is_possible
+
+
+def _is_worth_scouting(prefixes: DataFrame, count: int) -> bool:
+    """Whether many pairs across classes meet in shingles with far more than ``count`` partners."""
+    by_class = prefixes.groupBy("shingle", "class").agg(
+        F.count("*").cast("double").alias("sets"), F.count_if("as_smaller").alias("partners")
+    )
+    across = F.sum("sets") * F.sum("partners") - F.sum(F.col("sets") * F.col("partners"))
+    by_shingle = by_class.groupBy("shingle").agg(
+        F.sum("sets").alias("sets"), F.when(F.sum("partners") > 2 * count, across).alias("across")
     )
+    return bool(by_shingle.select(F.sum("across") > _LEAST_SAVING * F.sum("sets")).first()[0])
+
+
+def _pairs_with_scouts(prefixes: DataFrame, count: int, similarity: Similarity) -> DataFrame:
+    """Each set with the ``count`` partners per shingle that have the fewest rarer shingles."""
+    typical_first = F.desc(F.col("its_rest") / F.col("its_size")), F.xxhash64("its_node")
+    place = F.row_number().over(Window.partitionBy("shingle").orderBy(*typical_first))
+    scouts = _partners(prefixes).withColumn("place", place).where(F.col("place") <= count)
+    pairs = join_summary(prefixes, scouts, ["shingle"]).where(_may_link(similarity))
+    return pairs.select("node", F.col("its_node").alias("neighbour")).distinct()
+
+
+def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs from different classes, among them every one that is similar enough.
+
+    Sets are matched with whole classes before their members, so a class of a million copies is not
+    paired with itself.
+    """
+    partners, may_link = _partners(prefixes), _may_link(similarity)
     kind = ["shingle", "its_class", "its_size"]
-    kinds = smaller.groupBy(*kind).agg(F.max("its_rest").alias("its_rest"))
-    may_link = similarity.is_met(F.least("rest", "its_rest"), size, F.col("its_size"))
+    kinds = partners.groupBy(*kind).agg(F.max("its_rest").alias("its_rest"))
     is_larger = F.expr("size > its_size OR size = its_size AND class > its_class")
-    matches = join_summary(prefixes, kinds, ["shingle"])
-    matches = matches.where(F.expr("class != its_class") & is_larger & may_link).drop("its_rest")
-    pairs = matches.join(smaller, kind).where(may_link)
+    matches = join_summary(prefixes, kinds, ["shingle"]).where(is_larger & may_link)
+    pairs = matches.drop("its_rest").join(partners, kind).where(may_link)
     return pairs.select("node", F.col("its_node").alias("neighbour")).distinct()

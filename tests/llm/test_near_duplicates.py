@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clickflow.llm import near_duplicates
 from clickflow.llm.arrays import mix
 from clickflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from clickflow.llm.sketching import similarity_sketches
@@ -59,6 +60,26 @@ def test_crowds_lose_no_link_between_members_that_are_far_from_the_hub(spark):
     assert_grouped(spark, list(enumerate(texts + [texts[0]] * 200)), 85)
 
 
+def test_a_crowd_around_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance = random.Random(4)
+    original = prose(chance, 200).split()
+
+    def variant(doc_id: int) -> str:
+        places = chance.sample(range(len(original)), chance.randint(1, 4))
+        return " ".join(f"x{doc_id}" if n in places else word for n, word in enumerate(original))
+
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    rows = [(doc_id, variant(doc_id)) for doc_id in range(800)]
+    assert_grouped(spark, rows, 85)
+    assert sum(compared) < 25 * len(rows)
+
+
 def test_the_threshold_is_exact(spark):
     def text(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{place}" for place in range(shingles + 4))
