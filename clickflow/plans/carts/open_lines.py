@@ -1,73 +1,83 @@
 """What is still in each cart when purchases take products out, in whatever order events arrive.
 
-Two things are remembered per customer and product. The last purchase tells whether a late add is
-already bought. The open adds are kept one by one, as a late purchase may fall between them.
+Spark's state store holds, per customer and product, the totals of all adds and the last purchase.
+That settles a line whose adds lie all before or all after the purchase. For any other line, the
+adds are looked up in a table divided by day, on just the days that have one since the purchase.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.money import finite_sum
-from clickflow.operators.columns import stack
-from clickflow.plans.carts.movements import CART_LINE, cart_movements, last_purchases, mark_bought
+from clickflow.functions.times import DAY, period_number
+from clickflow.operators.columns import shared_by_branches, stack
+from clickflow.operators.joins import skew_join
+from clickflow.plans.carts.movements import CART_LINE, cart_movements
 from clickflow.sources.archive import SERVER_LOGS
-from clickflow.sources.events import EVENT_ORDER
+from clickflow.sources.events import event_position
 from clickflow.storage import cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import DELETED, Batch, KeyedTable, MergedTable
+from clickflow.streaming.tables import DELETED, AppendTable, Batch, KeyedTable, on_listed_days
 
 _LINE = "customer_id string, product_id string"
-_POSITION = "event_time timestamp, file_id bigint, line_no int"
 
 OPEN_CART_LINES = KeyedTable(
     "open_cart_lines",
     f"{_LINE}, open_items bigint, open_price double, open_since timestamp",
     keys=CART_LINE,
 )
-OPEN_ADDS = KeyedTable(
-    "open_adds", f"{_LINE}, {_POSITION}, price double", keys=[*CART_LINE, *EVENT_ORDER]
-)
-LAST_PURCHASES = MergedTable(
-    "last_purchases",
-    f"{_LINE}, last_purchase struct<{_POSITION}>",
-    keys=CART_LINE,
-    merge={"last_purchase": F.max},
+ADDS_BY_DAY = AppendTable(
+    "adds_by_day",
+    f"{_LINE}, event_time timestamp, file_id bigint, line_no int, price double, day bigint",
+    partition_by=["day"],
 )
 
 
 def start_open_carts(run: StreamRun) -> list[StreamingQuery]:
-    """Upsert changed cart lines into the table ``open_cart_lines``, and delete the bought ones."""
+    """Upsert touched cart lines into the table ``open_cart_lines``, and delete the bought ones."""
     movements = cart_movements(run.feed.numbered_server_logs())
-    return [run.each_batch(movements, OPEN_CART_LINES.name, _apply_movements)]
-
-
-def _apply_movements(batch: Batch) -> None:
-    with cached(batch.rows) as movements:
-        batch.write(LAST_PURCHASES, last_purchases(movements, CART_LINE))
-        touched = movements.select(*CART_LINE).distinct()
-        adds = stack(
-            batch.before(OPEN_ADDS, matching=touched).withColumn("was_open", F.lit(True)),
-            movements.where(~F.col("is_purchase")).withColumn("was_open", F.lit(False)),
-        )
-        purchases = batch.after(LAST_PURCHASES, matching=touched)
-        is_open = ~F.col("bought")
-        changed = F.col("was_open") != is_open
-        with cached(mark_bought(adds, purchases, CART_LINE)) as marked:
-            lines = marked.groupBy(*CART_LINE).agg(
-                F.count_if(is_open).alias("open_items"),
-                finite_sum(F.when(is_open, F.col("price"))).alias("open_price"),
-                F.min(F.when(is_open, F.col("event_time"))).alias("open_since"),
-                F.bool_and("bought").alias(DELETED),
-                F.bool_or(changed).alias("changed"),
-            )
-            batch.write_all(
-                (OPEN_ADDS, marked.where(changed).withColumn(DELETED, F.col("bought"))),
-                (OPEN_CART_LINES, lines.where("changed")),
-            )
+    movements = shared_by_branches(movements.withColumn("day", period_number("event_time", DAY)))
+    is_add = ~F.col("is_purchase")
+    lines = movements.groupBy(*CART_LINE).agg(
+        *_totals(is_add),
+        F.min(F.when(is_add, event_position())).alias("first_add"),
+        F.max(F.when(is_add, event_position())).alias("last_add"),
+        F.max(F.when(~is_add, event_position())).alias("last_purchase"),
+        F.collect_set(F.when(is_add, F.col("day"))).alias("days"),
+    )
+    both = stack(lines, movements.where(is_add))
+    return [run.each_batch(both, OPEN_CART_LINES.name, _publish_lines, "update")]
+
+
+def _totals(is_counted: Column) -> list[Column]:
+    return [
+        F.count_if(is_counted).alias("open_items"),
+        finite_sum(F.when(is_counted, F.col("price"))).alias("open_price"),
+        F.min(F.when(is_counted, F.col("event_time"))).alias("open_since"),
+    ]
+
+
+def _publish_lines(batch: Batch) -> None:
+    def is_bought(add: Column) -> Column:
+        return F.coalesce(F.col("last_purchase") > add, F.lit(False))
+
+    with cached(batch.rows) as rows:
+        batch.write(ADDS_BY_DAY, rows.where(F.isnotnull("day")))
+        lines = rows.where(F.col("open_items") > 0)
+        lines = lines.withColumn(DELETED, is_bought(F.col("last_add")))
+        is_divided = is_bought(F.col("first_add")) & ~F.col(DELETED)
+        divided = lines.where(is_divided).select(*CART_LINE, "last_purchase", "days")
+
+        bought_on = period_number("last_purchase.event_time", DAY)
+        is_needed = on_listed_days(divided, F.filter("days", lambda day: day >= bought_on))
+        adds = skew_join(batch.after(ADDS_BY_DAY).where(is_needed), divided.drop("days"), CART_LINE)
+        left = adds.groupBy(*CART_LINE).agg(*_totals(~is_bought(event_position())))
+        recounted = left.withColumn(DELETED, F.lit(False))
+        batch.write(OPEN_CART_LINES, stack(lines.where(~is_divided), recounted))
 
 
 def open_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Each listed customer's running spend, taking back what later files restate.
 
-A batch books each transaction that it touches out in its old form and in again in its new one. To
-find the old forms it scans the stored transactions in its range of ids, and then all balances.
+A batch books each transaction that it touches out in its old form and in again in its new one. The
+new forms come from Spark's state store, with the days on which each was stated. So a new
+transaction needs no lookup, and for a restated one only those stored days are read. Beyond that, a
+batch reads one balance and one name per customer, however long the history is.
 """
 
 from __future__ import annotations
@@ -11,15 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.money import finite
+from clickflow.functions.times import DAY, period_number
 from clickflow.operators.columns import stack
 from clickflow.plans.sales.enrichment import current_customers
-from clickflow.plans.sales.versions import TRANSACTIONS, summarize_versions
+from clickflow.plans.sales.versions import TRANSACTION_VERSION, summarize_versions
 from clickflow.sources.archive import CUSTOMER_NAMES, TXN_RECORDS
 from clickflow.sources.sales_formats import one_name_per_customer
-from clickflow.storage import materialize
+from clickflow.storage import cached
 from clickflow.streaming.replay import Replay
 from clickflow.streaming.runs import StreamRun
-from clickflow.streaming.tables import DELETED, Batch, KeyedTable, MergedTable
+from clickflow.streaming.tables import (
+    DELETED,
+    AppendTable,
+    Batch,
+    KeyedTable,
+    MergedTable,
+    on_listed_days,
+)
 
 CUSTOMER_SPEND = KeyedTable(
     "customer_spend",
@@ -39,6 +49,11 @@ BALANCES = MergedTable(
     keys=["customer_id"],
     merge=dict.fromkeys(_BALANCE, F.sum),
 )
+BOOKED_VERSIONS = AppendTable(
+    "booked_versions",
+    f"transaction_id bigint, current {TRANSACTION_VERSION}, day bigint",
+    partition_by=["day"],
+)
 
 
 def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]:
@@ -48,17 +63,7 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
     """
 
     def book(batch: Batch) -> None:
-        batch.write(TRANSACTIONS, summarize_versions(batch.rows))
-        stated = batch.written(TRANSACTIONS.changes)
-        ids = stated.select("transaction_id")
-        bounds = ids.select(F.min("transaction_id"), F.max("transaction_id")).first()
-        in_range = F.col("transaction_id").between(*bounds)
-        old = materialize(batch.before(TRANSACTIONS, matching=ids, where=in_range), "restated")
-        new = stack(old, stated).groupBy("transaction_id").agg(F.max("current").alias("current"))
-        entries = stack(_entries(old, sign=-1), _entries(new, sign=1))
-        moves = entries.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _BALANCE))
-        batch.write(BALANCES, moves)
-
+        _book_versions(batch)
         changed = batch.written(BALANCES.changes).select("customer_id")
         total = F.round("exact_amount", 2).cast("double") + F.col("huge_amount")
         spend = batch.after(BALANCES, matching=changed).withColumns(
@@ -67,7 +72,22 @@ def start_customer_spend(run: StreamRun, customers: str) -> list[StreamingQuery]
         names = one_name_per_customer(current_customers(run, batch, customers))
         batch.write(CUSTOMER_SPEND, spend.join(names, "customer_id"))
 
-    return [run.each_batch(run.feed.numbered_transactions(), CUSTOMER_SPEND.name, book)]
+    days = F.collect_set(period_number("arrived_at", DAY))
+    transactions = summarize_versions(run.feed.numbered_transactions(), days=days)
+    return [run.each_batch(transactions.drop("first_arrival"), CUSTOMER_SPEND.name, book, "update")]
+
+
+def _book_versions(batch: Batch) -> None:
+    """Move the balances from the versions that were booked last to the current ones."""
+    with cached(batch.rows) as new:
+        restated = new.where(F.col("versions") > 1)
+        stored = batch.before(BOOKED_VERSIONS).where(on_listed_days(restated, "days"))
+        earlier = stored.join(restated, "transaction_id", "semi")
+        old = earlier.groupBy("transaction_id").agg(F.max("current").alias("current"))
+        entries = stack(_entries(old, sign=-1), _entries(new, sign=1))
+        moves = entries.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _BALANCE))
+        dated = new.withColumn("day", period_number("current.arrived_at", DAY))
+        batch.write_all((BALANCES, moves), (BOOKED_VERSIONS, dated))
 
 
 def _entries(transactions: DataFrame, sign: int) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.operators.columns import named
 from clickflow.operators.ordered import OrderedGroups, Previous, running_count
 from clickflow.sources.archive import ARRIVAL_ORDER, TXN_RECORDS
 from clickflow.storage import cached
@@ -15,11 +16,14 @@ from clickflow.streaming.tables import AppendTable, Batch, MergedTable
 
 _STATED = ("customer_id", "item_id", "amount")
 
+TRANSACTION_VERSION = (
+    "struct<arrived_at timestamp, file_id bigint, line_no int,"
+    " customer_id string, item_id bigint, amount double>"
+)
 TRANSACTIONS = MergedTable(
     "transactions",
-    """transaction_id bigint, first_arrival timestamp, versions bigint,
-    current struct<arrived_at timestamp, file_id bigint, line_no int,
-                   customer_id string, item_id bigint, amount double>""",
+    "transaction_id bigint, first_arrival timestamp, versions bigint,"
+    f" current {TRANSACTION_VERSION}",
     keys=["transaction_id"],
     merge={"first_arrival": F.min, "versions": F.sum, "current": F.max},
 )
@@ -30,7 +34,7 @@ def _identified(records: DataFrame) -> DataFrame:
     return records.where(F.col("transaction_id").isNotNull())
 
 
-def summarize_versions(records: DataFrame) -> DataFrame:
+def summarize_versions(records: DataFrame, **aggregates: Column) -> DataFrame:
     """Per transaction, its first arrival, its number of versions and the ``current`` one."""
     return (
         _identified(records)
@@ -39,6 +43,7 @@ def summarize_versions(records: DataFrame) -> DataFrame:
             F.min("arrived_at").alias("first_arrival"),
             F.count("*").alias("versions"),
             F.max(F.struct(*ARRIVAL_ORDER, *_STATED)).alias("current"),
+            *named(aggregates),
         )
     )
 

@@ -44,6 +44,15 @@ def staged(output: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) ->
         files.discard_if_own()
 
 
+def on_listed_days(rows: DataFrame, days: Column | str) -> Column:
+    """A filter on ``day`` that skips all stored days but those in the lists ``days`` of ``rows``.
+
+    The distinct days are gathered here; the calendar bounds their number.
+    """
+    listed = rows.select(F.explode(days).alias("day")).agg(F.collect_set("day"))
+    return F.col("day").isin(listed.first()[0])
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that Spark's own file sink appends to."""

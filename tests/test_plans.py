@@ -5,6 +5,7 @@ import re
 import pytest
 
 from clickflow.functions.times import DAY, HOUR
+from clickflow.plans.carts.open_lines import OPEN_CART_LINES, start_open_carts
 from clickflow.plans.carts.totals import start_cart_changelog
 from clickflow.plans.carts.viewed_adds import start_viewed_adds
 from clickflow.plans.customers.activity import rapid_fire_customers
@@ -13,10 +14,12 @@ from clickflow.plans.logs.sample import customer_log_sample
 from clickflow.plans.products.audiences import product_conversion
 from clickflow.plans.products.recommendations import recommend
 from clickflow.plans.sales.enrichment import unmatched, with_customer_names
+from clickflow.plans.sales.spend import CUSTOMER_SPEND, start_customer_spend
 from clickflow.plans.sessions.history import customer_sessions, session_event_numbers
 from clickflow.plans.sessions.merge import start_session_table
 from clickflow.sources.archive import LOG_LINES
-from tests.building import Inbox, log_line
+from clickflow.sources.sales_formats import SALES_HEADER
+from tests.building import Inbox, at, log_line
 
 
 @pytest.fixture
@@ -87,7 +90,9 @@ def rows_read(spark):
     return counters.counter("recordsRead").getCount()
 
 
-@pytest.mark.parametrize("job", [start_cart_changelog, start_viewed_adds, start_session_table])
+@pytest.mark.parametrize(
+    "job", [start_cart_changelog, start_viewed_adds, start_session_table, start_open_carts]
+)
 def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path_factory, job):
     def visits(day):
         event = {"AddToCart": {"ProductId": "tea"}, "ProductView": {"ProductId": "tea"}}
@@ -104,3 +109,42 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path_facto
 
     # How often the batch's own five rows are read varies from run to run. A stored day has 200.
     assert 0 < cost(days=20) < cost(days=2) + 50
+
+
+def test_a_purchase_between_adds_reads_only_the_days_since(spark, tmp_path_factory):
+    def cost(days):
+        inbox = Inbox(spark, tmp_path_factory.mktemp("job"))
+        tea = {"ProductId": "tea", "Price": 2}
+        times = [day * DAY + HOUR for day in range(-days, 1)]
+        adds = [log_line(f"c{n}", time, AddToCart=tea) for time in times for n in range(200)]
+        inbox.drop("history.json", adds)
+        inbox.drain(start_open_carts)
+        inbox.drop("batch.json", [log_line("c0", -DAY, Purchase=[tea])], arrived=DAY)
+        before = rows_read(spark)
+        inbox.drain(start_open_carts)
+        read = rows_read(spark) - before
+        assert ("c0", "tea", 2, 4.0, at(HOUR - DAY)) in inbox.rows(OPEN_CART_LINES)
+        return read
+
+    assert 0 < cost(days=20) < cost(days=2) + 50
+
+
+def test_a_restatement_reads_only_the_days_of_its_transaction(spark, tmp_path_factory, tmp_path):
+    customers = tmp_path / "customers.csv"
+    customers.write_text("customerId,customerName\n1,Ada\n2,Bo")
+
+    def cost(days):
+        inbox = Inbox(spark, tmp_path_factory.mktemp("job"))
+        for day in range(days):
+            sales = [f"{n * days + day},1,5,1" for n in range(200)]
+            inbox.drop(f"{day}.csv", [SALES_HEADER, *sales], arrived=day * DAY)
+        inbox.drain(start_customer_spend, customers=str(customers))
+        restated = [f"{n * days},2,5,3" for n in (0, 199)]
+        inbox.drop("batch.csv", [SALES_HEADER, *restated], arrived=days * DAY)
+        before = rows_read(spark)
+        inbox.drain(start_customer_spend, customers=str(customers))
+        read, left = rows_read(spark) - before, 200 * days - 2
+        assert inbox.rows(CUSTOMER_SPEND) == [("1", "Ada", left, left), ("2", "Bo", 2, 6)]
+        return read
+
+    assert 0 < cost(days=20) < cost(days=2) + 50
