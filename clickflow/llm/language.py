@@ -115,9 +115,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2
+    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.35
 ) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learned language with at least ``min_score``."""
+    """The rows of ``docs`` whose text is in a learned language with at least ``min_score``.
+
+    Half of a text's n-grams are short, and its own language has nearly all of those, so it scores
+    about a half or more. Another language in the same script shares enough to score up to a third.
+    """
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), filters)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
     return judged.where(is_known).select("row.*")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from clickflow.llm.queries import read_table
 from clickflow.llm.token_files import read_token_files
 from clickflow.storage import materialize
 from tests.llm.corpora import documents, edited, prose, tangled_rows
@@ -32,6 +33,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(listed) == read_token_files(spark, f"{tmp_path}/tokens").count() == 60
 
 
+def test_unlabelled_languages_of_the_same_script_go_and_all_else_stays(spark, large_archive):
+    foreign = [
+        (-1, "Morgen gaan wij met de kinderen naar het strand, als het weer mooi blijft."),
+        (-2, "Domani andiamo al mare con i bambini, se il tempo rimane bello."),
+        (-3, "Huomenna menemme lasten kanssa rannalle, jos sää pysyy kauniina."),
+    ]
+    known = read_table(spark, large_archive, "documents")
+    docs = known.unionByName(documents(spark, foreign), allowMissingColumns=True)
+    kept = corpus_pipeline.filter_languages(spark, docs, large_archive)
+    assert kept.selectExpr("count_if(doc_id < 0)", "count(*)").first() == (0, known.count())
+
+
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, small_archive):
     rows = [*tangled_rows(seed=2, count=20), (900, prose(random.Random(1), 100_000))]
     labels = [None if place % 5 == 0 else "xx" for place in range(len(rows))]
