@@ -33,7 +33,7 @@ from clickflow.storage import materialize
 _NODE = "node struct<doc_id: long, version: long>"
 
 # The scouts per shingle in each attempt. They only save work; the last step finds all other links.
-_SCOUTS = (16, 128, 1000)
+_SCOUTS = (16, 128, 1024)
 
 # An attempt is made if the pairs that it could save are this many times the rows that it reads.
 _LEAST_SAVING = 8
@@ -261,10 +261,16 @@ def _is_worth_scouting(prefixes: DataFrame, count: int) -> bool:
 
 
 def _pairs_with_scouts(prefixes: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """Each set with the ``count`` partners per shingle that have the fewest rarer shingles."""
-    typical_first = F.desc(F.col("its_rest") / F.col("its_size")), F.xxhash64("its_node")
-    place = F.row_number().over(Window.partitionBy("shingle").orderBy(*typical_first))
-    scouts = _partners(prefixes).withColumn("place", place).where(F.col("place") <= count)
+    """Each set with up to ``count`` scouts per shingle.
+
+    A shingle's partners are dealt into that many lots, so that no task gets a hot shingle whole.
+    The scout of a lot is the set with the smallest share of rarer shingles.
+    """
+    lot = F.pmod(F.xxhash64("its_node"), count)
+    typicality = F.col("its_rest") / F.col("its_size")
+    best = F.max(F.struct(typicality, "its_node", "its_class", "its_size", "its_rest"))
+    lots = _partners(prefixes).groupBy("shingle", lot)
+    scouts = lots.agg(best.alias("scout")).select("shingle", "scout.*")
     pairs = join_summary(prefixes, scouts, ["shingle"]).where(_may_link(similarity))
     return pairs.select("node", F.col("its_node").alias("neighbour")).distinct()
 
