@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.arrays import bounds_of
 from clickflow.llm.corpus import KEY, Corpus
 from clickflow.llm.sketching import band_keys, shingle_sets, similarity_sketches
-from clickflow.llm.stages import join_summary, staged
+from clickflow.llm.stages import join_summary, staged, stored
 from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import chunks
 from clickflow.operators.graphs import connected_components
@@ -142,7 +142,7 @@ def _linked_classes(corpus: Corpus, sets: DataFrame, similarity: Similarity) ->
     """A ``class`` for each candidate, which it shares with all that confirmed links lead to."""
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where(F.col("count") > 1)
-    candidates = materialize(
+    candidates = stored(
         join_summary(members, shared, ["band"])
         .groupBy("node")
         .agg(
@@ -152,19 +152,19 @@ def _linked_classes(corpus: Corpus, sets: DataFrame, similarity: Similarity) ->
         ),
         "candidates",
     )
-    shingles = materialize(_shingles(corpus, candidates, similarity), "shingles")
+    shingles = stored(_shingles(corpus, candidates, similarity), "shingles")
 
     seats = candidates.select("node", "standing", F.explode("bands").alias("band"))
     hubs = seats.groupBy("band").agg(F.max("standing").alias("hub"))
     spokes = join_summary(seats, hubs, ["band"]).select("node", "hub").distinct()
     spokes = spokes.withColumn("neighbour", F.col("hub.node")).where("node != neighbour")
-    to_hubs = materialize(_confirmed(spokes, shingles, similarity), "hub-links")
+    to_hubs = stored(_confirmed(spokes, shingles, similarity), "hub-links")
 
     own = candidates.select("node", F.col("standing").alias("hub"))
     reached = to_hubs.select("node", "hub").union(own).groupBy("node")
     classes = materialize(reached.agg(F.max("hub")["node"].alias("class")), "classes")
     crowd = shingles.where("in_crowd").join(classes, "node")
-    prefixes = materialize(_prefixes(crowd, similarity), "prefixes")
+    prefixes = stored(_prefixes(crowd, similarity), "prefixes")
 
     def links_with(pairs: DataFrame) -> DataFrame:
         return to_hubs.select("node", "neighbour").union(_confirmed(pairs, shingles, similarity))
@@ -174,7 +174,7 @@ def _linked_classes(corpus: Corpus, sets: DataFrame, similarity: Similarity) ->
             break
         pairs = _pairs_with_scouts(prefixes, count, similarity)
         classes = _united(classes, links_with(pairs))
-        prefixes = materialize(prefixes.drop("class").join(classes, "node"), "prefixes")
+        prefixes = stored(prefixes.drop("class").join(classes, "node"), "prefixes")
     return _united(classes, links_with(_pairs_across_classes(prefixes, similarity)))
 
 

@@ -27,6 +27,19 @@ def staged(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """The same rows, in partitions that follow their own size and not that of their input.
+
+    A step that boils much down to little would otherwise store a tiny file for each of its tasks.
+    """
+    return rows.hint("rebalance")
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Store the result of a step that gives far less than it reads."""
+    return materialize(in_full_files(rows), label)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -35,4 +48,4 @@ def join_summary(
     Spark splits the hot partitions of a join over many tasks, but not if one side comes straight
     from an aggregation. So the aggregate is stored first.
     """
-    return rows.join(materialize(summary, "summary"), list(keys), how)
+    return rows.join(stored(summary, "summary"), list(keys), how)
