@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.arrays import as_records, mix, run_heads, slots
 from clickflow.llm.corpus import KEY
 from clickflow.llm.parcels import PARCELS, Buckets, Shuffle
-from clickflow.llm.stages import staged
+from clickflow.llm.stages import in_full_files, staged
 from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import chunks
 from clickflow.operators.columns import stack
@@ -73,11 +73,11 @@ def spans_by_document(
             return shuffle.send(map(own, chain.from_iterable(map(make_records, chunks(batches)))))
 
         parcels = map_batches(documents.sortWithinPartitions(*KEY), send, PARCELS)
-        return shuffle.receive(parcels, search, PARCELS)
+        return in_full_files(shuffle.receive(parcels, search, PARCELS))
 
     found = (staged(documents.sparkSession, "spans", partial(one_pass, n)) for n in range(passes))
     schema = f"doc_id long, version long, spans {SPANS_TYPE}"
-    return homeward.receive(stack(*found), _as_rows, schema)
+    return in_full_files(homeward.receive(stack(*found), _as_rows, schema))
 
 
 def home_buckets(records: np.ndarray, buckets: int) -> np.ndarray:
