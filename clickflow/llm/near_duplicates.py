@@ -27,7 +27,7 @@ from clickflow.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from clickflow.llm.stages import join_summary, staged, stored
 from clickflow.llm.tasks import Batches, map_batches
 from clickflow.llm.texts import chunks
-from clickflow.operators.graphs import connected_components
+from clickflow.operators.graphs import both_ways, connected_components
 from clickflow.storage import materialize
 
 _NODE = "node struct<doc_id: long, version: long>"
@@ -169,13 +169,22 @@ def _linked_classes(corpus: Corpus, sets: DataFrame, similarity: Similarity) ->
     def links_with(pairs: DataFrame) -> DataFrame:
         return to_hubs.select("node", "neighbour").union(_confirmed(pairs, shingles, similarity))
 
+    tried = []
     for count in _SCOUTS:
         if not _is_worth_scouting(prefixes, count):
             break
-        pairs = _pairs_with_scouts(prefixes, count, similarity)
-        classes = _united(classes, links_with(pairs))
+        pairs = _untried(_pairs_with_scouts(prefixes, count, similarity), tried)
+        tried.append(stored(pairs, "scouted"))
+        classes = _united(classes, links_with(tried[-1]))
         prefixes = stored(prefixes.drop("class").join(classes, "node"), "prefixes")
-    return _united(classes, links_with(_pairs_across_classes(prefixes, similarity)))
+    remaining = _untried(_pairs_across_classes(prefixes, similarity), tried)
+    return _united(classes, links_with(remaining))
+
+
+def _untried(pairs: DataFrame, tried: list[DataFrame]) -> DataFrame:
+    for earlier in tried:
+        pairs = pairs.join(both_ways(earlier), ["node", "neighbour"], "left_anti")
+    return pairs
 
 
 def _united(classes: DataFrame, links: DataFrame) -> DataFrame:
