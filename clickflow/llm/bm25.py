@@ -25,11 +25,25 @@ _CURSORS_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
 
 
+def word_shares(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each word's share of the score that its entry gives itself. Repeats split their term's.
+
+    The entries have the given ``lengths``, and their ``terms``, numbered from 0, lie end to end.
+    """
+    owners = owners_of(lengths)
+    cells, cell = np.unique(terms * len(lengths) + owners, return_inverse=True)
+    holders = np.bincount(cells // len(lengths))[terms]
+    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
+    saturation = np.bincount(cell)[cell] + _K1 * (1 - _B + _B * lengths[owners] / lengths.mean())
+    weights = rarity * (_K1 + 1) / saturation
+    return weights / np.bincount(owners, weights)[owners]
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Posting lists in blocks; those of term ``t`` are ``list_bounds[t]:list_bounds[t + 1]``.
 
-    Weights are scaled so that each entry scores 1 for a query that holds all its terms.
+    An entry scores the sum of the weights of its words whose terms the query holds.
     """
 
     list_bounds: np.ndarray
@@ -40,15 +54,16 @@ class BlockMaxIndex:
     blocks: int
 
     @classmethod
-    def build(cls, terms: np.ndarray, lengths: np.ndarray) -> BlockMaxIndex:
-        """Index entries of the given ``lengths``, whose terms, numbered from 0, lie end to end."""
-        cells, counts = np.unique(terms * len(lengths) + owners_of(lengths), return_counts=True)
+    def build(
+        cls, terms: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None = None
+    ) -> BlockMaxIndex:
+        """Index entries of the given ``lengths``, whose terms, numbered from 0, lie end to end.
+
+        The words' ``weights`` are their ``word_shares`` unless given; a full match then scores 1.
+        """
+        cells, cell = np.unique(terms * len(lengths) + owners_of(lengths), return_inverse=True)
         term, entry = np.divmod(cells, len(lengths))
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        saturation = counts + _K1 * (1 - _B + _B * lengths[entry] / lengths.mean())
-        weights = rarity * counts * (_K1 + 1) / saturation
-        weights /= np.bincount(entry, weights)[entry]
+        weights = np.bincount(cell, word_shares(terms, lengths) if weights is None else weights)
 
         is_head = run_heads(term, entry // _BLOCK)
         table = np.zeros((is_head.sum(), _BLOCK))

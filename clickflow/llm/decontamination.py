@@ -1,8 +1,9 @@
 """Finding the training documents that leak a benchmark's test items.
 
-The items are indexed for BM25. Every passage of every document is a query, and block-max WAND
-retrieves all items above a threshold. BM25 ignores word order, so each retrieved item is then
-verified: how much of its question and of its answer does the document repeat in sequence?
+Questions and answers are indexed for BM25, each as an entry of its own. Every document is a query,
+and block-max WAND retrieves each entry for which it reaches the least score that a leak can have,
+so retrieval loses none. BM25 ignores word order, so each retrieved item is then verified: how much
+of its question and of its answer does the document repeat in sequence?
 
 Words are runs of letters and digits in lower case, so spacing, case and punctuation hide nothing.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import bounds_of, find, mix, owners_of, ranges, rolling_hashes, run_heads
-from clickflow.llm.bm25 import BlockMaxIndex
+from clickflow.llm.bm25 import BlockMaxIndex, word_shares
 from clickflow.llm.tasks import valid_text, with_text_columns
 from clickflow.llm.texts import Words
 from clickflow.operators.columns import spread, stack
@@ -29,9 +30,8 @@ from clickflow.storage import materialize
 # in shards, each with a pass over the documents.
 SHARD_BYTES = 4 << 20
 
-# Longer items are indexed in pieces. Passages are twice as long and overlap by half, so every
-# piece that a document repeats lies whole in one passage.
-_PIECE_WORDS = 64
+# Any document may retrieve every item, so this bounds documents times indexed words in one search.
+_PAIRS_AT_ONCE = 1 << 22
 
 _LEAKS = (
     "leaks array<struct<item_id: long, bm25: double, question_overlap: double, "
@@ -43,20 +43,18 @@ _LEAKS = (
 class LeakRule:
     """When a document counts as leaking an item.
 
-    A passage retrieves the item if it reaches ``min_bm25`` of the score that the item gives itself.
     The overlap of a question or answer is the share of its words that lie in runs of ``run_words``
     which the document has too; a shorter part must be there whole. One of the two must reach
     ``min_overlap``, and together they must cover ``min_words`` or the whole item, so that a short
     answer alone proves nothing.
     """
 
-    min_bm25: float = 0.4
     run_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.min_bm25, self.run_words, self.min_overlap) <= 0:
+        if min(self.run_words, self.min_overlap) <= 0:
             raise ValueError(f"not a usable rule: {self}")
 
 
@@ -77,10 +75,12 @@ def find_leaks(
     """One row for each row of ``docs`` and each item that its whole ``text`` leaks.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. The result has
-    ``doc_id``, ``item_id``, the best passage's ``bm25``, ``question_overlap`` and
-    ``answer_overlap``. Null texts are empty; an empty document leaks nothing, an empty item is
-    never leaked, and an empty part has overlap 0. Null and repeated ids are passed on as they are,
-    and an item that is listed twice counts once. Other columns are ignored. Nothing is shuffled.
+    ``doc_id``, ``item_id``, ``bm25``, ``question_overlap`` and ``answer_overlap``. ``bm25`` is the
+    score of the best part retrieved, as a share of the score that this part gives itself.
+
+    Null texts are empty; an empty document leaks nothing, an empty item is never leaked, and an
+    empty part has overlap 0. Null and repeated ids are passed on as they are, and an item that is
+    listed twice counts once. Other columns are ignored. Documents are not shuffled.
     """
     rows = spread(docs.select("doc_id", "text"), F.col("doc_id"))
     searches = [_with_leaks(rows, shard) for shard in _shards(items, rule, shard_bytes)]
@@ -125,27 +125,32 @@ class _Benchmark:
     def __init__(self, item_ids: pa.Array, parts: Words, rule: LeakRule) -> None:
         self.item_ids, self.rule, self.part_words = item_ids, rule, parts.counts
         hashes = parts.hashes()
-        terms, vocabulary = pd.factorize(hashes)
+        vocabulary, terms = np.unique(hashes, return_inverse=True)
         self.vocabulary = pd.Index(vocabulary)
 
-        item_words = np.diff(parts.bounds[::2])
-        pieces = -(-item_words // _PIECE_WORDS)
-        self.piece_items = items = owners_of(pieces)
-        piece_words = (item_words[items] + ranges(0, pieces)) // pieces[items]
-        self.index = BlockMaxIndex.build(terms, piece_words)
-
-        self.run_widths = np.minimum(parts.counts, rule.run_words)
-        self.run_counts = np.where(parts.counts > 0, parts.counts - self.run_widths + 1, 0)
+        self.run_widths, self.run_counts = _runs_in(parts.counts, rule)
         self.run_bounds = bounds_of(self.run_counts)
         firsts = ranges(parts.bounds[:-1], self.run_counts)
         self.runs = rolling_hashes(hashes, firsts, np.repeat(self.run_widths, self.run_counts))
+        self.known_runs = pd.Index(np.unique(self.runs))
+
+        # Each part is weighed in units of its own least score, so that one threshold serves all.
+        shares = word_shares(terms, parts.counts)
+        self.least_scores = _least_scores(shares, parts.counts, rule)
+        weights = shares / np.repeat(self.least_scores, parts.counts)
+        self.index = BlockMaxIndex.build(terms, parts.counts, weights)
+        self.docs_at_once = max(_PAIRS_AT_ONCE // len(terms), 1)
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
-        doc, item, bm25 = self._retrieved(Words.normalized(texts))
-        suspects, suspect = np.unique(doc, return_inverse=True)
+        starts = range(0, max(len(texts), 1), self.docs_at_once)
+        return pa.concat_arrays([self._leaks(texts.slice(at, self.docs_at_once)) for at in starts])
+
+    def _leaks(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.normalized(texts)
+        hashes = words.hashes()
+        doc, item, bm25 = self._retrieved(words, hashes)
         parts = 2 * item[:, None] + [0, 1]
-        words = Words.normalized(texts.take(suspects))
-        covered = self._covered(words, np.repeat(suspect, 2), parts.ravel()).reshape(-1, 2)
+        covered = self._covered(words, hashes, np.repeat(doc, 2), parts.ravel()).reshape(-1, 2)
         lengths = self.part_words[parts]
         overlaps = covered / np.maximum(lengths, 1)
         is_enough = covered.sum(axis=1) >= np.minimum(self.rule.min_words, lengths.sum(axis=1))
@@ -156,32 +161,66 @@ class _Benchmark:
         )
         return pa.ListArray.from_arrays(np.searchsorted(doc[leaked], range(len(texts) + 1)), found)
 
-    def _retrieved(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document and item that any passage brings together, with the best score."""
-        terms = self.vocabulary.get_indexer(words.hashes())
-        passages = np.maximum(-(-words.counts // _PIECE_WORDS) - 1, 1)
-        docs = owners_of(passages)
-        starts = words.bounds[docs] + _PIECE_WORDS * ranges(0, passages)
-        lengths = np.minimum(2 * _PIECE_WORDS, words.bounds[docs + 1] - starts)
-        asked = terms[ranges(starts, lengths)]
-        cells = np.sort((owners_of(lengths) << 32 | asked)[np.flatnonzero(asked >= 0)])
+    def _retrieved(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each document and item that the question or answer brings together, with the best score.
+
+        The query is the whole document, because the runs of a leak may lie anywhere in it.
+        """
+        terms = self.vocabulary.get_indexer(hashes)
+        cells = np.sort((owners_of(words.counts) << 32 | terms)[np.flatnonzero(terms >= 0)])
         cells = cells[run_heads(cells)]
-        sizes = np.bincount(cells >> 32, minlength=len(docs))
-        passage, piece, score = self.index.search(cells & 0xFFFFFFFF, sizes, self.rule.min_bm25)
-        doc, item = docs[passage], self.piece_items[piece]
-        order = np.lexsort([-score, item, doc])
-        best = order[run_heads(doc[order], item[order])]
-        return doc[best], item[best], score[best].round(9)
-
-    def _covered(self, words: Words, docs: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(cells >> 32, minlength=len(words.counts))
+        doc, part, score = self.index.search(cells & 0xFFFFFFFF, sizes, 1)
+        pairs = doc << 32 | part // 2
+        order = np.argsort(pairs)
+        heads = np.flatnonzero(run_heads(pairs[order]))
+        best = np.maximum.reduceat((score * self.least_scores[part])[order], heads)
+        return doc[order[heads]], part[order[heads]] // 2, best.round(9)
+
+    def _covered(
+        self, words: Words, hashes: np.ndarray, docs: np.ndarray, parts: np.ndarray
+    ) -> np.ndarray:
         """For each document and part, how many of the part's words lie in runs that both have."""
-        hashes, widths, counts = words.hashes(), self.run_widths[parts], self.run_counts[parts]
-        present = [np.zeros(0, np.uint64)]
-        for width in np.unique(widths[widths > 0]):
+        widths = self.run_widths[parts]
+        present, has_run = [np.zeros(0, np.uint64)], np.zeros(len(words.counts), bool)
+        for width in np.flatnonzero(np.bincount(widths[widths > 0])):
             owners, firsts = words.windows(width)
-            present.append(rolling_hashes(hashes, firsts, width) ^ mix(owners))
+            runs = rolling_hashes(hashes, firsts, width)
+            known = np.flatnonzero(self.known_runs.get_indexer(runs) >= 0)
+            present.append(runs[known] ^ mix(owners[known]))
+            has_run[owners[known]] = True
+        counts = self.run_counts[parts] * has_run[docs]
         pair, run = owners_of(counts), ranges(self.run_bounds[parts], counts)
         is_shared = find(np.sort(np.concatenate(present)), self.runs[run] ^ mix(docs[pair])) >= 0
         pair, run = pair[is_shared], run[is_shared]
         added = np.minimum(np.diff(run, prepend=0), widths[pair])
         return np.bincount(pair, np.where(run_heads(pair), widths[pair], added), len(parts))
+
+
+def _runs_in(lengths: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
+    """The width and the number of the runs in texts of so many words."""
+    widths = np.minimum(lengths, rule.run_words)
+    return widths, np.where(lengths > 0, lengths - widths + 1, 0)
+
+
+def _least_scores(shares: np.ndarray, lengths: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """A score for each part, such that every leak reaches that of its question or of its answer.
+
+    A leak holds a certain number of the part's words. They weigh no less than as many of its
+    lightest, nor than its lightest run and the lightest words for the rest.
+    """
+    owners, starts = owners_of(lengths), bounds_of(lengths)[:-1]
+    rising, ranks = shares[np.lexsort([shares, owners])], ranges(0, lengths)
+
+    def lightest(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, rising * (ranks < counts[owners]), len(lengths))
+
+    widths, run_counts = _runs_in(lengths, rule)
+    sizes = np.repeat(widths, run_counts)
+    run_scores = np.bincount(owners_of(sizes), shares[ranges(ranges(starts, run_counts), sizes)])
+    lightest_run = np.ones(len(lengths))
+    np.minimum.at(lightest_run, owners_of(run_counts), run_scores)
+
+    # The margin keeps a product such as 0.28 * 25 from being rounded up past its true value.
+    needed = np.maximum(np.ceil(rule.min_overlap * lengths - 1e-6), widths)
+    return np.maximum(lightest(needed), lightest_run + lightest(needed - widths))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from clickflow.llm.bm25 import BlockMaxIndex
-from clickflow.llm.decontamination import completion_items, drop_contaminated, find_leaks
+from clickflow.llm.decontamination import LeakRule, completion_items, drop_contaminated, find_leaks
 from tests.llm.corpora import documents, edited, in_any_order, prose
 
 ITEMS = "item_id long, question string, answer string"
@@ -112,6 +113,56 @@ def test_an_item_is_found_wherever_it_lies_among_the_passages(spark):
     assert in_any_order(found) == in_any_order((n, 0, 1.0, 1.0, 1.0) for n in range(200))
 
 
+def covered_words(part: list[str], text: str, run_words: int) -> int:
+    width = min(len(part), run_words)
+    runs = (range(start, start + width) for start in range(len(part) - width + 1))
+    shared = (run for run in runs if f" {' '.join(part[run.start : run.stop])} " in f" {text} ")
+    return len(set().union(*shared))
+
+
+def verify_every_pair(rows: list[tuple], items: list[tuple], rule: LeakRule) -> list[tuple]:
+    leaks = []
+    for (doc_id, text), (item_id, question, answer) in product(rows, items):
+        parts = question.split(), answer.split()
+        covered = [covered_words(part, text, rule.run_words) for part in parts]
+        overlaps = [count / max(len(part), 1) for count, part in zip(covered, parts)]
+        is_enough = sum(covered) >= min(rule.min_words, sum(map(len, parts)))
+        if is_enough and max(overlaps) >= rule.min_overlap:
+            leaks.append((doc_id, item_id, *overlaps))
+    return in_any_order(leaks)
+
+
+def partial_quotes() -> tuple[list[tuple], list[tuple]]:
+    """Documents that quote some of a question or answer: alone, amid text, or in far-apart runs."""
+    chance = random.Random(3)
+
+    def text(words: int) -> str:
+        return prose(chance, words, SYLLABLES)
+
+    sizes = [(8, 7), (20, 20), (30, 29), (40, 10), (15, 0), (0, 12), (20, 2), (3, 2), (150, 70)]
+    items = [(item_id, text(asked), text(told)) for item_id, (asked, told) in enumerate(sizes)]
+    items += [(item_id, "ka lo " * 6 + text(8), text(20)) for item_id in range(20, 24)]
+    texts = []
+    for item, side, share in product(items, (1, 2), (0.3, 0.5, 0.6, 0.8, 1)):
+        words = item[side].split()
+        count = math.ceil(share * len(words))
+        quote = words[chance.choice([0, len(words) - count]) :][:count]
+        runs = [" ".join(quote[start : start + 5]) for start in range(0, count, 5)]
+        texts += [" ".join(quote), " ".join([text(90), *quote, text(90)])]
+        texts.append(f" {'a ' * 140}".join(runs))
+    return list(enumerate(texts)), items
+
+
+@pytest.mark.parametrize(
+    "rule", [LeakRule(), LeakRule(run_words=2, min_overlap=0.25), LeakRule(run_words=9)]
+)
+def test_retrieval_loses_no_quote_that_verification_accepts(spark, rule):
+    rows, items = partial_quotes()
+    found = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS), rule)
+    expected = verify_every_pair(rows, items, rule)
+    assert expected and in_any_order(found.drop("bm25").collect()) == expected
+
+
 def test_empty_tables(spark, planted):
     docs, items, _, _ = planted
     assert not find_leaks(documents(spark, []), items).collect()
