@@ -47,14 +47,18 @@ class LeakRule:
     which the document has too; a shorter part must be there whole. One of the two must reach
     ``min_overlap``, and together they must cover ``min_words`` or the whole item, so that a short
     answer alone proves nothing.
+
+    Whatever the overlaps, ``sure_words`` words of the item in shared runs are a leak. These runs
+    may lead from the question into the answer.
     """
 
     run_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 8
+    sure_words: int = 13
 
     def __post_init__(self) -> None:
-        if min(self.run_words, self.min_overlap) <= 0:
+        if min(self.run_words, self.min_overlap, self.sure_words) <= 0:
             raise ValueError(f"not a usable rule: {self}")
 
 
@@ -128,9 +132,12 @@ class _Benchmark:
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         self.vocabulary = pd.Index(vocabulary)
 
-        self.run_widths, self.run_counts = _runs_in(parts.counts, rule)
+        # Runs are listed for three stretches of each item: its question, its answer, and the two.
+        starts, lengths = parts.bounds[:-1].reshape(-1, 2), parts.counts.reshape(-1, 2)
+        stretch_words = np.column_stack([lengths, lengths.sum(axis=1)]).ravel()
+        self.run_widths, self.run_counts = _runs_in(stretch_words, rule)
         self.run_bounds = bounds_of(self.run_counts)
-        firsts = ranges(parts.bounds[:-1], self.run_counts)
+        firsts = ranges(starts[:, [0, 1, 0]].ravel(), self.run_counts)
         self.runs = rolling_hashes(hashes, firsts, np.repeat(self.run_widths, self.run_counts))
         self.known_runs = pd.Index(np.unique(self.runs))
 
@@ -149,12 +156,14 @@ class _Benchmark:
         words = Words.normalized(texts)
         hashes = words.hashes()
         doc, item, bm25 = self._retrieved(words, hashes)
-        parts = 2 * item[:, None] + [0, 1]
-        covered = self._covered(words, hashes, np.repeat(doc, 2), parts.ravel()).reshape(-1, 2)
-        lengths = self.part_words[parts]
+        stretches = (3 * item[:, None] + [0, 1, 2]).ravel()
+        counts = self._covered(words, hashes, np.repeat(doc, 3), stretches).reshape(-1, 3)
+        covered, total = counts[:, :2], counts[:, 2]
+        lengths = self.part_words.reshape(-1, 2)[item]
         overlaps = covered / np.maximum(lengths, 1)
         is_enough = covered.sum(axis=1) >= np.minimum(self.rule.min_words, lengths.sum(axis=1))
-        leaked = np.flatnonzero(is_enough & (overlaps.max(axis=1) >= self.rule.min_overlap))
+        has_part = is_enough & (overlaps.max(axis=1) >= self.rule.min_overlap)
+        leaked = np.flatnonzero(has_part | (total >= self.rule.sure_words))
         found = pa.StructArray.from_arrays(
             [self.item_ids.take(item[leaked]), bm25[leaked], *overlaps[leaked].T],
             ["item_id", "bm25", "question_overlap", "answer_overlap"],
@@ -178,10 +187,10 @@ class _Benchmark:
         return doc[order[heads]], part[order[heads]] // 2, best.round(9)
 
     def _covered(
-        self, words: Words, hashes: np.ndarray, docs: np.ndarray, parts: np.ndarray
+        self, words: Words, hashes: np.ndarray, docs: np.ndarray, stretches: np.ndarray
     ) -> np.ndarray:
-        """For each document and part, how many of the part's words lie in runs that both have."""
-        widths = self.run_widths[parts]
+        """For each document and stretch of an item, how many of its words lie in shared runs."""
+        widths = self.run_widths[stretches]
         present, has_run = [np.zeros(0, np.uint64)], np.zeros(len(words.counts), bool)
         for width in np.flatnonzero(np.bincount(widths[widths > 0])):
             owners, firsts = words.windows(width)
@@ -189,12 +198,12 @@ class _Benchmark:
             known = np.flatnonzero(self.known_runs.get_indexer(runs) >= 0)
             present.append(runs[known] ^ mix(owners[known]))
             has_run[owners[known]] = True
-        counts = self.run_counts[parts] * has_run[docs]
-        pair, run = owners_of(counts), ranges(self.run_bounds[parts], counts)
+        counts = self.run_counts[stretches] * has_run[docs]
+        pair, run = owners_of(counts), ranges(self.run_bounds[stretches], counts)
         is_shared = find(np.sort(np.concatenate(present)), self.runs[run] ^ mix(docs[pair])) >= 0
         pair, run = pair[is_shared], run[is_shared]
         added = np.minimum(np.diff(run, prepend=0), widths[pair])
-        return np.bincount(pair, np.where(run_heads(pair), widths[pair], added), len(parts))
+        return np.bincount(pair, np.where(run_heads(pair), widths[pair], added), len(stretches))
 
 
 def _runs_in(lengths: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
@@ -206,8 +215,9 @@ def _runs_in(lengths: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarra
 def _least_scores(shares: np.ndarray, lengths: np.ndarray, rule: LeakRule) -> np.ndarray:
     """A score for each part, such that every leak reaches that of its question or of its answer.
 
-    A leak holds a certain number of the part's words. They weigh no less than as many of its
-    lightest, nor than its lightest run and the lightest words for the rest.
+    Of one part, a leak holds ``min_overlap`` or half of ``sure_words``. Those words weigh no less
+    than as many of the part's lightest. If they are as many as a run has, they include one, and so
+    weigh no less than the lightest run and the lightest words for the rest.
     """
     owners, starts = owners_of(lengths), bounds_of(lengths)[:-1]
     rising, ranks = shares[np.lexsort([shares, owners])], ranges(0, lengths)
@@ -223,4 +233,6 @@ def _least_scores(shares: np.ndarray, lengths: np.ndarray, rule: LeakRule) -> np
 
     # The margin keeps a product such as 0.28 * 25 from being rounded up past its true value.
     needed = np.maximum(np.ceil(rule.min_overlap * lengths - 1e-6), widths)
-    return np.maximum(lightest(needed), lightest_run + lightest(needed - widths))
+    needed = np.minimum(needed, -(-rule.sure_words // 2))
+    with_run = np.where(needed >= widths, lightest_run + lightest(needed - widths), 0)
+    return np.maximum(lightest(needed), with_run)

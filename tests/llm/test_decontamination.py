@@ -127,7 +127,8 @@ def verify_every_pair(rows: list[tuple], items: list[tuple], rule: LeakRule) ->
         covered = [covered_words(part, text, rule.run_words) for part in parts]
         overlaps = [count / max(len(part), 1) for count, part in zip(covered, parts)]
         is_enough = sum(covered) >= min(rule.min_words, sum(map(len, parts)))
-        if is_enough and max(overlaps) >= rule.min_overlap:
+        total = covered_words(parts[0] + parts[1], text, rule.run_words)
+        if (is_enough and max(overlaps) >= rule.min_overlap) or total >= rule.sure_words:
             leaks.append((doc_id, item_id, *overlaps))
     return in_any_order(leaks)
 
@@ -163,6 +164,21 @@ def test_retrieval_loses_no_quote_that_verification_accepts(spark, rule):
     assert expected and in_any_order(found.drop("bm25").collect()) == expected
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=9)])
+def test_thirteen_words_in_sequence_leak_wherever_they_lie_in_the_item(spark, rule):
+    chance = random.Random(4)
+    texts = [(size, prose(chance, size, SYLLABLES)) for size in (59, 500)]
+    items = completion_items(spark.createDataFrame(texts, "item_id long, text string"))
+    quotes = [
+        (size, text.split()[start : start + count])
+        for (size, text), count in product(texts, (12, 13, 34, 149))
+        for start in range(size - count + 1)
+    ]
+    docs = documents(spark, [(n, " ".join(words)) for n, (_, words) in enumerate(quotes)])
+    expected = [(n, item_id) for n, (item_id, words) in enumerate(quotes) if len(words) >= 13]
+    assert sorted(row[:2] for row in find_leaks(docs, items, rule).collect()) == expected
+
+
 def test_empty_tables(spark, planted):
     docs, items, _, _ = planted
     assert not find_leaks(documents(spark, []), items).collect()
