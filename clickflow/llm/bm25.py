@@ -25,16 +25,29 @@ _CURSORS_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
 
 
-def word_shares(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Statistics:
+    """A whole collection's number of entries, their mean length, and how many hold each term."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def word_shares(
+    terms: np.ndarray, lengths: np.ndarray, among: Statistics | None = None
+) -> np.ndarray:
     """Each word's share of the score that its entry gives itself. Repeats split their term's.
 
     The entries have the given ``lengths``, and their ``terms``, numbered from 0, lie end to end.
+    They are weighed ``among`` a larger collection if one is given, or else among themselves.
     """
     owners = owners_of(lengths)
     cells, cell = np.unique(terms * len(lengths) + owners, return_inverse=True)
-    holders = np.bincount(cells // len(lengths))[terms]
-    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    saturation = np.bincount(cell)[cell] + _K1 * (1 - _B + _B * lengths[owners] / lengths.mean())
+    among = among or Statistics(len(lengths), lengths.mean(), np.bincount(cells // len(lengths)))
+    holders = among.holders[terms]
+    rarity = np.log1p((among.entries - holders + 0.5) / (holders + 0.5))
+    saturation = np.bincount(cell)[cell] + _K1 * (1 - _B + _B * lengths[owners] / among.mean_length)
     weights = rarity * (_K1 + 1) / saturation
     return weights / np.bincount(owners, weights)[owners]
 

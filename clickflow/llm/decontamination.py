@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import bounds_of, find, mix, owners_of, ranges, rolling_hashes, run_heads
-from clickflow.llm.bm25 import BlockMaxIndex, word_shares
-from clickflow.llm.tasks import valid_text, with_text_columns
-from clickflow.llm.texts import Words
+from clickflow.llm.bm25 import BlockMaxIndex, Statistics, word_shares
+from clickflow.llm.tasks import Batches, map_batches, valid_text, with_text_columns
+from clickflow.llm.texts import Words, chunks
 from clickflow.operators.columns import spread, stack
 from clickflow.storage import materialize
 
@@ -110,23 +110,66 @@ def _with_leaks(rows: DataFrame, shard: _Benchmark) -> DataFrame:
 
 
 def _shards(items: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[_Benchmark]:
-    """Indexes of about ``shard_bytes`` of items each, by length to keep block maxima tight."""
+    """Indexes of about ``shard_bytes`` of items each, by length to keep block maxima tight.
+
+    All are weighed by the statistics of the whole benchmark, so sharding changes no score.
+    """
     parts = F.array(valid_text("question"), valid_text("answer")).alias("parts")
     distinct = items.select(F.col("item_id").cast("long"), parts).distinct()
     size = F.octet_length(F.array_join("parts", " "))
     count = -(-(distinct.select(F.sum(size)).first()[0] or 0) // shard_bytes)
+    if not count:
+        return
+    home = F.pmod(F.xxhash64("item_id", "parts"), count)
+    dealt = distinct.withColumns({"shard": home, "size": size}).where(size > 0)
+    terms = materialize(_term_counts(dealt), "terms")
+    entries, length = terms.select(F.sum("openings"), F.sum("uses")).first()
     for number in range(count):
-        own = distinct.where((F.pmod(F.xxhash64("item_id", "parts"), count) == number) & (size > 0))
-        shard = own.coalesce(1).sortWithinPartitions(size, "item_id", "parts").toArrow()
+        own = dealt.where(F.col("shard") == number).toArrow()
+        shard = own.sort_by([("size", "ascending"), ("item_id", "ascending")])
         words = Words.normalized(shard["parts"].combine_chunks().flatten())
         if len(words.starts):
-            yield _Benchmark(shard["item_id"].combine_chunks(), words, rule)
+            used = terms.where(F.array_contains("shards", number)).select("term", "holders")
+            hashes, holders = map(np.asarray, used.toArrow().columns)
+            among = Statistics(entries, length / entries, holders[hashes.view(np.uint64).argsort()])
+            yield _Benchmark(shard["item_id"].combine_chunks(), words, rule, among)
+
+
+def _term_counts(items: DataFrame) -> DataFrame:
+    """Per word hash: its ``uses``, the parts that hold it and that it opens, and its ``shards``."""
+
+    def occurrences(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            words = Words.normalized(chunk["text"])
+            owners, hashes = owners_of(words.counts), words.hashes().view(np.int64)
+            order = np.lexsort([hashes, owners])
+            yield pa.record_batch(
+                {
+                    "shard": chunk["shard"].take(owners),
+                    "term": hashes[order],
+                    "is_new": run_heads(owners, hashes[order]),
+                    "is_opening": run_heads(owners)[order],
+                }
+            )
+
+    parts = items.select("shard", F.explode("parts").alias("text"))
+    schema = "shard long, term long, is_new boolean, is_opening boolean"
+    by_term = map_batches(parts, occurrences, schema).groupBy("term")
+    return by_term.agg(
+        F.count("*").alias("uses"),
+        F.count_if("is_new").alias("holders"),
+        F.count_if("is_opening").alias("openings"),
+        F.collect_set("shard").alias("shards"),
+    )
 
 
 class _Benchmark:
-    """Indexed items. The question of item ``i`` is part ``2 * i``, and its answer the next part."""
+    """Indexed items. The question of item ``i`` is part ``2 * i``, and its answer the next part.
+
+    Terms are numbered in the order of their hashes, in the index as in the statistics.
+    """
 
-    def __init__(self, item_ids: pa.Array, parts: Words, rule: LeakRule) -> None:
+    def __init__(self, item_ids: pa.Array, parts: Words, rule: LeakRule, among: Statistics) -> None:
         self.item_ids, self.rule, self.part_words = item_ids, rule, parts.counts
         hashes = parts.hashes()
         vocabulary, terms = np.unique(hashes, return_inverse=True)
@@ -142,7 +185,7 @@ class _Benchmark:
         self.known_runs = pd.Index(np.unique(self.runs))
 
         # Each part is weighed in units of its own least score, so that one threshold serves all.
-        shares = word_shares(terms, parts.counts)
+        shares = word_shares(terms, parts.counts, among)
         self.least_scores = _least_scores(shares, parts.counts, rule)
         weights = shares / np.repeat(self.least_scores, parts.counts)
         self.index = BlockMaxIndex.build(terms, parts.counts, weights)

@@ -179,6 +179,26 @@ def test_thirteen_words_in_sequence_leak_wherever_they_lie_in_the_item(spark, ru
     assert sorted(row[:2] for row in find_leaks(docs, items, rule).collect()) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1500, 1 << 20])
+def test_scores_rest_on_all_items_however_they_are_sharded(spark, shard_bytes):
+    chance = random.Random(5)
+    items = [(n, prose(chance, 14 + n), prose(chance, 20 * (n % 2))) for n in range(16)]
+    entries = [part.split() for item in items for part in item[1:] if part]
+    quotes = {n: question.split()[:13] for n, question, answer in items if not answer}
+    expected = {
+        n: exhaustive_scores(entries, set(words))[entries.index(items[n][1].split())]
+        for n, words in quotes.items()
+    }
+    docs = documents(spark, [(n, " ".join(words)) for n, words in quotes.items()])
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS), shard_bytes=shard_bytes)
+    assert {row.item_id: row.bm25 for row in found.collect()} == pytest.approx(expected)
+
+
+def test_items_without_words_are_never_leaked(spark):
+    items = spark.createDataFrame([(1, "?!", None)], ITEMS)
+    assert not find_leaks(documents(spark, [(1, "?!")]), items).collect()
+
+
 def test_empty_tables(spark, planted):
     docs, items, _, _ = planted
     assert not find_leaks(documents(spark, []), items).collect()
