@@ -127,22 +127,28 @@ def embed_nodes(links: DataFrame, dimensions: int, iterations: int) -> DataFrame
     """
     links = materialize(links, "links")
     is_hot = hot_key_test(links, ["neighbour"])
+    is_hub = hot_key_test(links, ["node"])
     axes = range(dimensions)
     signs = [f"1 - 2 * bit_get(xxhash64(neighbour, {axis // 64}), {axis % 64})" for axis in axes]
-    vectors = _weighted_unit_sums(links, signs)
+    vectors = _weighted_unit_sums(links, signs, is_hub)
     for _ in range(iterations - 1):
         known = materialize(vectors, "vectors").withColumnRenamed("node", "neighbour")
         with_vectors = salted_join(links, known, ["neighbour"], is_hot)
-        vectors = _weighted_unit_sums(with_vectors, [f"vector[{axis}]" for axis in axes])
+        vectors = _weighted_unit_sums(with_vectors, [f"vector[{axis}]" for axis in axes], is_hub)
     return vectors
 
 
-def _weighted_unit_sums(links: DataFrame, coordinates: list[str]) -> DataFrame:
+def _weighted_unit_sums(
+    links: DataFrame, coordinates: list[str], is_hub: Column | None
+) -> DataFrame:
+    # A partial sum is twice as wide as a link, and among many tasks only a hub's would cover more.
+    hub_salt = [] if is_hub is None else [F.when(is_hub, F.col("neighbour"))]
     sums = F.expr(f"array({', '.join(f'sum(weight * ({value}))' for value in coordinates)})")
     length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("sums", lambda value: F.zeroifnull(F.try_divide(value, F.col("length"))))
     return (
-        links.groupBy("node")
+        links.repartition("node", *hub_salt)
+        .groupBy("node")
         .agg(sums.alias("sums"))
         .select("node", "sums", F.explode(F.array(length)).alias("length"))
         .select("node", unit.cast("array<float>").alias("vector"))

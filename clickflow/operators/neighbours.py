@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.columns import stack
-from clickflow.operators.joins import salted_join, skew_join
 from clickflow.operators.ordered import OrderedGroups, running_count
 from clickflow.operators.ranking import top_per_group
-from clickflow.operators.skew import hot_key_test
 from clickflow.storage import materialize, materialize_measured
 
 _ORDERINGS = 8
+_MAX_DIRECTIONS = 1024
 _SIGNATURE_BITS = 48
+_SEEKERS_PER_BUCKET = 256
+_SEEKERS_AT_ONCE = 128
+_SCORES_PER_LANE = 16
 # The search ends once a pass replaces less than this share of the neighbours.
 _SETTLED_SHARE = 0.01
 
@@ -27,7 +31,7 @@ def cosine(unit_vector: str, other_unit_vector: str, dimensions: int) -> Column:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, dimensions: int, places: int, bucket_rows: int = 1024
+    vectors: DataFrame, dimensions: int, places: int, bucket_rows: int = 8192
 ) -> DataFrame:
     """For each ``node`` with a ``vector``: ``rank``, ``neighbour`` and ``similarity``.
 
@@ -40,9 +44,9 @@ def nearest_neighbours(
     kept = 2 * places
     buckets = max(found["count"] // max(bucket_rows, kept + 1), 1)
     scored = _best_in_buckets(_in_buckets(vectors, dimensions, found["count"], buckets), kept)
-    lists = materialize(_best(scored.withColumn("is_new", F.lit(False)), kept), "neighbours")
+    lists = materialize(_best(scored, kept), "neighbours")
     while buckets > 1:
-        further = _neighbours_of_neighbours(lists, vectors, dimensions)
+        further = _best_in_buckets(_with_neighbours_of_neighbours(lists, vectors), kept)
         best = _best(stack(lists.withColumn("is_new", F.lit(False)), further), kept)
         lists, changes = materialize_measured(best, "neighbours", new=F.count_if("is_new"))
         if changes["new"] < _SETTLED_SHARE * kept * found["count"]:
@@ -51,52 +55,90 @@ def nearest_neighbours(
 
 
 def _in_buckets(vectors: DataFrame, dimensions: int, count: int, buckets: int) -> DataFrame:
-    """Each bit of a signature says on which side of a random plane the vector lies."""
+    """A signature names the closest of some random directions, then the sides of random planes."""
+    if buckets == 1:
+        return vectors.withColumns({"bucket": F.lit(0), "seeks": F.lit(True)})
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = _ORDERINGS, dimensions, _SIGNATURE_BITS + min(buckets, _MAX_DIRECTIONS)
+        directions = np.random.default_rng(0).standard_normal(shape, np.float32)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        for batch in batches:
+            matrix = np.asarray(batch["vector"].flatten()).reshape(-1, dimensions)
+            for ordering in range(_ORDERINGS):
+                sides, closeness = np.hsplit(matrix @ directions[ordering], [_SIGNATURE_BITS])
+                bits = (sides > 0) @ (1 << np.arange(_SIGNATURE_BITS))
+                signatures = closeness.argmax(axis=1) << _SIGNATURE_BITS | bits
+                columns = [batch["node"], np.full(len(batch), ordering), signatures]
+                yield pa.record_batch(columns, ["node", "ordering", "signature"])
+
+    kind = dict(vectors.dtypes)["node"]
+    signed = vectors.mapInArrow(sign, f"node {kind}, ordering long, signature long")
+    in_order = OrderedGroups.of_few(signed, [], ["ordering", "signature", "node"])
+    placed = in_order.annotate(place=running_count()).rows()
+    bucket = F.expr(f"(place - 1) * {buckets} DIV {count}").alias("bucket")
+    return placed.select(bucket, "node", F.lit(True).alias("seeks")).join(vectors, "node")
 
-    def with_next_bit(signature: Column, bit: Column) -> Column:
-        a, b = (F.pmod(F.hash("ordering", bit, F.lit(side)), dimensions) for side in range(2))
-        return 2 * signature + (F.col("vector")[a] > F.col("vector")[b]).cast("long")
 
-    bits = F.sequence(F.lit(1), F.lit(_SIGNATURE_BITS))
-    signed = vectors.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(_ORDERINGS))))
-    signed = signed.withColumn("signature", F.aggregate(bits, F.lit(0).cast("long"), with_next_bit))
-    in_order = OrderedGroups.of_few(signed, ["ordering"], ["signature", "node"])
-    placed = in_order.annotate(place=running_count()).rows()
-    bucket = F.expr(f"(place - 1) * {buckets} DIV {max(count, 1)}").alias("bucket")
-    return placed.select("ordering", bucket, "node", "vector")
+def _with_neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Buckets of seeking nodes, with all that they reach in two steps of which one is new.
+
+    Nodes that have neighbours in common seek together, so that one copy of a vector serves them
+    all. A hub is in each bucket at most once, and so is no hot key.
+    """
+    least_hash = F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour")))
+    signed = lists.groupBy("node").agg(least_hash.alias("signature"))
+    placed = OrderedGroups.of_few(signed, [], ["signature", "node"]).annotate(place=running_count())
+    bucket = F.expr(f"(place - 1) DIV {_SEEKERS_PER_BUCKET}").alias("bucket")
+    seekers = placed.rows().select(bucket, "node", F.lit(True).alias("seeks"))
+    reached = (
+        lists.join(seekers, "node")
+        .groupBy("bucket", F.col("neighbour").alias("node"))
+        .agg(F.bool_or("is_new").alias("is_new_way"))
+        .join(lists, "node")
+        .where("is_new_way OR is_new")
+        .select("bucket", F.col("neighbour").alias("node"), F.lit(False).alias("seeks"))
+    )
+    members = stack(seekers, reached).groupBy("bucket", "node")
+    return members.agg(F.bool_or("seeks").alias("seeks")).join(vectors, "node")
 
 
 def _best_in_buckets(rows: DataFrame, kept: int) -> DataFrame:
+    """For each node that ``seeks``, the closest others of its bucket."""
+
+    def highest(scores: np.ndarray, width: int) -> np.ndarray:
+        """The highest scores lie in the lanes with the highest peaks, which are quick to find."""
+        peaks = scores.reshape(len(scores), _SCORES_PER_LANE, -1).max(axis=1)
+        lanes = np.argpartition(peaks, -width)[:, -width:, None]
+        columns = (lanes + peaks.shape[1] * np.arange(_SCORES_PER_LANE)).reshape(len(scores), -1)
+        best = np.argpartition(np.take_along_axis(scores, columns, 1), -width)[:, -width:]
+        return np.take_along_axis(columns, best, 1)
+
     def search(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("node")
-        flat = np.asarray(bucket["vector"].combine_chunks().flatten(), np.float64)
-        matrix, width = flat.reshape(len(bucket), -1), min(kept, len(bucket) - 1)
-        similarities = matrix @ matrix.T
-        np.fill_diagonal(similarities, -np.inf)
-        best = np.argpartition(-similarities, width, axis=1)[:, :width].ravel()
-        own = np.repeat(np.arange(len(bucket)), width)
-        columns = [bucket["node"].take(own), bucket["node"].take(best), similarities[own, best]]
-        return pa.table(columns, ["node", "neighbour", "similarity"])
+        bucket, size = bucket.sort_by("node"), len(bucket)
+        matrix = np.asarray(bucket["vector"].combine_chunks().flatten(), float).reshape(size, -1)
+        seekers, width = np.flatnonzero(bucket["seeks"].to_numpy()), min(kept, size - 1)
+        padding = max(-size % _SCORES_PER_LANE, width * _SCORES_PER_LANE - size)
+        rough = np.pad(matrix.astype(np.float32), [(0, padding), (0, 0)])
+        best, similarities = (np.empty((len(seekers), width), kind) for kind in (int, float))
+        for start in range(0, len(seekers) if width else 0, _SEEKERS_AT_ONCE):
+            part = slice(start, start + _SEEKERS_AT_ONCE)
+            scores = rough[seekers[part]] @ rough.T
+            scores[:, size:] = scores[np.arange(len(scores)), seekers[part]] = -np.inf
+            best[part] = highest(scores, width)
+            similarities[part] = np.einsum("sd,snd->sn", matrix[seekers[part]], matrix[best[part]])
+        nodes = [bucket["node"].take(at) for at in (np.repeat(seekers, width), best.ravel())]
+        return pa.table([*nodes, similarities.ravel()], ["node", "neighbour", "similarity"])
 
     kind = dict(rows.dtypes)["node"]
     schema = f"node {kind}, neighbour {kind}, similarity double"
-    return rows.groupBy("ordering", "bucket").applyInArrow(search, schema)
-
-
-def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
-    steps = lists.select("node", "neighbour")
-    first, second = steps.toDF("node", "via"), steps.toDF("via", "neighbour")
-    pairs = skew_join(first, second, ["via"]).where("node != neighbour")
-    pairs = pairs.select("node", "neighbour").distinct().join(vectors, "node")
-    is_hub = hot_key_test(lists, ["neighbour"])
-    both = salted_join(pairs, vectors.toDF("neighbour", "other"), ["neighbour"], is_hub)
-    similarity = cosine("vector", "other", dimensions).alias("similarity")
-    return both.select("node", "neighbour", similarity, F.lit(True).alias("is_new"))
+    return rows.groupBy("bucket").applyInArrow(search, schema).withColumn("is_new", F.lit(True))
 
 
 def _best(scored: DataFrame, kept: int) -> DataFrame:
     """Among equals a known neighbour stays, lest copies of one vector prolong the search."""
-    distinct = scored.groupBy("node", "neighbour").agg(
+    pairs = scored.repartition("node").groupBy("node", "neighbour")
+    distinct = pairs.agg(
         F.round(F.max("similarity"), 12).alias("similarity"), F.bool_and("is_new").alias("is_new")
     )
     order = [F.desc("similarity"), "is_new", "neighbour"]
