@@ -1,8 +1,8 @@
 """A stored session table that stays right when late events extend, join or split its sessions.
 
 A delivery can only change sessions that come within one gap of its events. These are sorted
-together with the new events, each session as a single row, and joined where they touch. Only a late
-logout can split a session, so stored events are read again only for sessions that may hold one.
+together with the new events, each session as just its two ends, and joined where they touch. Only a
+late logout can split a session, so stored events are read again only for those that may hold one.
 Sessions and events are divided by day, and a delivery reads only the days that it touches.
 """
 
@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.branches import is_logout
-from clickflow.functions.times import DAY, HOUR, period_number, plus_seconds
-from clickflow.operators.columns import join_null_safe, stack
-from clickflow.operators.ordered import OrderedGroups, RunningMax, running_count
-from clickflow.operators.sessions import at_session_start, per_session
+from clickflow.functions.times import DAY, HOUR, instant, period_number, plus_seconds
+from clickflow.operators.columns import stack
+from clickflow.operators.ordered import Following, OrderedGroups, Previous, RunningSum
 from clickflow.plans.sessions.history import GAP_SECONDS
 from clickflow.sources.archive import SERVER_LOGS, arrived_on
-from clickflow.sources.events import customer_events
+from clickflow.sources.events import EVENT_ORDER, customer_events
 from clickflow.storage import (
     Folder,
     materialize,
@@ -99,23 +98,28 @@ def _events_in(logs: DataFrame) -> DataFrame:
 def _merge(batch: Batch, delivery_day: int) -> None:
     """Apply the inserts, updates and deletes that the batch's stored events cause."""
     new_events, stored = batch.written(SESSION_EVENTS), batch.before(SESSION_EVENTS)
-    on_touched_days = batch.before(SESSIONS, where=_may_touch(batch, new_events))
-    old = materialize(_within_reach(on_touched_days, new_events), "sessions-in-reach")
+    on_touched_days, is_late = _may_touch(batch, new_events)
+    hours = materialize(_hours_near(new_events.where(is_late)), "late-hours")
+    sessions = batch.before(SESSIONS, where=on_touched_days, matching=hours.select("customer_id"))
+    old = materialize(_within_reach(sessions, hours), "sessions-in-reach")
     spans, days = _hourly_spans(old.where("may_split"))
     stored = stored.where(F.col("day").isin(days))
     events = stack(new_events, _inside(stored, spans))
-    pieces = stack(old.where(~F.col("may_split")), _each_alone(events))
+    marks = stack(_both_ends(old.where(~F.col("may_split"))), _each_alone(events))
     all_inputs = stack(new_events, stored, old)
-    customers = OrderedGroups.of(pieces, ["customer_id"], _START, sized_by=all_inputs)
+    order = [*EVENT_ORDER, "opens"]
+    customers = OrderedGroups.of(marks, ["customer_id"], order, sized_by=all_inputs)
     batch.write(SESSIONS, _differences(old, _joined(customers)))
     changes = batch.written(SESSIONS.changes).where(F.col("change_kind").isNotNull())
     dated = changes.withColumn("delivery_day", F.date_from_unix_date(F.lit(delivery_day)))
     batch.write(SESSION_CHANGES, dated)
 
 
-def _may_touch(batch: Batch, events: DataFrame) -> Column:
-    """Holds for the start days of stored sessions that last into a day which the events come near.
+def _may_touch(batch: Batch, events: DataFrame) -> tuple[Column, Column]:
+    """Conditions on stored sessions and on the events, without which they cannot touch.
 
+    The first holds for the start days of sessions that last into a day which the events come near,
+    the second for events that are at most a gap after the last of these sessions.
     Only the start is the same in all versions of a session, so only that may choose among them.
     """
     start, end = F.col("start_day"), F.col("end_day")
@@ -123,8 +127,10 @@ def _may_touch(batch: Batch, events: DataFrame) -> Column:
     days = events.select(near).select(F.collect_set("day")).first()[0]
     touches = F.exists(F.lit(days).cast("array<long>"), lambda day: day.between(start, end))
     versions = stack(batch.before(SESSIONS.snapshots), batch.before(SESSIONS.changes))
-    earlier = versions.where(touches & ~start.isin(days)).select(F.collect_set(start)).first()[0]
-    return start.isin(days + earlier)
+    starts, last_end = F.collect_set(start), F.unix_micros(F.max("session_end"))
+    start_days, until = versions.where(touches).select(starts, last_end).first()
+    is_late = F.col("event_time") <= plus_seconds(instant(until), GAP_SECONDS)
+    return start.isin(start_days), is_late
 
 
 def _reach() -> list[Column]:
@@ -136,18 +142,22 @@ def _by_hour(rows: DataFrame, start: Column | str, end: Column | str) -> DataFra
     return rows.withColumn("hour", F.explode(hours))
 
 
-def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """The sessions in hours that the events come near, and whether a logout ``may_split`` each."""
+def _hours_near(events: DataFrame) -> DataFrame:
+    """Per customer, the hours that the events come near, with the span of their logouts."""
     logout_time = F.when(F.col("is_logout"), F.col("event_time"))
-    hours = (
+    return (
         _by_hour(events, *_reach())
         .groupBy(*_CELL)
         .agg(F.min(logout_time).alias("first_logout"), F.max(logout_time).alias("last_logout"))
     )
+
+
+def _within_reach(sessions: DataFrame, hours: DataFrame) -> DataFrame:
+    """The sessions in those hours, and whether a logout ``may_split`` each."""
     among_logouts = F.expr("first_logout <= session_end AND last_logout >= session_start")
-    # A null-safe join shuffles the hours anew, without which Spark cannot split a busy one.
     return (
-        join_null_safe(_by_hour(sessions, "session_start", "session_end"), hours, _CELL, "inner")
+        _by_hour(sessions, "session_start", "session_end")
+        .join(hours, _CELL)
         .groupBy("customer_id", *_START, *_END, "logged_out", "total_events")
         .agg((F.count_if(among_logouts) > 0).alias("may_split"))
     )
@@ -181,27 +191,43 @@ def _inside(events: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _each_alone(events: DataFrame) -> DataFrame:
-    """Every event as a session of its own."""
-    place = ["event_time", "file_id", "line_no"]
-    return events.select("customer_id", *place, *place, "is_logout", F.lit(1)).toDF(
-        "customer_id", *_START, *_END, "logged_out", "total_events"
-    )
-
-
-def _joined(pieces: OrderedGroups) -> DataFrame:
-    """Join each piece to those before it, if it lies inside them or follows them closely enough."""
-    end = F.struct(F.struct(*_END).alias("place"), "logged_out")
-    goes_on = F.struct(*_START) < F.col("reach.place")
-    follows = F.col("session_start") <= plus_seconds("reach.place.session_end", GAP_SECONDS)
-    joins = goes_on | (follows & ~F.col("reach.logged_out"))
-    numbered = (
-        pieces.annotate(reach=RunningMax(end, inclusive=False))
-        .with_columns(starts_session=~joins.eqNullSafe(True))
-        .annotate(session_no=running_count(F.col("starts_session")))
+    """Every event as a mark that stands for itself only."""
+    return events.selectExpr("customer_id", *EVENT_ORDER, "is_logout", "1L AS events", "0 AS opens")
+
+
+def _both_ends(sessions: DataFrame) -> DataFrame:
+    """Every session as a mark that ``opens`` it and one that closes it and counts its events."""
+    lasts = f"(({', '.join(_START)}) != ({', '.join(_END)}))"
+    first = sessions.where(lasts).selectExpr("customer_id", *_START, "false", "0L", "1")
+    last = sessions.selectExpr("customer_id", *_END, "logged_out", "total_events", f"-int{lasts}")
+    return first.union(last).toDF("customer_id", *EVENT_ORDER, "is_logout", "events", "opens")
+
+
+def _joined(marks: OrderedGroups) -> DataFrame:
+    """Cut the marks into sessions at logouts and gaps, but never between the ends of an old one."""
+    time, depth = F.col("event_time"), F.col("depth")
+    open_until = F.when(~F.col("is_logout"), plus_seconds(time, GAP_SECONDS))
+    joins = (depth > F.col("opens")) | (time <= F.col("was_open_until"))
+    goes_on = (depth > 0) | (F.col("next_time") <= open_until)
+    mark = F.struct(*EVENT_ORDER, (F.col("so_far") - F.col("events")).alias("ahead"))
+    last_marks = (
+        marks.annotate(
+            was_open_until=Previous(open_until),
+            next_time=Following(time),
+            depth=RunningSum("opens"),
+            so_far=RunningSum("events"),
+        )
+        .with_columns(starts=~joins.eqNullSafe(True), ends=~goes_on.eqNullSafe(True))
+        .where(F.col("starts") | F.col("ends"))
+        .annotate(first=Previous(mark))
+        .rows()
+        .where("ends")
+        .withColumn("first", F.when(F.col("starts"), mark).otherwise(F.col("first")))
     )
-    starts = {name: at_session_start(name) for name in _START}
-    sessions = per_session(numbered, **starts, end=F.max(end), total_events=F.sum("total_events"))
-    return sessions.select("customer_id", *_START, "end.place.*", "end.logged_out", "total_events")
+    start = [f"first.{name}" for name in EVENT_ORDER]
+    return last_marks.selectExpr(
+        "customer_id", *start, *EVENT_ORDER, "is_logout", "so_far - first.ahead"
+    ).toDF("customer_id", *_START, *_END, "logged_out", "total_events")
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
