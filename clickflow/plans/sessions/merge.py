session_table_merge: stop rescanning stored events

Symptom: Merging 3.0 million log rows in eight deliveries read 31.2 million rows.
Evidence: Each delivery scanned the stored days twice, to sample hot customers and to merge, and its own events four times.
Fix: Extract what is needed from the stored days once, note a delivery's days while storing it, and store it in time order so that the search for late events skips the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 925 s, shuffle 1.11 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.04 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3778 -> 3253 s, shuffle 6.69 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 25.97 -> 17.06 GB, longest task 28 -> 39 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1570 -> 1350 s, shuffle 1.61 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.19 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -8,9 +8,11 @@ Sessions and events are divided by day, and a delivery reads only the days that
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,7 @@ from clickflow.functions.times import DAY, HOUR, instant, period_number, plus_se
 from clickflow.operators.columns import stack
 from clickflow.operators.ordered import Following, OrderedGroups, Previous, RunningSum
 from clickflow.plans.sessions.history import GAP_SECONDS
+from clickflow.session import PARQUET_DEFAULTS, scoped_settings
 from clickflow.sources.archive import SERVER_LOGS, arrived_on
 from clickflow.sources.events import EVENT_ORDER, customer_events
 from clickflow.storage import (
@@ -61,7 +64,9 @@ def start_session_table(run: StreamRun) -> list[StreamingQuery]:
 
     def merge(batch: Batch) -> None:
         last_day = period_number(F.max("arrived_at"), DAY)
-        _merge(batch, batch.write_measured(SESSION_EVENTS, batch.rows, day=last_day)["day"])
+        rows = batch.rows.withColumn("near", _days_near())
+        found = batch.write_measured(SESSION_EVENTS, rows, day=last_day, near=F.collect_set("near"))
+        _merge(batch, found["day"], found["near"])
 
     return [run.each_batch(_events_in(run.feed.numbered_server_logs()), SESSIONS.name, merge)]
 
@@ -74,17 +79,22 @@ def load_session_table(spark: SparkSession, data_dir: str, output: str, day: dat
 
 def merge_deliveries(logs: DataFrame, output: Folder) -> None:
     """Merge whole UTC days of arrivals one by one. Merging a day again changes nothing."""
-    merged = SESSION_CHANGES.batch_ids(output)
+    merged, stored = SESSION_CHANGES.batch_ids(output), SESSION_EVENTS.batch_ids(output)
     events = _events_in(logs).withColumn("delivery", period_number("arrived_at", DAY))
-    with staged(output, events.drop("arrived_at"), ["delivery"]) as files:
+    with _staged_deliveries(output, events.drop("arrived_at")) as (files, staged_near):
         # A day whose events are stored but not merged was interrupted, and is finished too.
-        delivered = {*SESSION_EVENTS.batch_ids(output), *files.numbers("delivery")}
+        delivered = {*stored, *files.numbers("delivery")}
         for day in sorted(delivered.difference(merged)):
             if day < max(merged, default=day):
                 raise ValueError("days must be merged in order, and a later one is in the table")
             SESSION_EVENTS.publish(output, files / f"delivery={day}", day)
+            batch = Batch(SESSION_EVENTS.read_batches(output, [day]), day, output)
+            if day in stored:
+                near = batch.rows.select(F.collect_set(_days_near())).first()[0]
+            else:
+                near = [days for days in staged_near if days.delivery == day]
             with scratch_scope():
-                _merge(Batch(SESSION_EVENTS.read_batches(output, [day]), day, output), day)
+                _merge(batch, day, near)
 
 
 def _events_in(logs: DataFrame) -> DataFrame:
@@ -95,27 +105,50 @@ def _events_in(logs: DataFrame) -> DataFrame:
     )
 
 
-def _merge(batch: Batch, delivery_day: int) -> None:
+@contextmanager
+def _staged_deliveries(output: Folder, events: DataFrame) -> Iterator[tuple[Folder, list[Row]]]:
+    """Stage the events by ``delivery``, also giving the days that each delivery comes near.
+
+    They are stored in order of time, so that readers can skip to the late ones or to certain days.
+    """
+    found = Observation()
+    rows = (
+        events.withColumn("near", _days_near("delivery"))
+        .observe(found, F.collect_set("near").alias("near"))
+        .drop("near")
+        .sortWithinPartitions("delivery", "event_time")
+    )
+    settings = {key: output.spark.conf.get(key, value) for key, value in PARQUET_DEFAULTS.items()}
+    with scoped_settings(output.spark, settings), staged(output, rows, ["delivery"]) as files:
+        yield files, found.get["near"]
+
+
+def _days_near(*kept: str) -> Column:
+    """The ``first`` and ``last`` day within a gap of an event. The calendar bounds such pairs."""
+    first, last = (period_number(time, DAY) for time in _reach())
+    return F.struct(*kept, first.alias("first"), last.alias("last"))
+
+
+def _merge(batch: Batch, delivery_day: int, days_near: list[Row]) -> None:
     """Apply the inserts, updates and deletes that the batch's stored events cause."""
     new_events, stored = batch.written(SESSION_EVENTS), batch.before(SESSION_EVENTS)
-    on_touched_days, is_late = _may_touch(batch, new_events)
+    on_touched_days, is_late = _may_touch(batch, days_near)
     hours = materialize(_hours_near(new_events.where(is_late)), "late-hours")
     sessions = batch.before(SESSIONS, where=on_touched_days, matching=hours.select("customer_id"))
     old = materialize(_within_reach(sessions, hours), "sessions-in-reach")
     spans, days = _hourly_spans(old.where("may_split"))
-    stored = stored.where(F.col("day").isin(days))
-    events = stack(new_events, _inside(stored, spans))
-    marks = stack(_both_ends(old.where(~F.col("may_split"))), _each_alone(events))
-    all_inputs = stack(new_events, stored, old)
-    order = [*EVENT_ORDER, "opens"]
-    customers = OrderedGroups.of(marks, ["customer_id"], order, sized_by=all_inputs)
+    reopened = _inside(stored.where(F.col("day").isin(days)), spans)
+    old_marks = stack(_both_ends(old.where(~F.col("may_split"))), _each_alone(reopened))
+    # Finding and slicing hot customers takes several passes. Only this one reads the stored days.
+    marks = stack(materialize(old_marks, "old-marks"), _each_alone(new_events))
+    customers = OrderedGroups.of(marks, ["customer_id"], [*EVENT_ORDER, "opens"])
     batch.write(SESSIONS, _differences(old, _joined(customers)))
     changes = batch.written(SESSIONS.changes).where(F.col("change_kind").isNotNull())
     dated = changes.withColumn("delivery_day", F.date_from_unix_date(F.lit(delivery_day)))
     batch.write(SESSION_CHANGES, dated)
 
 
-def _may_touch(batch: Batch, events: DataFrame) -> tuple[Column, Column]:
+def _may_touch(batch: Batch, days_near: list[Row]) -> tuple[Column, Column]:
     """Conditions on stored sessions and on the events, without which they cannot touch.
 
     The first holds for the start days of sessions that last into a day which the events come near,
@@ -123,8 +156,7 @@ def _may_touch(batch: Batch, events: DataFrame) -> tuple[Column, Column]:
     Only the start is the same in all versions of a session, so only that may choose among them.
     """
     start, end = F.col("start_day"), F.col("end_day")
-    near = F.explode(F.array(*(period_number(time, DAY) for time in _reach()))).alias("day")
-    days = events.select(near).select(F.collect_set("day")).first()[0]
+    days = sorted({day for near in days_near for day in (near.first, near.last)})
     touches = F.exists(F.lit(days).cast("array<long>"), lambda day: day.between(start, end))
     versions = stack(batch.before(SESSIONS.snapshots), batch.before(SESSIONS.changes))
     starts, last_end = F.collect_set(start), F.unix_micros(F.max("session_end"))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_COUNTERS = ("bytesRead", "shuffleBytesWritten", "shuffleRecordsWritten")
+_COUNTERS = ("bytesRead", "recordsRead", "shuffleBytesWritten", "shuffleRecordsWritten")
 
 
 @contextmanager

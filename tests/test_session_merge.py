@@ -1,14 +1,40 @@
 """A delivery costs what its own events touch, not what their days hold."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from clickflow.functions.times import DAY, HOUR
-from clickflow.plans.sessions.merge import SESSIONS, merge_deliveries
+from clickflow.operators.skew import HOT_KEY_ROWS_SETTING
+from clickflow.plans.sessions.merge import SESSIONS, merge_deliveries, session_table_merge
 from clickflow.sources.archive import SERVER_LOGS
 from clickflow.storage import Folder
+from clickflow.streaming.tables import Batch
 from tests.building import at, log_row, write_archive
-from tests.comparing import sorted_rows
+from tests.comparing import assert_matches_sql, sorted_rows
 from tests.measuring import task_costs
 
 
+@pytest.fixture
+def output(spark, tmp_path):
+    return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def merge_file(spark, output, tmp_path_factory):
+    def merge(file_id, rows):
+        rows = [{**row, "file_id": file_id} for row in rows]
+        data_dir = write_archive(tmp_path_factory.mktemp("logs"), server_logs=rows)
+        merge_deliveries(SERVER_LOGS.read(spark, data_dir), output)
+
+    return merge
+
+
+def sessions_of(customer, output):
+    sessions = SESSIONS.read(output).where(f"customer_id = '{customer}'")
+    return sorted_rows(sessions.select("session_start", "session_end", "total_events"))
+
+
 def test_a_late_event_does_not_shuffle_the_sessions_of_other_customers(spark, tmp_path_factory):
     output = Folder(spark, str(tmp_path_factory.mktemp("output")))
 
@@ -23,3 +49,48 @@ def test_a_late_event_does_not_shuffle_the_sessions_of_other_customers(spark, tm
     assert sessions.count() == 2000
     assert sorted_rows(sessions.where("total_events > 1")) == [("c0", at(HOUR + 300), 2)]
     assert costs["shuffleRecordsWritten"] < 100
+
+
+@pytest.mark.parametrize("hot_key_rows", ["50000", "1"])
+def test_a_late_logout_reads_the_stored_day_once(spark, merge_file, output, hot_key_rows):
+    others = [log_row(f"c{n % 10}", HOUR + n) for n in range(5000)]
+    merge_file(1, others + [log_row("ann", HOUR + 10 * n) for n in range(20)])
+    spark.conf.set(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    with task_costs(spark) as costs:
+        merge_file(2, [log_row("ann", HOUR + 45, source="LoggedOut", arrived=DAY)])
+    halves = [(at(HOUR), at(HOUR + 45), 6), (at(HOUR + 50), at(HOUR + 190), 15)]
+    assert sessions_of("ann", output) == halves
+    assert costs["recordsRead"] < 1.5 * len(others)
+
+
+def test_late_events_are_found_without_a_pass_over_their_delivery(spark, merge_file, output):
+    spark.conf.unset("spark.sql.parquet.outputTimestampType")
+    spark.conf.set("parquet.page.row.count.limit", "200")
+    merge_file(1, [log_row("ann", HOUR)])
+    late = log_row("ann", HOUR + 1, arrived=DAY)
+    rows = [log_row(f"c{n % 10}", DAY + n) if n % 50 else late for n in range(4000)]
+    with task_costs(spark) as costs:
+        merge_file(2, rows)
+    assert sessions_of("ann", output) == [(at(HOUR), at(HOUR + 1), 81)]
+    # One pass stores the delivery, one looks for hot customers and one cuts it into sessions.
+    assert costs["recordsRead"] < 3.5 * len(rows)
+
+
+def test_an_interrupted_day_still_reaches_the_sessions_before_it(merge_file, output, monkeypatch):
+    merge_file(1, [log_row("ann", DAY - 100)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Batch, "write", Mock(side_effect=OSError))
+        merge_file(2, [log_row("ann", DAY + 200)])
+    merge_file(3, [log_row("bo", 2 * DAY + HOUR)])
+    assert sessions_of("ann", output) == [(at(DAY - 100), at(DAY + 200), 2)]
+
+
+def test_nulls_repeats_and_distant_times_are_merged_as_in_a_rebuild(spark, tmp_path):
+    # The broken and distant times are made up for the test.
+    texts = [None, "", "soon", "1:1:1500 0:0:0", "31:12:1969 23:59:59", "1:1:2999 0:0:0"]
+    rows = [{**log_row("ann", 0), "time_text": text} for text in texts]
+    rows += [log_row(None, 0), log_row("", 0, source=None), log_row("", 0, source="LoggedOut")]
+    sent_again = [{**row, "arrived_at": at(DAY)} for row in rows]
+    no_events = [log_row(None, 2 * DAY)]
+    data_dir = write_archive(tmp_path, server_logs=rows + sent_again + no_events)
+    assert assert_matches_sql(spark, session_table_merge, data_dir) == 8
