abandoned_cart_alerts_stream: cache only cart movements

Symptom: Each micro-batch cached all its events and scanned them six times, though most move no product.
Evidence: Those events were kept only for a separate job that found the newest event time.
Fix: Observe the newest time while the cache is filled, and keep only adds and purchases in it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 670 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.28 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 2475 -> 2263 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 32.43 -> 13.96 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 694 -> 626 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.31 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,9 +72,11 @@ def start_cart_alerts(
     """
 
     def raise_alerts(batch: Batch) -> None:
-        with cached(batch.rows) as new:
-            newest = instant(new.select(F.unix_micros(F.max("event_time"))).first()[0])
-            watermark = plus_seconds(newest, -delay_seconds)
+        # The clock is read while the cache is filled, so only the movements need to be kept.
+        clock = Observation()
+        events = batch.rows.observe(clock, F.unix_micros(F.max("event_time")).alias("newest"))
+        with cached(events.where(F.col("product_id").isNotNull())) as new:
+            watermark = plus_seconds(instant(clock.get["newest"]), -delay_seconds)
             is_due, is_past = (
                 (F.col(time) < watermark).eqNullSafe(True) for time in ("alert_time", "event_time")
             )
