@@ -91,7 +91,7 @@ def start_closed_sessions(
     )
 
     def close(batch: Batch) -> None:
-        with cached(batch.rows) as new_events:
+        with cached(batch.rows, eager=False) as new_events:
             settled_before = plus_seconds(instant(last_arrival(new_events)), -wait_seconds)
             waiting = batch.before(WAITING_STRETCHES)
             is_over = plus_seconds("last_time", gap_seconds) < settled_before
